@@ -1,6 +1,6 @@
 """What lies behind a trend: how unlikely it is, who wrote it and what they wrote."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.aggregates import earliest_peak
@@ -8,6 +8,7 @@ from groundswell.functions.poisson import upper_tail
 from groundswell.functions.rates import count_trends
 from groundswell.functions.text import distinct_terms, named_author
 from groundswell.operators.counters import windowed
+from groundswell.operators.ordering import first_of_each
 from groundswell.operators.scoring import is_trending, score_counts, score_windows
 from groundswell.schemas import CELL
 from groundswell.settings import DEFAULT_RULE, TrendRule
@@ -73,7 +74,7 @@ def top_comments(
         .dropDuplicates(["seq_no"])
     )
     order = [F.desc_nulls_last("score"), F.asc("seq_no")]
-    best = _first_of_each(comments, CELL, order, count, "comment_rank")
+    best = first_of_each(comments, CELL, order, count, "comment_rank")
     return best.select(*CELL, "comment_rank", "seq_no", "author", "score", "body")
 
 
@@ -104,13 +105,6 @@ def contrast_terms(
         .withColumn("contrast", F.col("trending_comments") / (F.col("other_comments") + 1))
     )
     order = [F.desc("contrast"), F.asc("term")]
-    return _first_of_each(terms, ("subreddit",), order, count, "term_rank").select(
+    return first_of_each(terms, ("subreddit",), order, count, "term_rank").select(
         "subreddit", "term_rank", "term", "trending_comments", "other_comments", "contrast"
     )
-
-
-def _first_of_each(
-    rows: DataFrame, group: tuple[str, ...], order: list[Column], count: int, rank: str
-) -> DataFrame:
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return numbered.where(F.col(rank) <= count).withColumn(rank, F.col(rank).cast("long"))

@@ -12,6 +12,7 @@ from groundswell.functions.clock import floor_div, floor_to
 from groundswell.functions.rates import count_ratio, is_usable_rate, rate_ratio
 from groundswell.operators.baseline import with_support
 from groundswell.operators.counters import window_counts, windowed
+from groundswell.operators.ordering import first_of_each
 from groundswell.operators.scoring import is_trending, score_windows, strongest_first, usual_rates
 from groundswell.schemas import CELL
 from groundswell.settings import DEFAULT_RULE, HOUR, RATIOS_SHOWN, TrendRule
@@ -124,11 +125,9 @@ def leaderboard(
     is found by counting the subreddits that were ahead of it.
     """
     cells = materialize(score_windows(events, baseline, rule).select(*CELL, "ratio", "status"))
-    rank = F.row_number().over(Window.partitionBy("window_start").orderBy(*strongest_first()))
     earlier = cells.toDF("subreddit", "previous_window", "previous_ratio", "previous_status")
     leaders = (
-        cells.withColumn("ratio_rank", rank)
-        .where(F.col("ratio_rank") <= size)
+        first_of_each(cells, ["window_start"], strongest_first(), size, "ratio_rank")
         .withColumn("previous_window", F.try_subtract("window_start", F.lit(rule.window_seconds)))
         .join(earlier, ["subreddit", "previous_window"], "left")
     )
@@ -139,8 +138,7 @@ def leaderboard(
     )
     entry = ["window_start", "ratio_rank", "subreddit", "ratio", "status"]
     return (
-        leaders.withColumn("ratio_rank", F.col("ratio_rank").cast("long"))
-        .join(rivals, (F.col("rival_window") == F.col("previous_window")) & was_not_behind, "left")
+        leaders.join(rivals, (F.col("rival_window") == F.col("previous_window")) & was_not_behind, "left")
         .groupBy(*entry, "previous_status")
         .agg(F.nullif(F.count("rival"), F.lit(0)).alias("previous_rank"))
         .select(*entry, "previous_rank", "previous_status")

@@ -6,7 +6,7 @@ from groundswell import schemas
 from groundswell.operators.counters import apply_increments, last_update, tally, unexpired
 from groundswell.operators.messages import accepted, inspect_deliveries
 from groundswell.settings import WINDOW_SECONDS
-from groundswell.sources.ledger import merge_once
+from groundswell.sources.ledger import merge_once, pass_on_ledger
 from groundswell.sources.storage import require_apart
 from groundswell.sources.stores import read_counters
 from groundswell.sources.tables import replace_table
@@ -35,5 +35,6 @@ def compact_counters(
 ) -> DataFrame:
     """Keep the counters that are alive at the epoch ``as_of``, by default at the last update."""
     require_apart(spark, counters, output)
+    pass_on_ledger(spark, counters, output)
     stored = read_counters(spark, counters)
     return replace_table(unexpired(stored, last_update(stored) if as_of is None else as_of), output)

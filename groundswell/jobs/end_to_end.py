@@ -44,9 +44,10 @@ def run_end_to_end(
         storage.child(work_dir, name)
         for name in ("history", "live", "baseline", "messages", "counters", "split_done")
     )
-    schema = spark.read.parquet(export).schema
+    comments = spark.read.parquet(export)
+    schema, rows = comments.schema, comments.count()
 
-    settings = f"{export=} {ratio=} {order_by=} {sent_at=} {rule.window_seconds=}"
+    settings = f"{export=} {rows=} {ratio=} {order_by=} {sent_at=} {rule.window_seconds=}"
     if not _is_recorded(spark, record, settings):
         split_export(spark, export, history, live, ratio, order_by)
         spark.range(0, 1, numPartitions=1).select(F.lit(settings)).write.mode("overwrite").text(record)

@@ -3,8 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from groundswell import schemas
 from groundswell.operators.events import first_sent, unsendable, with_send_time
@@ -96,12 +95,14 @@ def split_export(
 
 
 def publish_first(
-    spark: SparkSession, source: str, output: str, limit: int, order_by: str = "row_no"
+    comments: DataFrame, output: str, limit: int, order_by: str = "row_no", sent_at: Column | None = None
 ) -> DataFrame:
-    """Replace ``output`` by messages for the first ``limit`` sendable comments, to try out a setup."""
-    require_apart(spark, source, output)
-    comments = first_sent(spark.read.parquet(source), limit, order_by)
-    return replace_table(to_messages(with_send_time(comments, F.current_timestamp())), output)
+    """Write messages for the first ``limit`` sendable comments to a new table, to try out a setup."""
+    events = with_send_time(first_sent(comments, limit, order_by), sent_at)
+    to_messages(events).write.parquet(output)
+    messages = comments.sparkSession.read.schema(schemas.MESSAGES).parquet(output)
+    log.info("sent %d comments to %s", messages.count(), output)
+    return messages
 
 
 def quarantine_comments(spark: SparkSession, source: str, output: str) -> DataFrame:

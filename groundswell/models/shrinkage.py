@@ -19,6 +19,10 @@ BINS_PER_E_FOLD = 500
 _LOG_SHAPE_RANGE = (-15.0, 45.0)
 _STIRLING_FROM = 1e4
 
+# If all rates look alike, the likelihood rises with the shape for ever. This stops the search once
+# no more than this much per subreddit is left to gain.
+_SHAPE_PENALTY = 1e-5
+
 
 @dataclass(frozen=True)
 class GammaPrior:
@@ -54,10 +58,14 @@ def fit_prior(baseline: DataFrame) -> GammaPrior:
         fitted, log_hours, F.count("*"), F.sum(total), F.sum(log_hours), F.sum(total * log_hours)
     )
 
+    def merit(log_shape: float) -> float:
+        likelihood, _ = _best_fit(math.exp(log_shape), totals, hours)
+        return likelihood / totals[0].sum() - _SHAPE_PENALTY * log_shape
+
     low, high = _LOG_SHAPE_RANGE
     while high - low > 1e-5:
         grid, spacing = np.linspace(low, high, 17, retstep=True)
-        best = max(grid, key=lambda log_shape: _best_fit(math.exp(log_shape), totals, hours)[0])
+        best = max(grid, key=merit)
         low, high = best - spacing, best + spacing
     return _best_fit(math.exp(best), totals, hours)[1]
 

@@ -1,127 +1,125 @@
-"""What surges are about: topics learned by latent Dirichlet allocation from their unusual words."""
+"""What surges are about: topics learned by clustering surges on the words that mark them.
 
-import json
+Nearly every real surge has a subject of its own, so the number of topics grows with the data, and a
+model with a fixed number of them blends unrelated ones. Single-link clustering on shared marker words
+needs neither that number nor a vocabulary that fits one machine.
+"""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+import itertools
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundswell.analysis.retrospect import with_episode_start
 from groundswell.functions.text import distinct_terms
-from groundswell.operators.counters import windowed
-from groundswell.operators.scoring import is_trending, score_windows
+from groundswell.operators.components import connected_components
+from groundswell.operators.counters import window_counts, windowed
+from groundswell.operators.ordering import first_of_each, with_rank
+from groundswell.operators.scoring import is_trending, score_counts
 from groundswell.schemas import CELL
 from groundswell.settings import DEFAULT_RULE, TrendRule
 from groundswell.sources.workspace import materialize
 
-# A term marks a surge if so many comments use it and everyday talk explains that this badly.
-MIN_MARKER_COMMENTS = 3
-MIN_MARKER_SURPRISE = 7.0
+# A term marks a surge if this many comments use it and ordinary talk explains that this badly.
+MIN_MARKER_USES = 3
+MIN_MARKER_SURPRISE = 8.0
+
+# A surge's signature is its strongest markers, this many at most.
+SIGNATURE_TERMS = 3
+
+# A subreddit's habits are blended with the site's, which count as this many of its comments.
+SITE_WEIGHT_COMMENTS = 50
 
 _SURGE = ["subreddit", "episode_start"]
 
 
 def describe_surges(
-    events: DataFrame,
-    baseline: DataFrame,
-    rule: TrendRule = DEFAULT_RULE,
-    topics: int = 20,
-    terms_shown: int = 5,
-    vocabulary_size: int = 50_000,
-    seed: int = 1,
+    events: DataFrame, baseline: DataFrame, rule: TrendRule = DEFAULT_RULE, terms_shown: int = 5
 ) -> DataFrame:
-    """One row per surge, a run of trending windows, with its own key terms and its main topic.
+    """One row per surge, a run of trending windows, with its own key terms and its topic.
 
-    ``surge_terms`` are the words that it uses most beyond their share of all comments. Topics are
-    learned over the words that clearly mark some surge, so everyday talk shapes none of them.
-    ``topic_weight`` is the main topic's share of the surge and ``topic_terms`` are its leading
-    words. A surge that uses no marker word, as most chance ones, has no topic.
+    ``surge_terms`` are the words that it uses most beyond what is ordinary. Surges about the same
+    thing share a topic, even across subreddits; ``topic_surges`` counts them and ``topic_terms`` are
+    their leading words. Topics are numbered from the strongest down. A surge that no word marks, as
+    one that is mere chance, has no topic.
     """
-    trending = score_windows(events, baseline, rule).where(is_trending())
-    cells = materialize(
-        with_episode_start(trending, rule.window_seconds).select(*CELL, "episode_start", "comment_count")
-    )
-    surges = cells.groupBy(*_SURGE).agg(
+    cells = materialize(window_counts(events, rule.window_seconds))
+    trending = score_counts(cells, baseline, rule).where(is_trending())
+    surge_cells = materialize(with_episode_start(trending, rule.window_seconds))
+    surges = surge_cells.groupBy(*_SURGE).agg(
         F.try_add(F.max("window_start"), F.lit(rule.window_seconds)).alias("episode_end"),
         F.sum("comment_count").alias("comments"),
     )
-    usage = materialize(_unusual_terms(windowed(events, rule.window_seconds), cells))
-
-    vocabulary = _marker_terms(usage, vocabulary_size)
-    described = surges.join(_key_terms(usage, terms_shown), _SURGE, "left")
-    if len(vocabulary) < 2:
-        absent = {"topic_id": "int", "topic_weight": "double", "topic_terms": "string"}
-        return described.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
-    main_topics = _main_topics(usage, vocabulary, min(topics, len(vocabulary)), terms_shown, seed)
-    return described.join(main_topics, _SURGE, "left")
-
-
-def _unusual_terms(events: DataFrame, cells: DataFrame) -> DataFrame:
-    """The terms that each surge uses more than expected; ``surprise`` is the log-likelihood ratio."""
-    in_surge = F.col("episode_start").isNotNull()
-    counts = materialize(
-        events.join(cells.drop("comment_count"), list(CELL), "left")
-        # Comments outside any surge are pooled: they only add to each term's overall share.
-        .select(
-            F.when(in_surge, F.col("subreddit")).alias("subreddit"),
-            "episode_start",
-            F.explode(distinct_terms(F.col("body"))).alias("term"),
-        )
-        .groupBy(*_SURGE, "term")
-        .agg(F.count("*").alias("uses"))
-    )
-    shares = counts.groupBy("term").agg((F.sum("uses") / max(events.count(), 1)).alias("share"))
-    sizes = cells.groupBy(*_SURGE).agg(F.sum("comment_count").alias("comments"))
+    uses = _term_uses(windowed(events, rule.window_seconds), surge_cells)
+    usage = materialize(_unusual_terms(uses, surges, cells))
 
-    uses, expected = F.col("uses"), F.col("comments") * F.col("share")
-    return (
-        counts.join(sizes, _SURGE)
-        .join(shares, "term")
-        .where(uses > expected)
-        .select(*_SURGE, "term", "uses", (uses * F.log(uses / expected) - uses + expected).alias("surprise"))
-    )
+    key_terms = _leading_terms(usage, _SURGE, terms_shown).withColumnRenamed("terms", "surge_terms")
+    marks = usage.where((F.col("uses") >= MIN_MARKER_USES) & (F.col("surprise") >= MIN_MARKER_SURPRISE))
+    topics = _label_topics(_cluster_surges(marks), marks, terms_shown)
+    return surges.join(key_terms, _SURGE, "left").join(topics, _SURGE, "left")
 
 
-def _marker_terms(usage: DataFrame, size: int) -> list[str]:
-    marks = (F.col("uses") >= MIN_MARKER_COMMENTS) & (F.col("surprise") >= MIN_MARKER_SURPRISE)
-    strength = usage.where(marks).groupBy("term").agg(F.max("surprise").alias("surprise"))
-    return [row.term for row in strength.orderBy(F.desc("surprise"), "term").take(size)]
+def _term_uses(events: DataFrame, surge_cells: DataFrame) -> DataFrame:
+    """How many comments use each term, per surge; a subreddit's other comments share a null start."""
+    placed = events.join(surge_cells.select(*CELL, "episode_start"), list(CELL), "left")
+    terms = placed.select(*_SURGE, F.explode(distinct_terms(F.col("body"))).alias("term"))
+    return materialize(terms.groupBy(*_SURGE, "term").agg(F.count("*").alias("uses")))
 
 
-def _key_terms(usage: DataFrame, count: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*_SURGE).orderBy(F.desc("surprise"), "term"))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
-    leading = usage.withColumn("place", place).where(F.col("place") <= count)
-    return leading.groupBy(*_SURGE).agg(F.array_join(in_order, " ").alias("surge_terms"))
-
-
-def _main_topics(usage: DataFrame, vocabulary: list[str], topics: int, shown: int, seed: int) -> DataFrame:
-    # Uses count logarithmically, which bounds a document and keeps one huge surge from owning all topics.
-    words = F.from_json(F.lit(json.dumps(vocabulary)), "ARRAY<STRING>")
-    repeats = F.array_repeat("term", F.ceil(F.log2(F.col("uses") + 1)).cast("int"))
-    markers = usage.sparkSession.range(0, 1, numPartitions=1).select(F.explode(words).alias("term"))
-    documents = materialize(
-        usage.join(markers, "term", "left_semi")
-        .groupBy(*_SURGE)
-        .agg(F.flatten(F.collect_list(repeats)).alias("terms"))
-    )
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    vectors = counter.transform(documents)
+def _unusual_terms(uses: DataFrame, surges: DataFrame, cells: DataFrame) -> DataFrame:
+    """The terms that a surge uses more than both the site and its own subreddit otherwise do.
 
-    lda = LDA(k=topics, maxIter=20, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
-    model = lda.setOptimizeDocConcentration(False).fit(vectors)
+    ``surprise`` is the log-likelihood ratio of the Poisson count.
+    """
+    sizes = cells.groupBy("subreddit").agg(F.sum("comment_count").alias("own_comments"))
+    site_comments = cells.agg(F.sum("comment_count")).first()[0] or 1
+    site = uses.groupBy("term").agg((F.sum("uses") / site_comments).alias("site_share"))
 
-    leading = F.transform("termIndices", lambda index: F.get(words, index))
-    labels = model.describeTopics(shown).select(
-        F.col("topic").alias("topic_id"), F.array_join(leading, " ").alias("topic_terms")
+    count, site_share = F.col("uses"), F.col("site_share")
+    own_share = (F.col("own_uses") - count + SITE_WEIGHT_COMMENTS * site_share) / (
+        F.col("own_comments") - F.col("comments") + SITE_WEIGHT_COMMENTS
     )
-    mix = model.transform(vectors).select(*_SURGE, vector_to_array(F.col("topicDistribution")).alias("mix"))
-    weight = F.array_max("mix")
-    main = mix.select(
-        *_SURGE,
-        (F.array_position("mix", weight) - 1).cast("int").alias("topic_id"),
-        weight.alias("topic_weight"),
+    expected = F.col("comments") * F.greatest(own_share, site_share)
+    return (
+        uses.withColumn("own_uses", F.sum(count).over(Window.partitionBy("subreddit", "term")))
+        .join(surges.join(sizes, "subreddit"), _SURGE)
+        .join(site, "term")
+        .where(count > expected)
+        .select(*_SURGE, "term", count, (count * F.log(count / expected) - count + expected).alias("surprise"))
     )
-    return main.join(labels, "topic_id").select(*main.columns, "topic_terms")
+
+
+def _cluster_surges(marks: DataFrame) -> DataFrame:
+    """Each marked surge with its ``topic``.
+
+    Surges are linked if their signatures begin with the same word or have two in common; any one
+    word would link unrelated surges by chance. All surges with such a trait are tied to one of them.
+    """
+    signatures = _leading_terms(marks, _SURGE, SIGNATURE_TERMS)
+    surges = materialize(signatures.withColumn("node", F.monotonically_increasing_id()))
+
+    words = [F.get(F.split("terms", " "), place) for place in range(SIGNATURE_TERMS)]
+    pairs = [F.when(b.isNotNull(), F.sort_array(F.array(a, b))) for a, b in itertools.combinations(words, 2)]
+    trait = F.explode(F.array_compact(F.array(F.array(words[0]), *pairs))).alias("trait")
+    traits = surges.select(trait, F.col("node").alias("right"))
+    edges = traits.join(traits.groupBy("trait").agg(F.min("right").alias("left")), "trait")
+
+    clustered = surges.join(connected_components(edges), "node", "left")
+    return materialize(clustered.select(*_SURGE, F.coalesce("component", "node").alias("topic")))
+
+
+def _label_topics(members: DataFrame, marks: DataFrame, terms_shown: int) -> DataFrame:
+    words = marks.join(members, _SURGE).groupBy("topic", "term").agg(F.sum("surprise").alias("surprise"))
+    labels = _leading_terms(words, ["topic"], terms_shown, F.sum("surprise").alias("strength"))
+    numbered = with_rank(labels, [F.desc("strength"), F.asc("terms")], "topic_id")
+    sizes = members.groupBy("topic").agg(F.count("*").alias("topic_surges"))
+    return members.join(numbered.join(sizes, "topic"), "topic").select(
+        *_SURGE, "topic_id", F.col("terms").alias("topic_terms"), "topic_surges"
+    )
+
+
+def _leading_terms(terms: DataFrame, group: list[str], count: int, *more: Column) -> DataFrame:
+    """Each group's ``count`` most surprising ``terms`` as one text, and ``more`` aggregates of them."""
+    leading = first_of_each(terms, group, [F.desc("surprise"), F.asc("term")], count, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return leading.groupBy(*group).agg(F.array_join(in_order, " ").alias("terms"), *more)

@@ -1,6 +1,6 @@
 """Counts per subreddit and window, and the life of the counters that hold them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from groundswell.functions.clock import expiry_time, floor_to
@@ -49,10 +49,24 @@ def apply_increments(counters: DataFrame, increments: DataFrame) -> DataFrame:
     )
 
 
-def within_windows_of(cells: DataFrame, touched: DataFrame) -> DataFrame:
-    """The cells in the range of windows that ``touched`` spans, as a filter that reaches the scan."""
-    first, last = touched.agg(F.min("window_start"), F.max("window_start")).first()
-    return cells.where(F.col("window_start").between(F.lit(first), F.lit(last)))
+def raised_counters(counters: DataFrame, increments: DataFrame) -> DataFrame:
+    """Only the counters that increments touch, with the later expiry, so that order cannot matter."""
+    sides = increments.alias("added").join(counters.alias("stored"), list(CELL), "left")
+    return sides.select(
+        *CELL,
+        (F.zeroifnull("stored.comment_count") + F.col("added.comment_count")).alias("comment_count"),
+        F.greatest("stored.expiry_time", "added.expiry_time").alias("expiry_time"),
+    )
+
+
+def window_span() -> list[Column]:
+    """The aggregates ``first_window`` and ``last_window``."""
+    return [F.min("window_start").alias("first_window"), F.max("window_start").alias("last_window")]
+
+
+def within_span(cells: DataFrame, span: Row) -> DataFrame:
+    """The cells in a :func:`window_span`, as a filter that reaches the scan."""
+    return cells.where(F.col("window_start").between(F.lit(span.first_window), F.lit(span.last_window)))
 
 
 def last_update(counters: DataFrame, retention_seconds: int = RETENTION_SECONDS) -> int | None:

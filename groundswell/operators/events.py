@@ -47,8 +47,12 @@ def clean_fields(comments: DataFrame) -> DataFrame:
     )
 
 
-def with_send_time(cleaned: DataFrame, sent_at: Column) -> DataFrame:
-    """Complete cleaned comments to events. Live windows use this time, not the time of writing."""
+def with_send_time(cleaned: DataFrame, sent_at: Column | None = None) -> DataFrame:
+    """Complete cleaned comments to events, sent at ``sent_at`` or by default now.
+
+    Live windows use this time, not the time of writing.
+    """
+    sent_at = F.current_timestamp() if sent_at is None else sent_at
     stamps = {"ingested_at": iso_text(sent_at), "ingested_epoch": F.unix_seconds(sent_at)}
     return cleaned.withColumns(stamps)
 

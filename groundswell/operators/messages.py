@@ -15,10 +15,8 @@ from groundswell.settings import UNKNOWN, WINDOW_SECONDS
 # as the first item of a list whose second and last item must be this end mark.
 _BEFORE_PAYLOAD = '{"payload_items":['
 _AFTER_PAYLOAD = ',{"payload_end":true}]}'
-# Variants keep apart what typed fields would blur: absent from null, and 12 from "12".
 _FRAME = (
-    "payload_items ARRAY<STRUCT<subreddit: VARIANT, ingested_epoch: VARIANT,"
-    " payload_end: VARIANT>>, unreadable STRING"
+    "payload_items ARRAY<STRUCT<subreddit: {0}, ingested_epoch: {0}, payload_end: STRING>>, unreadable STRING"
 )
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -85,35 +83,29 @@ def inspect_payloads(
     no non-empty text). Only an absent field is defaulted, to ``unknown`` or to ``received_at``.
     Valid messages gain ``subreddit``, ``event_epoch``, ``window_start`` and two flags for defaults.
     """
-    text = F.try_validate_utf8(payload.cast("string"))
-    framed = F.concat(F.lit(_BEFORE_PAYLOAD), text, F.lit(_AFTER_PAYLOAD))
-    # Behind a generator the JSON is parsed once; later filters would otherwise each get a copy.
-    parsed = messages.withColumn(
-        "_frame", F.explode(F.array(F.from_json(framed, _FRAME, _STRICT_JSON)))
-    )
-
-    items = F.col("_frame.payload_items")
-    is_object = (
-        F.col("_frame.unreadable").isNull()
-        & F.array_size(items).eqNullSafe(2)
-        & F.get(items, 0).isNotNull()
-        & F.get(items, 1)["payload_end"].isNotNull()
-    )
-    key, time = F.get(items, 0)["subreddit"], F.get(items, 0)["ingested_epoch"]
-    decoded = parsed.withColumns(
+    key, time = F.col("_key"), F.col("_time")
+    decoded = _read_fields(messages, payload).withColumns(
         {
-            "subreddit": F.when(key.isNull(), UNKNOWN).otherwise(_text(key)),
-            "event_epoch": F.when(time.isNull(), F.unix_seconds(received_at)).otherwise(_epoch(time)),
-            "key_defaulted": key.isNull(),
-            "time_defaulted": time.isNull(),
+            "subreddit": F.when(F.col("key_defaulted"), UNKNOWN).otherwise(_text(key)),
+            "event_epoch": F.when(F.col("time_defaulted"), F.unix_seconds(received_at)).otherwise(_epoch(time)),
         }
-    ).withColumn("window_start", floor_to(F.col("event_epoch"), window_seconds))
+    )
+    window = floor_to(F.col("event_epoch"), window_seconds)
     reason = (
-        F.when(~is_object, "bad_json")
-        .when(F.col("window_start").isNull(), "bad_time")
+        F.when(~F.col("_is_object"), "bad_json")
+        .when(window.isNull(), "bad_time")
         .when(is_missing(F.col("subreddit")), "bad_key")
     )
-    return decoded.withColumn("reason", reason).drop("_frame")
+    verdict = F.struct(
+        "subreddit",
+        "event_epoch",
+        window.alias("window_start"),
+        "key_defaulted",
+        "time_defaulted",
+        reason.alias("reason"),
+    )
+    # Filters are not pushed through a generator. Without it, each would parse the JSON once more.
+    return decoded.select(*messages.columns, F.inline(F.array(verdict)))
 
 
 def accepted(inspected: DataFrame) -> DataFrame:
@@ -138,6 +130,30 @@ def summarise_deliveries(inspected: DataFrame) -> DataFrame:
     )
 
 
+def _read_fields(messages: DataFrame, payload: Column) -> DataFrame:
+    """Add the two fields as variants, which keep apart null from absent, and 12 from "12"."""
+    text = F.try_validate_utf8(payload.cast("string"))
+    framed = F.concat(F.lit(_BEFORE_PAYLOAD), text, F.lit(_AFTER_PAYLOAD))
+    items, unreadable = F.col("_frame.payload_items"), F.col("_frame.unreadable")
+    is_complete = (
+        F.array_size(items).eqNullSafe(2) & F.get(items, 0).isNotNull() & F.get(items, 1).payload_end.isNotNull()
+    )
+    # A variant cannot hold an object with repeated keys. Read as text, that is told from bad syntax.
+    as_text = F.from_json(F.when(is_complete, unreadable), _FRAME.format("STRING"), _STRICT_JSON)
+    parsed = messages.withColumn("_frame", F.from_json(framed, _FRAME.format("VARIANT"), _STRICT_JSON))
+
+    values, texts = F.get(items, 0), F.get("_as_text.payload_items", 0)
+    return parsed.withColumn("_as_text", as_text).withColumns(
+        {
+            "_is_object": is_complete & F.col("_as_text.unreadable").isNull(),
+            "_key": values.subreddit,
+            "_time": values.ingested_epoch,
+            "key_defaulted": values.subreddit.isNull() & texts.subreddit.isNull(),
+            "time_defaulted": values.ingested_epoch.isNull() & texts.ingested_epoch.isNull(),
+        }
+    )
+
+
 def _text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groundswell.sources.storage import watchable
 from groundswell.sources.tables import file_stream
 
 # A file up to this size is parsed in one piece; a larger one is spread over tasks.
@@ -48,4 +49,5 @@ def watch_files(
     reader = file_stream(spark, _BINARY_FILE, max_files).option("recursiveFileLookup", True)
     if max_bytes:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
-    return reader.format("binaryFile").load(folder).select(F.col("path").alias("file_name"), "content")
+    files = reader.format("binaryFile").load(watchable(spark, folder))
+    return files.select(F.col("path").alias("file_name"), "content")

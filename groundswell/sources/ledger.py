@@ -6,7 +6,7 @@ therefore has a ledger beside it, ``<table>.applied``, with the ids of all that
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from groundswell.sources import storage
 from groundswell.sources.tables import replace_table
@@ -36,5 +36,11 @@ def merge_once(
     return replace_table(merge(inputs), target)
 
 
+def pass_on_ledger(spark: SparkSession, source: str, target: str) -> None:
+    """Give ``target``, a rewritten copy of the table ``source``, the same ledger."""
+    if storage.exists(spark, _ledger_path(source)):
+        replace_table(spark.read.parquet(_ledger_path(source)), _ledger_path(target))
+
+
 def _ledger_path(table: str) -> str:
     return f"{table.rstrip('/')}.applied"

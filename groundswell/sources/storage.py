@@ -21,6 +21,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(target) or [])
 
 
+def watchable(spark: SparkSession, path: str) -> str:
+    """A path in the form that a file stream accepts, which for a single file is a pattern."""
+    files, target = _locate(spark, path)
+    return f"{path[:-1]}[{path[-1]}]" if files.isFile(target) else path
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     files, target = _locate(spark, path)

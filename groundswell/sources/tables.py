@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from groundswell import schemas
-from groundswell.sources.storage import child
+from groundswell.sources.storage import child, watchable
 
 MAX_FILES_PER_BATCH = 10_000
 
@@ -32,8 +32,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a table's files where they lie, in no particular order of rows."""
-    # A pattern matches a single file as well as a folder; a plain path would have to be a folder.
-    return stream_parquet(spark, child(data_dir, f"{{{name}.parquet}}"), _SCHEMAS[name])
+    return stream_parquet(spark, table_path(data_dir, name), _SCHEMAS[name])
 
 
 def stream_parquet(
@@ -42,8 +41,8 @@ def stream_parquet(
     schema: str | StructType,
     max_files: int | None = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
-    """Watch a folder for Parquet files."""
-    return file_stream(spark, schema, max_files).parquet(path)
+    """Watch a folder for Parquet files, or stream a single one."""
+    return file_stream(spark, schema, max_files).parquet(watchable(spark, path))
 
 
 def file_stream(

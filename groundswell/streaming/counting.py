@@ -102,11 +102,12 @@ def start_delivery_counts(
         )
         messages.persist()
         try:
+            figures = messages.agg(*_message_counts(), *counters.window_span()).first()
             append_batch(rejected(messages), quarantine, batch_id)
-            stored = counters.within_windows_of(table.read(before=batch_id), accepted(messages))
-            merged = counters.apply_increments(stored, counters.tally(accepted(messages), "received_at"))
-            table.upsert(merged.where(F.col("outcome") != "unchanged"), batch_id)
-            log.info("batch %d: %s", batch_id, messages.agg(*_message_counts()).first().asDict())
+            stored = counters.within_span(table.read(before=batch_id), figures)
+            increments = counters.tally(accepted(messages), "received_at")
+            table.upsert(counters.raised_counters(stored, increments), batch_id)
+            log.info("batch %d: %d messages processed, %d failed", batch_id, figures.processed, figures.failed)
         finally:
             messages.unpersist()
 

@@ -17,6 +17,15 @@ SENT, SKIPPED = "sent", "skipped"
 _INTAKE = f"file_name STRING, {schemas.EVENT}, outcome STRING"
 
 
+def comment_messages(comments: DataFrame, sent_at: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Each sendable comment as a keyed JSON message, beside its columns ``keep``.
+
+    The columns ``key`` and ``value`` suit any sink, Kafka's included. The send time is ``sent_at``,
+    by default the real clock. Every batch observes how many comments were ``sent`` and ``skipped``.
+    """
+    return to_messages(_to_judged_events(comments, sent_at).where(F.col("outcome") == SENT), keep)
+
+
 def start_publishing(
     comments: DataFrame,
     output: str,
@@ -24,13 +33,8 @@ def start_publishing(
     keep: Sequence[str] = (),
     every: float | None = None,
 ) -> StreamingQuery:
-    """Publish each sendable comment as a keyed JSON message, beside its columns ``keep``.
-
-    The send time is ``sent_at``, by default the real clock. Every batch observes how many comments
-    were ``sent`` and ``skipped``.
-    """
-    events = _to_judged_events(comments, sent_at).where(F.col("outcome") == SENT)
-    return start_file_sink(to_messages(events, keep), output, every)
+    """Append the :func:`comment_messages` to a table that other streams can follow."""
+    return start_file_sink(comment_messages(comments, sent_at, keep), output, every)
 
 
 def start_intake(files: DataFrame, output: str, every: float | None = None) -> StreamingQuery:
@@ -60,8 +64,7 @@ def intake_receipts(spark: SparkSession, path: str) -> DataFrame:
 def _to_judged_events(comments: DataFrame, sent_at: Column | None) -> DataFrame:
     judged = comments.withColumn("outcome", F.when(bad_field().isNull(), SENT).otherwise(SKIPPED))
     observed = judged.observe("producer", *_outcome_counts())
-    clock = F.current_timestamp() if sent_at is None else sent_at
-    return with_send_time(clean_fields(observed), clock)
+    return with_send_time(clean_fields(observed), sent_at)
 
 
 def _outcome_counts() -> list[Column]:

@@ -104,11 +104,11 @@ def start_alerts(
     def alert_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            stored = counters.within_windows_of(table.read(before=batch_id), batch)
+            span = batch.agg(*counters.window_span()).first()
+            stored = counters.within_span(table.read(before=batch_id), span)
             alerts = threshold_crossings(batch, stored, read_baseline(spark, baseline_path), rule)
             append_batch(alerts, output, batch_id)
-            merged = counters.apply_increments(stored, counters.tally(batch, "arrived_at"))
-            table.upsert(merged.where(F.col("outcome") != "unchanged"), batch_id)
+            table.upsert(counters.raised_counters(stored, counters.tally(batch, "arrived_at")), batch_id)
         finally:
             batch.unpersist()
 
