@@ -126,22 +126,21 @@ def leaderboard(
     """
     cells = materialize(score_windows(events, baseline, rule).select(*CELL, "ratio", "status"))
     earlier = cells.toDF("subreddit", "previous_window", "previous_ratio", "previous_status")
-    leaders = (
+    leaders = materialize(
         first_of_each(cells, ["window_start"], strongest_first(), size, "ratio_rank")
         .withColumn("previous_window", F.try_subtract("window_start", F.lit(rule.window_seconds)))
         .join(earlier, ["subreddit", "previous_window"], "left")
     )
 
-    rivals = cells.toDF("rival", "rival_window", "rival_ratio", "rival_status")
-    was_not_behind = (F.col("rival_ratio") > F.col("previous_ratio")) | (
-        (F.col("rival_ratio") == F.col("previous_ratio")) & (F.col("rival") <= F.col("subreddit"))
+    rivals = cells.toDF("rival", "previous_window", "rival_ratio", "rival_status")
+    is_tied = F.col("rival_ratio") == F.col("previous_ratio")
+    counts = (F.col("rival_ratio") > F.col("previous_ratio")) | (is_tied & (F.col("rival") <= F.col("subreddit")))
+    place = ["window_start", "ratio_rank"]
+    previous_ranks = (
+        leaders.join(rivals, "previous_window").where(counts).groupBy(*place).agg(F.count("*").alias("previous_rank"))
     )
-    entry = ["window_start", "ratio_rank", "subreddit", "ratio", "status"]
-    return (
-        leaders.join(rivals, (F.col("rival_window") == F.col("previous_window")) & was_not_behind, "left")
-        .groupBy(*entry, "previous_status")
-        .agg(F.nullif(F.count("rival"), F.lit(0)).alias("previous_rank"))
-        .select(*entry, "previous_rank", "previous_status")
+    return leaders.join(previous_ranks, place, "left").select(
+        *place, "subreddit", "ratio", "status", "previous_rank", "previous_status"
     )
 
 

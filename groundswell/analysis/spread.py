@@ -30,7 +30,7 @@ def spread_groups(events: DataFrame, baseline: DataFrame, rule: TrendRule = DEFA
         .select("author", "window_start", "node")
         .distinct()
     )
-    hubs = visits.groupBy("author", "window_start").agg(F.min("node").alias("node"))
+    hubs = materialize(visits.groupBy("author", "window_start").agg(F.min("node").alias("node")))
     spokes = visits.join(hubs.withColumnRenamed("node", "hub"), ["author", "window_start"])
     edges = (
         spokes.select(F.col("hub").alias("left"), F.col("node").alias("right"))
@@ -41,7 +41,8 @@ def spread_groups(events: DataFrame, baseline: DataFrame, rule: TrendRule = DEFA
     labelled = cells.join(connected_components(edges), "node", "left")
     members = labelled.select(*CELL, F.coalesce("component", "node").alias("story"))
     origin = F.min(F.struct("window_start", "subreddit"))
-    stories = (
+    # Written out, so that the join can broadcast the stories or else split up a giant one.
+    stories = materialize(
         members.groupBy("story", "subreddit")
         .agg(F.min("window_start").alias("window_start"), F.count("*").alias("cells"))
         .groupBy("story")

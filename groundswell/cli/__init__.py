@@ -14,7 +14,6 @@ COMMANDS = (*batch.COMMANDS, *streams.COMMANDS)
 _OPTION_HELP = {
     "as_of": "the clock, in epoch seconds; by default the counters' last update",
     "csv": "the source is CSV files with headers, not a Parquet table",
-    "distinct": "count events that are equal in all seven fields once",
     "every": "keep running and look for input every so many seconds; by default stop when none waits",
     "gap_seconds": "the longest silence within a session",
     "key": "the column that names what may trend",
@@ -22,7 +21,6 @@ _OPTION_HELP = {
     "limit": "send only this many comments, as one batch",
     "max_bytes": "take about this many bytes of files per batch",
     "max_files": "take at most this many files per batch",
-    "memory_seconds": "how long to remember an event in case it is redelivered; by default for good",
     "min_support": "score only keys with at least this many events in their history",
     "now": "use the real clock",
     "order_by": "the column that orders the rows",

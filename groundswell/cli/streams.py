@@ -98,12 +98,22 @@ def count_events(
     counters: str,
     window_seconds: int = WINDOW_SECONDS,
     lateness_seconds: int = LATENESS_SECONDS,
-    distinct: bool = False,
     every: float | None = None,
 ) -> None:
     """Count decoded events into a counter table."""
     stream, lateness = _event_stream(spark, events), _lateness(lateness_seconds)
-    run_to_end(counting.start_event_counts(stream, counters, window_seconds, lateness, distinct, every))
+    run_to_end(counting.start_event_counts(stream, counters, window_seconds, lateness, every))
+
+
+def count_distinct(
+    spark: SparkSession,
+    events: str,
+    counters: str,
+    window_seconds: int = WINDOW_SECONDS,
+    every: float | None = None,
+) -> None:
+    """Count decoded events into a counter table, each comment once."""
+    run_to_end(counting.start_distinct_counts(_event_stream(spark, events), counters, window_seconds, every))
 
 
 def count_expiring(
@@ -153,11 +163,9 @@ def alert(
     run_to_end(trends.start_alerts(_event_stream(spark, events), baseline, alerts, rule, every))
 
 
-def archive(
-    spark: SparkSession, events: str, table: str, memory_seconds: int | None = None, every: float | None = None
-) -> None:
+def archive(spark: SparkSession, events: str, table: str, every: float | None = None) -> None:
     """Append events to the master table, by date and hour."""
-    run_to_end(start_archiving(_event_stream(spark, events), table, memory_seconds, every))
+    run_to_end(start_archiving(_event_stream(spark, events), table, every))
 
 
 def sessions(
@@ -202,6 +210,7 @@ COMMANDS = (
     count_messages,
     count_deliveries,
     count_events,
+    count_distinct,
     count_expiring,
     score,
     alert,

@@ -22,6 +22,11 @@ def floor_div(number: Column, divisor: int) -> Column:
     return toward_zero - (number % divisor < 0).cast("long")
 
 
+def within_calendar(epoch: Column) -> Column:
+    """The nearest positive epoch that a date or timestamp can hold."""
+    return F.least(F.greatest(epoch, F.lit(1)), F.lit(LAST_CALENDAR_EPOCH))
+
+
 def hour_of_day(epoch: Column) -> Column:
     """The UTC hour, 0 to 23."""
     return F.floor(F.pmod(epoch, F.lit(DAY)) / HOUR)

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groundswell import schemas
 from groundswell.operators.counters import apply_increments, last_update, tally, unexpired
 from groundswell.operators.messages import accepted, inspect_deliveries
 from groundswell.settings import WINDOW_SECONDS
 from groundswell.sources.ledger import merge_once, pass_on_ledger
 from groundswell.sources.storage import require_apart
 from groundswell.sources.stores import read_counters
-from groundswell.sources.tables import replace_table
+from groundswell.sources.tables import read_deliveries, replace_table
 
 
 def apply_deliveries(
@@ -26,8 +25,7 @@ def apply_deliveries(
         messages = accepted(inspect_deliveries(new_deliveries, window_seconds))
         return apply_increments(read_counters(spark, counters), tally(messages, "received_at"))
 
-    delivered = spark.read.schema(schemas.DELIVERIES).parquet(deliveries)
-    return merge_once(delivered, "delivery_id", add, counters, output)
+    return merge_once(read_deliveries(spark, deliveries), "delivery_id", add, counters, output)
 
 
 def compact_counters(

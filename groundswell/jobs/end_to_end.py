@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell import schemas
@@ -11,7 +11,7 @@ from groundswell.jobs.serving import ServingRun, serve_trends
 from groundswell.operators.baseline import comment_baseline
 from groundswell.settings import DEFAULT_RULE, HISTORY_RATIO, TrendRule
 from groundswell.sources import storage
-from groundswell.sources.csv_tables import read_csv_table, stream_csv_table
+from groundswell.sources.csv_tables import stream_csv_table
 from groundswell.sources.stores import counter_table, write_baseline
 from groundswell.sources.tables import stream_parquet
 from groundswell.streaming.counting import start_message_counts
@@ -33,29 +33,28 @@ def run_end_to_end(
 ) -> ServingRun:
     """Split a Parquet export, learn from its history, stream the rest and serve the last window.
 
-    Every stage reads what the one before wrote to ``work_dir``. The column ``sent_at`` gives the
-    send times; with None they come from the real clock.
+    The column ``sent_at`` gives the send times; with None they come from the real clock.
 
     A run may be stopped anywhere and repeated with the same ``work_dir``. A finished split is kept
     and both streams resume, so nothing is counted twice. Support and threshold may change between
     runs; what shaped the stored counts may not.
     """
     history, live, baseline, messages, counters, record = (
-        storage.child(work_dir, name)
-        for name in ("history", "live", "baseline", "messages", "counters", "split_done")
+        storage.child(work_dir, name) for name in ("history", "live", "baseline", "messages", "counters", "split")
     )
     comments = spark.read.parquet(export)
-    schema, rows = comments.schema, comments.count()
+    settings = f"{export=} rows={comments.count()} {ratio=} {order_by=} {sent_at=} {rule.window_seconds=}"
+    split = _recorded_split(spark, record, settings)
+    if split is None:
+        report = split_export(spark, export, history, live, ratio, order_by)
+        split = _record_split(spark, record, settings, report.first_live)
 
-    settings = f"{export=} {rows=} {ratio=} {order_by=} {sent_at=} {rule.window_seconds=}"
-    if not _is_recorded(spark, record, settings):
-        split_export(spark, export, history, live, ratio, order_by)
-        spark.range(0, 1, numPartitions=1).select(F.lit(settings)).write.mode("overwrite").text(record)
-
-    write_baseline(comment_baseline(read_csv_table(spark, history, schema)), baseline)
+    # The export gives the same rows as the CSV portions, without reading the columns that are not needed.
+    is_live = (F.col(order_by) >= F.lit(split.first_live)).eqNullSafe(True)
+    write_baseline(comment_baseline(comments.where(~is_live)), baseline)
 
     clock = None if sent_at is None else F.col(sent_at)
-    published = run_to_end(start_publishing(stream_csv_table(spark, live, schema), messages, clock))
+    published = run_to_end(start_publishing(stream_csv_table(spark, live, comments.schema), messages, clock))
     counting = start_message_counts(
         stream_parquet(spark, messages, schemas.MESSAGES),
         counter_table(spark, counters),
@@ -65,15 +64,24 @@ def run_end_to_end(
     log.info("live portion: %s", dict(published + run_to_end(counting)))
 
     # Skipped comments move the clock too, so it is read from the live portion and not the counters.
-    last_sent = None
-    if clock is not None:
-        last_sent = read_csv_table(spark, live, schema).agg(F.unix_seconds(F.max(clock))).first()[0]
+    last_sent = None if clock is None else comments.where(is_live).agg(F.unix_seconds(F.max(clock))).first()[0]
     return serve_trends(spark, baseline, counters, snapshot, rule, last_sent)
 
 
-def _is_recorded(spark: SparkSession, record: str, settings: str) -> bool:
-    """Tell whether an earlier run finished the split, and refuse to continue one with other settings."""
-    recorded = spark.read.text(record).first() if storage.exists(spark, record) else None
-    if recorded and recorded.value != settings:
-        raise ValueError(f"this folder holds a run with {recorded.value}; choose a new one")
-    return recorded is not None
+def _record_split(spark: SparkSession, record: str, settings: str, first_live: object) -> Row:
+    split = Row(settings=settings, first_live=first_live)
+    # Parquet has no type for a bare null.
+    border = F.lit(None).cast("long") if first_live is None else F.lit(first_live)
+    row = spark.range(0, 1, numPartitions=1).select(F.lit(settings).alias("settings"), border.alias("first_live"))
+    row.write.mode("overwrite").parquet(record)
+    return split
+
+
+def _recorded_split(spark: SparkSession, record: str, settings: str) -> Row | None:
+    """The split that an earlier run finished, if any. A run with other settings cannot be continued."""
+    if not storage.matching(spark, storage.child(record, "part-*")):
+        return None
+    split = spark.read.parquet(record).first()
+    if split.settings != settings:
+        raise ValueError(f"this folder holds a run with {split.settings}; choose a new one")
+    return split

@@ -14,18 +14,19 @@ from groundswell.settings import HISTORY_RATIO
 from groundswell.sources import csv_files
 from groundswell.sources.csv_tables import write_csv_table
 from groundswell.sources.storage import require_apart
-from groundswell.sources.tables import replace_table
+from groundswell.sources.tables import read_deliveries, read_uploads, replace_table
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class SplitReport:
-    """How many rows an export has, and how many went to each portion."""
+    """How many rows an export has, how many went to each portion, and the live one's first order value."""
 
     total_rows: int
     history_rows: int
     live_rows: int
+    first_live: object
 
 
 def read_csv_comments(
@@ -41,8 +42,7 @@ def read_csv_comments(
     ``uploads_table`` it is a Parquet table with one file per row, and the first is ``file_id``.
     """
     if uploads_table:
-        uploads = spark.read.schema(schemas.UPLOADS).parquet(path)
-        return parse_uploads(uploads.select("file_id", "content"), columns)
+        return parse_uploads(read_uploads(spark, path).select("file_id", "content"), columns)
 
     records = parse_uploads(csv_files.read_small_files(spark, path, whole_file_bytes), columns)
     if csv_files.has_large_files(spark, path, whole_file_bytes):
@@ -89,7 +89,7 @@ def split_export(
 
     write_csv_table(export.where(is_history), history_output)
     write_csv_table(export.where(~is_history), live_output)
-    report = SplitReport(sizes.total_rows, sizes.history_rows, sizes.live_rows)
+    report = SplitReport(sizes.total_rows, sizes.history_rows, sizes.live_rows, sizes[f"first_live_{order_by}"])
     log.info("split %s: %s", source, report)
     return report
 
@@ -108,11 +108,10 @@ def publish_first(
 def quarantine_comments(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Replace ``output`` by the raw comments that cannot be sent, whole and with their fault."""
     require_apart(spark, source, output)
-    return replace_table(unsendable(spark.read.parquet(source)), output)
+    return replace_table(unsendable(spark.read.parquet(source)).hint("rebalance"), output)
 
 
 def quarantine_messages(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Replace ``output`` by the delivered messages that cannot be counted, each with its reason."""
     require_apart(spark, source, output)
-    deliveries = spark.read.schema(schemas.DELIVERIES).parquet(source)
-    return replace_table(rejected(inspect_deliveries(deliveries)), output)
+    return replace_table(rejected(inspect_deliveries(read_deliveries(spark, source))).hint("rebalance"), output)

@@ -73,7 +73,7 @@ def _unusual_terms(uses: DataFrame, surges: DataFrame, cells: DataFrame) -> Data
     """
     sizes = cells.groupBy("subreddit").agg(F.sum("comment_count").alias("own_comments"))
     site_comments = cells.agg(F.sum("comment_count")).first()[0] or 1
-    site = uses.groupBy("term").agg((F.sum("uses") / site_comments).alias("site_share"))
+    site = materialize(uses.groupBy("term").agg((F.sum("uses") / site_comments).alias("site_share")))
 
     count, site_share = F.col("uses"), F.col("site_share")
     own_share = (F.col("own_uses") - count + SITE_WEIGHT_COMMENTS * site_share) / (

@@ -12,38 +12,52 @@ from groundswell.schemas import CELL
 from groundswell.settings import DEFAULT_RULE, TrendRule
 
 
-def threshold_crossings(
-    events: DataFrame, counted: DataFrame, baseline: DataFrame, rule: TrendRule = DEFAULT_RULE
+def advance_cells(
+    stored: DataFrame, events: DataFrame, baseline: DataFrame, rule: TrendRule = DEFAULT_RULE
 ) -> DataFrame:
-    """One alert per cell that the windowed ``events``, in ``seq_no`` order, lift to the threshold.
+    """The cells of the windowed ``events``, with their new ``comment_count`` and ``alerted`` flag.
 
-    ``counted`` holds the cells' counts before these events. A cell may hold much of the stream, so
-    its events are not ranked as a whole. They are counted per stretch of the stream, and only the
-    stretch in which the count is reached is looked at event by event.
+    Where an alert is now due, ``missing`` says which of the cell's new events raises it. The flag
+    keeps a cell to one alert even if the baseline is replaced while its window is open.
     """
-    events = _with_stretch(events.select(*CELL, "seq_no", "arrived_at"))
-    targets = usual_rates(baseline, rule.min_support).withColumn(
-        "count_at_alert", least_trending_count(F.col("baseline_per_hour"), rule)
-    )
-    stretches = (
-        events.groupBy(*CELL, "stretch")
+    before, was_alerted = F.zeroifnull("comment_count"), F.col("alerted").eqNullSafe(True)
+    needed = least_trending_count(F.col("baseline_per_hour"), rule)
+    is_due = ~was_alerted & (before + F.col("events") >= F.col("needed")).eqNullSafe(True)
+    missing = F.when(is_due, F.greatest(F.col("needed") - before, F.lit(1)))
+    return (
+        events.groupBy(*CELL)
         .agg(F.count("*").alias("events"))
-        .join(targets, "subreddit")
-        .join(counted.select(*CELL, "comment_count"), list(CELL), "left")
-        .withColumn("missing", F.col("count_at_alert") - F.zeroifnull("comment_count"))
-        .drop("comment_count")
+        .join(stored, list(CELL), "left")
+        .join(usual_rates(baseline, rule.min_support).withColumn("needed", needed), "subreddit", "left")
+        .select(
+            *CELL,
+            (before + F.col("events")).alias("comment_count"),
+            (was_alerted | is_due).alias("alerted"),
+            missing.alias("missing"),
+            (before + missing).alias("count_at_alert"),
+            count_ratio(before + missing, F.col("baseline_per_hour"), rule).alias("ratio_at_alert"),
+        )
     )
-    decisive = _where_count_is_reached(stretches, "stretch")
 
-    steps = events.join(decisive, [*CELL, "stretch"])
-    steps = steps.groupBy(*steps.columns).agg(F.count("*").alias("events"))
-    ratio = count_ratio(F.col("count_at_alert"), F.col("baseline_per_hour"), rule)
-    return _where_count_is_reached(steps, "seq_no").select(
+
+def deciding_events(cells: DataFrame, events: DataFrame) -> DataFrame:
+    """One alert for each of the advanced ``cells`` that is due, naming its event in ``seq_no`` order.
+
+    A cell may hold much of the stream, so its events are not ranked as a whole. They are counted per
+    stretch of the stream, and only the stretch in which the count is reached is looked at closely.
+    """
+    due = cells.where(F.col("missing").isNotNull()).drop("comment_count", "alerted")
+    events = _with_stretch(events.select(*CELL, "seq_no", "arrived_at"))
+    stretches = events.groupBy(*CELL, "stretch").agg(F.count("*").alias("events")).join(due, list(CELL))
+
+    close = events.join(_where_count_is_reached(stretches, "stretch"), [*CELL, "stretch"]).drop("stretch")
+    with_copies = close.groupBy(*close.columns).agg(F.count("*").alias("events"))
+    return _where_count_is_reached(with_copies, "seq_no").select(
         *CELL,
         F.col("seq_no").alias("alert_seq_no"),
         F.col("arrived_at").alias("alerted_at"),
         "count_at_alert",
-        ratio.alias("ratio_at_alert"),
+        "ratio_at_alert",
     )
 
 

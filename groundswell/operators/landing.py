@@ -22,7 +22,8 @@ def parse_uploads(uploads: DataFrame, names: tuple[str, ...] = COMMENT_FIELDS) -
     kept = [name for name in uploads.columns if name != "content"]
     files = uploads.withColumn("_records", csv_text.records(csv_text.decoded(F.col("content"))))
     files = files.withColumn("_places", csv_text.header_places(F.get("_records", 0), names))
-    records = files.select(*kept, "_places", F.posexplode("_records").alias("_number", "_record"))
+    # A plain explode would make Spark add a test for emptiness that cuts every file up twice more.
+    records = files.select(*kept, "_places", F.posexplode_outer("_records").alias("_number", "_record"))
     return _bind_fields(records, kept, names)
 
 

@@ -60,17 +60,18 @@ def inspect_deliveries(
 
     Two more reasons come first here: ``no_data`` and ``bad_base64``.
     """
-    data = F.col("data")
-    is_base64 = (F.octet_length(data) % 4 == 0) & data.rlike(r"\A[A-Za-z0-9+/]++={0,2}\z")
-    messages = unpack_deliveries(deliveries, keep_empty)
-    judged = inspect_payloads(
-        messages, F.when(is_base64, F.unbase64(data)), F.col("received_at"), window_seconds
+    data, decoded = F.col("data"), F.col("_decoded")
+    # Spark's decoder also takes white space and missing padding, but then the lengths do not add up.
+    padding = F.when(data.endswith("=="), 2).when(data.endswith("="), 1).otherwise(0)
+    is_base64 = (F.octet_length(data) / 4).eqNullSafe((F.octet_length(decoded) + padding) / 3)
+    fault = F.when(is_missing(data), "no_data").when(~is_base64, "bad_base64")
+    messages = (
+        unpack_deliveries(deliveries, keep_empty)
+        .withColumn("_decoded", F.try_to_binary(data, F.lit("base64")))
+        .withColumn("_fault", fault)
     )
-    unreadable = (
-        F.when(is_missing(data), "no_data").when(~is_base64, "bad_base64").otherwise("bad_json")
-    )
-    reason = F.col("reason")
-    return judged.withColumn("reason", F.when(reason == "bad_json", unreadable).otherwise(reason))
+    judged = inspect_payloads(messages, decoded, F.col("received_at"), window_seconds)
+    return judged.withColumn("reason", F.coalesce("_fault", "reason")).drop("_decoded", "_fault")
 
 
 def inspect_payloads(

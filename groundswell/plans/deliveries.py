@@ -8,7 +8,7 @@ from groundswell.jobs.ingest import quarantine_messages
 from groundswell.operators.messages import accepted, inspect_deliveries, summarise_deliveries
 from groundswell.sources.storage import child
 from groundswell.sources.stores import counter_table
-from groundswell.sources.tables import load_table, stream_table, table_path
+from groundswell.sources.tables import load_table, read_deliveries, stream_table, table_path
 from groundswell.sources.workspace import scratch_folder
 from groundswell.streaming.counting import start_delivery_counts
 from groundswell.streaming.runner import run_to_end
@@ -16,7 +16,7 @@ from groundswell.streaming.runner import run_to_end
 
 def decode_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid message with its subreddit, time and window."""
-    return accepted(inspect_deliveries(load_table(spark, data_dir, "deliveries"))).select(
+    return accepted(inspect_deliveries(_deliveries(spark, data_dir))).select(
         "delivery_id",
         "record_no",
         "subreddit",
@@ -35,14 +35,15 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A receipt for each delivery, also for empty ones."""
-    deliveries = load_table(spark, data_dir, "deliveries")
+    deliveries = _deliveries(spark, data_dir)
     return summarise_deliveries(inspect_deliveries(deliveries, keep_empty=True))
 
 
 def count_deliveries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counter table that streaming all deliveries into an empty store leaves."""
     output, quarantine = scratch_folder(spark, "counters"), scratch_folder(spark, "rejected")
-    run_to_end(start_delivery_counts(stream_table(spark, data_dir, "deliveries"), output, quarantine))
+    deliveries = stream_table(spark, data_dir, "deliveries", spread_by="delivery_id")
+    run_to_end(start_delivery_counts(deliveries, output, quarantine))
     return counter_table(spark, output).read()
 
 
@@ -60,4 +61,8 @@ def message_key_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redelivery_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far redeliveries inflate each counter that they touch."""
-    return transport.redeliveries(load_table(spark, data_dir, "deliveries"))
+    return transport.redeliveries(_deliveries(spark, data_dir))
+
+
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_deliveries(spark, table_path(data_dir, "deliveries"))

@@ -71,7 +71,8 @@ def first_sent_events(spark: SparkSession, data_dir: str, limit: int | None = 50
 
 def publish_comment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export streamed into keyed JSON messages, which are then decoded again."""
-    comments, output = stream_table(spark, data_dir, "raw_comments"), scratch_folder(spark, "messages")
+    comments = stream_table(spark, data_dir, "raw_comments", spread_by="row_no")
+    output = scratch_folder(spark, "messages")
     run_to_end(producer.start_publishing(comments, output, F.col("read_at"), keep=["row_no"]))
     messages = spark.read.schema(f"row_no BIGINT, {schemas.MESSAGES}").parquet(output)
     return from_messages(messages, keep=["row_no"])

@@ -50,7 +50,7 @@ def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the dashboard shows once the live job, on the real clock, has taken in the whole export."""
-    comments, snapshot = stream_table(spark, data_dir, "raw_comments"), _snapshot_path(spark)
+    comments, snapshot = stream_table(spark, data_dir, "raw_comments", spread_by="row_no"), _snapshot_path(spark)
     baseline, work_dir = table_path(data_dir, "stored_baseline"), scratch_folder(spark, "live")
     with LiveDashboard(comments, baseline, work_dir, snapshot, batch_seconds=0) as live:
         live.refresh()

@@ -20,8 +20,6 @@ from groundswell.sources.workspace import scratch_folder
 from groundswell.streaming import activity, archive, counting, trends
 from groundswell.streaming.runner import replay, run_to_end
 
-INSTALMENTS = 3
-
 
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of a stream that is stopped halfway through the log, at the stop and after resuming."""
@@ -42,7 +40,7 @@ def stream_counts_bounded_lateness(spark: SparkSession, data_dir: str) -> DataFr
     log, feed = _log_and_feed(spark, data_dir)
     table = counter_table(spark, scratch_folder(spark, "counters"))
     start = partial(counting.start_event_counts, output=table.path)
-    replay(ordered_instalments(log, "seq_no", INSTALMENTS), feed, start)
+    replay(ordered_instalments(log, "seq_no", count=3), feed, start)
     return table.read().drop("expiry_time")
 
 
@@ -51,14 +49,14 @@ def stream_counter_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     log, feed = _log_and_feed(spark, data_dir)
     table = counter_table(spark, scratch_folder(spark, "counters"))
     start = partial(counting.start_expiring_counts, output=table.path)
-    replay(ordered_instalments(log, "arrived_at", INSTALMENTS), feed, start)
+    replay(ordered_instalments(log, "arrived_at", count=2), feed, start)
     return table.read()
 
 
 def stream_dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of distinct comments, unaffected by redeliveries and retries."""
     events, output = stream_table(spark, data_dir, "live_events"), scratch_folder(spark, "counters")
-    run_to_end(counting.start_event_counts(events, output, lateness_seconds=None, distinct=True))
+    run_to_end(counting.start_distinct_counts(events, output))
     return counter_table(spark, output).read().drop("expiry_time")
 
 
@@ -105,7 +103,7 @@ def stream_trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     log, feed = _log_and_feed(spark, data_dir)
     baseline, output = table_path(data_dir, "stored_baseline"), scratch_folder(spark, "alerts")
     start = partial(trends.start_alerts, baseline_path=baseline, output=output)
-    replay(ordered_instalments(log, "seq_no", INSTALMENTS), feed, start)
+    replay(ordered_instalments(log, "seq_no", count=2), feed, start)
     return trends.read_alerts(spark, output)
 
 

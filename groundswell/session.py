@@ -6,6 +6,15 @@ neither the session's time zone nor its ANSI mode.
 
 from pyspark.sql import SparkSession
 
+# These are fixed once the session has started.
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # Recording call sites slows the building of every column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams repeat their plans in every batch, and together have more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -28,8 +37,8 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def build_session(app_name: str = "groundswell", master: str | None = None) -> SparkSession:
-    """Start a session with settings that suit the jobs; whatever ``spark-submit`` set wins."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    """Start a session without a web page. SQL settings that ``spark-submit`` made are kept."""
+    builder = SparkSession.builder.appName(app_name).config(map=_AT_START)
     spark = (builder.master(master) if master else builder).getOrCreate()
 
     local_defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}

@@ -17,13 +17,16 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# Quoted line breaks keep Spark from splitting a file among tasks, so no file may grow large.
+_WRITING = _DIALECT | {"maxRecordsPerFile": 200_000}
+
 # A schema binds by position, so a file with another header must fail rather than be misread.
 _READING = _DIALECT | {"multiLine": True, "enforceSchema": False}
 
 
 def write_csv_table(rows: DataFrame, path: str) -> None:
     """Replace a CSV table. Every value reads back as it was, except that empty text turns null."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path)
+    rows.write.mode("overwrite").options(**_WRITING).csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:

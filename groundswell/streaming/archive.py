@@ -5,39 +5,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from groundswell import schemas
-from groundswell.functions.clock import LAST_CALENDAR_EPOCH, hour_of_day, utc_date
-from groundswell.streaming.runner import start_file_sink
+from groundswell.functions.clock import LAST_CALENDAR_EPOCH
+from groundswell.sources.hourly_log import FOLDER_COLUMNS, HourlyLog, with_folder
+from groundswell.streaming.runner import start_batch_sink
 
-_PARTITIONS = ("event_date", "event_hour")
-_ARCHIVE = f"seq_no BIGINT, {schemas.EVENT}, event_date DATE, event_hour INT"
 
+def start_archiving(events: DataFrame, output: str, every: float | None = None) -> StreamingQuery:
+    """Append each ``seq_no`` once, however late or often it comes, to the folder of its UTC hour.
 
-def start_archiving(
-    events: DataFrame, output: str, memory_seconds: int | None = None, every: float | None = None
-) -> StreamingQuery:
-    """Append each ``seq_no`` once, to the folder of its UTC date and hour.
-
-    The send time picks the folder, or the arrival where the send time is missing or no calendar
-    date. By default every number is remembered for good. With ``memory_seconds``, a row that lags
-    the newest arrival by more than that is taken for a redelivery, which bounds the state.
+    The send time picks the folder, or the arrival where the send time is missing or no calendar date.
     """
-    if memory_seconds is None:
-        once = events.dropDuplicates(["seq_no"])
-    else:
-        remembered = events.withWatermark("arrived_at", f"{memory_seconds} seconds")
-        once = remembered.dropDuplicates(["seq_no", "arrived_at"])
+    archive = _archive(events.sparkSession, output)
+
+    def archive_batch(batch: DataFrame, _: int) -> None:
+        archive.add(batch)
 
     sent = F.col("ingested_epoch")
     epoch = F.when(sent.between(0, LAST_CALENDAR_EPOCH), sent).otherwise(F.unix_seconds("arrived_at"))
-    rows = once.select(
-        "seq_no",
-        *schemas.EVENT_FIELDS,
-        utc_date(epoch).alias("event_date"),
-        hour_of_day(epoch).cast("int").alias("event_hour"),
-    )
-    return start_file_sink(rows, output, every, partition_by=_PARTITIONS)
+    return start_batch_sink(with_folder(events, epoch), archive_batch, output, every)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archived events. Filters on date and hour skip the other folders."""
-    return spark.read.schema(_ARCHIVE).parquet(path).select("seq_no", *_PARTITIONS, *schemas.EVENT_FIELDS)
+    return _archive(spark, path).read().select("seq_no", *FOLDER_COLUMNS, *schemas.EVENT_FIELDS)
+
+
+def _archive(spark: SparkSession, path: str) -> HourlyLog:
+    return HourlyLog(spark, path, f"seq_no BIGINT, {schemas.EVENT}", "seq_no")

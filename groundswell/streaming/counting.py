@@ -6,43 +6,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from groundswell.functions.clock import LAST_CALENDAR_EPOCH
+from groundswell.functions.clock import within_calendar
 from groundswell.operators import counters
 from groundswell.operators.messages import accepted, inspect_deliveries, inspect_payloads, rejected
 from groundswell.schemas import CELL, EVENT_FIELDS
 from groundswell.settings import RETENTION_SECONDS, WINDOW_SECONDS
+from groundswell.sources.hourly_log import HourlyLog, with_folder
+from groundswell.sources.storage import child
 from groundswell.sources.stores import counter_table
 from groundswell.sources.versioned import VersionedTable, append_batch
-from groundswell.streaming.runner import start_batch_sink
+from groundswell.streaming.runner import cached, start_batch_sink
 
 log = logging.getLogger(__name__)
 
 LATENESS_SECONDS = 3600
 
+_SEEN = "fingerprint BINARY, subreddit STRING, window_start BIGINT, arrived_at TIMESTAMP"
 
-def running_counters(
-    rows: DataFrame,
-    clock: str,
-    window_seconds: int,
-    lateness_seconds: int | None,
-    once_per: str | None = None,
-) -> DataFrame:
+
+def running_counters(rows: DataFrame, clock: str, window_seconds: int, lateness_seconds: int | None) -> DataFrame:
     """The changing counters of a stream of rows that have a ``subreddit`` and a ``window_start``.
 
     A window closes once a row from ``lateness_seconds`` after its end has been seen: its state is
     freed and later rows for it are dropped. With None every late row counts, and state grows with
-    the number of cells. Rows that agree in the column ``once_per`` count as one.
+    the number of cells.
     """
-    closing = []
-    if lateness_seconds is not None:
-        # Watermarks begin at the epoch and end with the calendar; clamping never closes a window early.
-        opens = F.least(F.greatest("window_start", F.lit(1)), F.lit(LAST_CALENDAR_EPOCH))
-        rows = rows.withColumn("opens_at", F.timestamp_seconds(opens))
-        rows = rows.withWatermark("opens_at", f"{window_seconds + lateness_seconds} seconds")
-        closing = ["opens_at"]
-    if once_per:
-        rows = rows.dropDuplicates([once_per, *closing])
-    return rows.groupBy(*CELL, *closing).agg(*counters.counter_values(clock)).drop(*closing)
+    if lateness_seconds is None:
+        return counters.tally(rows, clock)
+    # Watermarks begin after epoch 0 and end with the calendar; clamping never closes a window early.
+    return (
+        rows.withColumn("opens_at", F.timestamp_seconds(within_calendar(F.col("window_start"))))
+        .withWatermark("opens_at", f"{window_seconds + lateness_seconds} seconds")
+        .groupBy(*CELL, "opens_at")
+        .agg(*counters.counter_values(clock))
+        .drop("opens_at")
+    )
 
 
 def start_event_counts(
@@ -50,21 +48,33 @@ def start_event_counts(
     output: str,
     window_seconds: int = WINDOW_SECONDS,
     lateness_seconds: int | None = LATENESS_SECONDS,
-    distinct: bool = False,
     every: float | None = None,
 ) -> StreamingQuery:
-    """Count decoded events. Closed windows keep their counts in the table.
+    """Count decoded events. Closed windows keep their counts in the table."""
+    rows = counters.windowed(events, window_seconds)
+    changes = running_counters(rows, "arrived_at", window_seconds, lateness_seconds)
+    return start_batch_sink(changes, counter_table(events.sparkSession, output).upsert, output, every)
+
+
+def start_distinct_counts(
+    events: DataFrame, output: str, window_seconds: int = WINDOW_SECONDS, every: float | None = None
+) -> StreamingQuery:
+    """Count events that are equal in all seven fields once, however far apart the copies arrive.
 
-    With ``distinct``, events that are equal in all seven fields count once, whether the queue
-    redelivered them or the sender retried. Only a 32-byte digest of each is shuffled and kept.
+    This undoes both the queue's redeliveries and the senders' retries. A digest of each comment is
+    logged inside ``output``, and the cells that a batch touches are counted afresh from that log.
     """
+    table = counter_table(events.sparkSession, output)
+    seen = HourlyLog(events.sparkSession, child(output, "_comments", "seen"), _SEEN, "fingerprint")
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            recounted = counters.tally(seen.read(folders=seen.add(batch)), "arrived_at")
+            table.upsert(recounted.join(batch.select(*CELL).distinct(), list(CELL)), batch_id)
+
     fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*EVENT_FIELDS)), 256)).alias("fingerprint")
-    rows = counters.windowed(events, window_seconds).select(
-        *CELL, "arrived_at", *([fingerprint] if distinct else [])
-    )
-    once_per = "fingerprint" if distinct else None
-    changes = running_counters(rows, "arrived_at", window_seconds, lateness_seconds, once_per)
-    return start_batch_sink(changes, counter_table(events.sparkSession, output).upsert, output, every)
+    rows = counters.windowed(events, window_seconds).select(fingerprint, *CELL, "arrived_at")
+    return start_batch_sink(with_folder(rows, within_calendar(F.col("window_start"))), count_batch, output, every)
 
 
 def start_message_counts(
@@ -100,16 +110,13 @@ def start_delivery_counts(
         messages = inspect_deliveries(batch, window_seconds).select(
             "delivery_id", "record_no", "received_at", *CELL, "reason", evidence
         )
-        messages.persist()
-        try:
+        with cached(messages):
             figures = messages.agg(*_message_counts(), *counters.window_span()).first()
-            append_batch(rejected(messages), quarantine, batch_id)
+            append_batch(rejected(messages).hint("rebalance"), quarantine, batch_id)
             stored = counters.within_span(table.read(before=batch_id), figures)
             increments = counters.tally(accepted(messages), "received_at")
             table.upsert(counters.raised_counters(stored, increments), batch_id)
-            log.info("batch %d: %d messages processed, %d failed", batch_id, figures.processed, figures.failed)
-        finally:
-            messages.unpersist()
+        log.info("batch %d: %d messages processed, %d failed", batch_id, figures.processed, figures.failed)
 
     return start_batch_sink(deliveries, count_batch, output, every)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from groundswell import schemas
-from groundswell.operators.events import bad_field, clean_fields, with_send_time
+from groundswell.operators.events import clean_fields, with_send_time
 from groundswell.operators.landing import parse_uploads
 from groundswell.operators.messages import to_messages
 from groundswell.streaming.runner import start_file_sink
@@ -62,9 +62,9 @@ def intake_receipts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _to_judged_events(comments: DataFrame, sent_at: Column | None) -> DataFrame:
-    judged = comments.withColumn("outcome", F.when(bad_field().isNull(), SENT).otherwise(SKIPPED))
-    observed = judged.observe("producer", *_outcome_counts())
-    return with_send_time(clean_fields(observed), sent_at)
+    outcome = F.when(F.col("bad_field").isNull(), SENT).otherwise(SKIPPED)
+    judged = clean_fields(comments).withColumn("outcome", outcome)
+    return with_send_time(judged.observe("producer", *_outcome_counts()), sent_at)
 
 
 def _outcome_counts() -> list[Column]:

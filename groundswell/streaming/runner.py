@@ -2,10 +2,12 @@
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from groundswell.sources.replay import Feed
 from groundswell.sources.storage import child
@@ -34,6 +36,15 @@ def start_batch_sink(
     return _start(rows.writeStream.outputMode("update").foreachBatch(write), output, every)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a batch uses more than once; a lost executor's share is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def run_to_end(query: StreamingQuery) -> Counter:
     """Wait until a query stops, logging each batch. Returns the totals of its observed counts."""
     totals, next_batch, finished = Counter(), 0, False
@@ -42,10 +53,8 @@ def run_to_end(query: StreamingQuery) -> Counter:
             finished = query.awaitTermination(_POLL_SECONDS)
             for progress in query.recentProgress:
                 if progress.batchId >= next_batch and "addBatch" in progress.durationMs:
-                    counts = Counter()
-                    for observed in progress.observedMetrics.values():
-                        counts.update(observed.asDict())
-                    log.info("batch %d done in %d ms %s", progress.batchId, progress.batchDuration, dict(counts))
+                    counts = _observed_counts(progress)
+                    log.info("batch %d done in %d ms %s", progress.batchId, progress.batchDuration, counts or "")
                     totals.update(counts)
                     next_batch = progress.batchId + 1
     finally:
@@ -62,6 +71,10 @@ def replay(
         run_to_end(start(feed.stream))
 
 
+def _observed_counts(progress: StreamingQueryProgress) -> dict[str, int]:
+    return {name: count for row in progress.observedMetrics.values() for name, count in row.asDict().items()}
+
+
 def _start(writer: DataStreamWriter, output: str, every: float | None) -> StreamingQuery:
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
     return writer.option("checkpointLocation", child(output, PROGRESS_FOLDER)).trigger(**trigger).start()

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from groundswell.operators import counters
-from groundswell.operators.alerts import threshold_crossings
+from groundswell.operators.alerts import advance_cells, deciding_events
 from groundswell.operators.scoring import is_trending, score_counts
 from groundswell.schemas import CELL
 from groundswell.settings import DEFAULT_RULE, TrendRule
 from groundswell.sources.storage import child
-from groundswell.sources.stores import baseline_table, counter_table, read_baseline
+from groundswell.sources.stores import baseline_table, read_baseline
 from groundswell.sources.versioned import VersionedTable, append_batch
 from groundswell.streaming.counting import LATENESS_SECONDS, running_counters
-from groundswell.streaming.runner import start_batch_sink
+from groundswell.streaming.runner import cached, start_batch_sink
 
 SLIDE_SECONDS = 60
 
@@ -21,6 +21,7 @@ _SCORES = (
     "subreddit STRING, window_start BIGINT, comment_count BIGINT, current_per_hour DOUBLE,"
     " baseline_per_hour DOUBLE, ratio DOUBLE, status STRING, baseline_version BIGINT"
 )
+_ALERT_CELLS = "subreddit STRING, window_start BIGINT, comment_count BIGINT, alerted BOOLEAN"
 _ALERTS = (
     "subreddit STRING, window_start BIGINT, alert_seq_no BIGINT, alerted_at TIMESTAMP,"
     " count_at_alert BIGINT, ratio_at_alert DOUBLE"
@@ -99,18 +100,14 @@ def start_alerts(
     Batches must come in ``seq_no`` order. The counts so far are kept in a table inside ``output``.
     """
     spark = events.sparkSession
-    table = counter_table(spark, child(output, "_counters"))
+    table = VersionedTable(spark, child(output, "_cells"), _ALERT_CELLS, CELL)
 
     def alert_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            span = batch.agg(*counters.window_span()).first()
-            stored = counters.within_span(table.read(before=batch_id), span)
-            alerts = threshold_crossings(batch, stored, read_baseline(spark, baseline_path), rule)
-            append_batch(alerts, output, batch_id)
-            table.upsert(counters.raised_counters(stored, counters.tally(batch, "arrived_at")), batch_id)
-        finally:
-            batch.unpersist()
+        with cached(batch):
+            stored = counters.within_span(table.read(before=batch_id), batch.agg(*counters.window_span()).first())
+            with cached(advance_cells(stored, batch, read_baseline(spark, baseline_path), rule)) as cells:
+                table.upsert(cells, batch_id)
+                append_batch(deciding_events(cells, batch), output, batch_id)
 
     rows = counters.windowed(events, rule.window_seconds).select(*CELL, "seq_no", "arrived_at")
     return start_batch_sink(rows, alert_batch, output, every)

@@ -79,7 +79,8 @@ def test_deliveries_are_counted(spark, command, odd_dir, tmp_path):
         "keyed-trends @events --key user_id --time ts --order-by event_id --min-support 5 --output ~out",
         "publish @raw_comments ~out --sent-at read_at",
         "intake ~export.csv ~out --max-files 1",
-        "count-events @live_events ~out --distinct --lateness-seconds -1",
+        "count-events @live_events ~out --lateness-seconds -1",
+        "count-distinct @live_events ~out",
         "count-expiring @live_events ~out",
         "score @live_events @stored_baseline ~out",
         "score @live_events @stored_baseline ~out --slide-seconds 100",

@@ -1,8 +1,10 @@
 """The wire format. All payloads here are made up, and their damage is deliberate."""
 
+import itertools
 import json
 import math
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -55,6 +57,16 @@ def test_messages_are_judged_as_a_strict_json_reader_would(spark):
         assert verdict == judge(payload), payload
 
 
+def test_only_standard_padded_base64_is_decoded(spark):
+    tails = ("".join(tail) for length in range(1, 6) for tail in itertools.product("e/= \n-é", repeat=length))
+    texts = [head + tail for tail in tails for head in ("", "e30")]
+    delivery = {"delivery_id": 1, "received_at": instant(0), "records": [{"kinesis": {"data": t}} for t in texts]}
+    standard = re.compile(r"([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?")
+
+    found = inspect_deliveries(frame(spark, "deliveries", [delivery])).select("data", F.col("reason") == "bad_base64")
+    assert_same_rows(found.fillna(False), [(text, not standard.fullmatch(text)) for text in texts])
+
+
 def test_messages_hold_exactly_the_seven_fields_and_decode_to_their_events(spark, odd_dir):
     comments = sendable(load_table(spark, odd_dir, "raw_comments"))
     events = with_send_time(clean_fields(comments), F.col("read_at")).select(*EVENT_FIELDS)

@@ -65,7 +65,9 @@ def test_split_job_replaces_both_outputs_and_reports_their_sizes(spark, tmp_path
         folder.mkdir()
         (folder / "earlier.csv").write_text("row_no\n99\n")
 
-    assert split_export(spark, export, *map(str, outputs), ratio) == SplitReport(rows, history, rows - history)
+    first_live = -((rows - history - 1) ** 2) if history < rows else None
+    report = split_export(spark, export, *map(str, outputs), ratio)
+    assert report == SplitReport(rows, history, rows - history, first_live)
     for folder, size in zip(outputs, (history, rows - history)):
         written = spark.read.csv(str(folder), header=True)
         assert (written.columns, written.count()) == (spark.read.parquet(export).columns, size)

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from groundswell.plans import deliveries_sql, streams, streams_sql
 from groundswell.schemas import CELL, EVENT_FIELDS
+from groundswell.sources import hourly_log
 from groundswell.sources.csv_files import watch_files
-from groundswell.sources.stores import counter_table, read_counters
+from groundswell.sources.stores import counter_table, read_counters, write_baseline
 from groundswell.sources.tables import table_path
 from groundswell.streaming import activity, archive, counting, producer, trends
 from groundswell.streaming.runner import run_to_end
 from tests.support import plain
 from tests.support.compare import assert_same_rows, run_sql, stored_rows
-from tests.support.frames import Inbox, forget_last_commit
-from tests.support.odd_tables import event, instant
+from tests.support.frames import Inbox, forget_last_commit, frame
+from tests.support.odd_tables import event, instant, usual
 
 
 @pytest.fixture
@@ -54,8 +55,7 @@ def test_counts_survive_a_crash(spark, odd_dir, inbox, output):
 
 
 def test_distinct_counts_survive_a_crash(spark, odd_dir, inbox, output):
-    start = partial(counting.start_event_counts, lateness_seconds=None, distinct=True)
-    play_with_a_crash(inbox, stored_rows(odd_dir, "live_events"), start, output)
+    play_with_a_crash(inbox, stored_rows(odd_dir, "live_events"), counting.start_distinct_counts, output)
     expected = run_sql(streams_sql.STREAM_DEDUP_COUNTS, odd_dir)
     assert_same_rows(read_counters(spark, output).drop("expiry_time"), expected)
 
@@ -130,17 +130,15 @@ def test_intake_is_bounded_and_takes_each_file_once(spark, tmp_path, output, lim
     assert_same_rows(events.select(*EVENT_FIELDS[:5]), [(name, "", 0, 7, "unknown") for name in "abc"])
 
 
-@pytest.mark.parametrize("distinct", [False, True])
-def test_a_closed_window_keeps_its_count_but_no_state(spark, inbox, output, distinct):
+def test_a_closed_window_keeps_its_count_but_no_state(spark, inbox, output):
     times = [[310, 320, 610], [4200], [4201], [330, 620]]
     inbox.add(*([event(time, "a", time) for time in batch] for batch in times))
-    query = counting.start_event_counts(inbox.stream, output, distinct=distinct)
+    query = counting.start_event_counts(inbox.stream, output)
     run_to_end(query)
 
     found = read_counters(spark, output).select("window_start", "comment_count")
     assert_same_rows(found, [(300, 2), (600, 2), (4200, 2)])
-    state_rows = sorted(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
-    assert state_rows == ([2, 4] if distinct else [2])
+    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [2]
 
 
 def test_only_overdue_events_are_ever_dropped(spark, any_dir):
@@ -175,13 +173,39 @@ def test_a_late_event_joins_two_sessions(spark, inbox, output):
     assert_same_rows(table.read(), [("a", 0, 600, 3), ("a", 901, 901, 1)])
 
 
-def test_an_archive_with_bounded_memory_still_drops_old_redeliveries(spark, inbox, output):
-    first = event(1, "a", 1000)
-    inbox.add([first, first], [event(2, "a", 9000)], [event(3, "a", 9001)], [first, event(4, "a", 5, arrived=9002)])
-    query = archive.start_archiving(inbox.stream, output, memory_seconds=3600)
-    run_to_end(query)
-    assert_same_rows(archive.read_archive(spark, output).select("seq_no"), [(1,), (2,), (3,), (4,)])
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
+def test_an_archive_recovers_from_a_crash_in_the_middle_of_a_commit(spark, inbox, output, tmp_path):
+    inbox.add([event(1, "a", 10), event(2, "a", 3610)])
+    run_to_end(archive.start_archiving(inbox.stream, output))
+    # The second hour's file goes back to where a finished task leaves it for the job's commit.
+    pending = tmp_path / "output/_temporary/0/task_202401010000_0001_m_000000/event_date=1970-01-01"
+    pending.mkdir(parents=True)
+    (tmp_path / "output/event_date=1970-01-01/event_hour=1").rename(pending / "event_hour=1")
+    forget_last_commit(output)
+
+    run_to_end(archive.start_archiving(inbox.stream, output))
+    assert_same_rows(archive.read_archive(spark, output).select("seq_no", "event_hour"), [(1, 0), (2, 1)])
+
+
+@pytest.mark.parametrize("start", [archive.start_archiving, counting.start_distinct_counts])
+def test_copies_are_dropped_in_batches_that_span_very_many_hours(spark, inbox, output, monkeypatch, start):
+    monkeypatch.setattr(hourly_log, "MAX_LISTED_HOURS", 2)
+    events = [event(n, "a", 3600 * n) for n in range(5)]
+    inbox.add(events[:4], events[1:])
+    run_to_end(start(inbox.stream, output))
+    if start is archive.start_archiving:
+        assert_same_rows(archive.read_archive(spark, output).select("seq_no"), [(n,) for n in range(5)])
+    else:
+        assert_same_rows(read_counters(spark, output).select("comment_count"), [(1,)] * 5)
+
+
+def test_a_new_baseline_neither_repeats_nor_swallows_an_alert(spark, inbox, output, tmp_path):
+    baseline = str(tmp_path / "baseline")
+    for first, rates in [(0, {"raised": 6.0, "lowered": 600.0}), (10, {"raised": 24.0, "lowered": 6.0})]:
+        write_baseline(frame(spark, "stored_baseline", [usual(*item) for item in rates.items()]), baseline, True)
+        inbox.add([event(first + n, name, 0) for n, name in enumerate(["raised", "lowered"] * 3)])
+        run_to_end(trends.start_alerts(inbox.stream, baseline, output))
+    alerts = trends.read_alerts(spark, output).select("subreddit", "alert_seq_no", "count_at_alert")
+    assert_same_rows(alerts, [("raised", 0, 1), ("lowered", 11, 4)])
 
 
 def assert_within_summary_bounds(rows, names):
