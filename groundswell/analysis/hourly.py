@@ -115,8 +115,8 @@ def surge_free_rates(
     def pool(comments: Column, hours: Column) -> Column:
         return F.struct(comments.alias("comments"), hours.alias("hours"))
 
-    def progress(passes: Column, judged_by: Column, left: Column) -> Column:
-        return F.struct(passes.alias("passes"), judged_by.alias("judged_by"), left.alias("left"))
+    def progress(passes: Column, measured_by: Column, left: Column) -> Column:
+        return F.struct(passes.alias("passes"), measured_by.alias("measured_by"), left.alias("left"))
 
     def remove_if_surge(state: Column, level: Column) -> Column:
         def stands_out(among: Column) -> Column:
@@ -125,9 +125,9 @@ def surge_free_rates(
 
         left = state.left
         rest = pool(left.comments - level.comment_count * level.hours, left.hours - level.hours)
-        same_pass = progress(F.greatest(state.passes, F.lit(1)), state.judged_by, rest)
+        same_pass = progress(F.greatest(state.passes, F.lit(1)), state.measured_by, rest)
         next_pass = progress(state.passes + 1, left, rest)
-        removed = F.when(stands_out(state.judged_by), same_pass).when(stands_out(left), next_pass)
+        removed = F.when(stands_out(state.measured_by), same_pass).when(stands_out(left), next_pass)
         return removed.otherwise(state)
 
     everything = pool(F.col("comments"), hours)

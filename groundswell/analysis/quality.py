@@ -44,3 +44,14 @@ def field_profile(comments: DataFrame) -> DataFrame:
 
     profiles = comments.agg(F.array(*map(profile, COMMENT_FIELDS)).alias("profiles"))
     return profiles.select(F.inline("profiles"))
+
+
+def repeated_uploads(uploads: DataFrame) -> DataFrame:
+    """Each content that was uploaded more than once, and so counts more than once in a baseline."""
+    contents = uploads.groupBy(F.sha2("content", 256).alias("sha256")).agg(
+        F.min("file_id").alias("first_file_id"),
+        F.max("file_id").alias("last_file_id"),
+        F.count("*").alias("uploads"),
+        F.max(F.octet_length("content")).cast("long").alias("bytes"),
+    )
+    return contents.where(F.col("uploads") > 1)

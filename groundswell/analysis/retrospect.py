@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from groundswell.functions.aggregates import earliest_peak
 from groundswell.functions.clock import floor_div, floor_to
-from groundswell.functions.rates import count_ratio, is_usable_rate, rate_ratio
+from groundswell.functions.rates import count_ratio, count_trends, is_usable_rate, rate_ratio
 from groundswell.operators.baseline import with_support
 from groundswell.operators.counters import window_counts, windowed
 from groundswell.operators.ordering import first_of_each
@@ -168,6 +168,40 @@ def late_corrections(
     )
 
 
+def lateness_costs(
+    events: DataFrame,
+    baseline: DataFrame,
+    rule: TrendRule = DEFAULT_RULE,
+    limits: Sequence[int] = (0, 60, 300, 900, 1800, 3600, 7200),
+) -> DataFrame:
+    """What would be lost if windows closed so many seconds after their end, for each of ``limits``."""
+    arrival = F.unix_seconds("arrived_at")
+    outcomes = [
+        F.struct(
+            F.lit(limit).cast("long").alias("lateness_seconds"),
+            F.count_if(arrival - rule.window_seconds - limit >= F.col("window_start")).alias("dropped"),
+        )
+        for limit in limits
+    ]
+    count, dropped, usual = F.col("comment_count"), F.col("dropped"), F.col("baseline_per_hour")
+    trends = count_trends(count, usual, rule)
+    return (
+        windowed(events, rule.window_seconds)
+        .groupBy(*CELL)
+        .agg(F.count("*").alias("comment_count"), F.array(*outcomes).alias("outcomes"))
+        .join(usual_rates(baseline, rule.min_support), "subreddit", "left")
+        .select(count, usual, F.inline("outcomes"))
+        .groupBy("lateness_seconds")
+        .agg(
+            F.sum(dropped).alias("dropped_comments"),
+            (F.sum(dropped) / F.sum(count)).alias("dropped_share"),
+            F.count_if(dropped > 0).alias("wrong_counters"),
+            F.count_if(trends).alias("trends"),
+            F.count_if(trends & ~count_trends(count - dropped, usual, rule)).alias("missed_trends"),
+        )
+    )
+
+
 def ratio_quantiles(
     events: DataFrame,
     baseline: DataFrame,

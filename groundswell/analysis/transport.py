@@ -30,6 +30,24 @@ def key_load(deliveries: DataFrame) -> DataFrame:
     return keys.select("message_key", "messages", share, "data_chars", "peak_per_minute", "peak_minute")
 
 
+def health(deliveries: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Per window of the consumer's clock: what was delivered, and how much of it was amiss.
+
+    ``late`` and ``early`` messages are valid but count toward another window than they came in.
+    """
+    received = floor_to(F.unix_seconds("received_at"), window_seconds)
+    valid = F.col("reason").isNull()
+    messages = inspect_deliveries(deliveries, window_seconds, keep_empty=True)
+    return messages.groupBy(received.alias("received_window")).agg(
+        F.count_if(F.zeroifnull("record_no") == 0).alias("deliveries"),
+        F.count("record_no").alias("messages"),
+        (F.count("record_no") - F.count_if(valid)).alias("failed"),
+        F.count_if(valid & (F.col("key_defaulted") | F.col("time_defaulted"))).alias("defaulted"),
+        F.count_if(valid & (F.col("window_start") < received)).alias("late"),
+        F.count_if(valid & (F.col("window_start") > received)).alias("early"),
+    )
+
+
 def redeliveries(deliveries: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """The counters that redelivered messages inflate, with the counts they should have.
 

@@ -1,6 +1,7 @@
 """Commands that run once over stored tables."""
 
 import time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,6 +79,14 @@ def baseline(
     baseline_jobs.rebuild_baseline(spark, history, table, uploads_table, versioned)
 
 
+def baseline_from_archive(
+    spark: SparkSession, archive: str, table: str, since: str | None = None, versioned: bool = False
+) -> None:
+    """Replace the baseline table by that of the archived live events."""
+    first_day = date.fromisoformat(since) if since else None
+    baseline_jobs.rebuild_from_archive(spark, archive, table, first_day, versioned)
+
+
 def merge_baseline(spark: SparkSession, baseline: str, events: str, merged: str) -> None:
     """Write a baseline with live events folded in."""
     baseline_jobs.merge_events(spark, baseline, events, merged).groupBy("outcome").count().show()
@@ -162,6 +171,7 @@ COMMANDS = (
     land,
     split,
     baseline,
+    baseline_from_archive,
     merge_baseline,
     apply_deliveries,
     expire,

@@ -1,16 +1,19 @@
 """The batch layer: building the baseline table, and bringing it up to date between builds."""
 
 import logging
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from groundswell import schemas
 from groundswell.jobs.ingest import read_csv_comments
-from groundswell.operators.baseline import busiest, comment_baseline, fold_into_baseline
+from groundswell.operators.baseline import busiest, comment_baseline, event_baseline, fold_into_baseline
 from groundswell.sources.ledger import merge_once
-from groundswell.sources.storage import require_apart
+from groundswell.sources.storage import exists, require_apart
 from groundswell.sources.stores import read_baseline, write_baseline
+from groundswell.streaming.archive import read_archive
 
 log = logging.getLogger(__name__)
 
@@ -25,12 +28,18 @@ def rebuild_baseline(
     """Replace the baseline table by that of historical CSV files, and log its busiest subreddits."""
     require_apart(spark, source, output)
     history = read_csv_comments(spark, source, uploads_table, ("subreddit", "created_utc"))
-    write_baseline(comment_baseline(history), output, versioned)
+    return _publish(comment_baseline(history), output, versioned)
 
-    baseline = read_baseline(spark, output)
-    for row in busiest(baseline).collect():
-        log.info("busiest %2d: %r with %d comments", row.volume_rank, row.subreddit, row.total_comments)
-    return baseline
+
+def rebuild_from_archive(
+    spark: SparkSession, archive: str, output: str, since: date | None = None, versioned: bool = False
+) -> DataFrame:
+    """Replace the baseline table by that of the archived events, from the UTC day ``since`` on."""
+    require_apart(spark, archive, output)
+    if not exists(spark, archive):
+        raise FileNotFoundError(f"there is no archive at {archive}")
+    events = read_archive(spark, archive)
+    return _publish(event_baseline(events.where(F.col("event_date") >= since) if since else events), output, versioned)
 
 
 def merge_events(spark: SparkSession, baseline: str, events: str, output: str) -> DataFrame:
@@ -39,3 +48,11 @@ def merge_events(spark: SparkSession, baseline: str, events: str, output: str) -
     new_events = spark.read.schema(schemas.LIVE_EVENTS).parquet(events)
     fold = partial(fold_into_baseline, read_baseline(spark, baseline))
     return merge_once(new_events, "seq_no", fold, baseline, output)
+
+
+def _publish(baseline: DataFrame, output: str, versioned: bool) -> DataFrame:
+    write_baseline(baseline, output, versioned)
+    written = read_baseline(baseline.sparkSession, output)
+    for row in busiest(written).collect():
+        log.info("busiest %2d: %r with %d comments", row.volume_rank, row.subreddit, row.total_comments)
+    return written

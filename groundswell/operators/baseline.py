@@ -28,6 +28,11 @@ def comment_baseline(comments: DataFrame) -> DataFrame:
     return build_baseline(timed_comments(comments))
 
 
+def event_baseline(events: DataFrame) -> DataFrame:
+    """The baseline of cleaned events, by the time at which they were written."""
+    return _with_rate(_event_totals(events))
+
+
 def with_support(baseline: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
     """The keys with enough history to be scored."""
     return baseline.where(F.col("total_comments") >= min_support)
@@ -45,11 +50,7 @@ def fold_into_baseline(baseline: DataFrame, events: DataFrame) -> DataFrame:
     Totals and time bounds are all that a rate needs, and they merge in any order. A subreddit
     without new events keeps its row as stored. ``outcome`` says what happened to each row.
     """
-    named = events.where(F.col("subreddit") != "")
-    comments = named.select("seq_no", "subreddit", "created_utc").distinct()
-    # The producer writes 0 where a comment came without a time.
-    additions = _totals(comments, "subreddit", F.nullif("created_utc", F.lit(0)))
-
+    additions = _event_totals(events.select("seq_no", "subreddit", "created_utc").distinct())
     stored, added = F.col("stored.total_comments"), F.col("added.total_comments")
     sides = baseline.alias("stored").join(additions.alias("added"), "subreddit", "full")
     merged = sides.select(
@@ -84,6 +85,11 @@ def _totals(rows: DataFrame, key: str, epoch: Column) -> DataFrame:
     )
 
 
+def _event_totals(events: DataFrame) -> DataFrame:
+    # The producer writes 0 where a comment came without a time.
+    return _totals(events.where(F.col("subreddit") != ""), "subreddit", F.nullif("created_utc", F.lit(0)))
+
+
 def _with_rate(totals: DataFrame) -> DataFrame:
     hours = hours_between(F.col("earliest_ts"), F.col("latest_ts"))
     rate = usual_rate(F.col("total_comments"), F.col("hours_covered"))

@@ -56,7 +56,7 @@ def unpack_deliveries(deliveries: DataFrame, keep_empty: bool = False) -> DataFr
 def inspect_deliveries(
     deliveries: DataFrame, window_seconds: int = WINDOW_SECONDS, keep_empty: bool = False
 ) -> DataFrame:
-    """Every delivered message, judged as by :func:`inspect_payloads`.
+    """Every delivered message, inspected as by :func:`inspect_payloads`.
 
     Two more reasons come first here: ``no_data`` and ``bad_base64``.
     """
@@ -70,8 +70,8 @@ def inspect_deliveries(
         .withColumn("_decoded", F.try_to_binary(data, F.lit("base64")))
         .withColumn("_fault", fault)
     )
-    judged = inspect_payloads(messages, decoded, F.col("received_at"), window_seconds)
-    return judged.withColumn("reason", F.coalesce("_fault", "reason")).drop("_decoded", "_fault")
+    inspected = inspect_payloads(messages, decoded, F.col("received_at"), window_seconds)
+    return inspected.withColumn("reason", F.coalesce("_fault", "reason")).drop("_decoded", "_fault")
 
 
 def inspect_payloads(
@@ -97,7 +97,7 @@ def inspect_payloads(
         .when(window.isNull(), "bad_time")
         .when(is_missing(F.col("subreddit")), "bad_key")
     )
-    verdict = F.struct(
+    findings = F.struct(
         "subreddit",
         "event_epoch",
         window.alias("window_start"),
@@ -106,7 +106,7 @@ def inspect_payloads(
         reason.alias("reason"),
     )
     # Filters are not pushed through a generator. Without it, each would parse the JSON once more.
-    return decoded.select(*messages.columns, F.inline(F.array(verdict)))
+    return decoded.select(*messages.columns, F.inline(F.array(findings)))
 
 
 def accepted(inspected: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.clock import snapshot_time
@@ -84,6 +84,32 @@ class ServingView:
             is_early.alias("early_trend"),
         )
 
+    def transitions(self) -> DataFrame:
+        """The trends that ``started``, ``continued`` or ``ended`` with the last closed window.
+
+        The open window is left out, because a trend that is missing there may just not show yet.
+        """
+        seconds = self.rule.window_seconds
+        last = window_at(self.as_of, seconds) - seconds
+        closed = self.counters.where(F.col("window_start").isin(last, last - seconds))
+
+        def ratio_in(window: Column) -> Column:
+            return F.zeroifnull(F.max(F.when(F.col("window_start") == window, F.col("ratio"))))
+
+        trended, trends = (F.col(name) >= self.rule.threshold for name in ("previous_ratio", "ratio"))
+        change = F.when(~trended, "started").when(trends, "continued").otherwise("ended")
+        return (
+            score_counts(closed, self.baseline, self.rule)
+            .groupBy("subreddit")
+            .agg(
+                last.alias("window_start"),
+                ratio_in(last - seconds).alias("previous_ratio"),
+                ratio_in(last).alias("ratio"),
+            )
+            .where(trended | trends)
+            .withColumn("change", change)
+        )
+
     def _live(self) -> DataFrame:
         return current_window(self.counters, self.as_of, self.rule.window_seconds)
 

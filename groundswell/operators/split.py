@@ -85,7 +85,7 @@ def describe_split(rows: DataFrame, order_by: str, is_history: Column) -> DataFr
 
 
 def approximate_history(rows: DataFrame, order_by: str, ratio: float = HISTORY_RATIO) -> Column:
-    """True for about the first ``ratio`` of the rows, judged by one pass of a quantile sketch."""
+    """True for about the first ``ratio`` of the rows, found by one pass of a quantile sketch."""
     _check_ratio(ratio)
     pivot = rows.agg(F.percentile_approx(order_by, ratio, CUT_ACCURACY).alias(order_by)).first()
     if abs(pivot[order_by] or 0) >= 2**53:

@@ -39,6 +39,11 @@ def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_deliveries(inspect_deliveries(deliveries, keep_empty=True))
 
 
+def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures for a health panel of the live layer, window by window."""
+    return transport.health(_deliveries(spark, data_dir))
+
+
 def count_deliveries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counter table that streaming all deliveries into an empty store leaves."""
     output, quarantine = scratch_folder(spark, "counters"), scratch_folder(spark, "rejected")

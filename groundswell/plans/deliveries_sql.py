@@ -63,6 +63,20 @@ SELECT delivery_id, coalesce(len(records), 0) AS messages, coalesce(n, 0) AS pro
 FROM deliveries LEFT JOIN successes USING (delivery_id)
 """
 
+DELIVERY_HEALTH = f"""
+WITH {_MESSAGES}, batches AS (
+    SELECT {sql.floor_to(sql.epoch("received_at"), 300)} AS received_window, count(*) AS deliveries,
+           coalesce(sum(len(records)), 0)::BIGINT AS messages
+    FROM deliveries GROUP BY ALL
+)
+SELECT batches.*, batches.messages - count(window_start) AS failed,
+       count(*) FILTER (key_defaulted OR time_defaulted) AS defaulted,
+       count(*) FILTER (window_start < received_window) AS late,
+       count(*) FILTER (window_start > received_window) AS early
+FROM batches LEFT JOIN valid ON {sql.floor_to("received", 300)} = received_window
+GROUP BY received_window, batches.deliveries, batches.messages
+"""
+
 COUNT_DELIVERIES_STREAM = f"WITH {_MESSAGES} SELECT * FROM increments"
 
 UPSERT_COUNTER_STORE = f"""

@@ -95,3 +95,8 @@ def key_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def comment_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of the dirt in each of the export's five fields."""
     return quality.field_profile(load_table(spark, data_dir, "raw_comments"))
+
+
+def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that were uploaded more than once, whatever their names."""
+    return quality.repeated_uploads(load_table(spark, data_dir, "comment_files"))

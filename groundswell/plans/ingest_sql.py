@@ -23,7 +23,7 @@ FROM portions
 SKIPPED_COMMENTS = f"""
 WITH {sql.SENT}
 SELECT row_no, subreddit, bad_field, if(bad_field = 'score', score, created_utc) AS bad_value
-FROM judged WHERE bad_field IS NOT NULL
+FROM checked WHERE bad_field IS NOT NULL
 """
 
 INGEST_SUMMARY = f"""
@@ -33,7 +33,7 @@ SELECT count(*) AS total_rows,
        count(bad_field) AS skipped,
        count(*) FILTER (bad_field IS NULL AND coalesce(subreddit, '') = '') AS defaulted_subreddits,
        count(*) FILTER (bad_field IS NULL AND length(body) > 500) AS clipped_bodies
-FROM judged
+FROM checked
 """
 
 FIRST_SENT_EVENTS = f"""
@@ -77,3 +77,9 @@ FROM raw_comments
 """
     for name in ("subreddit", "body", "created_utc", "score", "author")
 )
+
+DUPLICATE_UPLOADS = """
+SELECT sha256(content) AS sha256, min(file_id) AS first_file_id, max(file_id) AS last_file_id,
+       count(*) AS uploads, octet_length(content) AS bytes
+FROM comment_files GROUP BY content HAVING uploads > 1
+"""

@@ -18,7 +18,7 @@ from groundswell.sources.workspace import scratch_folder
 # An export is a sample of the traffic, so few of its subreddits would reach the default support.
 SAMPLED_EXPORT_RULE = TrendRule(min_support=10)
 
-# Single users are far quieter than subreddits, and are judged by the day.
+# Single users are far quieter than subreddits, and are scored by the day.
 USER_ACTIVITY_RULE = TrendRule(window_seconds=DAY, min_support=50)
 
 
@@ -88,6 +88,11 @@ def open_window_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return _view(spark, data_dir).projection()
 
 
+def trend_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which trends started, went on or ended with the last closed window."""
+    return _view(spark, data_dir).transitions()
+
+
 def unified_comment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One up-to-date comment total per subreddit, from the batch and live views together."""
     baseline = load_table(spark, data_dir, "stored_baseline")

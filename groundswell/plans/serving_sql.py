@@ -90,6 +90,20 @@ SELECT subreddit, current_5min AS comment_count, elapsed_seconds, ratio,
 FROM timed
 """
 
+TREND_TRANSITIONS = f"""
+WITH {_SERVED}, aged AS (
+    SELECT subreddit, (SELECT open_window FROM clock) - window_start AS age,
+           {sql.ratio("comment_count::DOUBLE * 12")} AS ratio
+    FROM window_counters JOIN supported USING (subreddit)
+), compared AS (
+    SELECT subreddit, (SELECT open_window - 300 FROM clock) AS window_start,
+           coalesce(earlier.ratio, 0) AS previous_ratio, coalesce(later.ratio, 0) AS ratio
+    FROM (FROM aged WHERE age = 600) earlier FULL JOIN (FROM aged WHERE age = 300) later USING (subreddit)
+)
+SELECT *, CASE WHEN previous_ratio < 2 THEN 'started' WHEN ratio < 2 THEN 'ended' ELSE 'continued' END AS change
+FROM compared WHERE greatest(previous_ratio, ratio) >= 2
+"""
+
 UNIFIED_COMMENT_TOTALS = """
 WITH recent AS (
     SELECT subreddit, sum(comment_count)::BIGINT AS comments, max(window_start) AS latest_window

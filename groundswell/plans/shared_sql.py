@@ -71,7 +71,7 @@ PORTIONS = """portions AS (
     FROM raw_comments
 ), history AS (SELECT * FROM portions WHERE portion = 'history')"""
 
-SENT = f"""judged AS (
+SENT = f"""checked AS (
     SELECT *, {_live_number("created_utc")} AS created_number, {_live_number("score")} AS score_number,
            CASE WHEN isinf(created_number) THEN 'created_utc'
                 WHEN isinf(score_number) THEN 'score' END AS bad_field
@@ -82,7 +82,7 @@ SENT = f"""judged AS (
            TRY_CAST(trunc(created_number) AS BIGINT) AS created_utc,
            TRY_CAST(trunc(score_number) AS BIGINT) AS score,
            coalesce(nullif(author, ''), 'unknown') AS author
-    FROM judged WHERE bad_field IS NULL
+    FROM checked WHERE bad_field IS NULL
 )"""
 
 SUPPORTED = "supported AS (SELECT * FROM stored_baseline WHERE total_comments >= 1000)"

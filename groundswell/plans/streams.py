@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groundswell.jobs.baseline import rebuild_from_archive
 from groundswell.plans.baselines import history_baseline
 from groundswell.schemas import CELL
 from groundswell.settings import TrendRule
@@ -81,6 +82,13 @@ def stream_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read_archive(spark, output)
 
 
+def baseline_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next baseline, rebuilt from the master table that the stream has filled."""
+    events, master = stream_table(spark, data_dir, "live_events"), scratch_folder(spark, "archive")
+    run_to_end(archive.start_archiving(events, master))
+    return rebuild_from_archive(spark, master, scratch_folder(spark, "baseline"))
+
+
 def stream_trend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest score of every supported subreddit in every window."""
     events, output = stream_table(spark, data_dir, "live_events"), scratch_folder(spark, "scores")

@@ -57,6 +57,10 @@ SELECT seq_no, moment::DATE AS event_date, hour(moment)::INTEGER AS event_hour,
 FROM filed
 """
 
+BASELINE_FROM_ARCHIVE = sql.baseline_of(
+    "(SELECT DISTINCT seq_no, subreddit, nullif(created_utc, 0)::VARCHAR AS created_utc FROM live_events)"
+)
+
 STREAM_TREND_SCORES = f"""
 WITH {sql.SCORED_CELLS}
 SELECT subreddit, window_start, comment_count AS current_5min,

@@ -31,6 +31,11 @@ def late_trend_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrospect.late_corrections(*_events_and_baseline(spark, data_dir))
 
 
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comments and trends that each choice of lateness limit would cost."""
+    return retrospect.lateness_costs(*_events_and_baseline(spark, data_dir))
+
+
 def approx_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme ratios by size of subreddit, from which to choose a threshold."""
     return retrospect.ratio_quantiles(*_events_and_baseline(spark, data_dir))

@@ -72,6 +72,19 @@ SELECT subreddit, window_start, on_time_count, comment_count AS final_count,
 FROM scored JOIN punctual USING (subreddit, window_start) WHERE on_time_count < comment_count
 """
 
+LATENESS_TRADEOFF = f"""
+WITH {sql.SCORED_CELLS}, closed AS (
+    SELECT lateness_seconds, subreddit, window_start, count(*) AS n,
+           count(*) FILTER (arrival - 300 - lateness_seconds < window_start) AS kept
+    FROM (SELECT *, unnest([0, 60, 300, 900, 1800, 3600, 7200])::BIGINT AS lateness_seconds FROM counted)
+    GROUP BY ALL
+)
+SELECT lateness_seconds, sum(n - kept)::BIGINT AS dropped_comments, sum(n - kept) / sum(n) AS dropped_share,
+       count(*) FILTER (kept < n) AS wrong_counters, count(ratio) AS trends,
+       count(ratio) FILTER ({sql.ratio("kept * 12")} < 2) AS missed_trends
+FROM closed LEFT JOIN trending USING (subreddit, window_start) GROUP BY lateness_seconds
+"""
+
 UNSCORED_LIVE_SUBREDDITS = f"""
 WITH {sql.CELLS}
 SELECT subreddit,

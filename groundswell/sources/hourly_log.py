@@ -8,7 +8,6 @@ is checked against just the keys of the hours it touches, and the table is its o
 import random
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from groundswell.functions.clock import hour_of_day, utc_date

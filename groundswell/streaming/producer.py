@@ -23,7 +23,7 @@ def comment_messages(comments: DataFrame, sent_at: Column | None = None, keep: S
     The columns ``key`` and ``value`` suit any sink, Kafka's included. The send time is ``sent_at``,
     by default the real clock. Every batch observes how many comments were ``sent`` and ``skipped``.
     """
-    return to_messages(_to_judged_events(comments, sent_at).where(F.col("outcome") == SENT), keep)
+    return to_messages(_to_checked_events(comments, sent_at).where(F.col("outcome") == SENT), keep)
 
 
 def start_publishing(
@@ -42,7 +42,7 @@ def start_intake(files: DataFrame, output: str, every: float | None = None) -> S
 
     The table is partitioned by ``outcome``, so skipped records are on file but cost readers nothing.
     """
-    events = _to_judged_events(parse_uploads(files), None)
+    events = _to_checked_events(parse_uploads(files), None)
     columns = ("file_name", *schemas.EVENT_FIELDS, "outcome")
     return start_file_sink(events.select(*columns), output, every, partition_by=["outcome"])
 
@@ -61,10 +61,10 @@ def intake_receipts(spark: SparkSession, path: str) -> DataFrame:
     return files.agg(*_outcome_counts(), subreddits)
 
 
-def _to_judged_events(comments: DataFrame, sent_at: Column | None) -> DataFrame:
+def _to_checked_events(comments: DataFrame, sent_at: Column | None) -> DataFrame:
     outcome = F.when(F.col("bad_field").isNull(), SENT).otherwise(SKIPPED)
-    judged = clean_fields(comments).withColumn("outcome", outcome)
-    return with_send_time(judged.observe("producer", *_outcome_counts()), sent_at)
+    checked = clean_fields(comments).withColumn("outcome", outcome)
+    return with_send_time(checked.observe("producer", *_outcome_counts()), sent_at)
 
 
 def _outcome_counts() -> list[Column]:

@@ -41,8 +41,8 @@ SCHEMAS = {
 }
 
 # The last two sort one way by code point and the other way in UTF-16.
-NAMES = ["hot", "Hot", "unknown", 'a"b,c\\', *(f"club{n}" for n in range(22)), "～", "\U0001f642"]
-ODD_NAMES = [None, "", " ", " hot", "hot\n", "　hot\xa0", "\x1chot\x85", "hot​", "\U0001f642" * 300]
+NAMES = ["hot", "Hot", "unknown", 'a"b,c\\', *(f"club{n}" for n in range(22)), "\uff5e", "\U0001f642"]
+ODD_NAMES = [None, "", " ", " hot", "hot\n", "\u3000hot\xa0", "\x1chot\x85", "hot\u200b", "\U0001f642" * 300]
 AUTHORS = [None, "", "unknown", "[deleted]", " ash ", "ash", "Ash", *(f"user{n}" for n in range(150))]
 WORDS = ["Moon", "moon", "MOON", "ab", "жара", "Жара", "きぬも", "étude", "l33tcode", "tide_pool", "sea"]
 ODD_BODIES = [None, "", " ", '"', '""', "\\", '\\"', "a,b", "x\r\ny", "\n", "x\r", '"\x00', "#", "\U0001f642" * 600]

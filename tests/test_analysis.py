@@ -21,8 +21,8 @@ from tests.support.odd_tables import event, usual
 
 def events_of(spark, series: dict[str, list[int]]):
     """Events with the given counts in consecutive windows, all of which are observed."""
-    clock = {"tick": [1] * max(map(len, series.values()))}
-    cells = [(name, step) for name, counts in (series | clock).items() for step, n in enumerate(counts) for _ in range(n)]
+    series = series | {"tick": [1] * max(map(len, series.values()))}
+    cells = [(name, step) for name, counts in series.items() for step, n in enumerate(counts) for _ in range(n)]
     return frame(spark, "live_events", [event(n, name, 300 * step) for n, (name, step) in enumerate(cells)])
 
 

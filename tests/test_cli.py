@@ -5,8 +5,10 @@ import pytest
 
 from groundswell import cli
 from groundswell.plans import deliveries_sql, serving_sql
-from groundswell.sources.stores import read_counters
+from groundswell.sources.stores import read_baseline, read_counters
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.frames import stored
+from tests.support.odd_tables import event
 
 
 @pytest.fixture
@@ -67,6 +69,13 @@ def test_deliveries_are_counted(spark, command, odd_dir, tmp_path):
     assert_same_rows(read_counters(spark, f"{tmp_path}/out"), run_sql(deliveries_sql.COUNT_DELIVERIES_STREAM, odd_dir))
 
 
+def test_a_baseline_is_rebuilt_from_the_recent_days_of_the_archive(spark, command, tmp_path):
+    stored(tmp_path / "events", "live_events", [event(1, "old", 86399), event(2, "new", 86400)])
+    command("archive ~events ~archive")
+    command("baseline-from-archive ~archive ~baseline --since 1970-01-02 --versioned")
+    assert_same_rows(read_baseline(spark, f"{tmp_path}/baseline").select("subreddit"), [("new",)])
+
+
 @pytest.mark.parametrize(
     "line",
     [
@@ -85,7 +94,6 @@ def test_deliveries_are_counted(spark, command, odd_dir, tmp_path):
         "score @live_events @stored_baseline ~out",
         "score @live_events @stored_baseline ~out --slide-seconds 100",
         "alert @live_events @stored_baseline ~out --threshold 3",
-        "archive @live_events ~out",
         "sessions @live_events ~out --gap-seconds 60",
         "busiest @live_events ~out",
     ],

@@ -81,11 +81,11 @@ def test_times_are_written_in_utc_even_where_the_session_clock_skips_them(spark)
 
 
 def test_ratios_are_zero_without_a_usable_rate_and_trend_from_the_threshold_on(spark):
-    def judge(rate):
+    def classify(rate):
         ratio = rates.count_ratio(F.lit(4), rate)
         return F.struct(ratio, rates.trend_status(ratio))
 
-    found = evaluate(spark, judge, [21.6, 24.0, 24.000001, 0.0, -1.0, None, math.nan], "double")
+    found = evaluate(spark, classify, [21.6, 24.0, 24.000001, 0.0, -1.0, None, math.nan], "double")
     assert [row[1] for row in found] == ["TRENDING"] * 2 + ["NORMAL"] * 5
     assert [row[0] for row in found] == [48 / 21.6, 2.0, 48 / 24.000001, 0, 0, 0, 0]
 

@@ -187,6 +187,7 @@ def test_trends_are_detected_for_any_key_and_time_column(spark):
     live = [("calm", 7200)] + [("rising", 7200 + n) for n in range(5)]
     views = spark.createDataFrame(history + live, "page string, second long")
     found = detect_trends(views, "page", "second", rule=TrendRule(window_seconds=600, min_support=7), history_ratio=0.7)
-    assert_same_rows(found.select("page", "current_count", "status"), [("calm", 1, "NORMAL"), ("rising", 5, "TRENDING")])
+    expected = [("calm", 1, "NORMAL"), ("rising", 5, "TRENDING")]
+    assert_same_rows(found.select("page", "current_count", "status"), expected)
     with pytest.raises(TypeError):
         detect_trends(views, "second", "page")

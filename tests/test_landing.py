@@ -103,7 +103,7 @@ def test_files_in_a_folder_land_in_the_order_of_their_names(spark, tmp_path):
 
 
 @hypothesis_settings(max_examples=10, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(*[st.none() | st.text('",\\\n\r \t#\0﻿a🙂', max_size=5)] * 2), min_size=40))
+@given(st.lists(st.tuples(*[st.none() | st.text('",\\\n\r \t#\0\ufeffa🙂', max_size=5)] * 2), min_size=40))
 def test_csv_tables_give_back_what_was_written(spark, tmp_path_factory, pairs):
     rows = spark.createDataFrame([(a, n, b) for n, (a, b) in enumerate(pairs)], "a string, n long, b string")
     path = str(tmp_path_factory.mktemp("csv"))

@@ -19,7 +19,7 @@ from tests.support.odd_tables import ODD_PAYLOADS, instant, message
 RECEIVED = 1000
 
 
-def judge(payload: bytes) -> tuple:
+def read_strictly(payload: bytes) -> tuple:
     """The reason, subreddit and epoch of a payload, by Python's JSON reader made strict."""
     try:
         document = json.loads(payload.decode(), parse_constant=int)
@@ -45,7 +45,7 @@ def damaged_payloads():
         yield payload
 
 
-def test_messages_are_judged_as_a_strict_json_reader_would(spark):
+def test_messages_are_read_as_a_strict_json_reader_would(spark):
     tricky = [b'{}],"x":[{}', b'{"x":{"a":1,"a":2}}', b"\xef\xbb\xbf{}", b'{"subreddit":{"a":1,"a":2}}']
     payloads = [*ODD_PAYLOADS, *tricky, *damaged_payloads()]
     delivery = {"delivery_id": 1, "received_at": instant(RECEIVED + 0.9), "records": list(map(message, payloads))}
@@ -53,8 +53,8 @@ def test_messages_are_judged_as_a_strict_json_reader_would(spark):
 
     assert len(found) == len(payloads)
     for payload, row in zip(payloads, found):
-        verdict = (row.reason, None, None) if row.reason else (None, row.subreddit, row.event_epoch)
-        assert verdict == judge(payload), payload
+        outcome = (row.reason, None, None) if row.reason else (None, row.subreddit, row.event_epoch)
+        assert outcome == read_strictly(payload), payload
 
 
 def test_only_standard_padded_base64_is_decoded(spark):

@@ -1,4 +1,4 @@
-"""The learned models, judged by their laws and by accuracy on data that they were not fitted on."""
+"""The learned models, checked by their laws and by accuracy on data that they were not fitted on."""
 
 import math
 import random
