@@ -18,9 +18,13 @@ HOURS_PER_DAY = DAY // HOUR
 
 def hourly_counts(comments: DataFrame) -> DataFrame:
     """``comment_count`` per subreddit and UTC ``hour_start``, of comments with a positive time."""
-    timed = timed_comments(comments).where(F.col("epoch") > 0)
-    hour = floor_to(F.col("epoch"), HOUR).alias("hour_start")
-    return timed.groupBy("subreddit", hour).agg(F.count("*").alias("comment_count"))
+    # Counting conditionally reads each time once; a filter on it would parse the text a second time.
+    return (
+        timed_comments(comments)
+        .groupBy("subreddit", floor_to(F.col("epoch"), HOUR).alias("hour_start"))
+        .agg(F.count_if(F.col("epoch") > 0).alias("comment_count"))
+        .where(F.col("comment_count") > 0)
+    )
 
 
 def observed_hours(counts: DataFrame) -> DataFrame:

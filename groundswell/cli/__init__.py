@@ -3,14 +3,19 @@
 import argparse
 import inspect
 import logging
+import signal
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
+
 from groundswell.cli import batch, streams
 from groundswell.session import build_session
 
 COMMANDS = (*batch.COMMANDS, *streams.COMMANDS)
 
+_INPUT_ERRORS = (ValueError, FileNotFoundError, IsADirectoryError, AnalysisException, SparkRuntimeException)
+
 _OPTION_HELP = {
     "as_of": "the clock, in epoch seconds; by default the counters' last update",
     "csv": "the source is CSV files with headers, not a Parquet table",
@@ -47,10 +52,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("groundswell").setLevel(logging.INFO)
+    spark = build_session(f"groundswell {command.__name__}", master)
+    # PySpark's own handler calls the JVM on the connection that it has just interrupted.
+    signal.signal(signal.SIGINT, signal.default_int_handler)
     try:
-        command(build_session(f"groundswell {command.__name__}", master), **arguments)
-    except (ValueError, FileNotFoundError, IsADirectoryError) as error:
-        parser.exit(1, f"{parser.prog}: {error}\n")
+        command(spark, **arguments)
+    except _INPUT_ERRORS as error:
+        parser.exit(1, f"{parser.prog}: {str(error).splitlines()[0]}\n")
+    except KeyboardInterrupt:
+        parser.exit(130, f"{parser.prog}: stopped\n")
 
 
 def build_parser() -> argparse.ArgumentParser:

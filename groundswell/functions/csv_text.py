@@ -1,8 +1,8 @@
 """Records and fields of CSV text that is held in a column.
 
 Spark's CSV reader takes one header for all files and reads only from storage. Uploads bring a
-header each and may sit in a table, so they are cut up by regular expressions instead. All
-quantifiers are possessive: matching takes linear time and no stack, however long a field is.
+header each and may sit in a table, so they are cut up by regular expressions instead. These
+never backtrack: matching takes linear time and no stack, however long a field is.
 """
 
 from codecs import BOM_UTF8
@@ -10,7 +10,9 @@ from codecs import BOM_UTF8
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED = r'"[^"]*(?:""[^"]*)*+"?'
+_BARE = r"[^,\r\n]*(?:\r(?!\n)[^,\r\n]*)*+"
+_FIELD = f"(?>(?:{_QUOTED})?{_BARE})"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 

@@ -1,6 +1,8 @@
 """Numbers read from text. The live layer is lenient about notation and the batch layer is not."""
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,9 +34,11 @@ def lenient_double(text: Column) -> Column:
     return F.replace(number, F.lit("_")).try_cast("double")
 
 
-def is_infinite(number: Column) -> Column:
-    """True for either infinity; false, never null, for all else."""
-    return F.abs(number).eqNullSafe(math.inf)
+def is_infinite(text: Column) -> Column:
+    """True if :func:`lenient_double` reads an infinity; false, never null, for all else."""
+    # Only "inf", an exponent or over 308 digits can give one, which spares nearly all rows the parsing.
+    may_be = reduce(or_, (text.contains(letter) for letter in "eEfF"), F.octet_length(text) > 308)
+    return text.isNotNull() & may_be & F.abs(lenient_double(text)).eqNullSafe(math.inf)
 
 
 def truncated(number: Column) -> Column:

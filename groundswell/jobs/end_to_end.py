@@ -13,7 +13,7 @@ from groundswell.settings import DEFAULT_RULE, HISTORY_RATIO, TrendRule
 from groundswell.sources import storage
 from groundswell.sources.csv_tables import stream_csv_table
 from groundswell.sources.stores import counter_table, write_baseline
-from groundswell.sources.tables import stream_parquet
+from groundswell.sources.tables import replace_table, stream_parquet
 from groundswell.streaming.counting import start_message_counts
 from groundswell.streaming.producer import start_publishing
 from groundswell.streaming.runner import run_to_end
@@ -73,7 +73,7 @@ def _record_split(spark: SparkSession, record: str, settings: str, first_live: o
     # Parquet has no type for a bare null.
     border = F.lit(None).cast("long") if first_live is None else F.lit(first_live)
     row = spark.range(0, 1, numPartitions=1).select(F.lit(settings).alias("settings"), border.alias("first_live"))
-    row.write.mode("overwrite").parquet(record)
+    replace_table(row, record)
     return split
 
 

@@ -4,10 +4,11 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from groundswell import schemas
 from groundswell.operators.events import first_sent, unsendable, with_send_time
-from groundswell.operators.landing import parse_lines, parse_uploads, with_ordinal
+from groundswell.operators.landing import cut_into_pieces, parse_uploads, with_ordinal
 from groundswell.operators.messages import inspect_deliveries, rejected, to_messages
 from groundswell.operators.split import describe_split, find_cut
 from groundswell.settings import HISTORY_RATIO
@@ -38,17 +39,17 @@ def read_csv_comments(
 ) -> DataFrame:
     """The records of CSV exports of any size, each file read by its own header.
 
-    ``path`` is a CSV file, folder or pattern, and the first column is ``file_name``. With
-    ``uploads_table`` it is a Parquet table with one file per row, and the first is ``file_id``.
+    ``path`` is a CSV file, folder or pattern, and records are in the order of ``file_name``, ``piece``
+    and ``record_no``. With ``uploads_table`` it is a Parquet table with one file per row, and they are
+    in the order of ``file_id`` and ``record_no``.
     """
     if uploads_table:
         return parse_uploads(read_uploads(spark, path).select("file_id", "content"), columns)
 
-    records = parse_uploads(csv_files.read_small_files(spark, path, whole_file_bytes), columns)
+    pieces = csv_files.read_small_files(spark, path, whole_file_bytes).withColumn("piece", F.lit(1))
     if csv_files.has_large_files(spark, path, whole_file_bytes):
-        lines = csv_files.read_large_files(spark, path, whole_file_bytes)
-        records = records.unionByName(parse_lines(lines, columns))
-    return records
+        pieces = pieces.unionByName(cut_into_pieces(csv_files.read_large_files(spark, path, whole_file_bytes)))
+    return parse_uploads(pieces, columns)
 
 
 def land_exports(
@@ -61,7 +62,8 @@ def land_exports(
     """Replace ``output`` by one Parquet table of all records, in the order of its ``ordinal``."""
     require_apart(spark, source, output)
     records = read_csv_comments(spark, source, uploads_table, columns)
-    return replace_table(with_ordinal(records, file=records.columns[0]), output)
+    numbered = with_ordinal(records, ["file_id"] if uploads_table else ["file_name", "piece"])
+    return replace_table(numbered.drop("piece"), output)
 
 
 def split_export(

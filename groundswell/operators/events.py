@@ -1,7 +1,5 @@
 """Raw comments cleaned into the seven-field events that the live layer carries."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +12,12 @@ from groundswell.settings import BODY_LENGTH
 NUMBER_FIELDS = ("created_utc", "score")
 
 
-def bad_field(read: Callable[[Column], Column] = lenient_double) -> Column:
+def bad_field() -> Column:
     """The first field that keeps a raw comment from being sent, or null if it can be.
 
     Junk in a number field merely makes the number null. Only an infinity has no event.
     """
-    return F.coalesce(*(F.when(is_infinite(read(F.col(name))), name) for name in NUMBER_FIELDS))
+    return F.coalesce(*(F.when(is_infinite(F.col(name)), name) for name in NUMBER_FIELDS))
 
 
 def sendable(comments: DataFrame) -> DataFrame:
@@ -36,14 +34,13 @@ def unsendable(comments: DataFrame) -> DataFrame:
 
 def clean_fields(comments: DataFrame) -> DataFrame:
     """Default, strip, clip and type the five comment fields, and add each row's ``bad_field``."""
-    numbers = comments.withColumns({name: lenient_double(F.col(name)) for name in NUMBER_FIELDS})
-    return numbers.withColumns(
+    numbers = {name: lenient_double(F.col(name)) for name in NUMBER_FIELDS}
+    return comments.withColumns({**numbers, "bad_field": bad_field()}).withColumns(
         {
             "subreddit": clean_subreddit(F.col("subreddit")),
             "body": clip_body(F.col("body")),
             "author": clean_author(F.col("author")),
             **{name: truncated(F.col(name)) for name in NUMBER_FIELDS},
-            "bad_field": bad_field(read=lambda number: number),
         }
     )
 

@@ -1,109 +1,107 @@
-"""CSV exports, each with its own header, turned into rows of raw comments.
+"""CSV exports, each with its own header, turned into rows of raw comments."""
 
-Both parsers find the columns ``names`` by header name and return unchanged text. A value is null
-where its field is empty, or where the header or a short record lacks it. ``record_no`` counts a
-file's data records from 0.
-"""
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundswell.functions import csv_text
+from groundswell.functions.clock import floor_div
 from groundswell.operators.ordering import with_offset
 from groundswell.schemas import COMMENT_FIELDS
 from groundswell.sources.workspace import materialize
 
+LINES_PER_PIECE = 2000
+
 
 def parse_uploads(uploads: DataFrame, names: tuple[str, ...] = COMMENT_FIELDS) -> DataFrame:
-    """Parse a table or stream with one whole file per row, in ``content``, without a shuffle.
+    """One row per data record of each row's ``content``, for a table or a stream, without a shuffle.
 
-    The files' other columns are passed on to their records.
+    The columns ``names`` are found by header name and hold unchanged text. A value is null where its
+    field is empty, or where the header or a short record lacks it. ``record_no`` counts the records
+    from 0, and the uploads' other columns are passed on.
     """
     kept = [name for name in uploads.columns if name != "content"]
-    files = uploads.withColumn("_records", csv_text.records(csv_text.decoded(F.col("content"))))
-    files = files.withColumn("_places", csv_text.header_places(F.get("_records", 0), names))
-    # A plain explode would make Spark add a test for emptiness that cuts every file up twice more.
-    records = files.select(*kept, "_places", F.posexplode_outer("_records").alias("_number", "_record"))
-    return _bind_fields(records, kept, names)
+    records = (
+        uploads.withColumn("_records", csv_text.records(csv_text.decoded(F.col("content"))))
+        .withColumn("_places", csv_text.header_places(F.get("_records", 0), names))
+        # A plain explode would make Spark add a test for emptiness that cuts every file up twice more.
+        .select(*kept, "_places", F.posexplode_outer("_records").alias("_number", "_record"))
+        .where(F.col("_number") > 0)
+        # Filters are not pushed through a generator. Without it, each would split the record again.
+        .withColumn("_fields", F.explode(F.array(csv_text.fields(F.col("_record")))))
+    )
+    values = [
+        csv_text.field_value(F.get("_fields", F.col("_places")[index])).alias(name) for index, name in enumerate(names)
+    ]
+    return records.select(*kept, (F.col("_number") - 1).cast("long").alias("record_no"), *values)
 
 
-def parse_lines(lines: DataFrame, names: tuple[str, ...] = COMMENT_FIELDS) -> DataFrame:
-    """Parse files too large for one task from their lines, read in blocks of any size.
+def cut_into_pieces(lines: DataFrame) -> DataFrame:
+    """Cut files too large for one task into numbered pieces, each a CSV ``content`` with the header.
 
     ``lines`` has ``file_name``, ``block``, ``line_no`` and ``line``. A line break ends a record only
-    after an even number of quotes, so quoting must be well-formed. Each block counts its quotes,
-    and its records for either state it might start in. Summing those per file tells every line its
-    record, and only the lines of records with quoted breaks have to be brought together.
+    after an even number of quotes, so quoting must be well-formed. Lines are first gathered without
+    regard to that. Summing the pieces' quotes then shows which begin inside a record, and each of
+    those hands its leading lines back to the piece in which that record began.
     """
-    line = F.col("line")
-    in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    parity = F.col("parity")
-
-    def ends_so_far(start_parity: int) -> Column:
-        return F.count_if((parity == start_parity) & ~line.isin("", "\r")).over(in_block)
-
-    def for_start(start_parity: Column) -> Column:
-        return F.when(start_parity == 0, F.col("ends_0")).otherwise(F.col("ends_1"))
-
-    lines = materialize(
-        lines.withColumn("flips", quotes % 2)
-        .withColumn("parity", F.sum("flips").over(in_block) % 2)
-        .withColumns({"ends_0": ends_so_far(0), "ends_1": ends_so_far(1)})
-    )
-
-    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = materialize(
-        lines.groupBy("file_name", "block")
-        .agg(F.sum("flips").alias("flips"), *(F.max(n).alias(n) for n in ("ends_0", "ends_1")))
-        .withColumn("start", F.zeroifnull(F.sum("flips").over(earlier)) % 2)
-        .withColumn("passed", F.zeroifnull(F.sum(for_start(F.col("start"))).over(earlier)))
-        .select("file_name", "block", "start", "passed")
-    )
-
-    closes = parity == F.col("start")
-    placed = (
-        lines.join(blocks, ["file_name", "block"])
-        .where(~(closes & line.isin("", "\r")))
-        .select(
-            "file_name",
-            (F.col("passed") + for_start(F.col("start")) - closes.cast("long")).alias("_number"),
-            (closes & (F.col("flips") == 0)).alias("is_whole"),
-            F.struct(
-                "block",
-                "line_no",
-                F.when(closes, F.regexp_replace(line, r"\r\z", "")).otherwise(line).alias("text"),
-            ).alias("part"),
+    piece = ["file_name", "place"]
+    pieces = materialize(_gather_lines(lines))
+
+    in_order = Window.partitionBy("file_name").orderBy("place")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    has_record_start = ~F.col("begins_inside") | (F.col("odd_lines") > 0)
+    layout = materialize(
+        pieces.withColumn("begins_inside", F.zeroifnull(F.sum("odd_lines").over(earlier)) % 2 == 1).select(
+            *piece,
+            "begins_inside",
+            F.row_number().over(in_order).alias("piece"),
+            F.max(F.when(has_record_start, F.col("place"))).over(earlier).alias("owner"),
+            F.first("first_line", ignorenulls=True).over(earlier).alias("header"),
         )
     )
-    whole = placed.where("is_whole").select("file_name", "_number", F.col("part.text").alias("_record"))
-    joined = (
-        placed.where(~F.col("is_whole"))
-        .groupBy("file_name", "_number")
-        .agg(F.array_join(F.sort_array(F.collect_list("part"))["text"], "\n").alias("_record"))
+    placed = pieces.join(layout, piece)
+    endings = materialize(
+        placed.where("begins_inside")
+        .groupBy("file_name", "owner")
+        .agg(F.array_join(_in_order("place", "lead"), "").alias("ending"))
+        .withColumnRenamed("owner", "place")
     )
-    records = whole.unionByName(joined)
-
-    places = csv_text.header_places(F.col("_record"), names).alias("_places")
-    headers = materialize(records.where(F.col("_number") == 0).select("file_name", places))
-    return _bind_fields(records.join(headers, "file_name"), ["file_name"], names)
+    content = F.concat_ws("", "header", F.when(~F.col("begins_inside"), F.col("lead")), "rest", "ending")
+    return placed.join(endings, piece, "left").select("file_name", "piece", content.cast("binary").alias("content"))
 
 
-def with_ordinal(records: DataFrame, file: str) -> DataFrame:
-    """Replace ``record_no`` by a gapless ``ordinal`` from 0, across files in the order of ``file``.
+def with_ordinal(records: DataFrame, upload: Sequence[str]) -> DataFrame:
+    """Replace ``record_no`` by a gapless ``ordinal`` from 0, in the order of the columns ``upload``.
 
-    Only the files' sizes are sorted and summed up, not their records.
+    Only the uploads' sizes are sorted and summed up, not their records.
     """
-    sizes = records.groupBy(file).agg(F.count("*").alias("_size"))
-    offsets = materialize(with_offset(sizes, [F.col(file)], "_size", "_offset"))
+    sizes = records.groupBy(*upload).agg(F.count("*").alias("_size"))
+    offsets = materialize(with_offset(sizes, [F.col(name) for name in upload], "_size", "_offset"))
     ordinal = (F.col("_offset") + F.col("record_no")).alias("ordinal")
-    return records.join(offsets, file).select(ordinal, *records.drop("record_no").columns)
+    return records.join(offsets, list(upload)).select(ordinal, *records.drop("record_no").columns)
+
+
+def _gather_lines(lines: DataFrame) -> DataFrame:
+    """Runs of lines, each split into the ``lead`` up to its first odd number of quotes and the ``rest``."""
+    line, number = F.col("line"), F.col("line_no")
+    is_odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    lead_lines = F.coalesce(F.min(F.when(F.col("is_odd"), number)), F.max(number)) - F.min(number) + 1
+    return (
+        lines.withColumns({"is_odd": is_odd, "line": F.concat(line, F.lit("\n"))})
+        .groupBy("file_name", F.struct("block", floor_div(number, LINES_PER_PIECE).alias("run")).alias("place"))
+        .agg(
+            _in_order("line_no", "line").alias("lines"),
+            lead_lines.cast("int").alias("lead_lines"),
+            F.count_if("is_odd").alias("odd_lines"),
+            F.min_by(line, F.when(~line.isin("\n", "\r\n"), number)).alias("first_line"),
+        )
+        .withColumn("lead", F.array_join(F.slice("lines", 1, "lead_lines"), ""))
+        .withColumn("rest", F.array_join(F.slice("lines", F.col("lead_lines") + 1, LINES_PER_PIECE), ""))
+        .drop("lines", "lead_lines")
+    )
 
 
-def _bind_fields(records: DataFrame, kept: list[str], names: tuple[str, ...]) -> DataFrame:
-    data = records.where(F.col("_number") > 0).withColumn("_fields", csv_text.fields(F.col("_record")))
-    values = [
-        csv_text.field_value(F.get("_fields", F.col("_places")[index])).alias(name)
-        for index, name in enumerate(names)
-    ]
-    return data.select(*kept, (F.col("_number") - 1).cast("long").alias("record_no"), *values)
+def _in_order(order: str, text: str) -> Column:
+    """An aggregate for the parts of one piece or of one record."""
+    return F.sort_array(F.collect_list(F.struct(order, text)))[text]

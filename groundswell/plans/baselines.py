@@ -15,7 +15,7 @@ from groundswell.sources.workspace import scratch_folder
 def batch_baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline table that the batch job writes from the uploaded CSV files."""
     uploads, output = table_path(data_dir, "comment_files"), scratch_folder(spark, "baseline")
-    return rebuild_baseline(spark, uploads, output, uploads_table=True)
+    return rebuild_baseline(spark, uploads, output, uploads_table=True, allow_empty=True)
 
 
 def history_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from groundswell.sources.storage import require_replaceable
 from groundswell.sources.tables import MAX_FILES_PER_BATCH, file_stream
 
 # Quotes are escaped by doubling and by nothing else, so backslashes and NUL are ordinary.
@@ -26,6 +27,7 @@ _READING = _DIALECT | {"multiLine": True, "enforceSchema": False}
 
 def write_csv_table(rows: DataFrame, path: str) -> None:
     """Replace a CSV table. Every value reads back as it was, except that empty text turns null."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").options(**_WRITING).csv(path)
 
 

@@ -37,7 +37,13 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The document as one row, however it is indented."""
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"there is no snapshot at {path}; run the serving job first")
-    return spark.read.schema(schemas.SNAPSHOT).json(path, multiLine=True, mode="FAILFAST")
+    damage = "_corrupt_record"
+    document = spark.read.schema(f"{schemas.SNAPSHOT}, {damage} STRING").json(
+        path, multiLine=True, columnNameOfCorruptRecord=damage
+    )
+    is_whole = F.col(damage).isNull() & F.col("results").isNotNull()
+    results = F.when(is_whole, F.col("results")).otherwise(F.raise_error(f"{path} is not a complete snapshot"))
+    return document.withColumn("results", results).drop(damage)
 
 
 def _document_lines(

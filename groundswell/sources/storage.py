@@ -42,6 +42,17 @@ def require_apart(spark: SparkSession, *paths: str) -> None:
             raise ValueError(f"{outer} and {inner} overlap; each table needs a place of its own")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that holds anything but a table, finished or not, that Spark wrote."""
+    files, target = _locate(spark, path)
+    entries, from_spark = (
+        len(files.globStatus(_locate(spark, child(path, names))[1]) or [])
+        for names in ("[^.]*", "{part-*,_SUCCESS,_temporary}")
+    )
+    if files.isFile(target) or entries > from_spark:
+        raise ValueError(f"{path} is not an earlier output, so it will not be replaced")
+
+
 def publish_file(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file its public name, in one step where the file system can."""
     files, target = _locate(spark, path)

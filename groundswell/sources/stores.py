@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from groundswell import schemas
+from groundswell.sources.tables import replace_table
 from groundswell.sources.versioned import VersionedTable
 
 BASELINE_VIEW = "subreddit_baseline"
@@ -39,7 +40,7 @@ def write_baseline(baseline: DataFrame, path: str, versioned: bool = False) -> N
     if versioned or latest is not None:
         table.replace(baseline, (latest or 0) + 1)
     else:
-        baseline.write.mode("overwrite").parquet(path)
+        replace_table(baseline, path)
 
 
 def register_baseline(spark: SparkSession, path: str, name: str = BASELINE_VIEW) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from groundswell import schemas
-from groundswell.sources.storage import child, watchable
+from groundswell.sources.storage import child, require_replaceable, watchable
 
 MAX_FILES_PER_BATCH = 10_000
 
@@ -77,6 +77,7 @@ def file_stream(
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table and return it as written."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

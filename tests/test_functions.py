@@ -21,14 +21,14 @@ def number_texts():
     """Made-up texts on both sides of every rule of the number notations."""
     rng = random.Random(1)
     pieces = [*"0123456789", *"+-._eE \t\n\x1c\xa0d", "inf", "INFINITY", "nan", "999", "٣", "0x"]
-    return ODD_NUMBERS + ["".join(rng.choices(pieces, k=rng.randint(1, 6))) for _ in range(20_000)]
+    jumbles = ["".join(rng.choices(pieces, k=rng.randint(1, 6))) for _ in range(20_000)]
+    return [*ODD_NUMBERS, "9" * 308, "9" * 309, *jumbles]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_live_numbers_read_as_python_reads_ascii_floats(spark, ansi):
     def read(value):
-        number = numbers.lenient_double(value)
-        return F.struct(numbers.is_infinite(number), numbers.truncated(number))
+        return F.struct(numbers.is_infinite(value), numbers.truncated(numbers.lenient_double(value)))
 
     texts = number_texts()
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):

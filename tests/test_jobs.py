@@ -4,6 +4,7 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from groundswell import TrendRule
 from groundswell.jobs import end_to_end
@@ -88,6 +89,14 @@ def test_a_missing_snapshot_and_a_folder_in_its_place_are_reported(spark, stores
         serve_trends(spark, *stores, str(tmp_path / "folder"))
 
 
+@pytest.mark.parametrize("text", ['{"results": [', '{"threshold": 2}', '{"results": [{"ratio": "high"}]}'])
+def test_a_damaged_snapshot_is_reported(spark, tmp_path, text):
+    # The documents are made up, and broken on purpose.
+    (tmp_path / "snapshot.json").write_text(text)
+    with pytest.raises(SparkRuntimeException, match="not a complete snapshot"):
+        load_dashboard(spark, str(tmp_path / "snapshot.json")).collect()
+
+
 def test_deliveries_that_were_applied_before_change_nothing(spark, odd_dir, tmp_path):
     deliveries = sorted(stored_rows(odd_dir, "deliveries"), key=lambda row: row["delivery_id"])
     counters = table_path(odd_dir, "window_counters")
@@ -138,6 +147,11 @@ def test_baseline_job_reads_a_csv_file_and_reports_the_busiest(spark, tmp_path,
     )
     assert "'a' with 4 comments" in caplog.messages[0]
 
+    history.write_text("some,other\ntable,altogether\n")
+    with pytest.raises(ValueError, match="left as it is"):
+        rebuild_baseline(spark, str(history), str(tmp_path / "baseline"))
+    assert baseline.count() == 4
+
 
 @pytest.mark.parametrize("stage", ["write_baseline", "start_message_counts", "serve_trends"])
 def test_a_run_that_was_stopped_resumes_and_counts_nothing_twice(spark, odd_dir, tmp_path, monkeypatch, stage):

@@ -9,17 +9,17 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from groundswell.jobs.ingest import land_exports, read_csv_comments
-from groundswell.operators.landing import parse_uploads
+from groundswell.operators import landing
 from groundswell.plans import baselines, ingest
 from groundswell.sources.csv_tables import read_csv_table, write_csv_table
 from tests.support import plain
-from tests.support.compare import assert_same_rows, stored_rows
+from tests.support.compare import assert_same_rows, stored_rows, tuples
 from tests.support.frames import frame, settings
 
 
 def parse(spark, content: bytes) -> list[tuple]:
     uploads = frame(spark, "comment_files", [{"file_id": 1, "content": content}])
-    return [tuple(row) for row in parse_uploads(uploads).select("subreddit", "body").collect()]
+    return [tuple(row) for row in landing.parse_uploads(uploads).select("subreddit", "body").collect()]
 
 
 def grouped(records, key):
@@ -76,22 +76,21 @@ def test_a_field_of_ten_million_characters_is_kept_whole(spark):
     assert parse(spark, content) == [("a", body), ("b", "c")]
 
 
-@pytest.mark.parametrize("block_bytes", [61, 4000])
-def test_files_read_in_blocks_give_the_same_records(spark, odd_dir, tmp_path, block_bytes):
-    contents = [file["content"] for file in stored_rows(odd_dir, "comment_files")]
-    contents = sorted(contents, key=len)[:9]
+@pytest.mark.parametrize(("block_bytes", "lines_per_piece"), [(61, 1000), (4000, 3), (4000, 1)])
+def test_large_files_give_the_same_records(spark, odd_dir, tmp_path, monkeypatch, block_bytes, lines_per_piece):
+    contents = sorted((file["content"] for file in stored_rows(odd_dir, "comment_files")), key=len)[:9]
     contents.append(b'\xef\xbb\xbf"body",subreddit\n"' + b'spans ""many"" blocks\r\n\n' * 40 + b'",a\nb,c')
     for number, content in enumerate(contents):
         (tmp_path / f"{number}.csv").write_bytes(content)
 
+    monkeypatch.setattr(landing, "LINES_PER_PIECE", lines_per_piece)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.openCostInBytes": 0}):
         records = read_csv_comments(spark, str(tmp_path), whole_file_bytes=20)
-        expected = [
-            (f"file:{tmp_path}/{number}.csv", place, *record.values())
-            for number, content in enumerate(contents)
-            for place, record in enumerate(plain.csv_records(content))
-        ]
-    assert_same_rows(records, expected)
+    assert tuples(records.orderBy("file_name", "piece", "record_no").drop("piece", "record_no")) == [
+        (f"file:{tmp_path}/{number}.csv", *record.values())
+        for number, content in enumerate(contents)
+        for record in plain.csv_records(content)
+    ]
 
 
 def test_files_in_a_folder_land_in_the_order_of_their_names(spark, tmp_path):

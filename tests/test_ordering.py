@@ -62,8 +62,7 @@ def test_split_job_replaces_both_outputs_and_reports_their_sizes(spark, tmp_path
     export = stored(tmp_path / "export", "raw_comments", [{"row_no": -(n**2)} for n in range(rows)])
     outputs = [tmp_path / "history", tmp_path / "live"]
     for folder in outputs:
-        folder.mkdir()
-        (folder / "earlier.csv").write_text("row_no\n99\n")
+        spark.range(99).toDF("row_no").write.csv(str(folder), header=True)
 
     first_live = -((rows - history - 1) ** 2) if history < rows else None
     report = split_export(spark, export, *map(str, outputs), ratio)

@@ -60,9 +60,11 @@ def test_messages_are_decoded_once(plan, name):
     assert plan(name).count("unbase64(") == 1
 
 
-def test_uploads_are_cut_into_records_once_and_never_shuffled(spark, sample_dir):
-    text = plan_of(spark, parse_uploads(load_table(spark, sample_dir, "comment_files")))
-    assert text.count("makeValid") == 1 and "Exchange" not in text
+def test_uploads_are_cut_up_once_and_never_shuffled(spark, sample_dir):
+    records = parse_uploads(load_table(spark, sample_dir, "comment_files"))
+    text = plan_of(spark, records.where(F.col("subreddit") != ""))
+    assert text.count("makeValid") == text.count("regexp_extract_all(concat(,, _record#") == 1
+    assert "Exchange" not in text
 
 
 @pytest.mark.parametrize("name", ["trend_top_comments", "trend_terms"])

@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from groundswell.sources import storage, workspace
+from groundswell.sources.csv_tables import write_csv_table
 from groundswell.sources.stores import read_baseline, register_baseline, write_baseline
+from groundswell.sources.tables import replace_table
 from groundswell.sources.versioned import DELETED, VersionedTable
 from tests.support.compare import assert_same_rows
 from tests.support.frames import frame
@@ -61,6 +63,18 @@ def test_no_row_survives_the_replacement_of_a_baseline(spark, tmp_path, versione
     assert_same_rows(spark.sql("SELECT avg_comments_per_hour FROM rates"), [(2.0,)])
 
 
+@pytest.mark.parametrize("name", ["notes.txt", "_progress", "photos"])
+@pytest.mark.parametrize("write", [replace_table, write_csv_table])
+def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path, name, write):
+    for _ in range(2):
+        write(spark.range(3), str(tmp_path))
+    (tmp_path / name).write_text("keep")
+    for path in (tmp_path, tmp_path / name):
+        with pytest.raises(ValueError, match="will not be replaced"):
+            write(spark.range(3), str(path))
+    assert (tmp_path / name).read_text() == "keep"
+
+
 def test_a_folder_that_was_already_there_cannot_be_owned(spark, tmp_path):
     with pytest.raises(FileExistsError):
         storage.OwnFolder(spark, str(tmp_path))

@@ -10,16 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from groundswell.plans import deliveries_sql, streams, streams_sql
-from groundswell.schemas import CELL, EVENT_FIELDS
+from groundswell.schemas import CELL, EVENT_FIELDS, MESSAGES
 from groundswell.sources import hourly_log
 from groundswell.sources.csv_files import watch_files
 from groundswell.sources.stores import counter_table, read_counters, write_baseline
-from groundswell.sources.tables import table_path
+from groundswell.sources.tables import stream_parquet, table_path
 from groundswell.streaming import activity, archive, counting, producer, trends
 from groundswell.streaming.runner import run_to_end
 from tests.support import plain
 from tests.support.compare import assert_same_rows, run_sql, stored_rows
-from tests.support.frames import Inbox, forget_last_commit, frame
+from tests.support.frames import Inbox, forget_last_commit, frame, settings
 from tests.support.odd_tables import event, instant, usual
 
 
@@ -241,3 +241,25 @@ def test_open_windows_are_readable_while_the_stream_runs(spark, inbox, output):
             assert_same_rows(found, [("a", 600, count)])
     finally:
         query.stop()
+
+
+def test_a_table_is_compacted_under_its_stream(spark, tmp_path, output):
+    inbox, messages = Inbox(spark, tmp_path / "inbox", "raw_comments"), str(tmp_path / "messages")
+    inbox.add(*([{"subreddit": name, "read_at": instant(600)}] for name in "abacaba"))
+    run_to_end(producer.start_publishing(inbox.stream, messages, F.col("read_at")))
+
+    table = counter_table(spark, output, compact_every=2)
+    run_to_end(counting.start_message_counts(stream_parquet(spark, messages, MESSAGES, max_files=1), table))
+    assert_same_rows(table.read().select("subreddit", "comment_count"), [("a", 4), ("b", 2), ("c", 1)])
+    assert len(list((tmp_path / "output").glob("v*"))) == 3
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10_000_000])
+def test_counts_are_kept_while_the_baseline_is_empty(spark, inbox, output, tmp_path, broadcast_bytes):
+    baseline = str(tmp_path / "baseline")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        for rates in ([], [usual("a", 12.0)]):
+            write_baseline(frame(spark, "stored_baseline", rates), baseline, versioned=True)
+            inbox.add([event(1, "a", 600), event(2, "z", 600)])
+            run_to_end(trends.start_scoring(inbox.stream, baseline, output))
+    assert_same_rows(trends.score_table(spark, output).read(), [("a", 600, 2, 24.0, 12.0, 2.0, "TRENDING", 2)])
