@@ -16,6 +16,7 @@ from groundswell.operators.ordering import first_of_each
 from groundswell.operators.scoring import is_trending, score_windows, strongest_first, usual_rates
 from groundswell.schemas import CELL
 from groundswell.settings import DEFAULT_RULE, HOUR, RATIOS_SHOWN, TrendRule
+from groundswell.sources.tables import single_row
 from groundswell.sources.workspace import materialize
 
 # A quantile's rank is off by at most one cell in this many.
@@ -98,7 +99,7 @@ def parameter_sweep(
         .where(F.col("total_comments") >= F.col("min_support"))
     )
     every_combination = (
-        events.sparkSession.range(0, 1, numPartitions=1)
+        single_row(events.sparkSession)
         .select(each(window_lengths, "bigint").alias("window_seconds"))
         .withColumn("min_support", each(supports, "bigint"))
         .withColumn("threshold", each(thresholds, "double"))

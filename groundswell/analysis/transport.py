@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from groundswell.functions.aggregates import earliest_peak
 from groundswell.functions.clock import floor_div, floor_to
 from groundswell.operators.counters import windowed
-from groundswell.operators.messages import accepted, inspect_deliveries, unpack_deliveries
+from groundswell.operators.messages import inspect_deliveries, unpack_deliveries
+from groundswell.operators.payloads import accepted
 from groundswell.schemas import CELL
 from groundswell.settings import RETENTION_SECONDS, WINDOW_SECONDS
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from groundswell.operators.counters import apply_increments, last_update, tally, unexpired
-from groundswell.operators.messages import accepted, inspect_deliveries
+from groundswell.operators.messages import inspect_deliveries
+from groundswell.operators.payloads import accepted
 from groundswell.settings import WINDOW_SECONDS
 from groundswell.sources.ledger import merge_once, pass_on_ledger
 from groundswell.sources.storage import require_apart

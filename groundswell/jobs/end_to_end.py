@@ -9,11 +9,12 @@ from groundswell import schemas
 from groundswell.jobs.ingest import split_export
 from groundswell.jobs.serving import ServingRun, serve_trends
 from groundswell.operators.baseline import comment_baseline
+from groundswell.operators.ordering import precedes
 from groundswell.settings import DEFAULT_RULE, HISTORY_RATIO, TrendRule
 from groundswell.sources import storage
 from groundswell.sources.csv_tables import stream_csv_table
 from groundswell.sources.stores import counter_table, write_baseline
-from groundswell.sources.tables import replace_table, stream_parquet
+from groundswell.sources.tables import replace_table, single_row, stream_parquet
 from groundswell.streaming.counting import start_message_counts
 from groundswell.streaming.producer import start_publishing
 from groundswell.streaming.runner import run_to_end
@@ -47,11 +48,13 @@ def run_end_to_end(
     split = _recorded_split(spark, record, settings)
     if split is None:
         report = split_export(spark, export, history, live, ratio, order_by)
-        split = _record_split(spark, record, settings, report.first_live)
+        split = Row(settings=settings, first_live=report.first_live)
+        first_live = F.lit(split.first_live).cast(comments.schema[order_by].dataType)
+        replace_table(single_row(spark, settings=settings, first_live=first_live), record)
 
     # The export gives the same rows as the CSV portions, without reading the columns that are not needed.
-    is_live = (F.col(order_by) >= F.lit(split.first_live)).eqNullSafe(True)
-    write_baseline(comment_baseline(comments.where(~is_live)), baseline)
+    is_history = F.lit(True) if split.first_live is None else precedes(comments, Row(**{order_by: split.first_live}))
+    write_baseline(comment_baseline(comments.where(is_history)), baseline)
 
     clock = None if sent_at is None else F.col(sent_at)
     published = run_to_end(start_publishing(stream_csv_table(spark, live, comments.schema), messages, clock))
@@ -64,19 +67,10 @@ def run_end_to_end(
     log.info("live portion: %s", dict(published + run_to_end(counting)))
 
     # Skipped comments move the clock too, so it is read from the live portion and not the counters.
-    last_sent = None if clock is None else comments.where(is_live).agg(F.unix_seconds(F.max(clock))).first()[0]
+    last_sent = None if clock is None else comments.where(~is_history).agg(F.unix_seconds(F.max(clock))).first()[0]
     return serve_trends(spark, baseline, counters, snapshot, rule, last_sent)
 
 
-def _record_split(spark: SparkSession, record: str, settings: str, first_live: object) -> Row:
-    split = Row(settings=settings, first_live=first_live)
-    # Parquet has no type for a bare null.
-    border = F.lit(None).cast("long") if first_live is None else F.lit(first_live)
-    row = spark.range(0, 1, numPartitions=1).select(F.lit(settings).alias("settings"), border.alias("first_live"))
-    replace_table(row, record)
-    return split
-
-
 def _recorded_split(spark: SparkSession, record: str, settings: str) -> Row | None:
     """The split that an earlier run finished, if any. A run with other settings cannot be continued."""
     if not storage.matching(spark, storage.child(record, "part-*")):

@@ -12,10 +12,15 @@ from groundswell.schemas import CELL
 from groundswell.settings import DEFAULT_RULE, TrendRule
 
 
+def count_arrivals(windowed_events: DataFrame) -> DataFrame:
+    """One row per ``seq_no``, with its number of ``events``, so that copies never pile up in a task."""
+    return windowed_events.groupBy(*CELL, "seq_no", "arrived_at").agg(F.count("*").alias("events"))
+
+
 def advance_cells(
-    stored: DataFrame, events: DataFrame, baseline: DataFrame, rule: TrendRule = DEFAULT_RULE
+    stored: DataFrame, arrivals: DataFrame, baseline: DataFrame, rule: TrendRule = DEFAULT_RULE
 ) -> DataFrame:
-    """The cells of the windowed ``events``, with their new ``comment_count`` and ``alerted`` flag.
+    """The cells of the ``arrivals``, with their new ``comment_count`` and ``alerted`` flag.
 
     Where an alert is now due, ``missing`` says which of the cell's new events raises it. The flag
     keeps a cell to one alert even if the baseline is replaced while its window is open.
@@ -25,8 +30,8 @@ def advance_cells(
     is_due = ~was_alerted & (before + F.col("events") >= F.col("needed")).eqNullSafe(True)
     missing = F.when(is_due, F.greatest(F.col("needed") - before, F.lit(1)))
     return (
-        events.groupBy(*CELL)
-        .agg(F.count("*").alias("events"))
+        arrivals.groupBy(*CELL)
+        .agg(F.sum("events").alias("events"))
         .join(stored, list(CELL), "left")
         .join(usual_rates(baseline, rule.min_support).withColumn("needed", needed), "subreddit", "left")
         .select(
@@ -40,19 +45,17 @@ def advance_cells(
     )
 
 
-def deciding_events(cells: DataFrame, events: DataFrame) -> DataFrame:
+def deciding_events(cells: DataFrame, arrivals: DataFrame) -> DataFrame:
     """One alert for each of the advanced ``cells`` that is due, naming its event in ``seq_no`` order.
 
     A cell may hold much of the stream, so its events are not ranked as a whole. They are counted per
     stretch of the stream, and only the stretch in which the count is reached is looked at closely.
     """
     due = cells.where(F.col("missing").isNotNull()).drop("comment_count", "alerted")
-    events = _with_stretch(events.select(*CELL, "seq_no", "arrived_at"))
-    stretches = events.groupBy(*CELL, "stretch").agg(F.count("*").alias("events")).join(due, list(CELL))
-
-    close = events.join(_where_count_is_reached(stretches, "stretch"), [*CELL, "stretch"]).drop("stretch")
-    with_copies = close.groupBy(*close.columns).agg(F.count("*").alias("events"))
-    return _where_count_is_reached(with_copies, "seq_no").select(
+    arrivals = _with_stretch(arrivals)
+    stretches = arrivals.groupBy(*CELL, "stretch").agg(F.sum("events").alias("events")).join(due, list(CELL))
+    candidates = arrivals.join(_where_count_is_reached(stretches, "stretch"), [*CELL, "stretch"])
+    return _where_count_is_reached(candidates, "seq_no").select(
         *CELL,
         F.col("seq_no").alias("alert_seq_no"),
         F.col("arrived_at").alias("alerted_at"),
@@ -61,13 +64,13 @@ def deciding_events(cells: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def _with_stretch(events: DataFrame) -> DataFrame:
+def _with_stretch(arrivals: DataFrame) -> DataFrame:
     """Number about equally large ranges of ``seq_no``, one for each shuffle partition."""
-    count = max(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2)
+    count = max(int(arrivals.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2)
     quantiles = [place / count for place in range(1, count)]
-    borders = events.approxQuantile("seq_no", quantiles, 0.25 / count) or [0.0]
+    borders = arrivals.approxQuantile("seq_no", quantiles, 0.25 / count) or [0.0]
     splits = [-math.inf, *sorted(set(borders)), math.inf]
-    return Bucketizer(splits=splits, inputCol="seq_no", outputCol="stretch").transform(events)
+    return Bucketizer(splits=splits, inputCol="seq_no", outputCol="stretch").transform(arrivals)
 
 
 def _where_count_is_reached(steps: DataFrame, order_by: str) -> DataFrame:

@@ -1,28 +1,14 @@
-"""The wire format: events as keyed JSON messages, and delivered messages checked and decoded."""
+"""The wire format: events as keyed JSON messages, and the envelopes in which a queue delivers them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell import schemas
-from groundswell.functions.clock import floor_to
-from groundswell.functions.numbers import floored
 from groundswell.functions.text import is_missing, message_key
-from groundswell.settings import UNKNOWN, WINDOW_SECONDS
-
-# Spark's JSON reader stops after the first value and would accept `{} junk`. So a payload is read
-# as the first item of a list whose second and last item must be this end mark.
-_BEFORE_PAYLOAD = '{"payload_items":['
-_AFTER_PAYLOAD = ',{"payload_end":true}]}'
-_FRAME = (
-    "payload_items ARRAY<STRUCT<subreddit: {0}, ingested_epoch: {0}, payload_end: STRING>>, unreadable STRING"
-)
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
+from groundswell.operators.payloads import inspect_payloads
+from groundswell.settings import WINDOW_SECONDS
 
 
 def to_messages(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -74,46 +60,6 @@ def inspect_deliveries(
     return inspected.withColumn("reason", F.coalesce("_fault", "reason")).drop("_decoded", "_fault")
 
 
-def inspect_payloads(
-    messages: DataFrame, payload: Column, received_at: Column, window_seconds: int = WINDOW_SECONDS
-) -> DataFrame:
-    """Decode the two fields that counting needs, and say why a message cannot be counted.
-
-    ``reason`` is null for a valid message, and otherwise ``bad_json`` (not exactly one UTF-8 JSON
-    object), ``bad_time`` (``ingested_epoch`` is no 64-bit number) or ``bad_key`` (``subreddit`` is
-    no non-empty text). Only an absent field is defaulted, to ``unknown`` or to ``received_at``.
-    Valid messages gain ``subreddit``, ``event_epoch``, ``window_start`` and two flags for defaults.
-    """
-    key, time = F.col("_key"), F.col("_time")
-    decoded = _read_fields(messages, payload).withColumns(
-        {
-            "subreddit": F.when(F.col("key_defaulted"), UNKNOWN).otherwise(_text(key)),
-            "event_epoch": F.when(F.col("time_defaulted"), F.unix_seconds(received_at)).otherwise(_epoch(time)),
-        }
-    )
-    window = floor_to(F.col("event_epoch"), window_seconds)
-    reason = (
-        F.when(~F.col("_is_object"), "bad_json")
-        .when(window.isNull(), "bad_time")
-        .when(is_missing(F.col("subreddit")), "bad_key")
-    )
-    findings = F.struct(
-        "subreddit",
-        "event_epoch",
-        window.alias("window_start"),
-        "key_defaulted",
-        "time_defaulted",
-        reason.alias("reason"),
-    )
-    # Filters are not pushed through a generator. Without it, each would parse the JSON once more.
-    return decoded.select(*messages.columns, F.inline(F.array(findings)))
-
-
-def accepted(inspected: DataFrame) -> DataFrame:
-    """The inspected messages that count."""
-    return inspected.where(F.col("reason").isNull())
-
-
 def rejected(inspected: DataFrame) -> DataFrame:
     """The delivered messages that do not count, with what is needed to look into them."""
     failed = inspected.where(F.col("reason").isNotNull())
@@ -129,38 +75,3 @@ def summarise_deliveries(inspected: DataFrame) -> DataFrame:
         valid.alias("comments_counted"),
         (messages - valid).alias("failed"),
     )
-
-
-def _read_fields(messages: DataFrame, payload: Column) -> DataFrame:
-    """Add the two fields as variants, which keep apart null from absent, and 12 from "12"."""
-    text = F.try_validate_utf8(payload.cast("string"))
-    framed = F.concat(F.lit(_BEFORE_PAYLOAD), text, F.lit(_AFTER_PAYLOAD))
-    items, unreadable = F.col("_frame.payload_items"), F.col("_frame.unreadable")
-    is_complete = (
-        F.array_size(items).eqNullSafe(2) & F.get(items, 0).isNotNull() & F.get(items, 1).payload_end.isNotNull()
-    )
-    # A variant cannot hold an object with repeated keys. Read as text, that is told from bad syntax.
-    as_text = F.from_json(F.when(is_complete, unreadable), _FRAME.format("STRING"), _STRICT_JSON)
-    parsed = messages.withColumn("_frame", F.from_json(framed, _FRAME.format("VARIANT"), _STRICT_JSON))
-
-    values, texts = F.get(items, 0), F.get("_as_text.payload_items", 0)
-    return parsed.withColumn("_as_text", as_text).withColumns(
-        {
-            "_is_object": is_complete & F.col("_as_text.unreadable").isNull(),
-            "_key": values.subreddit,
-            "_time": values.ingested_epoch,
-            "key_defaulted": values.subreddit.isNull() & texts.subreddit.isNull(),
-            "time_defaulted": values.ingested_epoch.isNull() & texts.ingested_epoch.isNull(),
-        }
-    )
-
-
-def _text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
-
-
-def _epoch(value: Column) -> Column:
-    kind = F.schema_of_variant(value)
-    is_fraction = (kind == "DOUBLE") | kind.startswith("DECIMAL")
-    whole = F.when(kind == "BIGINT", value.try_cast("long"))
-    return whole.when(is_fraction, floored(value.try_cast("double")))

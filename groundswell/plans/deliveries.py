@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from groundswell.analysis import transport
 from groundswell.jobs.counters import apply_deliveries
 from groundswell.jobs.ingest import quarantine_messages
-from groundswell.operators.messages import accepted, inspect_deliveries, summarise_deliveries
+from groundswell.operators.messages import inspect_deliveries, summarise_deliveries
+from groundswell.operators.payloads import accepted
 from groundswell.sources.storage import child
 from groundswell.sources.stores import counter_table
 from groundswell.sources.tables import load_table, read_deliveries, stream_table, table_path

@@ -1,5 +1,6 @@
 """Stored data played back as a stream, for backfills and for rehearsing restarts."""
 
+import itertools
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,14 +15,17 @@ class Feed:
     """A folder that is read as a stream and filled one instalment at a time."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
-        storage.make_folder(spark, folder)
-        self._folder = folder
+        self._watched, self._staging = storage.child(folder, "watched"), storage.child(folder, "staging")
+        self._numbers = itertools.count()
+        storage.make_folder(spark, self._watched)
         # No intake limit: the files of one instalment have no order among themselves.
-        self.stream = stream_parquet(spark, folder, schema, max_files=None)
+        self.stream = stream_parquet(spark, storage.child(self._watched, "*"), schema, max_files=None)
 
     def deliver(self, rows: DataFrame) -> None:
-        """Make ``rows`` the stream's next input."""
-        rows.write.mode("append").parquet(self._folder)
+        """Make ``rows`` the stream's next input. They are written aside, so that they appear all at once."""
+        instalment = storage.OwnFolder(rows.sparkSession, self._staging)
+        rows.write.mode("append").parquet(instalment.path)
+        instalment.move(storage.child(self._watched, str(next(self._numbers))))
 
 
 def ordered_instalments(rows: DataFrame, order_by: str, count: int) -> Iterator[DataFrame]:

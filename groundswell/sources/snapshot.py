@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from groundswell import schemas
 from groundswell.sources import storage
+from groundswell.sources.tables import single_row
 
 _OPENING, _RESULTS, _CLOSING = range(3)
 
@@ -46,19 +47,14 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return document.withColumn("results", results).drop(damage)
 
 
-def _document_lines(
-    headline: Mapping[str, object], results: DataFrame, order: Sequence[Column]
-) -> DataFrame:
-    def fixed_line(section: int, text: str) -> DataFrame:
-        row = results.sparkSession.range(0, 1, numPartitions=1)
-        return row.select(F.lit(section).alias("section"), F.lit(text).alias("line"))
-
+def _document_lines(headline: Mapping[str, object], results: DataFrame, order: Sequence[Column]) -> DataFrame:
+    spark = results.sparkSession
     opening = json.dumps({**headline, "results": []}).removesuffix("]}")
     rendered = F.to_json(F.struct(*schemas.RESULT_FIELDS), {"ignoreNullFields": "false"})
     lines = (
         results.withColumns({"section": F.lit(_RESULTS), "line": rendered})
-        .unionByName(fixed_line(_OPENING, opening), allowMissingColumns=True)
-        .unionByName(fixed_line(_CLOSING, "]}"), allowMissingColumns=True)
+        .unionByName(single_row(spark, section=_OPENING, line=opening), allowMissingColumns=True)
+        .unionByName(single_row(spark, section=_CLOSING, line="]}"), allowMissingColumns=True)
         .repartition(1)
         .sortWithinPartitions("section", *order)
         .withColumn("line_no", F.monotonically_increasing_id())

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import os
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -55,15 +57,14 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
 
 def publish_file(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file its public name, in one step where the file system can."""
-    files, target = _locate(spark, path)
-    source = _locate(spark, draft)[1]
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    (files, target), source = _locate(spark, path), hadoop.Path(draft)
     if files.isDirectory(target):
         raise IsADirectoryError(f"{path} is a folder, but a file is to be written there")
     if files.getUri().getScheme() == "file":
-        # Other programs read and replace the file too, so it must not gain a checksum file.
-        files = files.getRawFileSystem()
-    if not files.rename(source, target):
-        hadoop = spark._jvm.org.apache.hadoop.fs
+        # Other programs read and replace the file too, so Hadoop's checksum must not move along with it.
+        os.replace(*(files.makeQualified(end).toUri().getPath() for end in (source, target)))
+    elif not files.rename(source, target):
         options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
         context = hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
@@ -75,11 +76,19 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
+        self._spark = spark
         self._files, self._folder = _locate(spark, path)
         if self._files.exists(self._folder):
             raise FileExistsError(f"{path} was not made by this run")
         self._files.mkdirs(self._folder)
 
+    def move(self, path: str) -> None:
+        """Give the folder a new name on the same file system."""
+        target = _locate(self._spark, path)[1]
+        if self._files.exists(target) or not self._files.rename(self._folder, target):
+            raise OSError(f"{self.path} could not be moved to {path}")
+        self.path, self._folder = path, target
+
     def remove(self) -> None:
         """Remove the folder with all it holds."""
         self._files.delete(self._folder, True)

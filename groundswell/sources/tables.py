@@ -82,6 +82,11 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def single_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A table of one row, made in the JVM."""
+    return spark.range(0, 1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema).fields

@@ -8,14 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from groundswell.functions.clock import within_calendar
 from groundswell.operators import counters
-from groundswell.operators.messages import accepted, inspect_deliveries, inspect_payloads, rejected
+from groundswell.operators.messages import inspect_deliveries, rejected
+from groundswell.operators.payloads import accepted, inspect_payloads
 from groundswell.schemas import CELL, EVENT_FIELDS
 from groundswell.settings import RETENTION_SECONDS, WINDOW_SECONDS
 from groundswell.sources.hourly_log import HourlyLog, with_folder
-from groundswell.sources.storage import child
+from groundswell.sources.storage import child, exists
 from groundswell.sources.stores import counter_table
 from groundswell.sources.versioned import VersionedTable, append_batch
-from groundswell.streaming.runner import cached, start_batch_sink
+from groundswell.streaming.runner import PROGRESS_FOLDER, cached, start_batch_sink
 
 log = logging.getLogger(__name__)
 
@@ -103,7 +104,10 @@ def start_delivery_counts(
     Each batch adds its counts to those in the table, so a message counts however late it is and
     the stream itself holds no state.
     """
-    table = counter_table(deliveries.sparkSession, output)
+    spark = deliveries.sparkSession
+    if exists(spark, child(quarantine, "batch_id=0")) and not exists(spark, child(output, PROGRESS_FOLDER)):
+        raise ValueError(f"{quarantine} belongs to another stream; its batches would be taken for this one's")
+    table = counter_table(spark, output)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         evidence = F.when(F.col("reason").isNotNull(), F.col("data")).alias("data")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from groundswell.operators import counters
-from groundswell.operators.alerts import advance_cells, deciding_events
+from groundswell.operators.alerts import advance_cells, count_arrivals, deciding_events
 from groundswell.operators.scoring import is_trending, score_counts
 from groundswell.schemas import CELL
 from groundswell.settings import DEFAULT_RULE, TrendRule
@@ -103,11 +103,12 @@ def start_alerts(
     table = VersionedTable(spark, child(output, "_cells"), _ALERT_CELLS, CELL)
 
     def alert_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            stored = counters.within_span(table.read(before=batch_id), batch.agg(*counters.window_span()).first())
-            with cached(advance_cells(stored, batch, read_baseline(spark, baseline_path), rule)) as cells:
+        with cached(count_arrivals(batch)) as arrivals:
+            span = arrivals.agg(*counters.window_span()).first()
+            stored = counters.within_span(table.read(before=batch_id), span)
+            with cached(advance_cells(stored, arrivals, read_baseline(spark, baseline_path), rule)) as cells:
                 table.upsert(cells, batch_id)
-                append_batch(deciding_events(cells, batch), output, batch_id)
+                append_batch(deciding_events(cells, arrivals), output, batch_id)
 
     rows = counters.windowed(events, rule.window_seconds).select(*CELL, "seq_no", "arrived_at")
     return start_batch_sink(rows, alert_batch, output, every)

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -20,16 +21,24 @@ def stated_queries():
 
 
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_returns_what_its_sql_states(spark, any_dir, empty_dir, query, statement):
-    if any_dir == empty_dir and query.__name__ in REFUSE_EMPTY_EXPORTS:
-        with pytest.raises(ValueError, match="no rows"):
-            query(spark, any_dir)
-        return
-
-    result, expected = query(spark, any_dir), run_sql(statement, any_dir)
-    assert result.columns == expected.column_names
-    assert expected.num_rows or any_dir == empty_dir
-    assert_same_rows(result, expected)
+def test_query_returns_what_its_sql_states(spark, sample_dir, odd_dir, empty_dir, subtests, query, statement):
+    def compare(data_dir):
+        session = spark.newSession()
+        if data_dir == empty_dir and query.__name__ in REFUSE_EMPTY_EXPORTS:
+            with pytest.raises(ValueError, match="no rows"):
+                query(session, data_dir)
+            return
+        result, expected = query(session, data_dir), run_sql(statement, data_dir)
+        assert result.columns == expected.column_names
+        assert expected.num_rows or data_dir == empty_dir
+        assert_same_rows(result, expected)
+
+    # Tables this small leave most cores idle, so the three folders are checked side by side.
+    with ThreadPoolExecutor() as pool:
+        comparisons = {data_dir: pool.submit(compare, data_dir) for data_dir in (sample_dir, odd_dir, empty_dir)}
+    for data_dir, comparison in comparisons.items():
+        with subtests.test(data_dir):
+            comparison.result()
 
 
 @pytest.mark.parametrize(

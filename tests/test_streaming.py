@@ -101,6 +101,8 @@ def test_deliveries_are_counted_and_quarantined_once_in_a_crash(spark, odd_dir,
     rejected = spark.read.parquet(quarantine).drop("batch_id")
     assert_same_rows(rejected, run_sql(deliveries_sql.REJECTED_MESSAGES, odd_dir))
     assert caplog.text.count("messages processed") == 5
+    with pytest.raises(ValueError, match="another stream"):
+        start(inbox.stream, output=str(tmp_path / "other"))
 
 
 def test_each_comment_is_published_once_and_reported(spark, tmp_path, output):
