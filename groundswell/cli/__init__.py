@@ -21,6 +21,7 @@ _OPTION_HELP = {
     "csv": "the source is CSV files with headers, not a Parquet table",
     "every": "keep running and look for input every so many seconds; by default stop when none waits",
     "gap_seconds": "the longest silence within a session",
+    "json": "the source is JSON envelope files, not a Parquet table",
     "key": "the column that names what may trend",
     "lateness_seconds": "close a window this long after its end; negative never closes any",
     "limit": "send only this many comments, as one batch",

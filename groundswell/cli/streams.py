@@ -18,6 +18,7 @@ from groundswell.settings import (
     TrendRule,
 )
 from groundswell.sources.csv_files import watch_files
+from groundswell.sources.envelopes import stream_envelopes
 from groundswell.sources.storage import require_apart
 from groundswell.sources.stores import counter_table
 from groundswell.sources.tables import MAX_FILES_PER_BATCH, stream_parquet
@@ -84,11 +85,12 @@ def count_deliveries(
     deliveries: str,
     counters: str,
     quarantine: str,
+    json: bool = False,
     window_seconds: int = WINDOW_SECONDS,
     every: float | None = None,
 ) -> None:
     """Count delivered batches of messages into a counter table."""
-    stream = stream_parquet(spark, deliveries, schemas.DELIVERIES)
+    stream = stream_envelopes(spark, deliveries) if json else stream_parquet(spark, deliveries, schemas.DELIVERIES)
     run_to_end(counting.start_delivery_counts(stream, counters, quarantine, window_seconds, every))
 
 

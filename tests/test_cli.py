@@ -1,4 +1,5 @@
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from groundswell.plans import deliveries_sql, serving_sql
 from groundswell.sources.stores import read_baseline, read_counters
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.frames import stored
-from tests.support.odd_tables import event
+from tests.support.odd_tables import event, message
 
 
 @pytest.fixture
@@ -69,6 +70,19 @@ def test_deliveries_are_counted(spark, command, odd_dir, tmp_path):
     assert_same_rows(read_counters(spark, f"{tmp_path}/out"), run_sql(deliveries_sql.COUNT_DELIVERIES_STREAM, odd_dir))
 
 
+def test_json_envelopes_are_counted_at_the_time_of_their_files(spark, command, tmp_path):
+    # Made-up messages: one is whole, one has no time, and two are broken on purpose.
+    records = [message({"subreddit": "a", "ingested_epoch": 10}), message({}), message(b"[1]"), None]
+    (tmp_path / "envelopes").mkdir()
+    (tmp_path / "envelopes" / "1.json").write_text(json.dumps({"Records": records}, indent=2))
+    os.utime(tmp_path / "envelopes" / "1.json", (1000, 1000))
+
+    command("count-deliveries ~envelopes ~out ~rejected --json")
+    assert_same_rows(read_counters(spark, f"{tmp_path}/out"), [("a", 0, 1, 4600), ("unknown", 900, 1, 4600)])
+    rejected = spark.read.parquet(f"{tmp_path}/rejected").select("record_no", "reason")
+    assert_same_rows(rejected, [(2, "bad_json"), (3, "no_data")])
+
+
 def test_a_baseline_is_rebuilt_from_the_recent_days_of_the_archive(spark, command, tmp_path):
     stored(tmp_path / "events", "live_events", [event(1, "old", 86399), event(2, "new", 86400)])
     command("archive ~events ~archive")
