@@ -12,9 +12,9 @@ from groundswell.operators.baseline import comment_baseline
 from groundswell.operators.ordering import precedes
 from groundswell.settings import DEFAULT_RULE, HISTORY_RATIO, TrendRule
 from groundswell.sources import storage
-from groundswell.sources.csv_tables import stream_csv_table
+from groundswell.sources.csv_tables import read_csv_table, stream_csv_table
 from groundswell.sources.stores import counter_table, write_baseline
-from groundswell.sources.tables import replace_table, single_row, stream_parquet
+from groundswell.sources.tables import replace_table, single_row, spread_small, stream_parquet
 from groundswell.streaming.counting import start_message_counts
 from groundswell.streaming.producer import start_publishing
 from groundswell.streaming.runner import run_to_end
@@ -57,7 +57,8 @@ def run_end_to_end(
     write_baseline(comment_baseline(comments.where(is_history)), baseline)
 
     clock = None if sent_at is None else F.col(sent_at)
-    published = run_to_end(start_publishing(stream_csv_table(spark, live, comments.schema), messages, clock))
+    stream, scan = stream_csv_table(spark, live, comments.schema), read_csv_table(spark, live, comments.schema)
+    published = run_to_end(start_publishing(spread_small(stream, order_by, scan), messages, clock))
     counting = start_message_counts(
         stream_parquet(spark, messages, schemas.MESSAGES),
         counter_table(spark, counters),

@@ -1,7 +1,6 @@
 """Positions in a total order, found without bringing a table into one task."""
 
 import json
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -11,6 +10,7 @@ from groundswell.sources.workspace import materialize
 
 # The most rows that one task is ever asked to sort on behalf of a whole table.
 SORT_LIMIT = 200_000
+SAMPLE_SIZE = 20_000
 
 
 def top_ranked(rows: DataFrame, order: Sequence[Column], count: int, rank: str) -> DataFrame:
@@ -58,12 +58,12 @@ def with_offset(rows: DataFrame, order: Sequence[Column], size: str, offset: str
 def row_at(rows: DataFrame, position: int, size: int, sort_limit: int = SORT_LIMIT) -> Row:
     """The row at ``position``, from 0, if the ``size`` rows were sorted by all their columns.
 
-    Nothing is shuffled. A sample proposes two rows close to the position, one pass counts exactly
-    what lies around them, and the search goes on in the part that holds the position. Each step
-    keeps about a hundredth of the rows. An unlucky sample costs a step but never exactness.
+    The table is never shuffled. A sample of fixed size proposes two rows close to the position, one
+    pass counts exactly what lies around them, and the search goes on in the part that holds the
+    position, about 3% of the rows. An unlucky sample costs a step but never exactness.
     """
     while size > sort_limit:
-        low, high = _bracket(rows, position / size, sort_limit / size)
+        low, high = _bracket(rows, position / size, min(SAMPLE_SIZE, sort_limit) / size)
         parts = [
             (precedes(rows, low), None),
             (equals(rows, low), low),
@@ -117,12 +117,12 @@ def _per_range(values: dict[int, int]) -> Column:
 
 
 def _bracket(rows: DataFrame, quantile: float, fraction: float) -> tuple[Row, Row]:
-    """Two sampled rows, four standard errors below and above ``quantile``."""
-    drawn = 0
-    while not drawn:
-        sample = materialize(rows.sample(fraction).hint("rebalance"))
-        drawn = sample.count()
-    margin = 2 * math.sqrt(drawn)
-    places = (max(quantile * drawn - margin, 0), min(quantile * drawn + margin, drawn - 1))
-    low, high = (sample.orderBy(*sample.columns).offset(int(place)).first() for place in places)
+    """Two rows of a small sample, at least four standard errors below and above ``quantile``."""
+    drawn = F.array_size("sample")
+    places = (F.least(F.greatest(quantile * drawn + side * F.sqrt(drawn), F.lit(0)), drawn - 1) for side in (-2, 2))
+    ends = [F.get("sample", place.cast("int")) for place in places]
+    low = high = None
+    while low is None:
+        sample = rows.sample(fraction).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sample"))
+        low, high = sample.select(*ends).first()
     return low, high

@@ -8,6 +8,7 @@ from groundswell.analysis import quality
 from groundswell.jobs import ingest
 from groundswell.operators import events, split
 from groundswell.operators.messages import from_messages
+from groundswell.session import lean_listing, session_settings
 from groundswell.sources.csv_files import watch_files
 from groundswell.sources.csv_tables import read_csv_table
 from groundswell.sources.replay import restore_uploads, restored_file_id
@@ -82,7 +83,8 @@ def stream_csv_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads picked up from a watched folder, with a receipt for each file that has records."""
     inbox, output = scratch_folder(spark, "inbox"), scratch_folder(spark, "intake")
     restore_uploads(load_table(spark, data_dir, "comment_files"), inbox)
-    run_to_end(producer.start_intake(watch_files(spark, inbox, MAX_FILES_PER_BATCH), output))
+    with session_settings(spark, lean_listing(spark)):
+        run_to_end(producer.start_intake(watch_files(spark, inbox, MAX_FILES_PER_BATCH), output))
     file_id = restored_file_id(F.col("file_name")).alias("file_id")
     return producer.intake_receipts(spark, output).select(file_id, "sent", "skipped", "subreddits")
 

@@ -7,7 +7,7 @@ from groundswell.models.persistence import predict_persistence
 from groundswell.models.rhythms import cluster_rhythms
 from groundswell.models.shrinkage import fit_prior, shrink_rates
 from groundswell.models.topics import describe_surges
-from groundswell.sources.tables import load_table
+from groundswell.sources.tables import load_table, spread_small
 
 
 def forecast_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,5 +34,5 @@ def shrunk_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surge_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every surge with its key terms and the learned topic that it is mostly about."""
-    events = load_table(spark, data_dir, "live_events")
+    events = spread_small(load_table(spark, data_dir, "live_events"), "seq_no")
     return describe_surges(events, load_table(spark, data_dir, "stored_baseline"))

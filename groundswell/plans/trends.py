@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from groundswell.analysis import bursts, coverage, evidence, retrospect, series, spread
-from groundswell.sources.tables import load_table
+from groundswell.sources.tables import load_table, spread_small
 
 
 def trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,8 @@ def trend_top_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that set each subreddit's trending windows apart from its other ones."""
-    return evidence.contrast_terms(*_events_and_baseline(spark, data_dir))
+    events, baseline = _events_and_baseline(spark, data_dir)
+    return evidence.contrast_terms(spread_small(events, "seq_no"), baseline)
 
 
 def dense_window_series(spark: SparkSession, data_dir: str) -> DataFrame:

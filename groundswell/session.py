@@ -1,9 +1,12 @@
 """The Spark session that the command line runs on.
 
-The library itself works on any session: it changes no SQL setting, and its results depend on
-neither the session's time zone nor its ANSI mode.
+The library itself works on any session: it leaves no SQL setting changed, and its results depend
+on neither the session's time zone nor its ANSI mode.
 """
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # These are fixed once the session has started.
@@ -36,15 +39,33 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def lean_listing(spark: SparkSession) -> dict[str, object]:
+    """The setting that lists many small files with one task per core, and not with one per file."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change SQL settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def build_session(app_name: str = "groundswell", master: str | None = None) -> SparkSession:
     """Start a session without a web page. SQL settings that ``spark-submit`` made are kept."""
     builder = SparkSession.builder.appName(app_name).config(map=_AT_START)
     spark = (builder.master(master) if master else builder).getOrCreate()
 
-    local_defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    local_defaults = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} | lean_listing(spark)
     defaults = _DEFAULTS | (local_defaults if is_local(spark) else _CLUSTER_DEFAULTS)
     submitted = spark.sparkContext.getConf()
     for name, value in defaults.items():
         if not submitted.contains(name):
-            spark.conf.set(name, value)
+            spark.conf.set(name, str(value))
     return spark

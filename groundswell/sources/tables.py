@@ -31,12 +31,12 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
-    """Stream a table's files where they lie, in no particular order of rows; see :func:`spread`."""
+    """Stream a table's files where they lie, in no particular order of rows; see :func:`spread_small`."""
     stream = stream_parquet(spark, table_path(data_dir, name), _SCHEMAS[name])
-    return spread(stream, spread_by, load_table(spark, data_dir, name)) if spread_by else stream
+    return spread_small(stream, spread_by, load_table(spark, data_dir, name)) if spread_by else stream
 
 
-def spread(rows: DataFrame, by: str, scan: DataFrame | None = None) -> DataFrame:
+def spread_small(rows: DataFrame, by: str, scan: DataFrame | None = None) -> DataFrame:
     """Deal out the rows of a small table to all cores, ahead of costly parsing.
 
     A file with one row group is one task's work, however much is packed into its rows. A ``scan``,
@@ -49,12 +49,12 @@ def spread(rows: DataFrame, by: str, scan: DataFrame | None = None) -> DataFrame
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """A table of delivered batches, ready to be decoded."""
-    return spread(spark.read.schema(schemas.DELIVERIES).parquet(path), "delivery_id")
+    return spread_small(spark.read.schema(schemas.DELIVERIES).parquet(path), "delivery_id")
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     """A table of uploaded files, ready to be parsed."""
-    return spread(spark.read.schema(schemas.UPLOADS).parquet(path), "file_id")
+    return spread_small(spark.read.schema(schemas.UPLOADS).parquet(path), "file_id")
 
 
 def stream_parquet(

@@ -1,7 +1,6 @@
 """Small DataFrames, streams and session settings for single tests."""
 
 import os
-from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -43,15 +42,3 @@ def forget_last_commit(output: str) -> None:
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     for name in (str(last), f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
-
-
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, object]):
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, str(value))
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -13,9 +13,10 @@ from groundswell.analysis.bursts import find_bursts
 from groundswell.analysis.series import smoothed_scores
 from groundswell.operators import components
 from groundswell.plans import activity, baselines, trends
+from groundswell.session import session_settings
 from tests.support import plain
 from tests.support.compare import assert_same_rows, stored_rows
-from tests.support.frames import frame, settings
+from tests.support.frames import frame
 from tests.support.odd_tables import event, usual
 
 
@@ -63,7 +64,7 @@ def test_bursts_are_the_cheapest_of_all_labellings(spark):
         expected += runs_of(name, range(0, 2700, 300), counts, best, means[name])
 
     baseline = frame(spark, "stored_baseline", [usual(name, 12 * mean) for name, mean in means.items()])
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
         assert_same_rows(find_bursts(events_of(spark, series), baseline), expected)
 
 
@@ -121,7 +122,7 @@ def test_components_are_found_when_no_task_sees_more_than_a_few_edges(spark, mon
     edges = chain + star + scattered
 
     monkeypatch.setattr(components, "BATCHES_PER_CHUNK", 1)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 60}):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 60}):
         labels = components.connected_components(spark.createDataFrame(edges, "left long, right long"))
     found = [sorted(row[1]) for row in labels.groupBy("component").agg(F.collect_list("node")).collect()]
     assert sorted(found) == sorted(map(sorted, plain.components(itertools.chain(*edges), edges)))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from groundswell import TrendRule
 from groundswell.functions import clock, numbers, poisson, rates, text
+from groundswell.session import session_settings
 from tests.support import plain
-from tests.support.frames import settings
 from tests.support.odd_tables import ODD_NAMES, ODD_NUMBERS, START, instant
 
 
@@ -31,7 +31,7 @@ def test_live_numbers_read_as_python_reads_ascii_floats(spark, ansi):
         return F.struct(numbers.is_infinite(value), numbers.truncated(numbers.lenient_double(value)))
 
     texts = number_texts()
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         found = evaluate(spark, read, texts)
     for value, row in zip(texts, found):
         number = plain.live_number(value)

@@ -4,17 +4,17 @@ import math
 from collections import defaultdict
 
 import pytest
-from hypothesis import given
-from hypothesis import settings as hypothesis_settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from groundswell.jobs.ingest import land_exports, read_csv_comments
 from groundswell.operators import landing
 from groundswell.plans import baselines, ingest
+from groundswell.session import session_settings
 from groundswell.sources.csv_tables import read_csv_table, write_csv_table
 from tests.support import plain
 from tests.support.compare import assert_same_rows, stored_rows, tuples
-from tests.support.frames import frame, settings
+from tests.support.frames import frame
 
 
 def parse(spark, content: bytes) -> list[tuple]:
@@ -84,7 +84,8 @@ def test_large_files_give_the_same_records(spark, odd_dir, tmp_path, monkeypatch
         (tmp_path / f"{number}.csv").write_bytes(content)
 
     monkeypatch.setattr(landing, "LINES_PER_PIECE", lines_per_piece)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.openCostInBytes": 0}):
+    tiny_blocks = {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.openCostInBytes": 0}
+    with session_settings(spark, tiny_blocks):
         records = read_csv_comments(spark, str(tmp_path), whole_file_bytes=20)
     assert tuples(records.orderBy("file_name", "piece", "record_no").drop("piece", "record_no")) == [
         (f"file:{tmp_path}/{number}.csv", *record.values())
@@ -101,7 +102,7 @@ def test_files_in_a_folder_land_in_the_order_of_their_names(spark, tmp_path):
     assert_same_rows(landed.drop("file_name"), [(0, "first", "1"), (1, "second", None), (2, "third", "3")])
 
 
-@hypothesis_settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(*[st.none() | st.text('",\\\n\r \t#\0\ufeffa🙂', max_size=5)] * 2), min_size=40))
 def test_csv_tables_give_back_what_was_written(spark, tmp_path_factory, pairs):
     rows = spark.createDataFrame([(a, n, b) for n, (a, b) in enumerate(pairs)], "a string, n long, b string")

@@ -8,8 +8,9 @@ from groundswell.jobs.ingest import SplitReport, split_export
 from groundswell.operators import ordering, split
 from groundswell.operators.events import first_sent
 from groundswell.plans import ingest
+from groundswell.session import session_settings
 from tests.support.compare import assert_same_rows, stored_rows
-from tests.support.frames import frame, settings, stored
+from tests.support.frames import frame, stored
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -28,7 +29,7 @@ def pairs():
 
 def test_ranks_run_on_across_partitions(spark, pairs):
     rows = spark.createDataFrame(pairs, "a long, b long")
-    with settings(spark, MANY_PARTITIONS):
+    with session_settings(spark, MANY_PARTITIONS):
         ranked = ordering.with_rank(rows, [F.asc("a"), F.asc("b")], "rank")
     assert len(ranked.inputFiles()) > 1
     assert_same_rows(ranked, [(*row, n) for n, row in enumerate(sorted(pairs, key=nulls_first), 1)])
@@ -36,7 +37,7 @@ def test_ranks_run_on_across_partitions(spark, pairs):
 
 def test_offsets_run_on_across_partitions(spark):
     rows = spark.range(500).select("id", (F.col("id") % 7).alias("size")).repartition(5)
-    with settings(spark, MANY_PARTITIONS):
+    with session_settings(spark, MANY_PARTITIONS):
         found = ordering.with_offset(rows, [F.asc("id")], "size", "offset")
     offsets = itertools.accumulate((n % 7 for n in range(499)), initial=0)
     assert_same_rows(found, [(n, n % 7, offset) for n, offset in enumerate(offsets)])

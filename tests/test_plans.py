@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from groundswell.operators.counters import current_window
 from groundswell.operators.landing import parse_uploads
 from groundswell.plans.catalog import find_query
+from groundswell.session import session_settings
 from groundswell.sources.stores import counter_table
-from groundswell.sources.tables import load_table, spread
-from tests.support.frames import settings
+from groundswell.sources.tables import load_table, spread_small
 
 
 def plan_of(spark, rows) -> str:
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
@@ -74,7 +74,7 @@ def test_each_task_keeps_only_its_own_leaders(plan, name):
 
 @pytest.mark.parametrize("name", ["top_by_ratio", "trend_backtest", "dense_window_series", "window_leaderboard"])
 def test_nothing_is_broadcast_beyond_the_size_limit(spark, plan, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
         assert not re.search("Broadcast|Cartesian", plan(name))
 
 
@@ -88,5 +88,5 @@ def test_serving_reads_one_window_of_a_versioned_table(spark, sample_dir, tmp_pa
 def test_only_small_scans_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     small, large = (spark.range(0, 999, numPartitions=n).select(F.hash("id").alias("id")) for n in (1, cores + 1))
-    assert spread(small, "id").rdd.getNumPartitions() == cores
-    assert spread(large, "id") is large
+    assert spread_small(small, "id").rdd.getNumPartitions() == cores
+    assert spread_small(large, "id") is large

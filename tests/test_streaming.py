@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from groundswell.plans import deliveries_sql, streams, streams_sql
 from groundswell.schemas import CELL, EVENT_FIELDS, MESSAGES
+from groundswell.session import session_settings
 from groundswell.sources import hourly_log
 from groundswell.sources.csv_files import watch_files
 from groundswell.sources.stores import counter_table, read_counters, write_baseline
@@ -19,7 +20,7 @@ from groundswell.streaming import activity, archive, counting, producer, trends
 from groundswell.streaming.runner import run_to_end
 from tests.support import plain
 from tests.support.compare import assert_same_rows, run_sql, stored_rows
-from tests.support.frames import Inbox, forget_last_commit, frame, settings
+from tests.support.frames import Inbox, forget_last_commit, frame
 from tests.support.odd_tables import event, instant, usual
 
 
@@ -259,7 +260,7 @@ def test_a_table_is_compacted_under_its_stream(spark, tmp_path, output):
 @pytest.mark.parametrize("broadcast_bytes", [-1, 10_000_000])
 def test_counts_are_kept_while_the_baseline_is_empty(spark, inbox, output, tmp_path, broadcast_bytes):
     baseline = str(tmp_path / "baseline")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
         for rates in ([], [usual("a", 12.0)]):
             write_baseline(frame(spark, "stored_baseline", rates), baseline, versioned=True)
             inbox.add([event(1, "a", 600), event(2, "z", 600)])
