@@ -36,7 +36,7 @@ _OPTION_HELP = {
     "run_seconds": "stop after this long; by default never",
     "sent_at": "the column with each comment's send time; by default the real clock",
     "since": "the first UTC day to use, like 2024-05-20",
-    "slide_seconds": "start a window every so many seconds, and record only trending ones",
+    "slide_seconds": "let windows overlap, with a new one every so many seconds",
     "threshold": "the multiple of the usual rate at which a key trends",
     "time": "the column with each event's time",
     "uploads_table": "the source is a Parquet table with one uploaded file per row",

@@ -142,12 +142,9 @@ def score(
     every: float | None = None,
 ) -> None:
     """Keep a table of scores current as events arrive."""
-    inputs = _event_stream(spark, events), baseline, scores, TrendRule(window_seconds, min_support, threshold)
+    stream, rule = _event_stream(spark, events), TrendRule(window_seconds, min_support, threshold)
     lateness = _lateness(lateness_seconds)
-    if slide_seconds:
-        run_to_end(trends.start_sliding_trends(*inputs, slide_seconds, lateness, every))
-    else:
-        run_to_end(trends.start_scoring(*inputs, lateness, every=every))
+    run_to_end(trends.start_scoring(stream, baseline, scores, rule, lateness, slide_seconds, every=every))
 
 
 def alert(

@@ -16,6 +16,17 @@ def windowed(events: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFra
     return placed.where(F.col("window_start").isNotNull())
 
 
+def sliding(events: DataFrame, window_seconds: int, slide_seconds: int) -> DataFrame:
+    """Like :func:`windowed`, for windows that begin every ``slide_seconds``: one row for each that holds the event."""
+    if slide_seconds <= 0 or window_seconds % slide_seconds:
+        raise ValueError(f"a slide of {slide_seconds} s does not divide a window of {window_seconds} s")
+    latest = windowed(events, slide_seconds)
+    if slide_seconds == window_seconds:
+        return latest
+    starts = [F.try_subtract("window_start", F.lit(age)) for age in range(0, window_seconds, slide_seconds)]
+    return latest.withColumn("window_start", F.explode(F.array(*starts))).dropna(subset="window_start")
+
+
 def window_counts(events: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """``comment_count`` per subreddit and tumbling window, for a table or a stream.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.jobs.baseline import rebuild_from_archive
+from groundswell.operators.scoring import is_trending
 from groundswell.plans.baselines import history_baseline
 from groundswell.schemas import CELL
 from groundswell.settings import TrendRule
@@ -102,8 +103,8 @@ def stream_sliding_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trends in five-minute windows that begin every minute."""
     events, output = stream_table(spark, data_dir, "live_events"), scratch_folder(spark, "scores")
     baseline = table_path(data_dir, "stored_baseline")
-    run_to_end(trends.start_sliding_trends(events, baseline, output, lateness_seconds=None))
-    return trends.score_table(spark, output).read().select(*CELL, "comment_count", "ratio")
+    run_to_end(trends.start_scoring(events, baseline, output, lateness_seconds=None, slide_seconds=60))
+    return trends.score_table(spark, output).read().where(is_trending()).select(*CELL, "comment_count", "ratio")
 
 
 def stream_trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

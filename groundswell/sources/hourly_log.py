@@ -26,7 +26,7 @@ def with_folder(rows: DataFrame, epoch: Column) -> DataFrame:
 
 
 class HourlyLog:
-    """The table at ``path``, for one writer. Rows with the same ``key`` must have the same folder."""
+    """The table at ``path``, for one writer. Rows with the same ``key`` must be copies."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str) -> None:
         self._spark = spark
@@ -49,10 +49,9 @@ class HourlyLog:
         """
         folders = self._folders_of(rows)
         known = self.read(folders).select(self._key)
-        new = rows.dropDuplicates([self._key]).join(known, self._key, "left_anti")
+        new = rows.select(*StructType.fromDDL(self._schema).names).distinct().join(known, self._key, "left_anti")
         (
-            new.select(*StructType.fromDDL(self._schema).names)
-            .write.mode("append")
+            new.write.mode("append")
             # With an attempt number of its own, a write cannot commit files that a crashed one left.
             .option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31))
             .partitionBy(*FOLDER_COLUMNS)

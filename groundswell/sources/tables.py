@@ -39,12 +39,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, spread_by: str |
 def spread_small(rows: DataFrame, by: str, scan: DataFrame | None = None) -> DataFrame:
     """Deal out the rows of a small table to all cores, ahead of costly parsing.
 
-    A file with one row group is one task's work, however much is packed into its rows. A ``scan``,
-    by default ``rows`` itself, that has more tasks than there are cores is never shuffled.
+    A file with one row group is one task's work, however much is packed into its rows. So a ``scan``,
+    by default ``rows`` itself, is shuffled if it has fewer files than there are cores, and no more tasks.
     """
+    scan = rows if scan is None else scan
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores, by) if tasks <= cores else rows
+    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    return rows.repartition(cores, by) if is_small else rows
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:

@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 LATENESS_SECONDS = 3600
 
-_SEEN = "fingerprint BINARY, subreddit STRING, window_start BIGINT, arrived_at TIMESTAMP"
+_SEEN = "fingerprint BINARY, subreddit STRING, window_start BIGINT"
 
 
 def running_counters(rows: DataFrame, clock: str, window_seconds: int, lateness_seconds: int | None) -> DataFrame:
@@ -70,8 +70,10 @@ def start_distinct_counts(
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            recounted = counters.tally(seen.read(folders=seen.add(batch)), "arrived_at")
-            table.upsert(recounted.join(batch.select(*CELL).distinct(), list(CELL)), batch_id)
+            comments = seen.read(folders=seen.add(batch))
+            recounted = comments.groupBy(*CELL).agg(F.count("*").alias("comment_count"))
+            touched = counters.tally(batch, "arrived_at").drop("comment_count")
+            table.upsert(recounted.join(touched, list(CELL)), batch_id)
 
     fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*EVENT_FIELDS)), 256)).alias("fingerprint")
     rows = counters.windowed(events, window_seconds).select(fingerprint, *CELL, "arrived_at")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from groundswell.operators import counters
 from groundswell.operators.alerts import advance_cells, count_arrivals, deciding_events
-from groundswell.operators.scoring import is_trending, score_counts
+from groundswell.operators.scoring import score_counts
 from groundswell.schemas import CELL
 from groundswell.settings import DEFAULT_RULE, TrendRule
 from groundswell.sources.storage import child
@@ -15,8 +15,6 @@ from groundswell.sources.versioned import VersionedTable, append_batch
 from groundswell.streaming.counting import LATENESS_SECONDS, running_counters
 from groundswell.streaming.runner import cached, start_batch_sink
 
-SLIDE_SECONDS = 60
-
 _SCORES = (
     "subreddit STRING, window_start BIGINT, comment_count BIGINT, current_per_hour DOUBLE,"
     " baseline_per_hour DOUBLE, ratio DOUBLE, status STRING, baseline_version BIGINT"
@@ -39,6 +37,7 @@ def start_scoring(
     output: str,
     rule: TrendRule = DEFAULT_RULE,
     lateness_seconds: int | None = LATENESS_SECONDS,
+    slide_seconds: int | None = None,
     keep_unsupported: bool = False,
     every: float | None = None,
 ) -> StreamingQuery:
@@ -46,44 +45,16 @@ def start_scoring(
 
     The stream's state holds only counts, so the baseline can be replaced at any time without
     losing any. Scores against a versioned baseline record its ``baseline_version``.
+
+    With ``slide_seconds``, overlapping windows begin that often. They catch a surge that a fixed
+    window's edge would cut into two harmless halves.
     """
     table = score_table(events.sparkSession, output)
 
     def score_batch(changed: DataFrame, batch_id: int) -> None:
         table.upsert(_score(changed, baseline_path, rule, keep_unsupported), batch_id)
 
-    rows = counters.windowed(events, rule.window_seconds)
-    changes = running_counters(rows, "arrived_at", rule.window_seconds, lateness_seconds)
-    return start_batch_sink(changes, score_batch, output, every)
-
-
-def start_sliding_trends(
-    events: DataFrame,
-    baseline_path: str,
-    output: str,
-    rule: TrendRule = DEFAULT_RULE,
-    slide_seconds: int = SLIDE_SECONDS,
-    lateness_seconds: int | None = LATENESS_SECONDS,
-    every: float | None = None,
-) -> StreamingQuery:
-    """Record the cells that trend in overlapping windows, which begin every ``slide_seconds``.
-
-    This catches a surge that a fixed window's edge would cut into two harmless halves.
-    """
-    if slide_seconds <= 0 or rule.window_seconds % slide_seconds:
-        raise ValueError(f"a slide of {slide_seconds} s does not divide {rule.window_seconds} s")
-    table = score_table(events.sparkSession, output)
-
-    def score_batch(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(_score(changed, baseline_path, rule, False).where(is_trending()), batch_id)
-
-    ages = F.lit(list(range(0, rule.window_seconds, slide_seconds)))
-    rows = (
-        counters.windowed(events, slide_seconds)
-        .withColumn("age", F.explode(ages))
-        .withColumn("window_start", F.try_subtract("window_start", "age"))
-        .dropna(subset="window_start")
-    )
+    rows = counters.sliding(events, rule.window_seconds, slide_seconds or rule.window_seconds)
     changes = running_counters(rows, "arrived_at", rule.window_seconds, lateness_seconds)
     return start_batch_sink(changes, score_batch, output, every)
 
