@@ -34,6 +34,7 @@ _OPTION_HELP = {
     "ratio": "the share of rows that is history",
     "refresh_seconds": "replace the snapshot every so many seconds",
     "run_seconds": "stop after this long; by default never",
+    "same_header": "all files share one header, which allows a faster reader",
     "sent_at": "the column with each comment's send time; by default the real clock",
     "since": "the first UTC day to use, like 2024-05-20",
     "slide_seconds": "let windows overlap, with a new one every so many seconds",

@@ -73,10 +73,15 @@ def split(
 
 
 def baseline(
-    spark: SparkSession, history: str, table: str, uploads_table: bool = False, versioned: bool = False
+    spark: SparkSession,
+    history: str,
+    table: str,
+    uploads_table: bool = False,
+    versioned: bool = False,
+    same_header: bool = False,
 ) -> None:
     """Replace the baseline table by that of historical CSV files."""
-    baseline_jobs.rebuild_baseline(spark, history, table, uploads_table, versioned)
+    baseline_jobs.rebuild_baseline(spark, history, table, uploads_table, versioned, same_header)
 
 
 def baseline_from_archive(

@@ -31,7 +31,8 @@ def records(text: Column) -> Column:
 
 def fields(record: Column) -> Column:
     """The fields of a record, still with their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    minding_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), minding_quotes).otherwise(F.split(record, ","))
 
 
 def field_value(field: Column) -> Column:

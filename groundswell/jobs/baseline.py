@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from groundswell import schemas
 from groundswell.jobs.ingest import read_csv_comments
 from groundswell.operators.baseline import busiest, comment_baseline, event_baseline, fold_into_baseline, timed_comments
+from groundswell.sources.csv_tables import read_uniform_csv
 from groundswell.sources.ledger import merge_once
 from groundswell.sources.storage import exists, require_apart
 from groundswell.sources.stores import read_baseline, write_baseline
@@ -24,14 +25,19 @@ def rebuild_baseline(
     output: str,
     uploads_table: bool = False,
     versioned: bool = False,
+    same_header: bool = False,
     allow_empty: bool = False,
 ) -> DataFrame:
     """Replace the baseline table by that of historical CSV files, and log its busiest subreddits.
 
+    If all files have the ``same_header``, as those of a split do, a reader several times faster is used.
     Files that name no subreddit at all are most likely the wrong ones, so by default they are refused.
     """
     require_apart(spark, source, output)
-    history = read_csv_comments(spark, source, uploads_table, ("subreddit", "created_utc"))
+    if same_header and not uploads_table:
+        history = read_uniform_csv(spark, source)
+    else:
+        history = read_csv_comments(spark, source, uploads_table, ("subreddit", "created_utc"))
     if not allow_empty and timed_comments(history).isEmpty():
         raise ValueError(f"no record in {source} has a subreddit; the baseline was left as it is")
     return _publish(comment_baseline(history), output, versioned)

@@ -2,7 +2,7 @@
 
 import time
 from collections.abc import Callable
-from types import TracebackType
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -59,9 +59,7 @@ class LiveDashboard:
             raise
         return self
 
-    def __exit__(
-        self, kind: type | None, error: BaseException | None, traceback: TracebackType | None
-    ) -> None:
+    def __exit__(self, *_: object) -> None:
         self._stop()
 
     def refresh(self, as_of: int | None = None) -> ServingRun:
@@ -81,10 +79,14 @@ class LiveDashboard:
         while not until(self.refresh()):
             time.sleep(seconds - time.monotonic() % seconds)
 
-    def catch_up(self) -> ServingRun:
-        """Count all comments that are waiting, and publish the window that the last of them is in."""
-        for query in self._queries:
-            query.processAllAvailable()
+    def catch_up(self, seconds: float = REFRESH_SECONDS) -> ServingRun:
+        """Refresh every ``seconds`` until all waiting comments are counted, then publish their last window."""
+        waiter = ThreadPoolExecutor(max_workers=1)
+        stages = [waiter.submit(query.processAllAvailable) for query in self._queries]
+        waiter.shutdown(wait=False)
+        self.refresh()
+        while wait(stages, timeout=seconds).not_done:
+            self.refresh()
         return self.refresh(last_update(self._counters.read()))
 
     def _stop(self) -> None:

@@ -53,7 +53,6 @@ def live_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     comments, snapshot = stream_table(spark, data_dir, "raw_comments", spread_by="row_no"), _snapshot_path(spark)
     baseline, work_dir = table_path(data_dir, "stored_baseline"), scratch_folder(spark, "live")
     with LiveDashboard(comments, baseline, work_dir, snapshot, batch_seconds=0) as live:
-        live.refresh()
         live.catch_up()
     return load_dashboard(spark, snapshot)
 

@@ -36,6 +36,15 @@ def read_csv_table(spark: SparkSession, path: str, schema: str | StructType) ->
     return spark.read.schema(schema).options(**_READING).csv(path)
 
 
+def read_uniform_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read files that share one header, as text columns, with Spark's own reader and one task per file.
+
+    Each file must keep to one kind of line ending. A file with another header fails the read.
+    """
+    options = {name: value for name, value in _READING.items() if name != "lineSep"}
+    return spark.read.options(**options).csv(path)
+
+
 def stream_csv_table(
     spark: SparkSession,
     path: str,

@@ -6,6 +6,7 @@ row. A folder counts once Spark has marked it complete, which makes every batch
 a repeated batch harmless. With a table format that has ``MERGE INTO``, use that instead.
 """
 
+import itertools
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -19,21 +20,23 @@ from groundswell.sources.tables import empty_table
 
 DELETED = "_deleted"
 _VERSION = "_version"
-_FOLDER = re.compile(r".*/v(?P<number>\d+)-(?P<kind>full|changes)(?=/_SUCCESS$)")
+_COMPLETE_FOLDER = re.compile(r".*/v(?P<last>\d+)-from(?P<first>\d+)(?=/_SUCCESS$)")
 
 
 @dataclass(frozen=True)
-class _Version:
-    number: int
-    is_full: bool
+class _Folder:
+    """Holds what the versions ``first`` to ``last`` changed, which from version 0 is the whole table."""
+
+    first: int
+    last: int
     path: str
 
 
 class VersionedTable:
     """A keyed table with one writer, which numbers its writes upward.
 
-    Every ``compact_every``-th upsert is written as a full copy, so a read never touches more
-    folders than that. ``prune`` may drop rows from such a copy, for instance expired ones.
+    When a read would touch more than ``max_folders``, an upsert merges earlier folders into its own.
+    ``prune`` may then drop rows, for instance expired ones.
     """
 
     def __init__(
@@ -42,21 +45,21 @@ class VersionedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        compact_every: int = 32,
+        max_folders: int = 32,
         prune: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         self.path = path
         self._spark = spark
         self._schema = schema
         self._keys = list(keys)
-        self._compact_every = compact_every
+        self._max_folders = max_folders
         self._prune = prune
         self._own_folders: dict[int, storage.OwnFolder] = {}
 
     def latest_version(self) -> int | None:
         """The number of the last complete write, or None before the first."""
-        versions = self._versions()
-        return versions[-1].number if versions else None
+        folders = self._folders()
+        return folders[-1].last if folders else None
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before version ``before`` was written.
@@ -64,37 +67,51 @@ class VersionedTable:
         A batch that builds on stored rows reads those before its own number, so that it computes
         the same when it is repeated. Filters on key columns reach the Parquet scan.
         """
-        versions = _since_full_copy(self._versions(before))
-        if not versions:
+        folders = self._folders(before)
+        if not folders:
             return empty_table(self._spark, self._schema)
-        rows = self._load(versions)
-        return (self._newest(rows) if len(versions) > 1 else rows).drop(_VERSION, DELETED)
+        rows = self._newest(self._load(folders)) if len(folders) > 1 else self._load(folders)
+        return rows.where(~F.col(DELETED)).drop(_VERSION, DELETED)
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert or replace rows by key. Rows with a true ``_deleted`` column remove their key."""
-        rows = self._stamp(changes, version)
-        earlier = _since_full_copy(self._versions(version))
-        if not earlier:
-            self._write(rows.where(~F.col(DELETED)), version, "full")
-        elif len(earlier) < self._compact_every:
-            self._write(rows, version, "changes")
-        else:
-            merged = self._newest(self._load(earlier).unionByName(rows))
-            self._write(self._prune(merged) if self._prune else merged, version, "full")
+        rows, merged = self._stamp(changes, version), self._due_for_merging(version)
+        if merged:
+            rows = self._newest(self._load(merged).unionByName(rows))
+            rows = self._prune(rows) if self._prune else rows
+        self._write(rows, merged[0].first if merged else version, version)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Replace all rows at once; readers see either the old table or the new one."""
-        self._write(self._stamp(rows, version), version, "full")
-
-    def _versions(self, before: int | None = None) -> list[_Version]:
-        markers = storage.matching(self._spark, storage.child(self.path, "v*-*", "_SUCCESS"))
-        found = filter(None, map(_FOLDER.match, markers))
-        versions = [_Version(int(m["number"]), m["kind"] == "full", m[0]) for m in found]
-        return [version for version in versions if before is None or version.number < before]
-
-    def _load(self, versions: list[_Version]) -> DataFrame:
+        self._write(self._stamp(rows, version), 0, version)
+
+    def _folders(self, before: int | None = None) -> list[_Folder]:
+        """The complete folders that no later one includes, oldest first."""
+        markers = storage.matching(self._spark, storage.child(self.path, "v*-from*", "_SUCCESS"))
+        folders = []
+        for name in filter(None, map(_COMPLETE_FOLDER.match, reversed(markers))):
+            folder = _Folder(int(name["first"]), int(name["last"]), name[0])
+            if before is None or folder.last < before:
+                folders.insert(0, folder)
+                before = folder.first
+        return folders
+
+    def _due_for_merging(self, version: int) -> list[_Folder]:
+        """A folder is spared while it spans more versions than came after it.
+
+        So a table that grows for ever rewrites each row only a logarithmic number of times. A pruned
+        table stays small, and is merged whole so that no older value of a dropped row remains.
+        """
+        folders = self._folders(version)
+        if len(folders) < self._max_folders:
+            return []
+        if self._prune:
+            return folders
+        return list(itertools.dropwhile(lambda folder: folder.last - folder.first >= version - folder.last, folders))
+
+    def _load(self, folders: list[_Folder]) -> DataFrame:
         schema = f"{self._schema}, {_VERSION} BIGINT, {DELETED} BOOLEAN"
-        return self._spark.read.schema(schema).parquet(*(version.path for version in versions))
+        return self._spark.read.schema(schema).parquet(*(folder.path for folder in folders))
 
     def _stamp(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.select(
@@ -105,22 +122,21 @@ class VersionedTable:
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc(_VERSION)))
-        newest = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        return newest.where(~F.col(DELETED))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = storage.child(self.path, f"v{version:012d}-{kind}")
-        if not storage.exists(self._spark, folder):
-            self._own_folders[version] = storage.OwnFolder(self._spark, folder)
-        write_once(rows, folder)
-        if kind == "full":
-            self._remove_superseded(version)
+    def _write(self, rows: DataFrame, first: int, version: int) -> None:
+        path = storage.child(self.path, f"v{version:012d}-from{first}")
+        if not storage.exists(self._spark, path):
+            self._own_folders[version] = storage.OwnFolder(self._spark, path)
+        write_once(rows.where(~F.col(DELETED)) if first == 0 else rows, path)
+        if first < version:
+            self._remove_superseded(before=version - self._max_folders + 1)
 
-    def _remove_superseded(self, version: int) -> None:
-        """Remove this run's folders that readers stopped needing ``compact_every`` writes ago."""
-        needed = _since_full_copy(self._versions(version - self._compact_every + 1))
-        for number in [n for n in self._own_folders if needed and n < needed[0].number]:
-            self._own_folders.pop(number).remove()
+    def _remove_superseded(self, before: int) -> None:
+        """Remove this run's folders that even a reader who began ``before`` that version does not need."""
+        needed = {folder.last for folder in self._folders(before)}
+        for version in [number for number in self._own_folders if number < before and number not in needed]:
+            self._own_folders.pop(version).remove()
 
 
 def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
@@ -136,8 +152,3 @@ def write_once(rows: DataFrame, folder: str) -> None:
         writer.format("noop").save()
     else:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-
-
-def _since_full_copy(versions: list[_Version]) -> list[_Version]:
-    start = max((place for place, version in enumerate(versions) if version.is_full), default=0)
-    return versions[start:]

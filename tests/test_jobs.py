@@ -10,6 +10,7 @@ from groundswell import TrendRule
 from groundswell.jobs import end_to_end
 from groundswell.jobs.baseline import merge_events, rebuild_baseline
 from groundswell.jobs.counters import apply_deliveries, compact_counters
+from groundswell.jobs.ingest import split_export
 from groundswell.jobs.live import LiveDashboard
 from groundswell.jobs.serving import load_dashboard, serve_trends
 from groundswell.operators import dashboard
@@ -153,6 +154,19 @@ def test_baseline_job_reads_a_csv_file_and_reports_the_busiest(spark, tmp_path,
     assert baseline.count() == 4
 
 
+def test_the_faster_reader_gives_the_same_baseline_and_refuses_mixed_headers(spark, odd_dir, tmp_path):
+    history, live, output = (str(tmp_path / name) for name in ("history", "live", "baseline"))
+    split_export(spark, table_path(odd_dir, "raw_comments"), history, live)
+    for same_header in (False, True):
+        baseline = rebuild_baseline(spark, history, output, same_header=same_header)
+        assert_same_rows(baseline, run_sql(baselines_sql.HISTORY_BASELINE, odd_dir))
+
+    Path(history, "stray.csv").write_text("created_utc,subreddit\n1,a\n")
+    with pytest.raises(Exception, match="CSV header"):
+        rebuild_baseline(spark, history, output, same_header=True)
+    assert_same_rows(baseline, run_sql(baselines_sql.HISTORY_BASELINE, odd_dir))
+
+
 @pytest.mark.parametrize("stage", ["write_baseline", "start_message_counts", "serve_trends"])
 def test_a_run_that_was_stopped_resumes_and_counts_nothing_twice(spark, odd_dir, tmp_path, monkeypatch, stage):
     def run(**options):

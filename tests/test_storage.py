@@ -35,7 +35,7 @@ def test_a_half_written_batch_is_invisible_until_it_is_repeated(spark, tmp_path)
     table = table_at(spark, tmp_path)
     table.upsert(row(spark, "a", 1), 0)
     table.upsert(row(spark, "a", 2), 1)
-    next(tmp_path.glob("*1-changes/_SUCCESS")).unlink()
+    next(tmp_path.glob("*1-from1/_SUCCESS")).unlink()
     assert_same_rows(table.read(), [("a", 1)])
 
     table_at(spark, tmp_path).upsert(row(spark, "a", 2), 1)
@@ -44,7 +44,7 @@ def test_a_half_written_batch_is_invisible_until_it_is_repeated(spark, tmp_path)
 
 def test_compaction_prunes_rows_and_removes_only_this_runs_folders(spark, tmp_path):
     table_at(spark, tmp_path).upsert(row(spark, "old", 0), 0)
-    table = table_at(spark, tmp_path, compact_every=3, prune=lambda rows: rows.where(F.col("v") > 0))
+    table = table_at(spark, tmp_path, max_folders=3, prune=lambda rows: rows.where(F.col("v") > 0))
     for version in range(1, 11):
         table.upsert(row(spark, f"k{version % 4}", version), version)
 
@@ -53,6 +53,22 @@ def test_compaction_prunes_rows_and_removes_only_this_runs_folders(spark, tmp_pa
     assert sorted(int(path.name[1:13]) for path in tmp_path.iterdir()) == [0, 6, 7, 8, 9, 10]
 
 
+def test_a_growing_table_is_rarely_rewritten_whole_and_keeps_its_deletions(spark, tmp_path):
+    table, expected, whole_copies = table_at(spark, tmp_path, max_folders=4), {}, []
+    for version in range(20):
+        if version in (9, 17):
+            table.upsert(row(spark, f"k{version - 8}", 0, deleted=True), version)
+            expected.pop(f"k{version - 8}", None)
+        else:
+            table.upsert(row(spark, f"k{version}", version), version)
+            expected[f"k{version}"] = version
+        assert_same_rows(table.read(), expected.items())
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
+        if (tmp_path / f"v{version:012d}-from0").exists():
+            whole_copies.append(version)
+    assert whole_copies == [0, 4, 11]
+
+
 @pytest.mark.parametrize("versioned", [False, True])
 def test_no_row_survives_the_replacement_of_a_baseline(spark, tmp_path, versioned):
     write_baseline(frame(spark, "stored_baseline", [usual("old", 1.0)]), str(tmp_path), versioned)

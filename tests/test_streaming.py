@@ -231,7 +231,7 @@ def test_busiest_summary_stays_small_and_within_bounds(spark, inbox, output, shu
         random.Random(1).shuffle(names)
     play_with_a_crash(inbox, [event(n, name, 0) for n, name in enumerate(names)], activity.start_busiest, output)
     assert_within_summary_bounds(activity.read_busiest(spark, output).collect(), names)
-    assert spark.read.parquet(f"{output}/v*3-full").count() == 501
+    assert spark.read.parquet(f"{output}/v*3-from0").count() == 501
 
 
 def test_open_windows_are_readable_while_the_stream_runs(spark, inbox, output):
@@ -251,10 +251,11 @@ def test_a_table_is_compacted_under_its_stream(spark, tmp_path, output):
     inbox.add(*([{"subreddit": name, "read_at": instant(600)}] for name in "abacaba"))
     run_to_end(producer.start_publishing(inbox.stream, messages, F.col("read_at")))
 
-    table = counter_table(spark, output, compact_every=2)
+    table = counter_table(spark, output, max_folders=2)
     run_to_end(counting.start_message_counts(stream_parquet(spark, messages, MESSAGES, max_files=1), table))
     assert_same_rows(table.read().select("subreddit", "comment_count"), [("a", 4), ("b", 2), ("c", 1)])
-    assert len(list((tmp_path / "output").glob("v*"))) == 3
+    kept = sorted(path.name.lstrip("v0") for path in (tmp_path / "output").glob("v*"))
+    assert kept == ["2-from0", "3-from3", "4-from3", "5-from0", "6-from6"]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [-1, 10_000_000])
