@@ -53,9 +53,7 @@ def find_bursts(
     )
 
 
-def _scan_partition(
-    batches: Iterator[pa.RecordBatch], factor: float, entry_cost: float
-) -> Iterator[pa.RecordBatch]:
+def _scan_partition(batches: Iterator[pa.RecordBatch], factor: float, entry_cost: float) -> Iterator[pa.RecordBatch]:
     cells = (_Cell(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
     bursts = (
         burst

@@ -39,9 +39,7 @@ def unscored(events: DataFrame, baseline: DataFrame, rule: TrendRule = DEFAULT_R
     return judged.where(F.col("reason").isNotNull())
 
 
-def silent(
-    events: DataFrame, baseline: DataFrame, rule: TrendRule = DEFAULT_RULE, seconds: int = HOUR
-) -> DataFrame:
+def silent(events: DataFrame, baseline: DataFrame, rule: TrendRule = DEFAULT_RULE, seconds: int = HOUR) -> DataFrame:
     """The supported subreddits from which nothing was sent in the ``seconds`` before the last arrival."""
     clock = F.lit(events.agg(F.unix_seconds(F.max("arrived_at"))).first()[0]).cast("long")
     seen = events.groupBy("subreddit").agg(F.max("ingested_epoch").alias("last_seen"))

@@ -36,9 +36,7 @@ def significance(
     )
 
 
-def author_concentration(
-    events: DataFrame, baseline: DataFrame, rule: TrendRule = DEFAULT_RULE
-) -> DataFrame:
+def author_concentration(events: DataFrame, baseline: DataFrame, rule: TrendRule = DEFAULT_RULE) -> DataFrame:
     """For each trending cell, its busiest named author and whether it would trend without them."""
     by_author = (
         windowed(events, rule.window_seconds)
@@ -58,9 +56,7 @@ def author_concentration(
     return trending.select(*cells.columns, holds.alias("trends_without_top"))
 
 
-def top_comments(
-    events: DataFrame, baseline: DataFrame, rule: TrendRule = DEFAULT_RULE, count: int = 3
-) -> DataFrame:
+def top_comments(events: DataFrame, baseline: DataFrame, rule: TrendRule = DEFAULT_RULE, count: int = 3) -> DataFrame:
     """The ``count`` best-scored comments of each trending cell; a redelivered one is listed once.
 
     Dropping copies spreads the rows by ``seq_no``, and every task then keeps only its own best few

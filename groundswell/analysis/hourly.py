@@ -79,9 +79,7 @@ def seasonal_scores(comments: DataFrame, rule: TrendRule = DEFAULT_RULE) -> Data
     return scored.withColumn("status", trend_status(F.col("ratio"), rule))
 
 
-def rolling_scores(
-    comments: DataFrame, rule: TrendRule = DEFAULT_RULE, hours: int = HOURS_PER_DAY
-) -> DataFrame:
+def rolling_scores(comments: DataFrame, rule: TrendRule = DEFAULT_RULE, hours: int = HOURS_PER_DAY) -> DataFrame:
     """Each hour scored against the subreddit's own previous ``hours``, which follow its growth."""
     before = Window.partitionBy("subreddit").orderBy("hour_start").rangeBetween(-hours * HOUR, -1)
     count, trailing = F.col("comment_count"), F.col("trailing_comments")
@@ -94,9 +92,7 @@ def rolling_scores(
     )
 
 
-def surge_free_rates(
-    comments: DataFrame, rule: TrendRule = DEFAULT_RULE, min_surge: int = 3
-) -> DataFrame:
+def surge_free_rates(comments: DataFrame, rule: TrendRule = DEFAULT_RULE, min_surge: int = 3) -> DataFrame:
     """Each subreddit's mean per observed hour, before and after all its surge hours are removed.
 
     A pass removes every hour with at least ``min_surge`` comments and the threshold times the mean

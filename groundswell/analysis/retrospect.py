@@ -135,19 +135,19 @@ def leaderboard(
 
     rivals = cells.toDF("rival", "previous_window", "rival_ratio", "rival_status")
     is_tied = F.col("rival_ratio") == F.col("previous_ratio")
-    counts = (F.col("rival_ratio") > F.col("previous_ratio")) | (is_tied & (F.col("rival") <= F.col("subreddit")))
     place = ["window_start", "ratio_rank"]
     previous_ranks = (
-        leaders.join(rivals, "previous_window").where(counts).groupBy(*place).agg(F.count("*").alias("previous_rank"))
+        leaders.join(rivals, "previous_window")
+        .where((F.col("rival_ratio") > F.col("previous_ratio")) | (is_tied & (F.col("rival") <= F.col("subreddit"))))
+        .groupBy(*place)
+        .agg(F.count("*").alias("previous_rank"))
     )
     return leaders.join(previous_ranks, place, "left").select(
         *place, "subreddit", "ratio", "status", "previous_rank", "previous_status"
     )
 
 
-def late_corrections(
-    events: DataFrame, baseline: DataFrame, rule: TrendRule = DEFAULT_RULE
-) -> DataFrame:
+def late_corrections(events: DataFrame, baseline: DataFrame, rule: TrendRule = DEFAULT_RULE) -> DataFrame:
     """The cells that grew after their window closed, and whether the live view missed a trend."""
     arrival_window = floor_to(F.unix_seconds("arrived_at"), rule.window_seconds)
     cells = (

@@ -19,9 +19,7 @@ def spread_groups(events: DataFrame, baseline: DataFrame, rule: TrendRule = DEFA
     author, and a story is whatever a chain of links joins. Links are never listed pair by pair: an
     author's cells in one window are tied to one of them, and that one to its like a window later.
     """
-    numbered = trending_cells(events, baseline, rule).withColumn(
-        "node", F.monotonically_increasing_id()
-    )
+    numbered = trending_cells(events, baseline, rule).withColumn("node", F.monotonically_increasing_id())
     cells = materialize(numbered)
     visits = materialize(
         windowed(events, rule.window_seconds)

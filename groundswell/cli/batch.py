@@ -105,9 +105,7 @@ def apply_deliveries(
     table.groupBy("outcome").count().show()
 
 
-def expire(
-    spark: SparkSession, counters: str, compacted: str, as_of: int | None = None, now: bool = False
-) -> None:
+def expire(spark: SparkSession, counters: str, compacted: str, as_of: int | None = None, now: bool = False) -> None:
     """Write a counter table without its expired counters."""
     counter_jobs.compact_counters(spark, counters, compacted, int(time.time()) if now else as_of)
 

@@ -29,9 +29,7 @@ def apply_deliveries(
     return merge_once(read_deliveries(spark, deliveries), "delivery_id", add, counters, output)
 
 
-def compact_counters(
-    spark: SparkSession, counters: str, output: str, as_of: int | None = None
-) -> DataFrame:
+def compact_counters(spark: SparkSession, counters: str, output: str, as_of: int | None = None) -> DataFrame:
     """Keep the counters that are alive at the epoch ``as_of``, by default at the last update."""
     require_apart(spark, counters, output)
     pass_on_ledger(spark, counters, output)

@@ -59,7 +59,7 @@ def land_exports(
     uploads_table: bool = False,
     columns: tuple[str, ...] = schemas.COMMENT_FIELDS,
 ) -> DataFrame:
-    """Replace ``output`` by one Parquet table of all records, in the order of its ``ordinal``."""
+    """Replace ``output`` by one Parquet table of all records, numbered in file order by ``ordinal``."""
     require_apart(spark, source, output)
     records = read_csv_comments(spark, source, uploads_table, columns)
     numbered = with_ordinal(records, ["file_id"] if uploads_table else ["file_name", "piece"])

@@ -51,9 +51,7 @@ class LiveDashboard:
             every = self._batch_seconds
             self._queries.append(start_publishing(self._comments, self._messages, every=every))
             messages = stream_parquet(self._spark, self._messages, schemas.MESSAGES)
-            self._queries.append(
-                start_message_counts(messages, self._counters, self._rule.window_seconds, every=every)
-            )
+            self._queries.append(start_message_counts(messages, self._counters, self._rule.window_seconds, every=every))
         except BaseException:
             self._stop()
             raise
@@ -68,9 +66,7 @@ class LiveDashboard:
             if error := query.exception():
                 raise error
         as_of = _now() if as_of is None else as_of
-        return serve_trends(
-            self._spark, self._baseline, self._counters.path, self._snapshot, self._rule, as_of
-        )
+        return serve_trends(self._spark, self._baseline, self._counters.path, self._snapshot, self._rule, as_of)
 
     def keep_refreshing(
         self, seconds: float = REFRESH_SECONDS, until: Callable[[ServingRun], bool] = lambda _: False

@@ -56,9 +56,7 @@ def _settle(profiles: DataFrame, centres: list[Profile], wanted: int) -> tuple[l
     mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS_PER_DAY))).alias("mean")
     outlier = F.max(F.struct(F.col("distance"), "profile")).alias("outlier")
     while True:
-        placed = profiles.withColumns(
-            {"cluster_id": _nearest(centres), "distance": F.array_min(_distances(centres))}
-        )
+        placed = profiles.withColumns({"cluster_id": _nearest(centres), "distance": F.array_min(_distances(centres))})
         found = sorted(placed.groupBy("cluster_id").agg(mean, outlier).collect())
         means = [cluster.mean for cluster in found]
         if len(means) < wanted:

@@ -54,9 +54,7 @@ def fit_prior(baseline: DataFrame) -> GammaPrior:
     totals = _histogram(fitted, F.log(total), F.count("*"), F.avg(total))
     if not totals.size:
         return GammaPrior()
-    hours = _histogram(
-        fitted, log_hours, F.count("*"), F.sum(total), F.sum(log_hours), F.sum(total * log_hours)
-    )
+    hours = _histogram(fitted, log_hours, F.count("*"), F.sum(total), F.sum(log_hours), F.sum(total * log_hours))
 
     def merit(log_shape: float) -> float:
         likelihood, _ = _best_fit(math.exp(log_shape), totals, hours)

@@ -67,9 +67,7 @@ def fold_into_baseline(baseline: DataFrame, events: DataFrame) -> DataFrame:
         .alias(name)
         for name in ("hours_covered", "avg_comments_per_hour")
     ]
-    return _with_rate(merged).select(
-        "subreddit", "total_comments", "earliest_ts", "latest_ts", *rates, "outcome"
-    )
+    return _with_rate(merged).select("subreddit", "total_comments", "earliest_ts", "latest_ts", *rates, "outcome")
 
 
 def merge_outcome(was_stored: Column, was_touched: Column) -> Column:

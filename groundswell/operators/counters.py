@@ -95,16 +95,12 @@ def window_at(as_of: int | None, window_seconds: int = WINDOW_SECONDS) -> Column
     return floor_to(F.lit(as_of).cast("long"), window_seconds)
 
 
-def current_window(
-    counters: DataFrame, as_of: int | None, window_seconds: int = WINDOW_SECONDS
-) -> DataFrame:
+def current_window(counters: DataFrame, as_of: int | None, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """The counters of the window that is open at the epoch ``as_of``."""
     return counters.where(F.col("window_start") == window_at(as_of, window_seconds))
 
 
-def counters_as_of(
-    events: DataFrame, instant: Column, window_seconds: int = WINDOW_SECONDS
-) -> DataFrame:
+def counters_as_of(events: DataFrame, instant: Column, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """The open window's counters as they stood at a past instant, from what had arrived by then."""
     start = floor_to(F.unix_seconds(instant), window_seconds)
     in_window = F.col("ingested_epoch").between(start, start + (window_seconds - 1))

@@ -10,6 +10,8 @@ from groundswell.sources.workspace import materialize
 
 # The most rows that one task is ever asked to sort on behalf of a whole table.
 SORT_LIMIT = 200_000
+
+# About this many rows are sampled to narrow down a position.
 SAMPLE_SIZE = 20_000
 
 
@@ -21,9 +23,7 @@ def top_ranked(rows: DataFrame, order: Sequence[Column], count: int, rank: str)
     return rows.orderBy(*order).limit(count).withColumn(rank, number)
 
 
-def first_of_each(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column], count: int, rank: str
-) -> DataFrame:
+def first_of_each(rows: DataFrame, group: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:
     """The first few rows of each group, numbered from 1. Each task shuffles only its own first few."""
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     return numbered.where(F.col(rank) <= count).withColumn(rank, F.col(rank).cast("long"))

@@ -44,9 +44,7 @@ def score_counts(
     return scored.withColumn("status", trend_status(F.col("ratio"), rule))
 
 
-def score_windows(
-    events: DataFrame, baseline: DataFrame, rule: TrendRule = DEFAULT_RULE
-) -> DataFrame:
+def score_windows(events: DataFrame, baseline: DataFrame, rule: TrendRule = DEFAULT_RULE) -> DataFrame:
     """Score every supported subreddit in every window in which it has an event."""
     return score_counts(window_counts(events, rule.window_seconds), baseline, rule)
 

@@ -39,9 +39,7 @@ def find_cut(rows: DataFrame, order_by: Sequence[str], ratio: float = HISTORY_RA
     return Cut(total, history, row_at(keys, history, total) if history < total else None)
 
 
-def split_ordered(
-    rows: DataFrame, order_by: str, ratio: float = HISTORY_RATIO
-) -> tuple[DataFrame, DataFrame]:
+def split_ordered(rows: DataFrame, order_by: str, ratio: float = HISTORY_RATIO) -> tuple[DataFrame, DataFrame]:
     """The history and live portions of a table whose ``order_by`` column is unique."""
     is_history = find_cut(rows, [order_by], ratio).is_history(rows)
     return rows.where(is_history), rows.where(~is_history)

@@ -46,7 +46,8 @@ def watch_files(
     """
     if max_files and max_bytes:
         raise ValueError("limit the intake by files or by bytes, not by both")
-    reader = file_stream(spark, _BINARY_FILE, max_files).option("recursiveFileLookup", True)
+    # A moved file keeps its date, and by default Spark passes over files a week older than the newest.
+    reader = file_stream(spark, _BINARY_FILE, max_files).options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_bytes:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
     files = reader.format("binaryFile").load(watchable(spark, folder))

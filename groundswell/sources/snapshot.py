@@ -15,9 +15,7 @@ from groundswell.sources.tables import single_row
 _OPENING, _RESULTS, _CLOSING = range(3)
 
 
-def write_snapshot(
-    headline: Mapping[str, object], results: DataFrame, order: Sequence[Column], path: str
-) -> None:
+def write_snapshot(headline: Mapping[str, object], results: DataFrame, order: Sequence[Column], path: str) -> None:
     """Replace the document at ``path``, creating its folder if need be.
 
     One file has one writer, but that task only spools lines that others have rendered; the results
@@ -27,7 +25,8 @@ def write_snapshot(
     draft_name = f"_draft-{uuid.uuid4().hex}"
     draft = storage.OwnFolder(spark, posixpath.join(posixpath.dirname(path), draft_name))
     try:
-        _document_lines(headline, results, order).write.mode("append").text(draft.path)
+        lines = _document_lines(headline, results, order)
+        lines.write.mode("append").options(compression="none", maxRecordsPerFile=0).text(draft.path)
         (part,) = storage.matching(spark, storage.child(draft.path, "part-*"))
         storage.publish_file(spark, part, path)
     finally:

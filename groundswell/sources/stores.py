@@ -50,6 +50,4 @@ def register_baseline(spark: SparkSession, path: str, name: str = BASELINE_VIEW)
 
 
 def _read_either(spark: SparkSession, table: VersionedTable, schema: str) -> DataFrame:
-    if table.latest_version() is None:
-        return spark.read.schema(schema).parquet(table.path)
-    return table.read()
+    return table.read() if table.exists() else spark.read.schema(schema).parquet(table.path)

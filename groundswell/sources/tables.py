@@ -68,9 +68,7 @@ def stream_parquet(
     return file_stream(spark, schema, max_files).parquet(watchable(spark, path))
 
 
-def file_stream(
-    spark: SparkSession, schema: str | StructType, max_files: int | None
-) -> DataStreamReader:
+def file_stream(spark: SparkSession, schema: str | StructType, max_files: int | None) -> DataStreamReader:
     """A reader that takes at most ``max_files`` files per batch, or all that wait if it is None."""
     reader = spark.readStream.schema(schema)
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader

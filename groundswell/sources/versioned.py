@@ -56,6 +56,10 @@ class VersionedTable:
         self._prune = prune
         self._own_folders: dict[int, storage.OwnFolder] = {}
 
+    def exists(self) -> bool:
+        """Tell whether any write has begun."""
+        return bool(storage.matching(self._spark, storage.child(self.path, "v*-from*")))
+
     def latest_version(self) -> int | None:
         """The number of the last complete write, or None before the first."""
         folders = self._folders()

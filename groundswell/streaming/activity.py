@@ -46,9 +46,7 @@ def start_sessions(
     return start_batch_sink(events.select("subreddit", "ingested_epoch"), merge_batch, output, every)
 
 
-def start_busiest(
-    events: DataFrame, output: str, error: float = 0.002, every: float | None = None
-) -> StreamingQuery:
+def start_busiest(events: DataFrame, output: str, error: float = 0.002, every: float | None = None) -> StreamingQuery:
     """Keep a Misra-Gries summary of the stream's subreddits, of about ``1 / error`` rows.
 
     Each batch adds its counts to the summary, keeps the largest, and lowers them all by the last of

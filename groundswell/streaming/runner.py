@@ -62,9 +62,7 @@ def run_to_end(query: StreamingQuery) -> Counter:
     return totals
 
 
-def replay(
-    instalments: Iterable[DataFrame], feed: Feed, start: Callable[[DataFrame], StreamingQuery]
-) -> None:
+def replay(instalments: Iterable[DataFrame], feed: Feed, start: Callable[[DataFrame], StreamingQuery]) -> None:
     """Play instalments to a job in order, stopping it after each and starting it again."""
     for rows in instalments:
         feed.deliver(rows)

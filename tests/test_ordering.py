@@ -35,6 +35,13 @@ def test_ranks_run_on_across_partitions(spark, pairs):
     assert_same_rows(ranked, [(*row, n) for n, row in enumerate(sorted(pairs, key=nulls_first), 1)])
 
 
+@pytest.mark.parametrize("sort_limit", [10, 1000])
+def test_a_long_top_list_is_the_same_whether_or_not_one_task_may_sort_it(spark, monkeypatch, sort_limit):
+    monkeypatch.setattr(ordering, "SORT_LIMIT", sort_limit)
+    top = ordering.top_ranked(spark.range(500), [F.desc("id")], 50, "rank")
+    assert_same_rows(top, [(500 - rank, rank) for rank in range(1, 51)])
+
+
 def test_offsets_run_on_across_partitions(spark):
     rows = spark.range(500).select("id", (F.col("id") % 7).alias("size")).repartition(5)
     with session_settings(spark, MANY_PARTITIONS):

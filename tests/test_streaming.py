@@ -1,6 +1,7 @@
 """Streaming jobs across batch boundaries, restarts and repeated batches."""
 
 import logging
+import os
 import random
 from collections import Counter
 from functools import partial
@@ -118,12 +119,14 @@ def test_each_comment_is_published_once_and_reported(spark, tmp_path, output):
 
 
 @pytest.mark.parametrize("limit", [{"max_files": 1}, {"max_bytes": 30}])
-def test_intake_is_bounded_and_takes_each_file_once(spark, tmp_path, output, limit):
+def test_intake_is_bounded_and_takes_each_file_once_however_old(spark, tmp_path, output, limit):
     folder = tmp_path / "uploads"
     folder.mkdir()
     for names in (["a", "b"], ["c"]):
         for name in names:
             (folder / f"{name}.csv").write_text(f"score,subreddit\n7, {name}\ninf,x\n")
+        if names == ["c"]:
+            os.utime(folder / "c.csv", (1_000_000_000,) * 2)
         query = producer.start_intake(watch_files(spark, str(folder), **limit), output)
         run_to_end(query)
         assert [progress.numInputRows for progress in query.recentProgress] == [1] * len(names)
