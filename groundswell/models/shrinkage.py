@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 BINS_PER_E_FOLD = 500
 
 _LOG_SHAPE_RANGE = (-15.0, 45.0)
+_LOG_LARGEST_HOURS = 709.0
 _STIRLING_FROM = 1e4
 
 # If all rates look alike, the likelihood rises with the shape for ever. This stops the search once
@@ -87,7 +88,7 @@ def _best_fit(shape: float, totals: np.ndarray, hours: np.ndarray) -> tuple[floa
 
     # At the optimum the posterior rates explain exactly the comments seen. They fall as the
     # prior's hours grow, so bisection finds it.
-    low, high = log_hours.min() - 100, log_hours.max() + 100
+    low, high = log_hours.min() - 100, min(log_hours.max() + 100, _LOG_LARGEST_HOURS)
     while high - low > 1e-11:
         log_prior_hours = (low + high) / 2
         explained = weights @ np.exp(-np.logaddexp(0, log_prior_hours - log_hours))

@@ -9,10 +9,14 @@ from groundswell.schemas import CELL
 from groundswell.settings import RETENTION_SECONDS, WINDOW_SECONDS
 
 
+def countable(events: DataFrame) -> DataFrame:
+    """The events that have a subreddit and a send time."""
+    return events.where((F.col("subreddit") != "") & F.col("ingested_epoch").isNotNull())
+
+
 def windowed(events: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """The events that have a subreddit and a send time, each with its ``window_start``."""
-    usable = events.where((F.col("subreddit") != "") & F.col("ingested_epoch").isNotNull())
-    placed = usable.withColumn("window_start", floor_to(F.col("ingested_epoch"), window_seconds))
+    """The countable events, each with its ``window_start``, which must fit 64 bits."""
+    placed = countable(events).withColumn("window_start", floor_to(F.col("ingested_epoch"), window_seconds))
     return placed.where(F.col("window_start").isNotNull())
 
 

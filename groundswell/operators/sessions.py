@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundswell.operators.counters import windowed
+from groundswell.functions.clock import floor_div
+from groundswell.operators.counters import countable
 
 
 def session_pieces(events: DataFrame, gap_seconds: int) -> DataFrame:
@@ -11,12 +12,12 @@ def session_pieces(events: DataFrame, gap_seconds: int) -> DataFrame:
 
     Sessions are built from these pieces, so a hot subreddit's events never meet in one task.
     """
-    pieces = windowed(events, gap_seconds).groupBy("subreddit", "window_start")
+    pieces = countable(events).groupBy("subreddit", floor_div(F.col("ingested_epoch"), gap_seconds).alias("period"))
     return pieces.agg(
         F.min("ingested_epoch").alias("first_epoch"),
         F.max("ingested_epoch").alias("last_epoch"),
         F.count("*").alias("comment_count"),
-    ).drop("window_start")
+    ).drop("period")
 
 
 def with_session_start(pieces: DataFrame, gap_seconds: int) -> DataFrame:

@@ -149,6 +149,12 @@ def test_no_prior_on_a_fine_grid_beats_the_fitted_one(spark, shape, mean_rate):
     assert max(rivals) - mean_log_likelihood(totals, hours, prior.comments, prior.hours) < 1e-4
 
 
+def test_a_prior_is_found_for_spans_of_any_finite_size(spark):
+    rows = [usual("a", None, 5, hours_covered=1.0), usual("b", None, 2**62, hours_covered=1e308)]
+    prior = fit_prior(frame(spark, "stored_baseline", rows))
+    assert 0 < prior.comments < math.inf and 0 < prior.hours < math.inf
+
+
 def test_rates_are_pulled_toward_the_prior(spark, any_dir, empty_dir):
     prior = fit_prior(load_table(spark, any_dir, "stored_baseline"))
     assert (prior == GammaPrior(1, 1)) == (any_dir == empty_dir)

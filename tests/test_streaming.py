@@ -179,6 +179,13 @@ def test_a_late_event_joins_two_sessions(spark, inbox, output):
     assert_same_rows(table.read(), [("a", 0, 600, 3), ("a", 901, 901, 1)])
 
 
+def test_sessions_reach_both_ends_of_the_64_bit_range(spark, inbox, output):
+    low, high = -(2**63), 2**63 - 1
+    inbox.add(*([event(n, "a", time, arrived=0)] for n, time in enumerate([low, high, low + 300])))
+    run_to_end(activity.start_sessions(inbox.stream, output))
+    assert_same_rows(activity.session_table(spark, output).read(), [("a", low, low + 300, 2), ("a", high, high, 1)])
+
+
 def test_an_archive_recovers_from_a_crash_in_the_middle_of_a_commit(spark, inbox, output, tmp_path):
     inbox.add([event(1, "a", 10), event(2, "a", 3610)])
     run_to_end(archive.start_archiving(inbox.stream, output))
