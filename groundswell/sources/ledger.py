@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from groundswell.sources import storage
-from groundswell.sources.tables import replace_table
+from groundswell.sources.tables import empty_table, replace_table
 
 
 def merge_once(
@@ -40,6 +40,10 @@ def pass_on_ledger(spark: SparkSession, source: str, target: str) -> None:
     """Give ``target``, a rewritten copy of the table ``source``, the same ledger."""
     if storage.exists(spark, _ledger_path(source)):
         replace_table(spark.read.parquet(_ledger_path(source)), _ledger_path(target))
+    elif storage.exists(spark, _ledger_path(target)):
+        # It describes the table that is about to be replaced.
+        schema = spark.read.parquet(_ledger_path(target)).schema
+        replace_table(empty_table(spark, schema.toDDL()), _ledger_path(target))
 
 
 def _ledger_path(table: str) -> str:

@@ -129,6 +129,10 @@ def test_compaction_keeps_the_memory_of_applied_deliveries(spark, odd_dir, tmp_p
     alive = compact_counters(spark, merged, compacted)
     assert_same_rows(apply_deliveries(spark, compacted, deliveries, again).drop("outcome"), alive)
 
+    compact_counters(spark, table_path(odd_dir, "window_counters"), compacted, as_of=0)
+    afresh = apply_deliveries(spark, compacted, deliveries, again)
+    assert_same_rows(afresh, run_sql(deliveries_sql.UPSERT_COUNTER_STORE, odd_dir))
+
 
 @pytest.mark.parametrize(("as_of", "kept"), [(4599, 9), (4600, 0)])
 def test_a_counter_expires_at_its_expiry_time(spark, stores, tmp_path, as_of, kept):
