@@ -17,6 +17,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(target)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, so that it means the same in every process."""
+    files, target = _locate(spark, path)
+    return files.makeQualified(target).toString()
+
+
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file."""
+    files, target = _locate(spark, path)
+    return files.getFileStatus(target).getLen()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
     files, target = _locate(spark, pattern)
@@ -37,8 +49,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def require_apart(spark: SparkSession, *paths: str) -> None:
     """Refuse paths of which one is or holds another, so that no output can replace an input."""
-    located = (_locate(spark, path) for path in paths)
-    folders = sorted(child(files.makeQualified(path).toString(), "") for files, path in located)
+    folders = sorted(child(qualified(spark, path), "") for path in paths)
     for outer, inner in zip(folders, folders[1:]):
         if inner.startswith(outer):
             raise ValueError(f"{outer} and {inner} overlap; each table needs a place of its own")

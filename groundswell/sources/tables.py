@@ -1,14 +1,17 @@
 """The tables of a data folder, each stored as ``<name>.parquet``, as DataFrames or as streams."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from groundswell import schemas
-from groundswell.sources.storage import child, require_replaceable, watchable
+from groundswell.sources.storage import child, file_size, require_replaceable, watchable
 
 MAX_FILES_PER_BATCH = 10_000
+SMALL_TABLE_BYTES = 64 << 20
 
 _SCHEMAS = {
     "raw_comments": schemas.RAW_COMMENTS,
@@ -40,11 +43,11 @@ def spread_small(rows: DataFrame, by: str, scan: DataFrame | None = None) -> Dat
     """Deal out the rows of a small table to all cores, ahead of costly parsing.
 
     A file with one row group is one task's work, however much is packed into its rows. So a ``scan``,
-    by default ``rows`` itself, is shuffled if it has fewer files than there are cores, and no more tasks.
+    by default ``rows`` itself, is shuffled if it has fewer files than there are cores, and few bytes.
     """
-    scan = rows if scan is None else scan
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    spark, files = rows.sparkSession, (rows if scan is None else scan).inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_small = len(files) < cores and sum(file_size(spark, unquote(file)) for file in files) <= SMALL_TABLE_BYTES
     return rows.repartition(cores, by) if is_small else rows
 
 
