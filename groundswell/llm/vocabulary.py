@@ -1,15 +1,17 @@
 """A byte-level BPE vocabulary as arrays, and the cutting of texts into the pre-tokens that it merges."""
 
-import itertools
 import json
 import os
-from collections import defaultdict
-from collections.abc import Callable
+import re
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from groundswell.llm.pre_tokens import character_kinds, pre_token_edges
+from groundswell.llm.ragged import offsets_of, ranges
 
 # The rank of a pair that no merge joins.
 NEVER = np.iinfo(np.int32).max
@@ -17,18 +19,6 @@ NEVER = np.iinfo(np.int32).max
 # A task tokenizes about this many bytes of text at a time.
 BATCH_BYTES = 4 << 20
 
-# Letters and digits that came after Unicode 16. The tokenizers library takes them for other signs.
-_RECENT = (
-    "0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF "
-    "10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 "
-    "16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 "
-    "1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 "
-    "1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"
-)
-
-# The split pattern of byte-level BPE: English contractions, letters, digits, other signs, white space.
-_PRE_TOKEN = r"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{digit}+| ?[^\s{letter}{digit}]+|\s+(?!\S)|\s+"
-
 # The bytes that a vocabulary file spells as themselves. The others take the code points from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -59,6 +49,7 @@ class Vocabulary:
         self._rank_of_key = np.argsort(keys).astype(np.int32)
         self._keys = keys[self._rank_of_key]
 
+        self._character_kinds = character_kinds()
         self._byte_ids = np.array([ids[letter] for letter in sorted(alphabet, key=alphabet.get)], np.int32)
         self.spellings = [b""] * self.size
         for token, number in (ids | self.special).items():
@@ -78,21 +69,31 @@ class Vocabulary:
 
     def pre_tokenize(self, texts: list[bytes]) -> PreTokens:
         """Cut texts at special strings, which become one symbol each, and then by the split pattern."""
-        find_pre_tokens = _pre_token_finder()
         longest_first = sorted(self.special, key=len, reverse=True)
-        split_at_special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})").split
-        numbers = defaultdict(itertools.count(len(self.special)).__next__, zip(self.special, itertools.count()))
-        uses, ends = [], [0]
-        for text in texts:
-            for part in split_at_special(text.decode(errors="replace")):
-                uses.extend(map(numbers.__getitem__, [part] if part in self.special else find_pre_tokens(part)))
-            ends.append(len(uses))
-
-        ordinary = [pre_token.encode() for pre_token in itertools.islice(numbers, len(self.special), None)]
-        special_ids = np.array(list(self.special.values()), np.int32)
-        symbols = np.concatenate([special_ids, self._byte_ids[np.frombuffer(b"".join(ordinary), np.uint8)]])
-        lengths = np.array([1] * len(special_ids) + list(map(len, ordinary)), np.int64)
-        return PreTokens(symbols, lengths, np.array(uses, np.int32), np.diff(ends))
+        split_at_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
+        decoded = [text.decode(errors="replace") for text in texts]
+        parts, joined = [part for text in decoded for part in split_at_special(text)], "".join(decoded)
+        part_edges = offsets_of(list(map(len, parts)))
+        cuts = pre_token_edges(joined, part_edges, self._character_kinds)
+        for part, start in zip(parts, part_edges):
+            if part in self.special:
+                cuts[start + 1 : start + len(part)] = False
+
+        data, cuts = joined.encode(), np.flatnonzero(cuts)
+        character_edges = np.flatnonzero(np.frombuffer(data + b" ", np.uint8) & 0xC0 != 0x80)
+        buffers = [None, pa.py_buffer(character_edges[cuts]), pa.py_buffer(data)]
+        pre_tokens = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
+        uses_per_text = np.diff(cuts.searchsorted(offsets_of(list(map(len, decoded)))))
+        return PreTokens(*self._unmerged(pre_tokens.dictionary), pre_tokens.indices.to_numpy(), uses_per_text)
+
+    def _unmerged(self, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        sizes = pc.binary_length(pre_tokens).to_numpy()
+        special = pc.index_in(pre_tokens, pa.array(list(self.special), pa.large_string())).fill_null(-1).to_numpy()
+        lengths = np.where(special < 0, sizes, 1)
+        data = np.frombuffer(pre_tokens.buffers()[2] or b"", np.uint8)
+        symbols = self._byte_ids.take(data[ranges(offsets_of(sizes)[:-1], lengths)])
+        symbols[offsets_of(lengths)[:-1][special >= 0]] = np.take(list(self.special.values()), special[special >= 0])
+        return symbols, lengths
 
     @staticmethod
     def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -114,12 +115,6 @@ def without_overlaps(pairs: np.ndarray, right_ends: np.ndarray) -> np.ndarray:
     return pairs[(places - chain_starts) % 2 == 0]
 
 
-def _pre_token_finder() -> Callable[[str], list[str]]:
-    recent = regex.sub(r"(\w+) ?", lambda code: chr(int(code[1], 16)), _RECENT)
-    letter, digit = rf"[a-zA-Z[\p{{L}}--[{recent}]]]", rf"[\p{{N}}--[{recent}]]"
-    return regex.compile(_PRE_TOKEN.format(letter=letter, digit=digit)).findall
-
-
 def _alphabet() -> dict[str, int]:
     others = (byte for byte in range(256) if byte not in _PRINTABLE)
     return {chr(byte): byte for byte in _PRINTABLE} | {chr(code): byte for code, byte in enumerate(others, 256)}
