@@ -68,12 +68,12 @@ def _propose_targets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         nodes, first_seen, numbered = np.unique(ends, return_index=True, return_inverse=True)
 
         order = np.argsort(priorities[first_seen])
-        best = order[_least_linked(len(nodes), *np.split(np.argsort(order)[numbered], 2))]
+        best = order[least_linked(len(nodes), *np.split(np.argsort(order)[numbered], 2))]
         columns = [nodes[order], nodes[best], priorities[first_seen[best]]]
         yield pa.record_batch(columns, names=["node", "target", "priority"])
 
 
-def _least_linked(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def least_linked(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For the nodes 0 to ``size - 1``, the least node connected to each."""
     root = np.arange(size)
     while (root[left] != root[right]).any():
