@@ -10,8 +10,6 @@ from groundswell.sources.workspace import materialize
 SPACES = r"\x20\x09-\x0D"
 WORD = rf"[^{SPACES}]+"
 
-DOCUMENT_KEY = "STRUCT<unnamed: BOOLEAN, id: BIGINT, text_hash: BIGINT>"
-
 _ID_COLUMNS = {"documents": "doc_id", "pages": "page_id"}
 
 

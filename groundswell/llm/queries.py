@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundswell.llm import bpe, language, mixing, quality, search, toxicity, warc, warc_files
+from groundswell.llm import bpe, jaccard, language, mixing, quality, repeats, search, toxicity, warc, warc_files
 from groundswell.llm.corpus import read_table, utf8
 from groundswell.llm.token_counts import token_count
 from groundswell.llm.vocabulary import Vocabulary
@@ -42,6 +42,17 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 100-byte strings that occurred before, and a digest of the rest."""
+    return repeats.find_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start).alias("n_removed"),
+        F.array_size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, from a classifier that never saw the labels of the held-out fifth."""
     scored = read_table(spark, data_dir, "documents").select(
@@ -84,6 +95,11 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where texts link if their 5-word shingles have a Jaccard similarity of 0.75."""
+    return jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """Whether a row's id hashes to this fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

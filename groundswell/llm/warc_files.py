@@ -16,16 +16,15 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
-from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.llm.corpus import settle
 from groundswell.llm.ragged import bounded_groups, values_of
+from groundswell.llm.task_files import locate
 from groundswell.sources.storage import OwnFolder, qualified
 
 CHUNK_BYTES = 1 << 20
@@ -78,7 +77,7 @@ def write_archives(
         rows = rows.repartition("record_id").sortWithinPartitions("record_id", "chunk_no")
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, place = _locate(target)
+        files, place = locate(target)
         all_rows = itertools.chain.from_iterable(zip(*map(values_of, batch.columns)) for batch in batches)
         records = (record for _, record in itertools.groupby(all_rows, lambda row: row[0]))
         for number, first in enumerate(records):
@@ -115,7 +114,7 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
 
 def read_archive(path: str, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
     """Stream the chunks of one archive."""
-    files, place = _locate(path)
+    files, place = locate(path)
     with io.BufferedReader(files.open_input_stream(place), 1 << 16) as stream:
         while stream.peek(1):
             head = _read_header(stream, MAX_HEADER_BYTES)
@@ -169,8 +168,3 @@ def _read_header(stream: io.BufferedReader, limit: int) -> bytes:
 
 def _fields(header: bytes) -> dict[bytes, bytes]:
     return {name.lower(): value.rstrip() for name, value in _FIELD.findall(header)}
-
-
-def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Spark writes the path of a URI as it is, while Arrow expects it escaped."""
-    return pyarrow.fs.FileSystem.from_uri(quote(path, safe=":/@") if urlsplit(path).scheme else path)
