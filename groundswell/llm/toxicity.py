@@ -38,7 +38,8 @@ IDENTITY_TERMS = (
     ("autistic", "blind", "deaf", "disabled", "elderly", "young"),
 )
 
-STEM_LETTERS = 5
+# A word's first letters stand for its inflections and compounds, in any language.
+STEM_LENGTHS = (5, 7)
 
 _TOKEN = re.compile(r"\w+")
 _SENTENCE = re.compile(r"[^.!?\n]+")
@@ -90,7 +91,7 @@ class ToxicityModel:
 def features(text: str) -> set[str]:
     """The lower-case words of a text, and the stems of the longer ones."""
     tokens = set(_TOKEN.findall(text.lower()))
-    return tokens | {f"{token[:STEM_LETTERS]}-" for token in tokens if len(token) > STEM_LETTERS}
+    return tokens | {token[:length] + "-" for length in STEM_LENGTHS for token in tokens if len(token) > length}
 
 
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
