@@ -46,11 +46,6 @@ def truncated(number: Column) -> Column:
     return F.when(_fits_long(number), number.cast("long"))
 
 
-def floored(number: Column) -> Column:
-    """A double cut toward minus infinity, or null if that does not fit 64 bits."""
-    return F.when(_fits_long(number), F.floor(number))
-
-
 def plain_long(text: Column) -> Column:
     """Read signed digits and cut off any fraction. Other notations and overflows are null."""
     return _matched(text, _PLAIN).try_cast("long")

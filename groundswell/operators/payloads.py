@@ -4,14 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.clock import floor_to
-from groundswell.functions.numbers import floored
+from groundswell.functions.strict_json import read_strictly
 from groundswell.functions.text import is_missing
 from groundswell.settings import UNKNOWN, WINDOW_SECONDS
 
 # Spark's JSON reader stops after the first value and would accept `{} junk`. So a payload is read
 # inside a frame, as the first item of a list whose second and last item must be an end mark.
-_BEFORE_PAYLOAD = '{"payload_items":['
-_AFTER_PAYLOAD = ',{"payload_end":true}]}'
+_BEFORE_PAYLOAD = '{"~items":['
+_AFTER_PAYLOAD = ',{"~end":true}]}'
+
+# Only a payload that spells a tilde could forge the frame's names.
+_TILDES = ("~", r"\u007e", r"\u007E")
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -30,16 +33,17 @@ def inspect_payloads(
     not text, or empty). Only an absent field is defaulted, to ``unknown`` or to ``received_at``.
     Valid messages gain ``subreddit``, ``event_epoch``, ``window_start`` and two flags for defaults.
     """
-    subreddit = F.when(F.col("key_defaulted"), UNKNOWN).otherwise(_as_text(F.col("_key")))
-    epoch = F.when(F.col("time_defaulted"), F.unix_seconds(received_at)).otherwise(_as_epoch(F.col("_time")))
+    subreddit = F.when(F.col("key_defaulted"), UNKNOWN).otherwise(F.col("_found.key"))
+    epoch = F.when(F.col("time_defaulted"), F.unix_seconds(received_at)).otherwise(F.col("_found.time"))
     reason = (
-        F.when(~F.col("_is_object"), "bad_json")
+        F.when(~F.col("_found.is_object"), "bad_json")
         .when(F.col("window_start").isNull(), "bad_time")
         .when(is_missing(F.col("subreddit")), "bad_key")
     )
     findings = F.struct("subreddit", "event_epoch", "window_start", "key_defaulted", "time_defaulted", "reason")
     return (
         _read_fields(messages, payload)
+        .withColumns({"key_defaulted": ~F.col("_found.has_key"), "time_defaulted": ~F.col("_found.has_time")})
         .withColumns({"subreddit": subreddit, "event_epoch": epoch})
         .withColumn("window_start", floor_to(F.col("event_epoch"), window_seconds))
         .withColumn("reason", reason)
@@ -54,44 +58,38 @@ def accepted(inspected: DataFrame) -> DataFrame:
 
 
 def _read_fields(messages: DataFrame, payload: Column) -> DataFrame:
-    """Add the two fields as variants, which tell null from absent, and 12 from "12".
+    """Add ``_found``, as :func:`read_strictly` gives it.
 
-    A variant cannot hold an object with repeated keys, and the reader reports that just like bad syntax.
-    The rare frame that was read to its end and still failed is therefore read again, as plain text.
+    Spark's reader settles the ordinary payloads. It fails alike on bad syntax, on repeated keys within
+    a field and on its own size limits, so only what it does not settle goes to the strict reader.
     """
-    framed = F.concat(F.lit(_BEFORE_PAYLOAD), F.try_validate_utf8(payload.cast("string")), F.lit(_AFTER_PAYLOAD))
-    items = F.col("_frame.payload_items")
-    fields, end_mark = F.get(items, 0), F.get(items, 1).payload_end
-    is_complete = F.array_size(items).eqNullSafe(2) & fields.isNotNull() & end_mark.isNotNull()
-
-    def is_absent(name: str) -> Column:
-        return fields[name].isNull() & F.get("_reread.payload_items", 0)[name].isNull()
-
+    text = F.try_validate_utf8(payload.cast("string"))
+    could_forge = F.greatest(*(text.contains(tilde) for tilde in _TILDES))
+    framed = F.when(~could_forge, F.concat(F.lit(_BEFORE_PAYLOAD), text, F.lit(_AFTER_PAYLOAD)))
+    # Variants tell null from absent, and 12 from "12".
+    item = "STRUCT<subreddit: VARIANT, ingested_epoch: VARIANT, `~end`: BOOLEAN>"
     return (
-        messages.withColumn("_frame", _read_frame(framed, "VARIANT"))
-        .withColumn("_reread", _read_frame(F.when(is_complete, F.col("_frame.unreadable")), "STRING"))
-        .withColumns(
-            {
-                "_is_object": is_complete & F.col("_reread.unreadable").isNull(),
-                "_key": fields.subreddit,
-                "_time": fields.ingested_epoch,
-                "key_defaulted": is_absent("subreddit"),
-                "time_defaulted": is_absent("ingested_epoch"),
-            }
-        )
+        messages.withColumn("_frame", F.from_json(framed, f"`~items` ARRAY<{item}>, unreadable STRING", _STRICT_JSON))
+        .withColumn("_found", F.explode_outer(F.array(_settled_fields(F.col("_frame")))))
+        .withColumn("_unsettled", F.when(F.isnull("_found"), F.coalesce(payload.cast("binary"), F.lit(b""))))
+        .withColumn("_found", F.coalesce("_found", read_strictly(F.col("_unsettled"))))
     )
 
 
-def _read_frame(text: Column, field_type: str) -> Column:
-    item = f"STRUCT<subreddit: {field_type}, ingested_epoch: {field_type}, payload_end: STRING>"
-    return F.from_json(text, f"payload_items ARRAY<{item}>, unreadable STRING", _STRICT_JSON)
-
-
-def _as_text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
-
-
-def _as_epoch(value: Column) -> Column:
-    kind = F.schema_of_variant(value)
-    is_fraction = (kind == "DOUBLE") | kind.startswith("DECIMAL")
-    return F.when(kind == "BIGINT", value.try_cast("long")).when(is_fraction, floored(value.try_cast("double")))
+def _settled_fields(frame: Column) -> Column:
+    items = frame["~items"]
+    fields, end_mark = F.get(items, 0), F.get(items, 1)["~end"]
+    is_object = frame.unreadable.isNull() & (F.array_size(items) == 2) & fields.isNotNull() & end_mark
+
+    key, time = fields.subreddit, fields.ingested_epoch
+    kind = F.schema_of_variant(time)
+    # A cast cuts toward zero, and a double has already lost digits.
+    casts_wrongly = (kind == "DOUBLE") | kind.startswith("DECIMAL") & (time.try_cast("double") < 0)
+    found = F.struct(
+        F.lit(True).alias("is_object"),
+        key.isNotNull().alias("has_key"),
+        F.when(F.schema_of_variant(key) == "STRING", key.try_cast("string")).alias("key"),
+        time.isNotNull().alias("has_time"),
+        F.when((kind == "BIGINT") | kind.startswith("DECIMAL"), time.try_cast("long")).alias("time"),
+    )
+    return F.when(is_object & ~casts_wrongly.eqNullSafe(True), found)

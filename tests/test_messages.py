@@ -57,6 +57,32 @@ def test_messages_are_read_as_a_strict_json_reader_would(spark):
         assert outcome == read_strictly(payload), payload
 
 
+def test_forged_repeated_and_oversized_fields_get_their_due(spark):
+    deep, valid = b"[" * 50_000, (None, "a", RECEIVED)
+    outcomes = {
+        b'{"subreddit":"x"},{"payload_end":1}]} junk': "bad_json",
+        b'{"subreddit":"x"},{"~end":true}]} junk': "bad_json",
+        b'{"subreddit":"x"},{"\\u007Eend":true}]} junk': "bad_json",
+        b'{}],"\\u007eitems":[{"subreddit":"x"}': "bad_json",
+        b'{"subreddit":"a","body":"~5 kg"}': valid,
+        b'{"subreddit":"a","subreddit":{"k":1,"k":2}}': "bad_key",
+        b'{"subreddit":{"k":1,"k":2},"subreddit":"a"}': valid,
+        b'{"ingested_epoch":5,"ingested_epoch":{"k":1,"k":2}}': "bad_time",
+        b'{"subreddit":"a","x":' + b"9" * 12_000 + b"}": valid,
+        b'{"subreddit":"a","' + b"k" * 60_000 + b'":1e99999999999999999999}': valid,
+        b'{"subreddit":"a","x":' + deep + deep.replace(b"[", b"]") + b"}": valid,
+        b'{"subreddit":"a","x":' + deep + b"}": "bad_json",
+        b'{"subreddit":"a","ingested_epoch":1716213599.9999999}': (None, "a", 1716213599),
+        b'{"subreddit":"a","ingested_epoch":1716213599.' + b"9" * 50 + b"}": (None, "a", 1716213599),
+        b'{"subreddit":"a","ingested_epoch":-1716213600.0000001}': (None, "a", -1716213601),
+        b'{"subreddit":"a","ingested_epoch":9223372036854775807.5}': (None, "a", 2**63 - 1),
+        b'{"subreddit":"a","ingested_epoch":9223372036854775808.5}': "bad_time",
+    }
+    delivery = {"delivery_id": 1, "received_at": instant(RECEIVED), "records": list(map(message, outcomes))}
+    found = inspect_deliveries(frame(spark, "deliveries", [delivery])).orderBy("record_no").collect()
+    assert [row.reason or (None, row.subreddit, row.event_epoch) for row in found] == list(outcomes.values())
+
+
 def test_only_standard_padded_base64_is_decoded(spark):
     tails = ("".join(tail) for length in range(1, 6) for tail in itertools.product("e/= \n-é", repeat=length))
     texts = [head + tail for tail in tails for head in ("", "e30")]
