@@ -28,7 +28,7 @@ def significance(
     """For each trending cell, the chance of so many comments had they come at the usual rate."""
     trending = score_windows(events, baseline, rule).where(is_trending())
     expected = (F.col("baseline_per_hour") / rule.windows_per_hour).alias("expected_count")
-    chance = upper_tail(F.col("comment_count"), F.col("expected_count"), rule.threshold)
+    chance = upper_tail(F.col("comment_count"), F.col("expected_count"))
     return (
         trending.select(*CELL, "comment_count", expected)
         .withColumn("p_value", F.greatest(chance, F.lit(LEAST_P_VALUE)))
@@ -59,19 +59,23 @@ def author_concentration(events: DataFrame, baseline: DataFrame, rule: TrendRule
 def top_comments(events: DataFrame, baseline: DataFrame, rule: TrendRule = DEFAULT_RULE, count: int = 3) -> DataFrame:
     """The ``count`` best-scored comments of each trending cell; a redelivered one is listed once.
 
-    Dropping copies spreads the rows by ``seq_no``, and every task then keeps only its own best few
-    per cell, so a hot cell is never sorted in one place.
+    Only scores are ranked, and every task keeps just its own best few per cell, so a hot cell is never
+    sorted in one place. Authors and bodies are then fetched for the winners by ``seq_no``.
     """
-    trending = materialize(trending_cells(events, baseline, rule))
-    comments = (
-        windowed(events, rule.window_seconds)
-        .select(*CELL, "seq_no", "author", "score", "body")
-        .join(trending, list(CELL), "left_semi")
-        .dropDuplicates(["seq_no"])
-    )
-    order = [F.desc_nulls_last("score"), F.asc("seq_no")]
-    best = first_of_each(comments, CELL, order, count, "comment_rank")
-    return best.select(*CELL, "comment_rank", "seq_no", "author", "score", "body")
+    scores = windowed(events, rule.window_seconds).select(*CELL, "seq_no", "score").distinct()
+    best = first_of_each(scores, CELL, [F.desc_nulls_last("score"), F.asc("seq_no")], count, "comment_rank")
+    winners = materialize(best.join(trending_cells(events, baseline, rule), list(CELL)))
+    comments = winners.join(events.select("seq_no", "author", "body"), "seq_no").distinct()
+    return comments.select(*CELL, "comment_rank", "seq_no", "author", "score", "body")
+
+
+def term_counts(events: DataFrame, rule: TrendRule = DEFAULT_RULE) -> DataFrame:
+    """For each cell and ``term``, in how many comments it is used.
+
+    Each task counts its own first, and a hot cell's counts are spread over the tasks by their terms.
+    """
+    terms = windowed(events, rule.window_seconds).select(*CELL, F.explode(distinct_terms(F.col("body"))).alias("term"))
+    return terms.groupBy(*CELL, "term").agg(F.count("*").alias("uses"))
 
 
 def contrast_terms(
@@ -88,14 +92,12 @@ def contrast_terms(
     """
     trending = materialize(trending_cells(events, baseline, rule))
     terms = (
-        windowed(events, rule.window_seconds)
-        .join(trending.select("subreddit"), "subreddit", "left_semi")
+        term_counts(events, rule)
         .join(trending.withColumn("trends", F.lit(True)), list(CELL), "left")
-        .select("subreddit", "trends", F.explode(distinct_terms(F.col("body"))).alias("term"))
         .groupBy("subreddit", "term")
         .agg(
-            F.count("trends").alias("trending_comments"),
-            F.count_if(F.col("trends").isNull()).alias("other_comments"),
+            F.sum(F.when(F.col("trends"), F.col("uses"))).alias("trending_comments"),
+            F.sum(F.when(F.col("trends"), 0).otherwise(F.col("uses"))).alias("other_comments"),
         )
         .where(F.col("trending_comments") >= min_comments)
         .withColumn("contrast", F.col("trending_comments") / (F.col("other_comments") + 1))

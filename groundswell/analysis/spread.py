@@ -24,9 +24,10 @@ def spread_groups(events: DataFrame, baseline: DataFrame, rule: TrendRule = DEFA
     visits = materialize(
         windowed(events, rule.window_seconds)
         .where(named_author(F.col("author")).isNotNull())
+        .select(*CELL, "author")
+        .distinct()
         .join(cells, list(CELL))
         .select("author", "window_start", "node")
-        .distinct()
     )
     hubs = materialize(visits.groupBy("author", "window_start").agg(F.min("node").alias("node")))
     spokes = visits.join(hubs.withColumnRenamed("node", "hub"), ["author", "window_start"])

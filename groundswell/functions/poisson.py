@@ -1,6 +1,7 @@
 """The Poisson distribution, which Spark SQL lacks."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,18 +20,18 @@ def log_probability(count: Column, mean: Column) -> Column:
     return F.when(count <= _LARGEST_EXACT_FACTORIAL, exact).otherwise(large)
 
 
-def upper_tail(count: Column, mean: Column, least_ratio: float) -> Column:
-    """The chance of ``count`` events or more, for counts of at least ``least_ratio`` means.
+def upper_tail(count: Column, mean: Column) -> Column:
+    """The chance of ``count`` events or more, for a positive count.
 
-    Each further count is less likely than the one before by more than ``least_ratio``, so a fixed
-    number of terms gives full precision however large the count is.
+    The tail that points away from the mean is summed. Its terms shrink at least geometrically, and
+    vanish within ten standard deviations however close the count is to the mean.
     """
-    if least_ratio <= 1:
-        raise ValueError("the upper tail is summed only for counts above the mean")
-    terms = math.ceil(_LOG_PRECISION / math.log(least_ratio))
-    series = F.aggregate(
-        F.sequence(F.lit(terms), F.lit(1)),
-        F.lit(1.0),
-        lambda rest, step: 1 + rest * mean / (count + step),
-    )
-    return F.when(mean > 0, F.exp(log_probability(count, mean)) * series).otherwise(0.0)
+    terms = F.least(F.try_divide(F.lit(_LOG_PRECISION), F.abs(F.log(count / mean))), 10 * F.sqrt(count) + 20)
+
+    def series(ratio: Callable[[Column], Column]) -> Column:
+        steps = F.sequence(F.ceil(terms) + 1, F.lit(1))
+        return F.aggregate(steps, F.lit(1.0), lambda rest, step: 1 + rest * ratio(step))
+
+    upper = F.exp(log_probability(count, mean)) * series(lambda step: mean / (count + step))
+    lower = F.exp(log_probability(count - 1, mean)) * series(lambda step: F.greatest(count - step, F.lit(0)) / mean)
+    return F.when(mean >= count, 1 - lower).when(mean > 0, upper).otherwise(0.0)

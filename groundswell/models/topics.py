@@ -1,19 +1,18 @@
 """What surges are about: topics learned by clustering surges on the words that mark them.
 
-Nearly every real surge has a subject of its own, so the number of topics grows with the data, and a
-model with a fixed number of them blends unrelated ones. Single-link clustering on shared marker words
-needs neither that number nor a vocabulary that fits one machine.
+The number of subjects grows with the data, and a model with a fixed number of topics blends unrelated
+ones. So surges with marker words are linked where their unusual vocabularies are alike, and each linked
+group pools its words into a topic. Every surge, also one too small to have markers of its own, then
+gets the topic that explains most of its unusual words. No step needs a vocabulary that fits one machine.
 """
 
-import itertools
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from groundswell.analysis.evidence import term_counts
 from groundswell.analysis.retrospect import with_episode_start
-from groundswell.functions.text import distinct_terms
 from groundswell.operators.components import connected_components
-from groundswell.operators.counters import window_counts, windowed
+from groundswell.operators.counters import window_counts
 from groundswell.operators.ordering import first_of_each, with_rank
 from groundswell.operators.scoring import is_trending, score_counts
 from groundswell.schemas import CELL
@@ -24,8 +23,11 @@ from groundswell.sources.workspace import materialize
 MIN_MARKER_USES = 3
 MIN_MARKER_SURPRISE = 8.0
 
-# A surge's signature is its strongest markers, this many at most.
-SIGNATURE_TERMS = 3
+# Two marked surges are about the same thing if their words' surprises have this cosine.
+MIN_SIMILARITY = 0.3
+
+# A word speaks for the topics that have this share of its surprise, so for ten at most.
+MIN_TOPIC_SHARE = 0.1
 
 # A subreddit's habits are blended with the site's, which count as this many of its comments.
 SITE_WEIGHT_COMMENTS = 50
@@ -40,8 +42,8 @@ def describe_surges(
 
     ``surge_terms`` are the words that it uses most beyond what is ordinary. Surges about the same
     thing share a topic, even across subreddits; ``topic_surges`` counts them and ``topic_terms`` are
-    their leading words. Topics are numbered from the strongest down. A surge that no word marks, as
-    one that is mere chance, has no topic.
+    their leading words. Topics are numbered from the strongest down. A surge whose words fit no topic, as
+    one that is mere chance, has none.
     """
     cells = materialize(window_counts(events, rule.window_seconds))
     trending = score_counts(cells, baseline, rule).where(is_trending())
@@ -50,20 +52,19 @@ def describe_surges(
         F.try_add(F.max("window_start"), F.lit(rule.window_seconds)).alias("episode_end"),
         F.sum("comment_count").alias("comments"),
     )
-    uses = _term_uses(windowed(events, rule.window_seconds), surge_cells)
+    uses = _term_uses(term_counts(events, rule), surge_cells)
     usage = materialize(_unusual_terms(uses, surges, cells))
 
     key_terms = _leading_terms(usage, _SURGE, terms_shown).withColumnRenamed("terms", "surge_terms")
-    marks = usage.where((F.col("uses") >= MIN_MARKER_USES) & (F.col("surprise") >= MIN_MARKER_SURPRISE))
-    topics = _label_topics(_cluster_surges(marks), marks, terms_shown)
+    vocabularies = _topic_vocabularies(usage, _cluster_surges(usage))
+    topics = _label_topics(_assign_topics(usage, vocabularies), vocabularies, terms_shown)
     return surges.join(key_terms, _SURGE, "left").join(topics, _SURGE, "left")
 
 
-def _term_uses(events: DataFrame, surge_cells: DataFrame) -> DataFrame:
+def _term_uses(counts: DataFrame, surge_cells: DataFrame) -> DataFrame:
     """How many comments use each term, per surge; a subreddit's other comments share a null start."""
-    placed = events.join(surge_cells.select(*CELL, "episode_start"), list(CELL), "left")
-    terms = placed.select(*_SURGE, F.explode(distinct_terms(F.col("body"))).alias("term"))
-    return materialize(terms.groupBy(*_SURGE, "term").agg(F.count("*").alias("uses")))
+    placed = counts.join(surge_cells.select(*CELL, "episode_start"), list(CELL), "left")
+    return materialize(placed.groupBy(*_SURGE, "term").agg(F.sum("uses").alias("uses")))
 
 
 def _unusual_terms(uses: DataFrame, surges: DataFrame, cells: DataFrame) -> DataFrame:
@@ -89,28 +90,58 @@ def _unusual_terms(uses: DataFrame, surges: DataFrame, cells: DataFrame) -> Data
     )
 
 
-def _cluster_surges(marks: DataFrame) -> DataFrame:
-    """Each marked surge with its ``topic``.
+def _is_marker() -> Column:
+    return (F.col("uses") >= MIN_MARKER_USES) & (F.col("surprise") >= MIN_MARKER_SURPRISE)
 
-    Surges are linked if their signatures begin with the same word or have two in common; any one
-    word would link unrelated surges by chance. All surges with such a trait are tied to one of them.
-    """
-    signatures = _leading_terms(marks, _SURGE, SIGNATURE_TERMS)
-    surges = materialize(signatures.withColumn("node", F.monotonically_increasing_id()))
 
-    words = [F.get(F.split("terms", " "), place) for place in range(SIGNATURE_TERMS)]
-    pairs = [F.when(b.isNotNull(), F.sort_array(F.array(a, b))) for a, b in itertools.combinations(words, 2)]
-    trait = F.explode(F.array_compact(F.array(F.array(words[0]), *pairs))).alias("trait")
-    traits = surges.select(trait, F.col("node").alias("right"))
-    edges = traits.join(traits.groupBy("trait").agg(F.min("right").alias("left")), "trait")
+def _cluster_surges(usage: DataFrame) -> DataFrame:
+    """Each marked surge with its ``topic``.
 
-    clustered = surges.join(connected_components(edges), "node", "left")
-    return materialize(clustered.select(*_SURGE, F.coalesce("component", "node").alias("topic")))
+    Surges are not compared pair by pair. For each of its words, a surge meets only the surge that the
+    word marks most strongly, and the two are then compared on all their unusual words.
+    """
+    profiles = usage.groupBy(*_SURGE).agg(
+        F.sqrt(F.sum(F.col("surprise") ** 2)).alias("norm"),
+        F.count("*").alias("size"),
+        F.bool_or(_is_marker()).alias("is_marked"),
+    )
+    surges = materialize(profiles.where("is_marked").withColumn("node", F.monotonically_increasing_id()))
+    surge, weight = F.struct("size", "node").alias("surge"), (F.col("surprise") / F.col("norm")).alias("weight")
+    vectors = materialize(usage.join(surges, _SURGE).select(surge, "term", weight, "uses", "surprise", *_SURGE))
+
+    most_marked = F.max_by("surge", F.struct("surprise", *_SURGE)).alias("hub")
+    hubs = vectors.where(_is_marker()).groupBy("term").agg(most_marked)
+    # The surge with fewer words is on the left, whose words are looked up.
+    ends = F.least("surge", "hub")["node"].alias("left"), F.greatest("surge", "hub")["node"].alias("right")
+    pairs = vectors.join(hubs, "term").where(F.col("surge") != F.col("hub")).select(*ends).distinct()
+    words = vectors.select("surge.node", "term", "weight")
+    left, right = (words.toDF(end, "term", f"{end}_weight") for end in pairs.columns)
+    products = pairs.join(left, "left").join(right, ["right", "term"]).groupBy("left", "right")
+    cosines = products.agg(F.sum(F.col("left_weight") * F.col("right_weight")).alias("cosine"))
+
+    clustered = surges.join(connected_components(cosines.where(F.col("cosine") >= MIN_SIMILARITY)), "node", "left")
+    return clustered.select(*_SURGE, F.coalesce("component", "node").alias("topic"))
+
+
+def _topic_vocabularies(usage: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The words that mark each cluster as a whole, with the ``share`` of their surprise that lies in it."""
+    words = usage.join(clusters, _SURGE).groupBy("topic", "term")
+    pooled = words.agg(F.sum("uses").alias("uses"), F.sum("surprise").alias("surprise")).where(_is_marker())
+    share = F.col("surprise") / F.sum("surprise").over(Window.partitionBy("term"))
+    return materialize(pooled.withColumn("share", share))
+
+
+def _assign_topics(usage: DataFrame, vocabularies: DataFrame) -> DataFrame:
+    telling = vocabularies.where(F.col("share") >= MIN_TOPIC_SHARE).select("term", "topic", "share")
+    fits = usage.join(telling, "term").groupBy(*_SURGE, "topic").agg(
+        F.sum("surprise").alias("explained"), F.sum(F.col("surprise") * F.col("share")).alias("fit")
+    )
+    good = fits.where(F.col("explained") >= MIN_MARKER_SURPRISE).groupBy(*_SURGE)
+    return materialize(good.agg(F.max_by("topic", "fit").alias("topic")))
 
 
-def _label_topics(members: DataFrame, marks: DataFrame, terms_shown: int) -> DataFrame:
-    words = marks.join(members, _SURGE).groupBy("topic", "term").agg(F.sum("surprise").alias("surprise"))
-    labels = _leading_terms(words, ["topic"], terms_shown, F.sum("surprise").alias("strength"))
+def _label_topics(members: DataFrame, vocabularies: DataFrame, terms_shown: int) -> DataFrame:
+    labels = _leading_terms(vocabularies, ["topic"], terms_shown, F.sum("surprise").alias("strength"))
     numbered = with_rank(labels, [F.desc("strength"), F.asc("terms")], "topic_id")
     sizes = members.groupBy("topic").agg(F.count("*").alias("topic_surges"))
     return members.join(numbered.join(sizes, "topic"), "topic").select(

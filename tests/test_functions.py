@@ -100,10 +100,10 @@ def test_least_trending_count_agrees_with_the_trend_test(spark, rule):
     assert evaluate(spark, rates.least_trending_count, [0.0, None, math.inf], "double") == [None] * 3
 
 
-@pytest.mark.parametrize("times_the_mean", [1.2, 2, 50])
+@pytest.mark.parametrize("times_the_mean", [0.5, 0.99, 1, 1.0001, 1.2, 2, 50])
 def test_poisson_tail_matches_a_direct_sum(spark, times_the_mean):
     counts = [1, 2, 19, 20, 21, 22, 60, 200]
-    found = evaluate(spark, lambda n: poisson.upper_tail(n, n / times_the_mean, 1.2), counts, "long")
+    found = evaluate(spark, lambda n: poisson.upper_tail(n, n / times_the_mean), counts, "long")
     for count, tail in zip(counts, found):
         mean = count / times_the_mean
         terms = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(count, count + 999))

@@ -189,3 +189,24 @@ def test_planted_topics_are_recovered(spark):
     for row in rows:
         theme = set(themes[int(row.subreddit[1:]) % 3])
         assert set(row.surge_terms.split()) == set(row.topic_terms.split()) == theme
+
+
+def test_overlapping_topics_with_long_vocabularies_are_told_apart(spark):
+    # Made-up talk: each theme has 40 words and shares ten with the next. Some surges are tiny.
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(160)]
+    filler, themes = words[130:], [words[30 * n : 30 * n + 40] for n in range(4)]
+    comments = [("chatter", rng.sample(filler, 3)) for _ in range(8000)]
+    for n in range(32):
+        size = 40 if n < 24 else 4
+        comments += [(f"s{n}", rng.sample(filler, 3) + rng.sample(themes[n % 4], 3)) for _ in range(size)]
+    comments += [("s32", rng.sample(filler, 3)) for _ in range(40)]
+    events = [event(n, name, 0, body=" ".join(words)) for n, (name, words) in enumerate(comments)]
+    baseline = frame(spark, "stored_baseline", [usual(f"s{n}", 12.0) for n in range(33)])
+
+    surges = describe_surges(frame(spark, "live_events", events), baseline)
+    rows = {int(row.subreddit[1:]): row for row in surges.collect()}
+    assert rows.pop(32).topic_id is None
+    assert len({row.topic_id for row in rows.values()}) == 4
+    for n, row in rows.items():
+        assert row.topic_id == rows[n % 4].topic_id and set(row.topic_terms.split()) <= set(themes[n % 4])
