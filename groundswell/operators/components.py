@@ -1,6 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
 import itertools
+import math
 import sys
 from collections.abc import Iterator
 
@@ -18,6 +19,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A task holds no more than this many Arrow batches of edges at a time.
 BATCHES_PER_CHUNK = 200
 
+# Tasks with fewer edges are combined, since a task contracts the more the more it sees.
+MIN_EDGES_PER_TASK = 250_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the undirected ``left``-``right`` edges with its ``component``.
@@ -30,9 +34,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _remaining(edges)
     labels = None
     for seed in itertools.count():
-        if edges.isEmpty():
+        if not (n_edges := edges.count()):
             break
-        moves = _choose_moves(edges, seed)
+        moves = _choose_moves(edges.coalesce(math.ceil(n_edges / MIN_EDGES_PER_TASK)), seed)
         edges = _remaining(_follow(_follow(edges, "left", moves), "right", moves))
         if labels is None:
             labels = moves.withColumnRenamed("target", "component")
