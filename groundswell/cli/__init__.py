@@ -20,6 +20,7 @@ _OPTION_HELP = {
     "as_of": "the clock, in epoch seconds; by default the counters' last update",
     "csv": "the source is CSV files with headers, not a Parquet table",
     "every": "keep running and look for input every so many seconds; by default stop when none waits",
+    "format": "the Spark data source that holds the messages, such as json or kafka",
     "gap_seconds": "the longest silence within a session",
     "json": "the source is JSON envelope files, not a Parquet table",
     "key": "the column that names what may trend",
@@ -29,12 +30,12 @@ _OPTION_HELP = {
     "max_files": "take at most this many files per batch",
     "min_support": "score only keys with at least this many events in their history",
     "now": "use the real clock",
+    "options": "the options of that data source, as a JSON object",
     "order_by": "the column that orders the rows",
-    "output": "write the result to this Parquet table instead of showing its first rows",
+    "output": "write the whole result here as Parquet instead of showing its first rows",
     "ratio": "the share of rows that is history",
     "refresh_seconds": "replace the snapshot every so many seconds",
     "run_seconds": "stop after this long; by default never",
-    "same_header": "all files share one header, which allows a faster reader",
     "sent_at": "the column with each comment's send time; by default the real clock",
     "since": "the first UTC day to use, like 2024-05-20",
     "slide_seconds": "let windows overlap, with a new one every so many seconds",

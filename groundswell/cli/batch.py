@@ -14,7 +14,6 @@ from groundswell.operators import dashboard as panels
 from groundswell.operators.keyed import detect_trends
 from groundswell.operators.scoring import strongest_first
 from groundswell.plans.catalog import find_query
-from groundswell.schemas import COMMENT_FIELDS
 from groundswell.settings import (
     HISTORY_RATIO,
     MIN_SUPPORT,
@@ -25,7 +24,7 @@ from groundswell.settings import (
 from groundswell.sources.snapshot import read_snapshot
 from groundswell.sources.storage import child, require_apart
 from groundswell.sources.tables import replace_table
-from groundswell.sources.workspace import scratch_folder
+from groundswell.sources.workspace import cached
 
 ROWS_SHOWN = 50
 
@@ -44,11 +43,8 @@ def run(
     threshold: float = TREND_THRESHOLD,
 ) -> None:
     """Run everything on one export: split, baseline, publish, count and serve."""
-    if csv:
-        export = _land_all_columns(spark, export, child(work_dir, "landed"), at_least=COMMENT_FIELDS)
-        order_by = "ordinal"
     rule = TrendRule(window_seconds, min_support, threshold)
-    _show_run(run_end_to_end(spark, export, work_dir, snapshot, ratio, rule, order_by, sent_at))
+    _show_run(run_end_to_end(spark, export, work_dir, snapshot, ratio, rule, order_by, sent_at, csv))
 
 
 def land(spark: SparkSession, source: str, table: str, uploads_table: bool = False) -> None:
@@ -66,22 +62,17 @@ def split(
     ratio: float = HISTORY_RATIO,
 ) -> None:
     """Cut an export into a history and a live CSV table."""
-    require_apart(spark, export, history, live)
     if csv:
-        export, order_by = _land_all_columns(spark, export, scratch_folder(spark, "landed")), "ordinal"
-    print(ingest.split_export(spark, export, history, live, ratio, order_by))
+        print(ingest.split_csv_export(spark, export, history, live, ratio))
+    else:
+        print(ingest.split_export(spark, export, history, live, ratio, order_by))
 
 
 def baseline(
-    spark: SparkSession,
-    history: str,
-    table: str,
-    uploads_table: bool = False,
-    versioned: bool = False,
-    same_header: bool = False,
+    spark: SparkSession, history: str, table: str, uploads_table: bool = False, versioned: bool = False
 ) -> None:
     """Replace the baseline table by that of historical CSV files."""
-    baseline_jobs.rebuild_baseline(spark, history, table, uploads_table, versioned, same_header)
+    baseline_jobs.rebuild_baseline(spark, history, table, uploads_table, versioned)
 
 
 def baseline_from_archive(
@@ -110,6 +101,14 @@ def expire(spark: SparkSession, counters: str, compacted: str, as_of: int | None
     counter_jobs.compact_counters(spark, counters, compacted, int(time.time()) if now else as_of)
 
 
+def reconcile(
+    spark: SparkSession, counters: str, events: str, corrected: str, window_seconds: int = WINDOW_SECONDS
+) -> None:
+    """Write a counter table corrected from a log of events."""
+    table = counter_jobs.correct_counters(spark, counters, events, corrected, window_seconds)
+    table.groupBy("outcome").count().show()
+
+
 def quarantine_comments(spark: SparkSession, export: str, table: str) -> None:
     """Write the raw comments that cannot become events."""
     ingest.quarantine_comments(spark, export, table).groupBy("bad_field").count().show()
@@ -136,14 +135,19 @@ def serve(
     _show_run(serve_trends(spark, baseline, counters, snapshot, rule, int(time.time()) if now else as_of))
 
 
-def dashboard(spark: SparkSession, snapshot: str) -> None:
-    """Show the dashboard's panels from a snapshot."""
-    document = read_snapshot(spark, snapshot).cache()
-    _show(document.drop("results"))
-    scores = panels.flatten_snapshot(document)
-    for panel in (panels.trending_panel, panels.ratio_panel, panels.comparison_panel, panels.status_panel):
-        _show(panel(scores))
-    document.unpersist()
+def dashboard(spark: SparkSession, snapshot: str, output: str | None = None) -> None:
+    """Show the dashboard's panels from a snapshot, each from its first rank on."""
+    with cached(read_snapshot(spark, snapshot)) as document:
+        scores = panels.flatten_snapshot(document)
+        tables = {
+            "summary": document.drop("results"),
+            "trending": panels.trending_panel(scores).orderBy("ratio_rank"),
+            "ratios": panels.ratio_panel(scores).orderBy("ratio_rank"),
+            "comparison": panels.comparison_panel(scores).orderBy("ratio_rank", "series"),
+            "statuses": panels.status_panel(scores).orderBy("status_rank"),
+        }
+        for name, table in tables.items():
+            _deliver(table, snapshot, output and child(output, name))
 
 
 def keyed_trends(
@@ -178,6 +182,7 @@ COMMANDS = (
     merge_baseline,
     apply_deliveries,
     expire,
+    reconcile,
     quarantine_comments,
     quarantine_messages,
     serve,
@@ -187,12 +192,6 @@ COMMANDS = (
 )
 
 
-def _land_all_columns(spark: SparkSession, export: str, table: str, at_least: tuple[str, ...] = ()) -> str:
-    header = spark.read.csv(export, header=True, multiLine=True, escape='"').columns
-    ingest.land_exports(spark, export, table, columns=tuple(dict.fromkeys([*header, *at_least])))
-    return table
-
-
 def _deliver(result: DataFrame, source: str, output: str | None) -> None:
     if output:
         require_apart(result.sparkSession, source, output)

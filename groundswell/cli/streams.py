@@ -2,14 +2,15 @@
 
 import math
 import time
+from json import loads
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell import schemas
-from groundswell.jobs.ingest import land_exports, publish_first
+from groundswell.jobs.ingest import publish_first, read_csv_comments
 from groundswell.jobs.live import LiveDashboard
-from groundswell.operators.landing import parse_uploads
+from groundswell.operators.landing import named_fields, with_ordinal
 from groundswell.settings import (
     MIN_SUPPORT,
     REFRESH_SECONDS,
@@ -17,12 +18,12 @@ from groundswell.settings import (
     WINDOW_SECONDS,
     TrendRule,
 )
-from groundswell.sources.csv_files import watch_files
+from groundswell.sources.csv_files import watch_records
 from groundswell.sources.envelopes import stream_envelopes
+from groundswell.sources.queue import MessageQueue
 from groundswell.sources.storage import require_apart
 from groundswell.sources.stores import counter_table
 from groundswell.sources.tables import MAX_FILES_PER_BATCH, stream_parquet
-from groundswell.sources.workspace import scratch_folder
 from groundswell.streaming import activity, counting, producer, trends
 from groundswell.streaming.archive import start_archiving
 from groundswell.streaming.counting import LATENESS_SECONDS
@@ -34,6 +35,8 @@ def publish(
     comments: str,
     messages: str,
     csv: bool = False,
+    format: str = "parquet",
+    options: str = "{}",
     sent_at: str | None = None,
     limit: int | None = None,
     order_by: str = "row_no",
@@ -42,15 +45,15 @@ def publish(
 ) -> None:
     """Publish raw comments as keyed JSON messages."""
     require_apart(spark, comments, messages)
-    clock = F.col(sent_at) if sent_at else None
+    queue, clock = MessageQueue(messages, format, loads(options)), F.col(sent_at) if sent_at else None
     if not limit:
         stream = _comment_stream(spark, comments, csv, max_files)
-        print(dict(run_to_end(producer.start_publishing(stream, messages, clock, every=every))))
+        print(dict(run_to_end(producer.start_publishing(stream, queue, clock, every=every))))
     elif csv:
-        landed = land_exports(spark, comments, scratch_folder(spark, "landed"))
-        publish_first(landed, messages, limit, "ordinal", clock)
+        records = with_ordinal(read_csv_comments(spark, comments), "file_name")
+        print(publish_first(records, queue, limit, "ordinal", clock))
     else:
-        publish_first(spark.read.parquet(comments), messages, limit, order_by, clock)
+        print(publish_first(spark.read.parquet(comments), queue, limit, order_by, clock))
 
 
 def intake(
@@ -62,20 +65,22 @@ def intake(
     every: float | None = None,
 ) -> None:
     """Turn CSV exports into events as they land in a folder."""
-    files = watch_files(spark, folder, max_files, max_bytes)
-    print(dict(run_to_end(producer.start_intake(files, events, every))))
+    records = watch_records(spark, folder, max_files, max_bytes)
+    print(dict(run_to_end(producer.start_intake(records, events, every))))
 
 
 def count_messages(
     spark: SparkSession,
     messages: str,
     counters: str,
+    format: str = "parquet",
+    options: str = "{}",
     window_seconds: int = WINDOW_SECONDS,
-    lateness_seconds: int = LATENESS_SECONDS,
+    lateness_seconds: int = -1,
     every: float | None = None,
 ) -> None:
     """Count published messages into a counter table."""
-    stream, table = stream_parquet(spark, messages, schemas.MESSAGES), counter_table(spark, counters)
+    stream, table = MessageQueue(messages, format, loads(options)).stream(spark), counter_table(spark, counters)
     query = counting.start_message_counts(stream, table, window_seconds, _lateness(lateness_seconds), every)
     print(dict(run_to_end(query)))
 
@@ -126,7 +131,7 @@ def count_expiring(
     every: float | None = None,
 ) -> None:
     """Count decoded events into counters that vanish an hour after their last update."""
-    run_to_end(counting.start_expiring_counts(_event_stream(spark, events), counters, window_seconds, every=every))
+    run_to_end(counting.start_expiring_counts(_whole_backlog(spark, events), counters, window_seconds, every=every))
 
 
 def score(
@@ -138,7 +143,7 @@ def score(
     slide_seconds: int | None = None,
     min_support: int = MIN_SUPPORT,
     threshold: float = TREND_THRESHOLD,
-    lateness_seconds: int = LATENESS_SECONDS,
+    lateness_seconds: int = -1,
     every: float | None = None,
 ) -> None:
     """Keep a table of scores current as events arrive."""
@@ -159,7 +164,7 @@ def alert(
 ) -> None:
     """Append an alert whenever a subreddit begins to trend in a window."""
     rule = TrendRule(window_seconds, min_support, threshold)
-    run_to_end(trends.start_alerts(_event_stream(spark, events), baseline, alerts, rule, every))
+    run_to_end(trends.start_alerts(_whole_backlog(spark, events), baseline, alerts, rule, every))
 
 
 def archive(spark: SparkSession, events: str, table: str, every: float | None = None) -> None:
@@ -221,7 +226,7 @@ COMMANDS = (
 
 def _comment_stream(spark: SparkSession, path: str, csv: bool, max_files: int) -> DataFrame:
     if csv:
-        return parse_uploads(watch_files(spark, path, max_files))
+        return named_fields(watch_records(spark, path, max_files))
     return stream_parquet(spark, path, spark.read.parquet(path).schema, max_files)
 
 
@@ -229,5 +234,10 @@ def _event_stream(spark: SparkSession, path: str) -> DataFrame:
     return stream_parquet(spark, path, schemas.LIVE_EVENTS)
 
 
+def _whole_backlog(spark: SparkSession, path: str) -> DataFrame:
+    """For jobs that depend on the events' order: all waiting files are one batch, so their own order is free."""
+    return stream_parquet(spark, path, schemas.LIVE_EVENTS, max_files=None)
+
+
 def _lateness(seconds: int) -> int | None:
     return None if seconds < 0 else seconds

@@ -46,7 +46,6 @@ def field_value(field: Column) -> Column:
     )
 
 
-def header_places(header: Column, names: tuple[str, ...]) -> Column:
-    """For each name its place in the header record, from 0, or -1 if the header lacks it."""
-    found = F.transform(fields(header), field_value)
-    return F.array(*((F.array_position(found, name) - 1).cast("int") for name in names))
+def quoted(value: Column) -> Column:
+    """A value as a field."""
+    return F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))

@@ -1,15 +1,16 @@
-"""Upkeep of a counter table. Both jobs write a new table and leave the old one as it is."""
+"""Upkeep of a counter table. All jobs write a new table and leave the old one as it is."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groundswell.operators.counters import apply_increments, last_update, tally, unexpired
+from groundswell import schemas
+from groundswell.operators.counters import apply_increments, last_update, reconcile, tally, unexpired
 from groundswell.operators.messages import inspect_deliveries
 from groundswell.operators.payloads import accepted
 from groundswell.settings import WINDOW_SECONDS
-from groundswell.sources.ledger import merge_once, pass_on_ledger
+from groundswell.sources.ledger import merge_once, rewrite
 from groundswell.sources.storage import require_apart
 from groundswell.sources.stores import read_counters
-from groundswell.sources.tables import read_deliveries, replace_table
+from groundswell.sources.tables import read_deliveries
 
 
 def apply_deliveries(
@@ -31,7 +32,14 @@ def apply_deliveries(
 
 def compact_counters(spark: SparkSession, counters: str, output: str, as_of: int | None = None) -> DataFrame:
     """Keep the counters that are alive at the epoch ``as_of``, by default at the last update."""
-    require_apart(spark, counters, output)
-    pass_on_ledger(spark, counters, output)
     stored = read_counters(spark, counters)
-    return replace_table(unexpired(stored, last_update(stored) if as_of is None else as_of), output)
+    return rewrite(unexpired(stored, last_update(stored) if as_of is None else as_of), counters, output)
+
+
+def correct_counters(
+    spark: SparkSession, counters: str, event_log: str, output: str, window_seconds: int = WINDOW_SECONDS
+) -> DataFrame:
+    """Correct the counters of the windows that a log of events covers completely."""
+    require_apart(spark, event_log, output)
+    log = spark.read.schema(schemas.LIVE_EVENTS).parquet(event_log)
+    return rewrite(reconcile(read_counters(spark, counters), log, window_seconds), counters, output)

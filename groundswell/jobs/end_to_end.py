@@ -1,20 +1,24 @@
 """The whole application on one export, from the split to the snapshot."""
 
 import logging
+from typing import NamedTuple
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from groundswell import schemas
-from groundswell.jobs.ingest import split_export
+from groundswell.jobs.ingest import read_csv_comments, split_csv_export, split_export
 from groundswell.jobs.serving import ServingRun, serve_trends
 from groundswell.operators.baseline import comment_baseline
+from groundswell.operators.landing import named_fields
 from groundswell.operators.ordering import precedes
+from groundswell.schemas import COMMENT_FIELDS
 from groundswell.settings import DEFAULT_RULE, HISTORY_RATIO, TrendRule
 from groundswell.sources import storage
+from groundswell.sources.csv_files import watch_records
 from groundswell.sources.csv_tables import read_csv_table, stream_csv_table
+from groundswell.sources.queue import MessageQueue
 from groundswell.sources.stores import counter_table, write_baseline
-from groundswell.sources.tables import replace_table, single_row, spread_small, stream_parquet
+from groundswell.sources.tables import MAX_FILES_PER_BATCH, replace_table, single_row, spread_small
 from groundswell.streaming.counting import start_message_counts
 from groundswell.streaming.producer import start_publishing
 from groundswell.streaming.runner import run_to_end
@@ -22,6 +26,12 @@ from groundswell.streaming.runner import run_to_end
 log = logging.getLogger(__name__)
 
 
+class _Portions(NamedTuple):
+    history: DataFrame
+    live: DataFrame
+    live_stream: DataFrame
+
+
 def run_end_to_end(
     spark: SparkSession,
     export: str,
@@ -31,47 +41,59 @@ def run_end_to_end(
     rule: TrendRule = DEFAULT_RULE,
     order_by: str = "row_no",
     sent_at: str | None = "read_at",
+    csv: bool = False,
 ) -> ServingRun:
-    """Split a Parquet export, learn from its history, stream the rest and serve the last window.
+    """Split an export, learn from its history, stream the rest and serve the last window.
 
+    The export is a Parquet table in the order of ``order_by``, or with ``csv`` files in their own order.
     The column ``sent_at`` gives the send times; with None they come from the real clock.
 
     A run may be stopped anywhere and repeated with the same ``work_dir``. A finished split is kept
     and both streams resume, so nothing is counted twice. Support and threshold may change between
-    runs; what shaped the stored counts may not.
+    runs; the export's files and whatever else shaped the stored counts may not.
     """
     history, live, baseline, messages, counters, record = (
         storage.child(work_dir, name) for name in ("history", "live", "baseline", "messages", "counters", "split")
     )
-    comments = spark.read.parquet(export)
-    settings = f"{export=} rows={comments.count()} {ratio=} {order_by=} {sent_at=} {rule.window_seconds=}"
+    files = storage.fingerprint(spark, export)
+    settings = f"{export=} {files=} {csv=} {ratio=} {order_by=} {sent_at=} {rule.window_seconds=}"
     split = _recorded_split(spark, record, settings)
     if split is None:
-        report = split_export(spark, export, history, live, ratio, order_by)
+        paths = export, history, live
+        report = split_csv_export(spark, *paths, ratio) if csv else split_export(spark, *paths, ratio, order_by)
         split = Row(settings=settings, first_live=report.first_live)
-        first_live = F.lit(split.first_live).cast(comments.schema[order_by].dataType)
+        first_live = F.lit(None).cast("long") if split.first_live is None else split.first_live
         replace_table(single_row(spark, settings=settings, first_live=first_live), record)
+    if csv:
+        portions = _csv_portions(spark, history, live, sent_at)
+    else:
+        portions = _table_portions(spark.read.parquet(export), live, order_by, split.first_live)
 
-    # The export gives the same rows as the CSV portions, without reading the columns that are not needed.
-    is_history = F.lit(True) if split.first_live is None else precedes(comments, Row(**{order_by: split.first_live}))
-    write_baseline(comment_baseline(comments.where(is_history)), baseline)
-
-    clock = None if sent_at is None else F.col(sent_at)
-    stream, scan = stream_csv_table(spark, live, comments.schema), read_csv_table(spark, live, comments.schema)
-    published = run_to_end(start_publishing(spread_small(stream, order_by, scan), messages, clock))
-    counting = start_message_counts(
-        stream_parquet(spark, messages, schemas.MESSAGES),
-        counter_table(spark, counters),
-        rule.window_seconds,
-        lateness_seconds=None,
-    )
-    log.info("live portion: %s", dict(published + run_to_end(counting)))
+    write_baseline(comment_baseline(portions.history), baseline)
+    queue, clock = MessageQueue(messages), None if sent_at is None else F.col(sent_at).cast("timestamp")
+    published = run_to_end(start_publishing(portions.live_stream, queue, clock))
+    counted = run_to_end(start_message_counts(queue.stream(spark), counter_table(spark, counters), rule.window_seconds))
+    log.info("live portion: %s", dict(published + counted))
 
     # Skipped comments move the clock too, so it is read from the live portion and not the counters.
-    last_sent = None if clock is None else comments.where(~is_history).agg(F.unix_seconds(F.max(clock))).first()[0]
+    last_sent = None if clock is None else portions.live.agg(F.unix_seconds(F.max(clock))).first()[0]
     return serve_trends(spark, baseline, counters, snapshot, rule, last_sent)
 
 
+def _table_portions(export: DataFrame, live: str, order_by: str, first_live: object) -> _Portions:
+    """The export gives the same rows as its CSV portions, without reading the columns that are not needed."""
+    spark = export.sparkSession
+    is_history = F.lit(True) if first_live is None else precedes(export, Row(**{order_by: first_live}))
+    stream, scan = stream_csv_table(spark, live, export.schema), read_csv_table(spark, live, export.schema)
+    return _Portions(export.where(is_history), export.where(~is_history), spread_small(stream, order_by, scan))
+
+
+def _csv_portions(spark: SparkSession, history: str, live: str, sent_at: str | None) -> _Portions:
+    columns = COMMENT_FIELDS if sent_at in (None, *COMMENT_FIELDS) else (*COMMENT_FIELDS, sent_at)
+    stream = named_fields(watch_records(spark, live, MAX_FILES_PER_BATCH), columns)
+    return _Portions(read_csv_comments(spark, history), read_csv_comments(spark, live, columns=columns), stream)
+
+
 def _recorded_split(spark: SparkSession, record: str, settings: str) -> Row | None:
     """The split that an earlier run finished, if any. A run with other settings cannot be continued."""
     if not storage.matching(spark, storage.child(record, "part-*")):

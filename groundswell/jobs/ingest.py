@@ -7,15 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell import schemas
+from groundswell.operators import landing
 from groundswell.operators.events import first_sent, unsendable, with_send_time
-from groundswell.operators.landing import cut_into_pieces, parse_uploads, with_ordinal
 from groundswell.operators.messages import inspect_deliveries, rejected, to_messages
-from groundswell.operators.split import describe_split, find_cut
+from groundswell.operators.split import describe_split, find_cut, history_size
 from groundswell.settings import HISTORY_RATIO
-from groundswell.sources import csv_files
-from groundswell.sources.csv_tables import write_csv_table
-from groundswell.sources.storage import require_apart
+from groundswell.sources.csv_files import read_records
+from groundswell.sources.csv_tables import write_csv_export, write_csv_table
+from groundswell.sources.queue import MessageQueue
+from groundswell.sources.storage import require_apart, require_replaceable
 from groundswell.sources.tables import read_deliveries, read_uploads, replace_table
+from groundswell.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -35,21 +37,14 @@ def read_csv_comments(
     path: str,
     uploads_table: bool = False,
     columns: tuple[str, ...] = schemas.COMMENT_FIELDS,
-    whole_file_bytes: int = csv_files.WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The records of CSV exports of any size, each file read by its own header.
+    """The data records of CSV exports of any size, each file read by its own header.
 
-    ``path`` is a CSV file, folder or pattern, and records are in the order of ``file_name``, ``piece``
-    and ``record_no``. With ``uploads_table`` it is a Parquet table with one file per row, and they are
-    in the order of ``file_id`` and ``record_no``.
+    ``path`` is a CSV file, folder or pattern, and records are in the order of ``file_name`` and
+    ``record_no``. With ``uploads_table`` it is a Parquet table with one file per row, and they are in
+    the order of ``file_id`` and ``record_no``.
     """
-    if uploads_table:
-        return parse_uploads(read_uploads(spark, path).select("file_id", "content"), columns)
-
-    pieces = csv_files.read_small_files(spark, path, whole_file_bytes).withColumn("piece", F.lit(1))
-    if csv_files.has_large_files(spark, path, whole_file_bytes):
-        pieces = pieces.unionByName(cut_into_pieces(csv_files.read_large_files(spark, path, whole_file_bytes)))
-    return parse_uploads(pieces, columns)
+    return landing.named_fields(_export_records(spark, path, uploads_table), columns)
 
 
 def land_exports(
@@ -62,8 +57,37 @@ def land_exports(
     """Replace ``output`` by one Parquet table of all records, numbered in file order by ``ordinal``."""
     require_apart(spark, source, output)
     records = read_csv_comments(spark, source, uploads_table, columns)
-    numbered = with_ordinal(records, ["file_id"] if uploads_table else ["file_name", "piece"])
-    return replace_table(numbered.drop("piece"), output)
+    return replace_table(landing.with_ordinal(records, _file_column(uploads_table)), output)
+
+
+def split_csv_export(
+    spark: SparkSession,
+    source: str,
+    history_output: str,
+    live_output: str,
+    ratio: float = HISTORY_RATIO,
+    uploads_table: bool = False,
+) -> SplitReport:
+    """Write the first ``ratio`` of CSV exports' records and the rest as two CSV tables.
+
+    Both keep the records' order and have every column of every file, in order of first appearance.
+    """
+    require_apart(spark, source, history_output, live_output)
+    require_replaceable(spark, live_output)
+    records, file = _export_records(spark, source, uploads_table), _file_column(uploads_table)
+    header = landing.merged_header(records, file)
+    rows = landing.with_ordinal(landing.listed_fields(records, F.lit(header).cast("array<string>")), file)
+    # Spark's writer does not quote a carriage return, which at a record's end would pass for half a CRLF.
+    total, quote_all = rows.agg(F.count("*"), F.bool_or(F.get("fields", len(header) - 1).endswith("\r"))).first()
+    if total == 0:
+        raise ValueError(f"{source} has no rows to split")
+
+    cut = history_size(total, ratio)
+    for output, is_inside in [(history_output, F.col("ordinal") < cut), (live_output, F.col("ordinal") >= cut)]:
+        write_csv_export(rows.where(is_inside), header, output, bool(quote_all) or len(header) == 1)
+    report = SplitReport(total, cut, total - cut, cut if cut < total else None)
+    log.info("split %s: %s", source, report)
+    return report
 
 
 def split_export(
@@ -97,14 +121,19 @@ def split_export(
 
 
 def publish_first(
-    comments: DataFrame, output: str, limit: int, order_by: str = "row_no", sent_at: Column | None = None
-) -> DataFrame:
-    """Write messages for the first ``limit`` sendable comments to a new table, to try out a setup."""
-    events = with_send_time(first_sent(comments, limit, order_by), sent_at)
-    to_messages(events).write.parquet(output)
-    messages = comments.sparkSession.read.schema(schemas.MESSAGES).parquet(output)
-    log.info("sent %d comments to %s", messages.count(), output)
-    return messages
+    comments: DataFrame, queue: MessageQueue, limit: int, order_by: str = "row_no", sent_at: Column | None = None
+) -> dict[str, int]:
+    """Send the first ``limit`` sendable comments as one batch, to try out a setup.
+
+    Returns how many were ``sent``, and how many were ``skipped`` before the limit was reached.
+    """
+    chosen = materialize(first_sent(comments, limit, order_by))
+    queue.write(to_messages(with_send_time(chosen, sent_at)))
+    sent, last = chosen.agg(F.count("*"), F.max(order_by)).first()
+    passed = comments.where(F.col(order_by) < last) if sent == limit else comments
+    counts = {"sent": sent, "skipped": unsendable(passed).count()}
+    log.info("published to %s: %s", queue.path, counts)
+    return counts
 
 
 def quarantine_comments(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -117,3 +146,13 @@ def quarantine_messages(spark: SparkSession, source: str, output: str) -> DataFr
     """Replace ``output`` by the delivered messages that cannot be counted, each with its reason."""
     require_apart(spark, source, output)
     return replace_table(rejected(inspect_deliveries(read_deliveries(spark, source))).hint("rebalance"), output)
+
+
+def _export_records(spark: SparkSession, path: str, uploads_table: bool) -> DataFrame:
+    if uploads_table:
+        return landing.upload_records(read_uploads(spark, path).select("file_id", "content"))
+    return read_records(spark, path)
+
+
+def _file_column(uploads_table: bool) -> str:
+    return "file_id" if uploads_table else "file_name"

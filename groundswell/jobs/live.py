@@ -7,14 +7,13 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from groundswell import schemas
 from groundswell.jobs.serving import ServingRun, serve_trends
 from groundswell.operators.counters import last_update, unexpired
 from groundswell.settings import DEFAULT_RULE, REFRESH_SECONDS, TrendRule
+from groundswell.sources.queue import MessageQueue
 from groundswell.sources.storage import child
 from groundswell.sources.stores import counter_table
-from groundswell.sources.tables import stream_parquet
-from groundswell.streaming.counting import start_message_counts
+from groundswell.streaming.counting import LATENESS_SECONDS, start_message_counts
 from groundswell.streaming.producer import start_publishing
 
 
@@ -40,7 +39,7 @@ class LiveDashboard:
         self._snapshot = snapshot
         self._rule = rule
         self._batch_seconds = batch_seconds
-        self._messages = child(work_dir, "messages")
+        self._messages = MessageQueue(child(work_dir, "messages"))
         self._counters = counter_table(
             self._spark, child(work_dir, "counters"), prune=lambda rows: unexpired(rows, _now())
         )
@@ -50,8 +49,8 @@ class LiveDashboard:
         try:
             every = self._batch_seconds
             self._queries.append(start_publishing(self._comments, self._messages, every=every))
-            messages = stream_parquet(self._spark, self._messages, schemas.MESSAGES)
-            self._queries.append(start_message_counts(messages, self._counters, self._rule.window_seconds, every=every))
+            messages, seconds = self._messages.stream(self._spark), self._rule.window_seconds
+            self._queries.append(start_message_counts(messages, self._counters, seconds, LATENESS_SECONDS, every))
         except BaseException:
             self._stop()
             raise
@@ -85,6 +84,10 @@ class LiveDashboard:
             self.refresh()
         return self.refresh(last_update(self._counters.read()))
 
+    def counted_windows(self) -> list[int]:
+        """The starts of the windows that have counters. Expiry keeps them few."""
+        return sorted(start for (start,) in self._counters.read().select("window_start").distinct().collect())
+
     def _stop(self) -> None:
         while self._queries:
             self._queries.pop(0).stop()

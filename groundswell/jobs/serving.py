@@ -11,6 +11,7 @@ from groundswell.operators.serving import ServingView
 from groundswell.settings import DEFAULT_RULE, TrendRule
 from groundswell.sources.snapshot import read_snapshot, write_snapshot
 from groundswell.sources.stores import read_baseline, read_counters
+from groundswell.sources.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -46,10 +47,10 @@ def serve_trends(
 ) -> ServingRun:
     """Score the window that is open at ``as_of`` and replace the snapshot, even by an empty one."""
     view = open_view(spark, baseline, counters, rule, as_of)
-    run = ServingRun(view.summary().first(), view.scores())
-
-    headline = {name: run.summary[name] for name in _HEADLINE} | {"threshold": float(rule.threshold)}
-    write_snapshot(headline, run.scores, strongest_first(), snapshot)
+    with cached(view.scores()) as scores:
+        run = ServingRun(view.summary().first(), view.scores())
+        headline = {name: run.summary[name] for name in _HEADLINE} | {"threshold": float(rule.threshold)}
+        write_snapshot(headline, scores, strongest_first(), snapshot)
     log.info("published %s: %s", snapshot, run.summary.asDict())
     return run
 

@@ -1,4 +1,8 @@
-"""The very event with which a subreddit begins to trend in a window."""
+"""The very event with which a subreddit begins to trend in a window.
+
+A cell may hold much of the stream, so its events are not ranked as a whole. They are counted per
+stretch of the stream, and only the stretch in which a cell's count is reached is looked at again.
+"""
 
 import math
 
@@ -11,33 +15,56 @@ from groundswell.operators.scoring import usual_rates
 from groundswell.schemas import CELL
 from groundswell.settings import DEFAULT_RULE, TrendRule
 
+OUT_OF_ORDER = "events came after later ones, which could change an alert; start over with a new output"
+
 
-def count_arrivals(windowed_events: DataFrame) -> DataFrame:
-    """One row per ``seq_no``, with its number of ``events``, so that copies never pile up in a task."""
-    return windowed_events.groupBy(*CELL, "seq_no", "arrived_at").agg(F.count("*").alias("events"))
+def with_stretch(windowed_events: DataFrame) -> DataFrame:
+    """Number about equally large ranges of ``seq_no``, one for each shuffle partition."""
+    count = max(int(windowed_events.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2)
+    quantiles = [place / count for place in range(1, count)]
+    borders = windowed_events.approxQuantile("seq_no", quantiles, 0.25 / count) or [0.0]
+    splits = [-math.inf, *sorted(set(borders)), math.inf]
+    return Bucketizer(splits=splits, inputCol="seq_no", outputCol="stretch").transform(windowed_events)
+
+
+def count_stretches(events: DataFrame) -> DataFrame:
+    """The number of ``events`` of each cell in each stretch, and the range of their ``seq_no``."""
+    return events.groupBy(*CELL, "stretch").agg(
+        F.count("*").alias("events"), F.min("seq_no").alias("first_new"), F.max("seq_no").alias("last_new")
+    )
 
 
 def advance_cells(
-    stored: DataFrame, arrivals: DataFrame, baseline: DataFrame, rule: TrendRule = DEFAULT_RULE
+    stored: DataFrame, stretches: DataFrame, baseline: DataFrame, rule: TrendRule = DEFAULT_RULE
 ) -> DataFrame:
-    """The cells of the ``arrivals``, with their new ``comment_count`` and ``alerted`` flag.
+    """The cells of the ``stretches``, with their new ``comment_count``, ``alerted`` flag and ``last_seq_no``.
 
     Where an alert is now due, ``missing`` says which of the cell's new events raises it. The flag
     keeps a cell to one alert even if the baseline is replaced while its window is open.
+
+    The order of batches matters only to cells that alert, and only up to the batch in which they do.
+    ``last_seq_no`` stops there, and an event from before it is an error.
     """
     before, was_alerted = F.zeroifnull("comment_count"), F.col("alerted").eqNullSafe(True)
     needed = least_trending_count(F.col("baseline_per_hour"), rule)
     is_due = ~was_alerted & (before + F.col("events") >= F.col("needed")).eqNullSafe(True)
     missing = F.when(is_due, F.greatest(F.col("needed") - before, F.lit(1)))
+    last_seq_no = (
+        F.when((was_alerted | is_due) & (F.col("first_new") < F.col("last_seq_no")), F.raise_error(OUT_OF_ORDER))
+        .when(was_alerted, F.col("last_seq_no"))
+        .otherwise(F.greatest("last_seq_no", "last_new"))
+    )
+    new_range = F.min("first_new").alias("first_new"), F.max("last_new").alias("last_new")
     return (
-        arrivals.groupBy(*CELL)
-        .agg(F.sum("events").alias("events"))
+        stretches.groupBy(*CELL)
+        .agg(F.sum("events").alias("events"), *new_range)
         .join(stored, list(CELL), "left")
         .join(usual_rates(baseline, rule.min_support).withColumn("needed", needed), "subreddit", "left")
         .select(
             *CELL,
             (before + F.col("events")).alias("comment_count"),
             (was_alerted | is_due).alias("alerted"),
+            last_seq_no.alias("last_seq_no"),
             missing.alias("missing"),
             (before + missing).alias("count_at_alert"),
             count_ratio(before + missing, F.col("baseline_per_hour"), rule).alias("ratio_at_alert"),
@@ -45,17 +72,13 @@ def advance_cells(
     )
 
 
-def deciding_events(cells: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """One alert for each of the advanced ``cells`` that is due, naming its event in ``seq_no`` order.
-
-    A cell may hold much of the stream, so its events are not ranked as a whole. They are counted per
-    stretch of the stream, and only the stretch in which the count is reached is looked at closely.
-    """
-    due = cells.where(F.col("missing").isNotNull()).drop("comment_count", "alerted")
-    arrivals = _with_stretch(arrivals)
-    stretches = arrivals.groupBy(*CELL, "stretch").agg(F.sum("events").alias("events")).join(due, list(CELL))
-    candidates = arrivals.join(_where_count_is_reached(stretches, "stretch"), [*CELL, "stretch"])
-    return _where_count_is_reached(candidates, "seq_no").select(
+def deciding_events(cells: DataFrame, stretches: DataFrame, events: DataFrame) -> DataFrame:
+    """One alert for each of the advanced ``cells`` that is due, naming its event in ``seq_no`` order."""
+    alert = [*CELL, "missing", "count_at_alert", "ratio_at_alert"]
+    due = cells.where(F.col("missing").isNotNull()).select(*alert)
+    deciding = _where_count_is_reached(stretches.join(due, list(CELL)), "stretch")
+    arrivals = events.join(deciding, [*CELL, "stretch"]).groupBy(*alert, "seq_no", "arrived_at")
+    return _where_count_is_reached(arrivals.agg(F.count("*").alias("events")), "seq_no").select(
         *CELL,
         F.col("seq_no").alias("alert_seq_no"),
         F.col("arrived_at").alias("alerted_at"),
@@ -64,15 +87,6 @@ def deciding_events(cells: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
 
 
-def _with_stretch(arrivals: DataFrame) -> DataFrame:
-    """Number about equally large ranges of ``seq_no``, one for each shuffle partition."""
-    count = max(int(arrivals.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2)
-    quantiles = [place / count for place in range(1, count)]
-    borders = arrivals.approxQuantile("seq_no", quantiles, 0.25 / count) or [0.0]
-    splits = [-math.inf, *sorted(set(borders)), math.inf]
-    return Bucketizer(splits=splits, inputCol="seq_no", outputCol="stretch").transform(arrivals)
-
-
 def _where_count_is_reached(steps: DataFrame, order_by: str) -> DataFrame:
     """Each cell's step whose ``events`` use up what is ``missing``, with what was missing then."""
     passed = F.sum("events").over(Window.partitionBy(*CELL).orderBy(order_by)) - F.col("events")

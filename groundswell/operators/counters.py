@@ -20,15 +20,13 @@ def windowed(events: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFra
     return placed.where(F.col("window_start").isNotNull())
 
 
-def sliding(events: DataFrame, window_seconds: int, slide_seconds: int) -> DataFrame:
-    """Like :func:`windowed`, for windows that begin every ``slide_seconds``: one row for each that holds the event."""
-    if slide_seconds <= 0 or window_seconds % slide_seconds:
-        raise ValueError(f"a slide of {slide_seconds} s does not divide a window of {window_seconds} s")
-    latest = windowed(events, slide_seconds)
-    if slide_seconds == window_seconds:
-        return latest
-    starts = [F.try_subtract("window_start", F.lit(age)) for age in range(0, window_seconds, slide_seconds)]
-    return latest.withColumn("window_start", F.explode(F.array(*starts))).dropna(subset="window_start")
+def sliding_counts(slices: DataFrame, changed: DataFrame, window_seconds: int, slide_seconds: int) -> DataFrame:
+    """From counts per slice of ``slide_seconds``, those of the overlapping windows that hold a ``changed`` slice."""
+    starts = F.array(*(F.try_subtract("window_start", F.lit(age)) for age in range(0, window_seconds, slide_seconds)))
+    marked = slices.select(*CELL, "comment_count").union(changed.select(*CELL, F.lit(None)))
+    windows = marked.withColumn("window_start", F.explode(F.array_compact(starts))).groupBy(*CELL)
+    totals = windows.agg(F.sum("comment_count").alias("total"), F.bool_or(F.isnull("comment_count")).alias("changed"))
+    return totals.where("changed").select(*CELL, F.col("total").alias("comment_count"))
 
 
 def window_counts(events: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
@@ -79,9 +77,35 @@ def window_span() -> list[Column]:
     return [F.min("window_start").alias("first_window"), F.max("window_start").alias("last_window")]
 
 
-def within_span(cells: DataFrame, span: Row) -> DataFrame:
-    """The cells in a :func:`window_span`, as a filter that reaches the scan."""
-    return cells.where(F.col("window_start").between(F.lit(span.first_window), F.lit(span.last_window)))
+def within_span(cells: DataFrame, span: Row, margin: int = 0) -> DataFrame:
+    """The cells in a :func:`window_span`, or up to ``margin`` seconds outside, as a filter that reaches the scan."""
+    if span.first_window is None:
+        return cells.limit(0)
+    first, last = max(span.first_window - margin, -(2**63)), min(span.last_window + margin, 2**63 - 1)
+    return cells.where(F.col("window_start").between(first, last))
+
+
+def reconcile(counters: DataFrame, log: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Recount, each ``seq_no`` once, the windows that lie wholly between the log's first and last arrival.
+
+    ``outcome`` says whether a stored counter was ``confirmed``, ``corrected`` or ``unchecked``. It keeps
+    its expiry. A missing counter is ``inserted`` unless it would have expired by the end of the log.
+    """
+    arrival = F.unix_seconds("arrived_at")
+    begins, ends = (F.lit(epoch).cast("long") for epoch in log.agg(F.min(arrival), F.max(arrival)).first())
+    is_checked = F.col("window_start").between(begins, ends - window_seconds).eqNullSafe(True)
+    events = windowed(log, window_seconds).where(is_checked).select("seq_no", *CELL, "arrived_at").distinct()
+    sides = counters.alias("stored").join(tally(events, "arrived_at").alias("logged"), list(CELL), "full")
+
+    stored, logged = F.col("stored.comment_count"), F.zeroifnull("logged.comment_count")
+    outcome = F.when(~is_checked, "unchecked").when(stored.isNull(), "inserted").when(stored == logged, "confirmed")
+    return sides.where(stored.isNotNull() | (F.col("logged.expiry_time") > ends)).select(
+        *CELL,
+        stored.alias("stored_count"),
+        F.when(is_checked, logged).otherwise(stored).alias("comment_count"),
+        F.coalesce("stored.expiry_time", "logged.expiry_time").alias("expiry_time"),
+        outcome.otherwise("corrected").alias("outcome"),
+    )
 
 
 def last_update(counters: DataFrame, retention_seconds: int = RETENTION_SECONDS) -> int | None:

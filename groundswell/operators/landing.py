@@ -2,106 +2,80 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions import csv_text
-from groundswell.functions.clock import floor_div
 from groundswell.operators.ordering import with_offset
 from groundswell.schemas import COMMENT_FIELDS
 from groundswell.sources.workspace import materialize
 
-LINES_PER_PIECE = 2000
+# The widest table that Spark's CSV reader takes.
+MAX_COLUMNS = 20_480
 
 
-def parse_uploads(uploads: DataFrame, names: tuple[str, ...] = COMMENT_FIELDS) -> DataFrame:
-    """One row per data record of each row's ``content``, for a table or a stream, without a shuffle.
+def upload_records(uploads: DataFrame) -> DataFrame:
+    """Replace each row's ``content`` by its ``header``, and the ``record_no`` and text of each ``record``.
 
-    The columns ``names`` are found by header name and hold unchanged text. A value is null where its
-    field is empty, or where the header or a short record lacks it. ``record_no`` counts the records
-    from 0, and the uploads' other columns are passed on.
+    The header's own number is -1. This suits a table or a stream, and shuffles nothing.
     """
-    kept = [name for name in uploads.columns if name != "content"]
-    records = (
-        uploads.withColumn("_records", csv_text.records(csv_text.decoded(F.col("content"))))
-        .withColumn("_places", csv_text.header_places(F.get("_records", 0), names))
+    kept = uploads.drop("content").columns
+    return (
+        uploads.withColumn("records", csv_text.records(csv_text.decoded(F.col("content"))))
+        .withColumn("header", F.transform(csv_text.fields(F.get("records", 0)), csv_text.field_value))
         # A plain explode would make Spark add a test for emptiness that cuts every file up twice more.
-        .select(*kept, "_places", F.posexplode_outer("_records").alias("_number", "_record"))
-        .where(F.col("_number") > 0)
-        # Filters are not pushed through a generator. Without it, each would split the record again.
-        .withColumn("_fields", F.explode(F.array(csv_text.fields(F.col("_record")))))
+        .select(*kept, "header", F.posexplode_outer("records").alias("record_no", "record"))
+        .withColumn("record_no", (F.col("record_no") - 1).cast("long"))
     )
-    values = [
-        csv_text.field_value(F.get("_fields", F.col("_places")[index])).alias(name) for index, name in enumerate(names)
-    ]
-    return records.select(*kept, (F.col("_number") - 1).cast("long").alias("record_no"), *values)
 
 
-def cut_into_pieces(lines: DataFrame) -> DataFrame:
-    """Cut files too large for one task into numbered pieces, each a CSV ``content`` with the header.
+def named_fields(records: DataFrame, names: Sequence[str] = COMMENT_FIELDS) -> DataFrame:
+    """The data records, with the columns ``names`` in place of their header and text.
 
-    ``lines`` has ``file_name``, ``block``, ``line_no`` and ``line``. A line break ends a record only
-    after an even number of quotes, so quoting must be well-formed. Lines are first gathered without
-    regard to that. Summing the pieces' quotes then shows which begin inside a record, and each of
-    those hands its leading lines back to the piece in which that record began.
+    Columns are found by exact header name and hold unchanged text. A value is null where its field is
+    empty, or where the header or a short record lacks it.
     """
-    piece = ["file_name", "place"]
-    pieces = materialize(_gather_lines(lines))
-
-    in_order = Window.partitionBy("file_name").orderBy("place")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    has_record_start = ~F.col("begins_inside") | (F.col("odd_lines") > 0)
-    layout = materialize(
-        pieces.withColumn("begins_inside", F.zeroifnull(F.sum("odd_lines").over(earlier)) % 2 == 1).select(
-            *piece,
-            "begins_inside",
-            F.row_number().over(in_order).alias("piece"),
-            F.max(F.when(has_record_start, F.col("place"))).over(earlier).alias("owner"),
-            F.first("first_line", ignorenulls=True).over(earlier).alias("header"),
-        )
-    )
-    placed = pieces.join(layout, piece)
-    endings = materialize(
-        placed.where("begins_inside")
-        .groupBy("file_name", "owner")
-        .agg(F.array_join(_in_order("place", "lead"), "").alias("ending"))
-        .withColumnRenamed("owner", "place")
-    )
-    content = F.concat_ws("", "header", F.when(~F.col("begins_inside"), F.col("lead")), "rest", "ending")
-    return placed.join(endings, piece, "left").select("file_name", "piece", content.cast("binary").alias("content"))
+    values = (_value(F.lit(name)).alias(name) for name in names)
+    return _with_fields(records).select(*records.drop("header", "record").columns, *values)
+
+
+def listed_fields(records: DataFrame, names: Column) -> DataFrame:
+    """Like :func:`named_fields`, with the values for an array of any names in one array, ``fields``."""
+    return _with_fields(records).withColumn("fields", F.transform(names, _value)).drop("header", "record")
+
 
+def parse_uploads(uploads: DataFrame, names: Sequence[str] = COMMENT_FIELDS) -> DataFrame:
+    """The :func:`named_fields` of each row's ``content``."""
+    return named_fields(upload_records(uploads), names)
 
-def with_ordinal(records: DataFrame, upload: Sequence[str]) -> DataFrame:
-    """Replace ``record_no`` by a gapless ``ordinal`` from 0, in the order of the columns ``upload``.
 
-    Only the uploads' sizes are sorted and summed up, not their records.
+def merged_header(records: DataFrame, file: str) -> list[str]:
+    """Every column name once, in order of first appearance when the files are ordered by the column ``file``."""
+    columns = records.where(F.col("record_no") == -1).select(file, F.posexplode("header").alias("place", "name"))
+    firsts = columns.where(F.col("name") != "").groupBy("name").agg(F.min(F.struct(file, "place")).alias("first"))
+    names = [row.name for row in firsts.orderBy("first").take(MAX_COLUMNS + 1)]
+    if len(names) > MAX_COLUMNS:
+        raise ValueError(f"these files have over {MAX_COLUMNS} column names; do they lack their headers?")
+    return names
+
+
+def with_ordinal(records: DataFrame, file: str) -> DataFrame:
+    """Replace ``record_no`` by a gapless ``ordinal`` from 0, with the files in the order of the column ``file``.
+
+    The records are parsed once, into the shared folder. Only the files' sizes are sorted and summed up.
     """
-    sizes = records.groupBy(*upload).agg(F.count("*").alias("_size"))
-    offsets = materialize(with_offset(sizes, [F.col(name) for name in upload], "_size", "_offset"))
+    records = materialize(records)
+    sizes = records.groupBy(file).agg(F.count("*").alias("_size"))
+    offsets = with_offset(sizes, [F.col(file)], "_size", "_offset")
     ordinal = (F.col("_offset") + F.col("record_no")).alias("ordinal")
-    return records.join(offsets, list(upload)).select(ordinal, *records.drop("record_no").columns)
+    return records.join(offsets, file).select(ordinal, *records.drop("record_no").columns)
 
 
-def _gather_lines(lines: DataFrame) -> DataFrame:
-    """Runs of lines, each split into the ``lead`` up to its first odd number of quotes and the ``rest``."""
-    line, number = F.col("line"), F.col("line_no")
-    is_odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
-    lead_lines = F.coalesce(F.min(F.when(F.col("is_odd"), number)), F.max(number)) - F.min(number) + 1
-    return (
-        lines.withColumns({"is_odd": is_odd, "line": F.concat(line, F.lit("\n"))})
-        .groupBy("file_name", F.struct("block", floor_div(number, LINES_PER_PIECE).alias("run")).alias("place"))
-        .agg(
-            _in_order("line_no", "line").alias("lines"),
-            lead_lines.cast("int").alias("lead_lines"),
-            F.count_if("is_odd").alias("odd_lines"),
-            F.min_by(line, F.when(~line.isin("\n", "\r\n"), number)).alias("first_line"),
-        )
-        .withColumn("lead", F.array_join(F.slice("lines", 1, "lead_lines"), ""))
-        .withColumn("rest", F.array_join(F.slice("lines", F.col("lead_lines") + 1, LINES_PER_PIECE), ""))
-        .drop("lines", "lead_lines")
-    )
+def _with_fields(records: DataFrame) -> DataFrame:
+    # Filters are not pushed through a generator. Without it, each would split the record again.
+    fields = F.explode(F.array(csv_text.fields(F.col("record"))))
+    return records.where(F.col("record_no") >= 0).withColumn("fields", fields)
 
 
-def _in_order(order: str, text: str) -> Column:
-    """An aggregate for the parts of one piece or of one record."""
-    return F.sort_array(F.collect_list(F.struct(order, text)))[text]
+def _value(name: Column) -> Column:
+    return csv_text.field_value(F.get("fields", (F.array_position("header", name) - 1).cast("int")))

@@ -30,12 +30,17 @@ class Cut:
         return F.lit(True) if self.first_live is None else precedes(rows, self.first_live)
 
 
+def history_size(total_rows: int, ratio: float = HISTORY_RATIO) -> int:
+    """How many of the rows are history."""
+    _check_ratio(ratio)
+    return int(total_rows * ratio)
+
+
 def find_cut(rows: DataFrame, order_by: Sequence[str], ratio: float = HISTORY_RATIO) -> Cut:
     """Locate the cut after the first ``floor(n * ratio)`` of ``n`` rows."""
-    _check_ratio(ratio)
     keys = rows.select(*order_by)
     total = keys.count()
-    history = int(total * ratio)
+    history = history_size(total, ratio)
     return Cut(total, history, row_at(keys, history, total) if history < total else None)
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from groundswell.analysis import activity, transport
 from groundswell.functions.clock import MICROS_PER_SECOND
-from groundswell.jobs.counters import compact_counters
+from groundswell.jobs.counters import compact_counters, correct_counters
 from groundswell.operators.counters import counters_as_of
+from groundswell.sources.storage import child
 from groundswell.sources.tables import load_table, table_path
 from groundswell.sources.workspace import scratch_folder
 
@@ -20,10 +21,16 @@ def window_counts_as_of(spark: SparkSession, data_dir: str, seconds_ago: int = 1
 
 def expire_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counter store without the counters that had run out by its last update."""
-    output = scratch_folder(spark, "counters")
+    output = child(scratch_folder(spark, "expire"), "counters")
     return compact_counters(spark, table_path(data_dir, "window_counters"), output)
 
 
+def reconcile_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A faulty consumer's counter store, corrected from the event log, with what happened to each counter."""
+    stored, log = table_path(data_dir, "drifted_counters"), table_path(data_dir, "event_log")
+    return correct_counters(spark, stored, log, child(scratch_folder(spark, "reconcile"), "counters"))
+
+
 def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments, votes and authors by window, hour and day, per subreddit and for the whole site."""
     return activity.rollup(load_table(spark, data_dir, "live_events"))

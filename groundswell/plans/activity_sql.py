@@ -17,6 +17,25 @@ EXPIRE_COUNTERS = """
 SELECT * FROM window_counters WHERE expiry_time > (SELECT max(expiry_time) - 3600 FROM window_counters)
 """
 
+RECONCILE_COUNTERS = f"""
+WITH span AS (
+    SELECT min({sql.epoch("arrived_at")}) AS begins, max({sql.epoch("arrived_at")}) AS clock FROM event_log
+), logged AS (
+    SELECT subreddit, {sql.floor_to("ingested_epoch", 300)} AS window_start,
+           count(DISTINCT seq_no) AS events, max({sql.epoch("arrived_at")}) + 3600 AS expires
+    FROM event_log WHERE subreddit <> '' AND ingested_epoch IS NOT NULL GROUP BY ALL
+), cells AS (
+    SELECT *, coalesce(window_start >= begins AND window_start + 300 <= clock, false) AS checked
+    FROM drifted_counters FULL JOIN logged USING (subreddit, window_start), span
+)
+SELECT subreddit, window_start, cells.comment_count AS stored_count,
+       CASE WHEN checked THEN coalesce(events, 0) ELSE stored_count END AS comment_count,
+       coalesce(cells.expiry_time, expires) AS expiry_time,
+       CASE WHEN NOT checked THEN 'unchecked' WHEN stored_count IS NULL THEN 'inserted'
+            WHEN stored_count = coalesce(events, 0) THEN 'confirmed' ELSE 'corrected' END AS outcome
+FROM cells WHERE cells.comment_count IS NOT NULL OR checked AND expires > clock
+"""
+
 ACTIVITY_ROLLUP = f"""
 WITH {sql.CELLS}, periods AS (
     SELECT *, {sql.floor_to("ingested_epoch", "period_seconds")} AS period_start

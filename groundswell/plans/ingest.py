@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from groundswell import schemas
 from groundswell.analysis import quality
 from groundswell.jobs import ingest
-from groundswell.operators import events, split
+from groundswell.operators import events, landing, split
 from groundswell.operators.messages import from_messages
-from groundswell.session import lean_listing, session_settings
-from groundswell.sources.csv_files import watch_files
+from groundswell.sources.csv_files import read_records
 from groundswell.sources.csv_tables import read_csv_table
-from groundswell.sources.replay import restore_uploads, restored_file_id
-from groundswell.sources.tables import MAX_FILES_PER_BATCH, load_table, stream_table, table_path
+from groundswell.sources.queue import MessageQueue
+from groundswell.sources.tables import load_table, stream_table, table_path
 from groundswell.sources.workspace import scratch_folder
 from groundswell.streaming import producer
 from groundswell.streaming.runner import run_to_end
@@ -38,6 +37,19 @@ def split_history_live(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.union(live).select("row_no", "portion", *schemas.COMMENT_FIELDS, "comment_id")
 
 
+def split_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded files written as a history and a live CSV table, and read back record by record."""
+    outputs = {portion: scratch_folder(spark, portion) for portion in ("history", "live")}
+    ingest.split_csv_export(spark, table_path(data_dir, "comment_files"), *outputs.values(), uploads_table=True)
+
+    def read_back(portion: str) -> DataFrame:
+        records = read_records(spark, outputs[portion]).withColumn("names", F.col("header"))
+        rows = landing.with_ordinal(landing.listed_fields(records, F.col("names")), "file_name")
+        return rows.select(F.lit(portion), "ordinal", "names", "fields")
+
+    return read_back("history").union(read_back("live")).toDF("portion", "record_no", "header", "fields")
+
+
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the export's two portions, and the rows between which it is cut."""
     export = load_table(spark, data_dir, "raw_comments")
@@ -79,13 +91,22 @@ def publish_comment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_messages(messages, keep=["row_no"])
 
 
+def publish_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded files' records streamed into keyed JSON messages, which are then decoded again."""
+    comments = landing.parse_uploads(stream_table(spark, data_dir, "comment_files", spread_by="file_id"))
+    queue, place = MessageQueue(scratch_folder(spark, "messages")), ["file_id", "record_no"]
+    run_to_end(producer.start_publishing(comments, queue, keep=place))
+    messages = queue.read(spark, f"file_id BIGINT, record_no BIGINT, {schemas.MESSAGES}")
+    return from_messages(messages, keep=place).drop("ingested_at", "ingested_epoch")
+
+
 def stream_csv_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploads picked up from a watched folder, with a receipt for each file that has records."""
-    inbox, output = scratch_folder(spark, "inbox"), scratch_folder(spark, "intake")
-    restore_uploads(load_table(spark, data_dir, "comment_files"), inbox)
-    with session_settings(spark, lean_listing(spark)):
-        run_to_end(producer.start_intake(watch_files(spark, inbox, MAX_FILES_PER_BATCH), output))
-    file_id = restored_file_id(F.col("file_name")).alias("file_id")
+    """The uploads taken in as a stream, with a receipt for each file that has records."""
+    uploads = stream_table(spark, data_dir, "comment_files", spread_by="file_id")
+    # Names repeat among uploads, so each is known by its id.
+    files, output = uploads.withColumn("file_name", F.col("file_id").cast("string")), scratch_folder(spark, "intake")
+    run_to_end(producer.start_intake(landing.upload_records(files), output))
+    file_id = F.col("file_name").cast("long").alias("file_id")
     return producer.intake_receipts(spark, output).select(file_id, "sent", "skipped", "subreddits")
 
 

@@ -9,11 +9,11 @@ from groundswell.operators import dashboard
 from groundswell.operators.keyed import detect_trends
 from groundswell.operators.scoring import rank_trends
 from groundswell.operators.serving import ServingView, unified_totals
-from groundswell.settings import DAY, TrendRule
+from groundswell.settings import DAY, WINDOW_SECONDS, TrendRule
 from groundswell.sources.snapshot import read_snapshot
 from groundswell.sources.storage import child
 from groundswell.sources.tables import load_table, stream_table, table_path
-from groundswell.sources.workspace import scratch_folder
+from groundswell.sources.workspace import materialize, scratch_folder
 
 # An export is a sample of the traffic, so few of its subreddits would reach the default support.
 SAMPLED_EXPORT_RULE = TrendRule(min_support=10)
@@ -49,12 +49,19 @@ def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the dashboard shows once the live job, on the real clock, has taken in the whole export."""
+    """What the dashboard shows for each window of the real clock in which the live job took in the export.
+
+    The comments are sent as fast as they can be read, so these are the rates of a backlog being worked off.
+    """
     comments, snapshot = stream_table(spark, data_dir, "raw_comments", spread_by="row_no"), _snapshot_path(spark)
     baseline, work_dir = table_path(data_dir, "stored_baseline"), scratch_folder(spark, "live")
     with LiveDashboard(comments, baseline, work_dir, snapshot, batch_seconds=0) as live:
         live.catch_up()
-    return load_dashboard(spark, snapshot)
+        shown = materialize(load_dashboard(spark, snapshot))
+        for window_start in live.counted_windows()[:-1]:
+            live.refresh(window_start + WINDOW_SECONDS - 1)
+            shown = shown.union(materialize(load_dashboard(spark, snapshot)))
+    return shown
 
 
 def trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:

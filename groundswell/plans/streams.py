@@ -66,7 +66,7 @@ def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subreddit's stretches of activity without a silence of over five minutes."""
     events, output = stream_table(spark, data_dir, "live_events"), scratch_folder(spark, "sessions")
     run_to_end(activity.start_sessions(events, output))
-    return activity.session_table(spark, output).read()
+    return activity.read_sessions(spark, output)
 
 
 def approx_busiest_subreddits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def stream_trend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest score of every supported subreddit in every window."""
     events, output = stream_table(spark, data_dir, "live_events"), scratch_folder(spark, "scores")
     baseline = table_path(data_dir, "stored_baseline")
-    run_to_end(trends.start_scoring(events, baseline, output, lateness_seconds=None))
+    run_to_end(trends.start_scoring(events, baseline, output))
     scores = trends.score_table(spark, output).read()
     return scores.withColumnRenamed("comment_count", "current_5min").drop("baseline_version")
 
@@ -103,7 +103,7 @@ def stream_sliding_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trends in five-minute windows that begin every minute."""
     events, output = stream_table(spark, data_dir, "live_events"), scratch_folder(spark, "scores")
     baseline = table_path(data_dir, "stored_baseline")
-    run_to_end(trends.start_scoring(events, baseline, output, lateness_seconds=None, slide_seconds=60))
+    run_to_end(trends.start_scoring(events, baseline, output, slide_seconds=60))
     return trends.score_table(spark, output).read().where(is_trending()).select(*CELL, "comment_count", "ratio")
 
 
@@ -125,15 +125,8 @@ def stream_baseline_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline, output = scratch_folder(spark, "baseline"), scratch_folder(spark, "scores")
     baselines = history_baseline(spark, data_dir), load_table(spark, data_dir, "stored_baseline")
 
-    query = trends.start_scoring(
-        feed.stream,
-        baseline,
-        output,
-        TrendRule(min_support=0),
-        lateness_seconds=None,
-        keep_unsupported=True,
-        every=0,
-    )
+    rule = TrendRule(min_support=0)
+    query = trends.start_scoring(feed.stream, baseline, output, rule, keep_unsupported=True, every=0)
     try:
         for rates, events in zip(baselines, halves_in_time(log, "arrived_at")):
             write_baseline(rates, baseline, versioned=True)

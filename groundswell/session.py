@@ -25,6 +25,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_ONE_TASK_PER_CORE = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+
 # On a cluster, streaming state outgrows the executors' heaps.
 _CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,11 +41,6 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def lean_listing(spark: SparkSession) -> dict[str, object]:
-    """The setting that lists many small files with one task per core, and not with one per file."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-
-
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change SQL settings for the length of a ``with`` block."""
@@ -62,7 +59,7 @@ def build_session(app_name: str = "groundswell", master: str | None = None) -> S
     builder = SparkSession.builder.appName(app_name).config(map=_AT_START)
     spark = (builder.master(master) if master else builder).getOrCreate()
 
-    local_defaults = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} | lean_listing(spark)
+    local_defaults = dict.fromkeys(_ONE_TASK_PER_CORE, spark.sparkContext.defaultParallelism)
     defaults = _DEFAULTS | (local_defaults if is_local(spark) else _CLUSTER_DEFAULTS)
     submitted = spark.sparkContext.getConf()
     for name, value in defaults.items():

@@ -1,54 +1,67 @@
-"""CSV exports as they lie in storage: whole files for one task each, or lines read in parallel."""
+"""CSV exports as they lie in storage, of any size and each with its own header.
 
+Spark's CSV reader streams a file through one task and finds where its records end. It would also bind
+all files to one header and one kind of line ending, so the records are taken from it as text, and
+their fields are read by ``operators.landing`` exactly like those of uploads in a table.
+"""
+
+import csv
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groundswell.functions.csv_text import quoted
 from groundswell.sources.storage import watchable
 from groundswell.sources.tables import file_stream
 
-# A file up to this size is parsed in one piece; a larger one is spread over tasks.
-WHOLE_FILE_BYTES = 128 * 1024 * 1024
-
-_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
-
-def read_small_files(spark: SparkSession, path: str, max_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """``file_name`` and ``content`` of each file of at most ``max_bytes``."""
-    files = spark.read.format("binaryFile").load(path).where(F.col("length") <= max_bytes)
-    return files.select(F.col("_metadata.file_path").alias("file_name"), "content")
-
+# A record with several fields does not fit one column, and is handed over whole.
+_SCHEMA = "only_field STRING, record STRING"
+_OPTIONS = {"multiLine": True, "escape": '"', "lineSep": "\n", "columnNameOfCorruptRecord": "record"}
 
-def has_large_files(spark: SparkSession, path: str, max_bytes: int = WHOLE_FILE_BYTES) -> bool:
-    """Tell from the listing alone whether any file exceeds ``max_bytes``."""
-    files = spark.read.format("binaryFile").load(path)
-    return not files.where(F.col("_metadata.file_size") > max_bytes).isEmpty()
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name``, ``header``, ``record_no`` and text of each ``record``; a header's own number is -1."""
+    return _numbered(spark.read.schema(_SCHEMA).options(**_OPTIONS).csv(path))
 
-def read_large_files(spark: SparkSession, path: str, max_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The lines of the files over ``max_bytes``, in the order of ``block`` and then ``line_no``."""
-    lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_size") > max_bytes)
-    return lines.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        # Only its order within a block is used, and that is the same in every attempt of a task.
-        F.monotonically_increasing_id().alias("line_no"),
-        F.make_valid_utf8("value").alias("line"),
-    )
 
-
-def watch_files(
+def watch_records(
     spark: SparkSession, folder: str, max_files: int | None = None, max_bytes: int | None = None
 ) -> DataFrame:
-    """Stream ``file_name`` and ``content`` of the files that land anywhere below ``folder``.
+    """Stream the records, as in :func:`read_records`, of the files that land anywhere below ``folder``.
 
     A batch takes at most ``max_files`` files or about ``max_bytes``. Files must appear complete,
-    for instance by being moved in, and each must be under 2 GB.
+    for instance by being moved in.
     """
     if max_files and max_bytes:
         raise ValueError("limit the intake by files or by bytes, not by both")
-    # A moved file keeps its date, and by default Spark passes over files a week older than the newest.
-    reader = file_stream(spark, _BINARY_FILE, max_files).options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = file_stream(spark, _SCHEMA, max_files).options(recursiveFileLookup=True, **_OPTIONS)
     if max_bytes:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
-    files = reader.format("binaryFile").load(watchable(spark, folder))
-    return files.select(F.col("path").alias("file_name"), "content")
+    return _numbered(reader.csv(watchable(spark, folder)))
+
+
+def _numbered(scan: DataFrame) -> DataFrame:
+    """Such a scan never splits a file, so a task sees each file's records together and in order."""
+
+    def number_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, header, number = None, None, 0
+        for batch in batches:
+            files = pc.run_end_encode(batch["file_name"])
+            ends = files.run_ends.to_pylist()
+            for name, start, end in zip(files.values.to_pylist(), [0, *ends], ends):
+                rows = batch.slice(start, end - start)
+                if name != current:
+                    names = next(csv.reader([rows["record"][0].as_py().replace("\ufeff", "", 1)]), [])
+                    current, header, number = name, pa.scalar(names, pa.list_(pa.string())), -1
+                numbers, number = pa.array(np.arange(number, number + len(rows))), number + len(rows)
+                yield rows.append_column("header", pa.repeat(header, len(rows))).append_column("record_no", numbers)
+
+    record = F.coalesce("record", quoted(F.regexp_replace("only_field", r"\r\z", "")), F.lit(""))
+    is_empty_line = F.isnull("record") & F.col("only_field").eqNullSafe("\r")
+    records = scan.select("_metadata.file_path", F.when(~is_empty_line, record)).toDF("file_name", "record")
+    schema = "file_name STRING, record STRING, header ARRAY<STRING>, record_no BIGINT"
+    return records.dropna().mapInArrow(number_records, schema)

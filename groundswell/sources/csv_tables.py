@@ -1,8 +1,12 @@
 """CSV tables whose files all share one header, such as the two portions of a split export."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from groundswell.session import session_settings
 from groundswell.sources.storage import require_replaceable
 from groundswell.sources.tables import MAX_FILES_PER_BATCH, file_stream
 
@@ -31,20 +35,20 @@ def write_csv_table(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**_WRITING).csv(path)
 
 
+def write_csv_export(records: DataFrame, header: Sequence[str], path: str, quote_all: bool) -> None:
+    """Replace a CSV table by the ``fields`` of the records, with the files' names in the order of ``ordinal``."""
+    require_replaceable(records.sparkSession, path)
+    columns = (F.get("fields", place).alias(name) for place, name in enumerate(header))
+    with session_settings(records.sparkSession, {"spark.sql.caseSensitive": True}):
+        writer = records.orderBy("ordinal").select(*columns).write.mode("overwrite")
+        writer.options(quoteAll=quote_all, **_WRITING).csv(path)
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read what :func:`write_csv_table` wrote."""
     return spark.read.schema(schema).options(**_READING).csv(path)
 
 
-def read_uniform_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read files that share one header, as text columns, with Spark's own reader and one task per file.
-
-    Each file must keep to one kind of line ending. A file with another header fails the read.
-    """
-    options = {name: value for name, value in _READING.items() if name != "lineSep"}
-    return spark.read.options(**options).csv(path)
-
-
 def stream_csv_table(
     spark: SparkSession,
     path: str,

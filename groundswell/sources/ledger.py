@@ -1,15 +1,21 @@
 """The record of which inputs a merged table already holds.
 
-Merges add to stored totals, so applying an input twice would count it twice. Each merged table
-therefore has a ledger beside it, ``<table>.applied``, with the ids of all that went into it.
+Merges add to stored totals, so applying an input twice would count it twice. A merged table therefore
+has a ledger of ids inside its folder, where Parquet readers ignore it. Each row of the ledger marks
+which of 64 consecutive ids were applied. Rows and ledger are staged together and get the table's name
+in one rename, so that neither is ever seen without the other.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from groundswell.sources import storage
-from groundswell.sources.tables import empty_table, replace_table
+from groundswell.sources.tables import empty_table
+
+_LEDGER = "id_block BIGINT, id_bits BIGINT"
 
 
 def merge_once(
@@ -21,30 +27,55 @@ def merge_once(
 ) -> DataFrame:
     """Write ``merge`` of the inputs that the table ``source`` lacks to ``target``; read it back.
 
-    ``source`` is never changed, so a failed merge can simply be run again. The ledger is written
-    first, so a complete table is never found without one.
+    ``source`` is never changed, so a failed merge can simply be run again. Only the part of the ledger
+    within the inputs' range of ids is joined or shuffled; the rest is copied.
     """
     spark = inputs.sparkSession
     storage.require_apart(spark, source, target)
+    block = F.shiftright(id_column, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(id_column, F.lit(64)).cast("int"))
+
+    ledger = _read_ledger(spark, source)
+    nearby = elsewhere = empty_table(spark, _LEDGER)
+    if ledger is not None:
+        first, last = inputs.agg(F.min(block), F.max(block)).first()
+        in_range = F.col("id_block").between(first or 0, last or 0)
+        nearby, elsewhere = ledger.where(in_range), ledger.where(~in_range)
+        is_applied = (block == F.col("id_block")) & (bit.bitwiseAND(F.col("id_bits")) != 0)
+        inputs = inputs.join(nearby, is_applied, "left_anti")
 
-    ids = inputs.select(id_column)
-    if storage.exists(spark, _ledger_path(source)):
-        applied = spark.read.schema(ids.schema).parquet(_ledger_path(source))
-        inputs = inputs.join(applied, id_column, "left_anti")
-        ids = ids.unionByName(applied)
-    replace_table(ids.distinct(), _ledger_path(target))
-    return replace_table(merge(inputs), target)
+    marks = nearby.union(inputs.select(block, bit)).groupBy("id_block").agg(F.bit_or("id_bits").alias("id_bits"))
+    return _publish(merge(inputs), marks.union(elsewhere), target)
 
 
-def pass_on_ledger(spark: SparkSession, source: str, target: str) -> None:
-    """Give ``target``, a rewritten copy of the table ``source``, the same ledger."""
-    if storage.exists(spark, _ledger_path(source)):
-        replace_table(spark.read.parquet(_ledger_path(source)), _ledger_path(target))
-    elif storage.exists(spark, _ledger_path(target)):
-        # It describes the table that is about to be replaced.
-        schema = spark.read.parquet(_ledger_path(target)).schema
-        replace_table(empty_table(spark, schema.toDDL()), _ledger_path(target))
+def rewrite(rows: DataFrame, source: str, target: str) -> DataFrame:
+    """Write ``rows``, which hold the same inputs as the table ``source``, to ``target``; read them back."""
+    storage.require_apart(rows.sparkSession, source, target)
+    return _publish(rows, _read_ledger(rows.sparkSession, source), target)
 
 
 def _ledger_path(table: str) -> str:
-    return f"{table.rstrip('/')}.applied"
+    return storage.child(table, storage.LEDGER_FOLDER, "ids")
+
+
+def _read_ledger(spark: SparkSession, table: str) -> DataFrame | None:
+    path = _ledger_path(table)
+    return spark.read.schema(_LEDGER).parquet(path) if storage.exists(spark, path) else None
+
+
+def _publish(rows: DataFrame, ledger: DataFrame | None, target: str) -> DataFrame:
+    """An earlier table at ``target`` is kept, as ``<target>.replaced-...``."""
+    spark, name, attempt = rows.sparkSession, target.rstrip("/"), uuid.uuid4().hex
+    storage.require_replaceable(spark, target)
+    draft = storage.OwnFolder(spark, f"{name}.draft-{attempt}")
+    try:
+        rows.write.mode("append").parquet(draft.path)
+        if ledger is not None:
+            ledger.sortWithinPartitions("id_block").write.parquet(_ledger_path(draft.path))
+        if storage.exists(spark, target):
+            storage.rename(spark, target, f"{name}.replaced-{attempt}")
+        draft.move(target)
+    except Exception:
+        draft.remove()
+        raise
+    return spark.read.schema(rows.schema).parquet(target)

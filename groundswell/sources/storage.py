@@ -4,6 +4,10 @@ import os
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+# Where a merged table keeps the ids of its inputs.
+LEDGER_FOLDER = "_applied"
 
 
 def child(folder: str, *names: str) -> str:
@@ -35,6 +39,19 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(target) or [])
 
 
+def fingerprint(spark: SparkSession, path: str) -> int | None:
+    """A hash of the names, sizes and times of the files that a reader of ``path`` sees, without reading any."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder an unused name on the same file system."""
+    (files, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if files.exists(target) or not files.rename(source, target):
+        raise OSError(f"{path} could not be moved to {new_path}")
+
+
 def watchable(spark: SparkSession, path: str) -> str:
     """A path in the form that a file stream accepts, which for a single file is a pattern."""
     files, target = _locate(spark, path)
@@ -60,7 +77,7 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
     files, target = _locate(spark, path)
     entries, from_spark = (
         len(files.globStatus(_locate(spark, child(path, names))[1]) or [])
-        for names in ("[^.]*", "{part-*,_SUCCESS,_temporary}")
+        for names in ("[^.]*", f"{{part-*,_SUCCESS,_temporary,{LEDGER_FOLDER}}}")
     )
     if files.isFile(target) or entries > from_spark:
         raise ValueError(f"{path} is not an earlier output, so it will not be replaced")
@@ -95,10 +112,8 @@ class OwnFolder:
 
     def move(self, path: str) -> None:
         """Give the folder a new name on the same file system."""
-        target = _locate(self._spark, path)[1]
-        if self._files.exists(target) or not self._files.rename(self._folder, target):
-            raise OSError(f"{self.path} could not be moved to {path}")
-        self.path, self._folder = path, target
+        rename(self._spark, self.path, path)
+        self.path, self._folder = path, _locate(self._spark, path)[1]
 
     def remove(self) -> None:
         """Remove the folder with all it holds."""

@@ -20,6 +20,8 @@ _SCHEMAS = {
     "live_events": schemas.LIVE_EVENTS,
     "stored_baseline": schemas.BASELINE,
     "window_counters": schemas.COUNTERS,
+    "event_log": schemas.LIVE_EVENTS,
+    "drifted_counters": schemas.COUNTERS,
 }
 
 
@@ -73,7 +75,8 @@ def stream_parquet(
 
 def file_stream(spark: SparkSession, schema: str | StructType, max_files: int | None) -> DataStreamReader:
     """A reader that takes at most ``max_files`` files per batch, or all that wait if it is None."""
-    reader = spark.readStream.schema(schema)
+    # A moved file keeps its date, and by default Spark passes over files a week older than the newest.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "365000d")
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 

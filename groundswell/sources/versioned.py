@@ -6,10 +6,8 @@ row. A folder counts once Spark has marked it complete, which makes every batch
 a repeated batch harmless. With a table format that has ``MERGE INTO``, use that instead.
 """
 
-import itertools
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,25 +16,15 @@ from pyspark.sql.types import StructType
 from groundswell.sources import storage
 from groundswell.sources.tables import empty_table
 
-DELETED = "_deleted"
 _VERSION = "_version"
-_COMPLETE_FOLDER = re.compile(r".*/v(?P<last>\d+)-from(?P<first>\d+)(?=/_SUCCESS$)")
-
-
-@dataclass(frozen=True)
-class _Folder:
-    """Holds what the versions ``first`` to ``last`` changed, which from version 0 is the whole table."""
-
-    first: int
-    last: int
-    path: str
+_FOLDER = re.compile(r".*/v(?P<version>\d+)-(?P<kind>whole|changes)")
 
 
 class VersionedTable:
     """A keyed table with one writer, which numbers its writes upward.
 
-    When a read would touch more than ``max_folders``, an upsert merges earlier folders into its own.
-    ``prune`` may then drop rows, for instance expired ones.
+    When a read would touch more than ``max_folders``, an upsert writes the whole table instead of its
+    changes. ``prune`` may then drop rows, for instance expired ones.
     """
 
     def __init__(
@@ -46,7 +34,7 @@ class VersionedTable:
         schema: str,
         keys: Sequence[str],
         max_folders: int = 32,
-        prune: Callable[[DataFrame], DataFrame] | None = None,
+        prune: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         self.path = path
         self._spark = spark
@@ -58,12 +46,11 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Tell whether any write has begun."""
-        return bool(storage.matching(self._spark, storage.child(self.path, "v*-from*")))
+        return bool(self._listing())
 
     def latest_version(self) -> int | None:
         """The number of the last complete write, or None before the first."""
-        folders = self._folders()
-        return folders[-1].last if folders else None
+        return max(self._folders(), default=None)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before version ``before`` was written.
@@ -74,73 +61,60 @@ class VersionedTable:
         folders = self._folders(before)
         if not folders:
             return empty_table(self._spark, self._schema)
-        rows = self._newest(self._load(folders)) if len(folders) > 1 else self._load(folders)
-        return rows.where(~F.col(DELETED)).drop(_VERSION, DELETED)
+        rows = self._load(*folders.values())
+        return (self._newest(rows) if len(folders) > 1 else rows).drop(_VERSION)
+
+    def changes(self, version: int) -> DataFrame:
+        """The rows that a complete write changed."""
+        return self._load(self._folders(version + 1)[version]).where(F.col(_VERSION) == version).drop(_VERSION)
 
     def upsert(self, changes: DataFrame, version: int) -> None:
-        """Insert or replace rows by key. Rows with a true ``_deleted`` column remove their key."""
-        rows, merged = self._stamp(changes, version), self._due_for_merging(version)
-        if merged:
-            rows = self._newest(self._load(merged).unionByName(rows))
-            rows = self._prune(rows) if self._prune else rows
-        self._write(rows, merged[0].first if merged else version, version)
+        """Insert or replace rows by key."""
+        rows, earlier = self._stamp(changes, version), self._folders(version)
+        if len(earlier) < self._max_folders:
+            self._write(rows, version, "changes")
+        else:
+            self._write(self._prune(self._newest(self._load(*earlier.values()).union(rows))), version, "whole")
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Replace all rows at once; readers see either the old table or the new one."""
-        self._write(self._stamp(rows, version), 0, version)
-
-    def _folders(self, before: int | None = None) -> list[_Folder]:
-        """The complete folders that no later one includes, oldest first."""
-        markers = storage.matching(self._spark, storage.child(self.path, "v*-from*", "_SUCCESS"))
-        folders = []
-        for name in filter(None, map(_COMPLETE_FOLDER.match, reversed(markers))):
-            folder = _Folder(int(name["first"]), int(name["last"]), name[0])
-            if before is None or folder.last < before:
-                folders.insert(0, folder)
-                before = folder.first
+        self._write(self._stamp(rows, version), version, "whole")
+
+    def _listing(self) -> list[re.Match]:
+        return list(filter(None, map(_FOLDER.fullmatch, storage.matching(self._spark, storage.child(self.path, "v*")))))
+
+    def _folders(self, before: int | None = None) -> dict[int, str]:
+        """The complete folders by version, back to the last one with the whole table."""
+        folders = {}
+        for name in reversed(self._listing()):
+            version, path = int(name["version"]), name[0]
+            if (before is None or version < before) and _is_complete(self._spark, path):
+                folders[version] = path
+                if name["kind"] == "whole":
+                    break
         return folders
 
-    def _due_for_merging(self, version: int) -> list[_Folder]:
-        """A folder is spared while it spans more versions than came after it.
-
-        So a table that grows for ever rewrites each row only a logarithmic number of times. A pruned
-        table stays small, and is merged whole so that no older value of a dropped row remains.
-        """
-        folders = self._folders(version)
-        if len(folders) < self._max_folders:
-            return []
-        if self._prune:
-            return folders
-        return list(itertools.dropwhile(lambda folder: folder.last - folder.first >= version - folder.last, folders))
-
-    def _load(self, folders: list[_Folder]) -> DataFrame:
-        schema = f"{self._schema}, {_VERSION} BIGINT, {DELETED} BOOLEAN"
-        return self._spark.read.schema(schema).parquet(*(folder.path for folder in folders))
+    def _load(self, *paths: str) -> DataFrame:
+        return self._spark.read.schema(f"{self._schema}, {_VERSION} BIGINT").parquet(*paths)
 
     def _stamp(self, rows: DataFrame, version: int) -> DataFrame:
-        return rows.select(
-            *(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self._schema)),
-            F.lit(version).cast("long").alias(_VERSION),
-            (F.col(DELETED) if DELETED in rows.columns else F.lit(False)).alias(DELETED),
-        )
+        columns = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self._schema))
+        return rows.select(*columns, F.lit(version).cast("long").alias(_VERSION))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc(_VERSION)))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
-    def _write(self, rows: DataFrame, first: int, version: int) -> None:
-        path = storage.child(self.path, f"v{version:012d}-from{first}")
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        path = storage.child(self.path, f"v{version:012d}-{kind}")
         if not storage.exists(self._spark, path):
             self._own_folders[version] = storage.OwnFolder(self._spark, path)
-        write_once(rows.where(~F.col(DELETED)) if first == 0 else rows, path)
-        if first < version:
-            self._remove_superseded(before=version - self._max_folders + 1)
-
-    def _remove_superseded(self, before: int) -> None:
-        """Remove this run's folders that even a reader who began ``before`` that version does not need."""
-        needed = {folder.last for folder in self._folders(before)}
-        for version in [number for number in self._own_folders if number < before and number not in needed]:
-            self._own_folders.pop(version).remove()
+        write_once(rows, path)
+        if kind == "whole":
+            # This run's folders go once even a reader who began ``max_folders`` versions ago is past them.
+            oldest_needed = min(self._folders(version - self._max_folders + 1), default=0)
+            for outdated in [number for number in self._own_folders if number < oldest_needed]:
+                self._own_folders.pop(outdated).remove()
 
 
 def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
@@ -151,8 +125,12 @@ def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
 def write_once(rows: DataFrame, folder: str) -> None:
     """Write a micro-batch's folder, unless an earlier attempt at the batch completed it."""
     writer = rows.write.mode("overwrite")
-    if storage.exists(rows.sparkSession, storage.child(folder, "_SUCCESS")):
+    if _is_complete(rows.sparkSession, folder):
         # The batch must still be computed, because that is what commits the stream's state.
         writer.format("noop").save()
     else:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+
+
+def _is_complete(spark: SparkSession, folder: str) -> bool:
+    return storage.exists(spark, storage.child(folder, "_SUCCESS"))

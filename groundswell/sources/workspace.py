@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,9 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new folder in the shared one. It lasts until the application ends."""
-    folder = OwnFolder(spark, child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}"))
-    folder.remove_at_exit()
-    return folder.path
+    return _own_scratch_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,7 +39,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, fixes nondeterministic columns, and gives Spark the table's real size,
     which it checks before choosing to broadcast.
     """
-    spark = rows.sparkSession
-    path = child(scratch_folder(spark, "step"), "rows")
+    return _written(rows, _own_scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a large table that is removed as soon as the ``with`` block ends."""
+    folder = _own_scratch_folder(rows.sparkSession, "step")
+    try:
+        yield _written(rows, folder)
+    finally:
+        folder.remove()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a block uses more than once; a lost executor's share is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def _own_scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    folder = OwnFolder(spark, child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}"))
+    folder.remove_at_exit()
+    return folder
+
+
+def _written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    path = child(folder.path, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

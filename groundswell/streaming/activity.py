@@ -9,16 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from groundswell.operators.ordering import top_ranked
 from groundswell.operators.sessions import session_changes
 from groundswell.settings import WINDOW_SECONDS
-from groundswell.sources.versioned import DELETED, VersionedTable
+from groundswell.sources.versioned import VersionedTable
 from groundswell.streaming.runner import start_batch_sink
 
-_SESSIONS = "subreddit STRING, first_epoch BIGINT, last_epoch BIGINT, comment_count BIGINT"
+_SESSIONS = "subreddit STRING, first_epoch BIGINT, last_epoch BIGINT, comment_count BIGINT, absorbed BOOLEAN"
 _SUMMARY = "subreddit STRING, estimated_comments BIGINT, stream_comments BIGINT, undercount BIGINT"
 
 
-def session_table(spark: SparkSession, path: str) -> VersionedTable:
+def read_sessions(spark: SparkSession, path: str) -> DataFrame:
     """The sessions found so far, including those still open."""
-    return VersionedTable(spark, path, _SESSIONS, ["subreddit", "first_epoch"])
+    return _unabsorbed(_session_table(spark, path).read()).drop("absorbed")
 
 
 def start_sessions(
@@ -30,7 +30,7 @@ def start_sessions(
     all of them in every batch. Here a batch merges its events with just the stored sessions in
     reach, so open sessions are visible and an event of any lateness can still join two.
     """
-    table = session_table(events.sparkSession, output)
+    table = _session_table(events.sparkSession, output)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         first, last = batch.agg(F.min("ingested_epoch"), F.max("ingested_epoch")).first()
@@ -40,8 +40,7 @@ def start_sessions(
             (F.col("last_epoch") >= max(first - gap_seconds, -(2**63)))
             & (F.col("first_epoch") <= min(last + gap_seconds, 2**63 - 1))
         )
-        changes = session_changes(in_reach, batch, gap_seconds)
-        table.upsert(changes.withColumnRenamed("absorbed", DELETED), batch_id)
+        table.upsert(session_changes(_unabsorbed(in_reach).drop("absorbed"), batch, gap_seconds), batch_id)
 
     return start_batch_sink(events.select("subreddit", "ingested_epoch"), merge_batch, output, every)
 
@@ -88,5 +87,14 @@ def read_busiest(spark: SparkSession, path: str, share: float = 0.01) -> DataFra
     return summary.where(at_most / F.col("stream_comments") >= share).drop("undercount")
 
 
+def _session_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, _SESSIONS, ["subreddit", "first_epoch"], prune=_unabsorbed)
+
+
+def _unabsorbed(sessions: DataFrame) -> DataFrame:
+    """The sessions that have not become part of an earlier one."""
+    return sessions.where(~F.col("absorbed"))
+
+
 def _summary_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, _SUMMARY, ["subreddit"])

@@ -1,6 +1,7 @@
 """Streams counted into a counter table that serving can read while windows are still open."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,10 @@ from groundswell.settings import RETENTION_SECONDS, WINDOW_SECONDS
 from groundswell.sources.hourly_log import HourlyLog, with_folder
 from groundswell.sources.storage import child, exists
 from groundswell.sources.stores import counter_table
+from groundswell.sources.tables import single_row
 from groundswell.sources.versioned import VersionedTable, append_batch
-from groundswell.streaming.runner import PROGRESS_FOLDER, cached, start_batch_sink
+from groundswell.sources.workspace import cached
+from groundswell.streaming.runner import PROGRESS_FOLDER, start_batch_sink
 
 log = logging.getLogger(__name__)
 
@@ -25,23 +28,38 @@ LATENESS_SECONDS = 3600
 _SEEN = "fingerprint BINARY, subreddit STRING, window_start BIGINT"
 
 
-def running_counters(rows: DataFrame, clock: str, window_seconds: int, lateness_seconds: int | None) -> DataFrame:
-    """The changing counters of a stream of rows that have a ``subreddit`` and a ``window_start``.
+def start_counting(
+    rows: DataFrame,
+    clock: str,
+    table: VersionedTable,
+    open_seconds: int | None,
+    output: str,
+    every: float | None,
+    after_batch: Callable[[int], None] = lambda _: None,
+) -> StreamingQuery:
+    """Keep the counters of a stream of rows that have a ``subreddit``, a ``window_start`` and an arrival ``clock``.
 
-    A window closes once a row from ``lateness_seconds`` after its end has been seen: its state is
-    freed and later rows for it are dropped. With None every late row counts, and state grows with
-    the number of cells.
+    With ``open_seconds`` None, each batch adds its counts to the table's, so every row counts however
+    late it is and the stream holds no state. Otherwise see :func:`_closing_counters`.
     """
-    if lateness_seconds is None:
-        return counters.tally(rows, clock)
-    # Watermarks begin after epoch 0 and end with the calendar; clamping never closes a window early.
-    return (
-        rows.withColumn("opens_at", F.timestamp_seconds(within_calendar(F.col("window_start"))))
-        .withWatermark("opens_at", f"{window_seconds + lateness_seconds} seconds")
-        .groupBy(*CELL, "opens_at")
-        .agg(*counters.counter_values(clock))
-        .drop("opens_at")
-    )
+
+    def write_changes(changes: DataFrame, batch_id: int) -> None:
+        table.upsert(changes, batch_id)
+        after_batch(batch_id)
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(counters.tally(batch, clock)) as increments:
+            stored = counters.within_span(table.read(before=batch_id), increments.agg(*counters.window_span()).first())
+            write_changes(counters.raised_counters(stored, increments), batch_id)
+
+    if open_seconds is None:
+        return start_batch_sink(rows.select(*CELL, clock), add_batch, output, every)
+    return start_batch_sink(_closing_counters(rows, clock, open_seconds), write_changes, output, every)
+
+
+def time_open(window_seconds: int, lateness_seconds: int | None) -> int | None:
+    """For how long after its start a window takes rows; None is for ever."""
+    return None if lateness_seconds is None else window_seconds + lateness_seconds
 
 
 def start_event_counts(
@@ -52,9 +70,8 @@ def start_event_counts(
     every: float | None = None,
 ) -> StreamingQuery:
     """Count decoded events. Closed windows keep their counts in the table."""
-    rows = counters.windowed(events, window_seconds)
-    changes = running_counters(rows, "arrived_at", window_seconds, lateness_seconds)
-    return start_batch_sink(changes, counter_table(events.sparkSession, output).upsert, output, every)
+    rows, table = counters.windowed(events, window_seconds), counter_table(events.sparkSession, output)
+    return start_counting(rows, "arrived_at", table, time_open(window_seconds, lateness_seconds), output, every)
 
 
 def start_distinct_counts(
@@ -84,14 +101,14 @@ def start_message_counts(
     messages: DataFrame,
     table: VersionedTable,
     window_seconds: int = WINDOW_SECONDS,
-    lateness_seconds: int | None = LATENESS_SECONDS,
+    lateness_seconds: int | None = None,
     every: float | None = None,
 ) -> StreamingQuery:
     """Count keyed JSON messages. Every batch observes how many were ``processed`` and ``failed``."""
     inspected = inspect_payloads(messages, F.col("value"), F.col("timestamp"), window_seconds)
     observed = inspected.select(*CELL, "timestamp", "reason").observe("counter", *_message_counts())
-    changes = running_counters(accepted(observed), "timestamp", window_seconds, lateness_seconds)
-    return start_batch_sink(changes, table.upsert, table.path, every)
+    open_seconds = time_open(window_seconds, lateness_seconds)
+    return start_counting(accepted(observed), "timestamp", table, open_seconds, table.path, every)
 
 
 def start_delivery_counts(
@@ -136,21 +153,43 @@ def start_expiring_counts(
 ) -> StreamingQuery:
     """Keep counters that vanish ``retention_seconds`` after their last update.
 
-    ``arrived_at`` is the clock, so batches must come in its order. The table holds only the living
-    counters, which bounds its size by the retention and not by the age of the stream.
+    ``arrived_at`` is the clock. A batch may be in any order, but one that turns the clock back is refused.
+    The table holds only the living counters, which bounds its size by the retention.
     """
-    table = counter_table(events.sparkSession, output)
+    spark = events.sparkSession
+    table, clocks = counter_table(spark, output), VersionedTable(spark, child(output, "_clock"), "clock BIGINT", [])
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        clock = batch.agg(F.unix_seconds(F.max("arrived_at"))).first()[0]
-        if clock is not None:
-            stored = table.read(before=batch_id)
-            updated = counters.count_with_expiry(stored, batch, window_seconds, retention_seconds)
-            table.replace(counters.unexpired(updated, clock), batch_id)
+        begins, clock = batch.agg(F.unix_seconds(F.min("arrived_at")), F.unix_seconds(F.max("arrived_at"))).first()
+        if clock is None:
+            return
+        if not clocks.read(before=batch_id).where(F.col("clock") > begins).isEmpty():
+            raise ValueError(f"events that arrived at {begins} came after later ones; start over with a new output")
+        updated = counters.count_with_expiry(table.read(before=batch_id), batch, window_seconds, retention_seconds)
+        table.replace(counters.unexpired(updated, clock), batch_id)
+        clocks.replace(single_row(spark, clock=clock), batch_id)
 
     needed = events.select("subreddit", "ingested_epoch", "arrived_at")
     return start_batch_sink(needed, count_batch, output, every)
 
 
+def _closing_counters(rows: DataFrame, clock: str, open_seconds: int) -> DataFrame:
+    """The changing counters, where a window's state is freed and later rows are dropped after ``open_seconds``.
+
+    Time passes with the windows seen, but never beyond the arrival clock, so that a row stamped in the
+    future closes nothing. Watermarks begin after epoch 0 and end with the calendar.
+    """
+
+    def instant(epoch: Column) -> Column:
+        return F.timestamp_seconds(within_calendar(epoch))
+
+    timed = rows.withColumn("reached", instant(F.least("window_start", F.unix_seconds(clock))))
+    timed = timed.withWatermark("reached", f"{open_seconds} seconds")
+    # The metadata makes Spark hold the watermark against each window's start.
+    opens_at = instant(F.col("window_start")).alias("opens_at", metadata=timed.schema["reached"].metadata)
+    cells = timed.select(*CELL, clock, opens_at).groupBy(*CELL, "opens_at")
+    return cells.agg(*counters.counter_values(clock)).drop("opens_at")
+
+
 def _message_counts() -> list[Column]:
     return [F.count_if(F.col("reason").isNull()).alias("processed"), F.count("reason").alias("failed")]

@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from groundswell import schemas
 from groundswell.operators.events import clean_fields, with_send_time
-from groundswell.operators.landing import parse_uploads
+from groundswell.operators.landing import named_fields
 from groundswell.operators.messages import to_messages
-from groundswell.streaming.runner import start_file_sink
+from groundswell.sources.queue import MessageQueue
+from groundswell.streaming.runner import start_file_sink, start_queue_sink
 
 SENT, SKIPPED = "sent", "skipped"
 
@@ -28,21 +29,22 @@ def comment_messages(comments: DataFrame, sent_at: Column | None = None, keep: S
 
 def start_publishing(
     comments: DataFrame,
-    output: str,
+    output: MessageQueue | str,
     sent_at: Column | None = None,
     keep: Sequence[str] = (),
     every: float | None = None,
 ) -> StreamingQuery:
-    """Append the :func:`comment_messages` to a table that other streams can follow."""
-    return start_file_sink(comment_messages(comments, sent_at, keep), output, every)
+    """Send the :func:`comment_messages` to a queue; a path stands for a queue of Parquet files."""
+    queue = MessageQueue(output) if isinstance(output, str) else output
+    return start_queue_sink(comment_messages(comments, sent_at, keep), queue, every)
 
 
-def start_intake(files: DataFrame, output: str, every: float | None = None) -> StreamingQuery:
-    """Turn a stream of CSV files into events, stamped with the real clock and their ``file_name``.
+def start_intake(records: DataFrame, output: str, every: float | None = None) -> StreamingQuery:
+    """Turn a stream of CSV records into events, stamped with the real clock and their ``file_name``.
 
     The table is partitioned by ``outcome``, so skipped records are on file but cost readers nothing.
     """
-    events = _to_checked_events(parse_uploads(files), None)
+    events = _to_checked_events(named_fields(records), None)
     columns = ("file_name", *schemas.EVENT_FIELDS, "outcome")
     return start_file_sink(events.select(*columns), output, every, partition_by=["outcome"])
 

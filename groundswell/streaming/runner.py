@@ -2,13 +2,13 @@
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from groundswell.sources.queue import MessageQueue
 from groundswell.sources.replay import Feed
 from groundswell.sources.storage import child
 
@@ -29,6 +29,11 @@ def start_file_sink(
     return _start(writer, output, every)
 
 
+def start_queue_sink(messages: DataFrame, queue: MessageQueue, every: float | None) -> StreamingQuery:
+    """Send a stream to a queue: exactly once to files, and as reliably as its connector allows to any other."""
+    return _start(messages.writeStream.format(queue.format).options(**queue.sink_options), queue.path, every)
+
+
 def start_batch_sink(
     rows: DataFrame, write: Callable[[DataFrame, int], None], output: str, every: float | None
 ) -> StreamingQuery:
@@ -36,17 +41,11 @@ def start_batch_sink(
     return _start(rows.writeStream.outputMode("update").foreachBatch(write), output, every)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that a batch uses more than once; a lost executor's share is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def run_to_end(query: StreamingQuery) -> Counter:
-    """Wait until a query stops, logging each batch. Returns the totals of its observed counts."""
+    """Wait until a query stops, logging each batch. Returns the totals of its observed counts.
+
+    ``dropped`` counts what came for closed windows, with one batch's rows for one counter as one.
+    """
     totals, next_batch, finished = Counter(), 0, False
     try:
         while not finished:
@@ -70,7 +69,11 @@ def replay(instalments: Iterable[DataFrame], feed: Feed, start: Callable[[DataFr
 
 
 def _observed_counts(progress: StreamingQueryProgress) -> dict[str, int]:
-    return {name: count for row in progress.observedMetrics.values() for name, count in row.asDict().items()}
+    counts = {name: count for row in progress.observedMetrics.values() for name, count in row.asDict().items()}
+    if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+        log.warning("batch %d dropped the rows for %d counters of closed windows", progress.batchId, dropped)
+        counts["dropped"] = dropped
+    return counts
 
 
 def _start(writer: DataStreamWriter, output: str, every: float | None) -> StreamingQuery:

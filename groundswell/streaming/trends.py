@@ -5,21 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from groundswell.operators import counters
-from groundswell.operators.alerts import advance_cells, count_arrivals, deciding_events
+from groundswell.operators.alerts import advance_cells, count_stretches, deciding_events, with_stretch
 from groundswell.operators.scoring import score_counts
 from groundswell.schemas import CELL
 from groundswell.settings import DEFAULT_RULE, TrendRule
 from groundswell.sources.storage import child
-from groundswell.sources.stores import baseline_table, read_baseline
+from groundswell.sources.stores import baseline_table, counter_table, read_baseline
 from groundswell.sources.versioned import VersionedTable, append_batch
-from groundswell.streaming.counting import LATENESS_SECONDS, running_counters
-from groundswell.streaming.runner import cached, start_batch_sink
+from groundswell.sources.workspace import cached
+from groundswell.streaming.counting import start_counting, time_open
+from groundswell.streaming.runner import start_batch_sink
 
 _SCORES = (
     "subreddit STRING, window_start BIGINT, comment_count BIGINT, current_per_hour DOUBLE,"
     " baseline_per_hour DOUBLE, ratio DOUBLE, status STRING, baseline_version BIGINT"
 )
-_ALERT_CELLS = "subreddit STRING, window_start BIGINT, comment_count BIGINT, alerted BOOLEAN"
+_ALERT_CELLS = "subreddit STRING, window_start BIGINT, comment_count BIGINT, alerted BOOLEAN, last_seq_no BIGINT"
 _ALERTS = (
     "subreddit STRING, window_start BIGINT, alert_seq_no BIGINT, alerted_at TIMESTAMP,"
     " count_at_alert BIGINT, ratio_at_alert DOUBLE"
@@ -36,27 +37,35 @@ def start_scoring(
     baseline_path: str,
     output: str,
     rule: TrendRule = DEFAULT_RULE,
-    lateness_seconds: int | None = LATENESS_SECONDS,
+    lateness_seconds: int | None = None,
     slide_seconds: int | None = None,
     keep_unsupported: bool = False,
     every: float | None = None,
 ) -> StreamingQuery:
     """Score each counter that a batch changes, against the baseline as it then stands.
 
-    The stream's state holds only counts, so the baseline can be replaced at any time without
+    All counts are kept in a table inside ``output``, so the baseline can be replaced at any time without
     losing any. Scores against a versioned baseline record its ``baseline_version``.
 
     With ``slide_seconds``, overlapping windows begin that often. They catch a surge that a fixed
-    window's edge would cut into two harmless halves.
+    window's edge would cut into two harmless halves. Events are counted once, per slide, and only
+    these counts are spread over the windows.
     """
-    table = score_table(events.sparkSession, output)
+    spark, seconds, slide = events.sparkSession, rule.window_seconds, slide_seconds or rule.window_seconds
+    if slide < 0 or seconds % slide:
+        raise ValueError(f"a slide of {slide} s does not divide a window of {seconds} s")
+    scores, counts = score_table(spark, output), counter_table(spark, child(output, "_counts"))
 
-    def score_batch(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(_score(changed, baseline_path, rule, keep_unsupported), batch_id)
+    def score_batch(batch_id: int) -> None:
+        changed = counts.changes(batch_id)
+        if slide < seconds:
+            span = changed.agg(*counters.window_span()).first()
+            nearby = counters.within_span(counts.read(before=batch_id + 1), span, margin=seconds - slide)
+            changed = counters.sliding_counts(nearby, changed, seconds, slide)
+        scores.upsert(_score(changed, baseline_path, rule, keep_unsupported), batch_id)
 
-    rows = counters.sliding(events, rule.window_seconds, slide_seconds or rule.window_seconds)
-    changes = running_counters(rows, "arrived_at", rule.window_seconds, lateness_seconds)
-    return start_batch_sink(changes, score_batch, output, every)
+    rows, open_seconds = counters.windowed(events, slide), time_open(seconds, lateness_seconds)
+    return start_counting(rows, "arrived_at", counts, open_seconds, output, every, score_batch)
 
 
 def start_alerts(
@@ -68,18 +77,20 @@ def start_alerts(
 ) -> StreamingQuery:
     """Append one alert per cell, for the event that lifts its count to the threshold.
 
-    Batches must come in ``seq_no`` order. The counts so far are kept in a table inside ``output``.
+    A batch may be in any order, but one with events that could have changed an earlier batch's part in
+    an alert is refused. The counts so far are kept in a table inside ``output``.
     """
     spark = events.sparkSession
     table = VersionedTable(spark, child(output, "_cells"), _ALERT_CELLS, CELL)
 
     def alert_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(count_arrivals(batch)) as arrivals:
-            span = arrivals.agg(*counters.window_span()).first()
+        batch = with_stretch(batch)
+        with cached(count_stretches(batch)) as stretches:
+            span = stretches.agg(*counters.window_span()).first()
             stored = counters.within_span(table.read(before=batch_id), span)
-            with cached(advance_cells(stored, arrivals, read_baseline(spark, baseline_path), rule)) as cells:
+            with cached(advance_cells(stored, stretches, read_baseline(spark, baseline_path), rule)) as cells:
                 table.upsert(cells, batch_id)
-                append_batch(deciding_events(cells, arrivals), output, batch_id)
+                append_batch(deciding_events(cells, stretches, batch), output, batch_id)
 
     rows = counters.windowed(events, rule.window_seconds).select(*CELL, "seq_no", "arrived_at")
     return start_batch_sink(rows, alert_batch, output, every)

@@ -39,6 +39,7 @@ SCHEMAS = {
     },
     "events": {"event_id": _LONG, "ts": pa.timestamp("us"), "user_id": _LONG},
 }
+SCHEMAS |= {"event_log": SCHEMAS["live_events"], "drifted_counters": SCHEMAS["window_counters"]}
 
 # The last two sort one way by code point and the other way in UTF-16.
 NAMES = ["hot", "Hot", "unknown", 'a"b,c\\', *(f"club{n}" for n in range(22)), "\uff5e", "\U0001f642"]
@@ -86,6 +87,11 @@ def usual(subreddit: str, per_hour: float | None, total: int = 1000, **fields) -
     return {"subreddit": subreddit, "total_comments": total, "avg_comments_per_hour": per_hour, **fields}
 
 
+def counter(subreddit: str, window_start: int, count: int, expiry_time: int = 4600) -> dict:
+    """One stored counter."""
+    return {"subreddit": subreddit, "window_start": window_start, "comment_count": count, "expiry_time": expiry_time}
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema(SCHEMAS[name]))
 
@@ -110,6 +116,7 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
         "window_counters": _window_counters(rng),
         "events": _user_events(rng),
     }
+    tables |= {"event_log": tables["live_events"], "drifted_counters": tables["window_counters"]}
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
 
 

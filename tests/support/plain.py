@@ -10,11 +10,16 @@ from groundswell.schemas import COMMENT_FIELDS
 from tests.support.compare import stored_rows
 
 
-def csv_records(content: bytes) -> list[dict]:
+def csv_rows(content: bytes) -> list[list[str]]:
+    """The header and the records of a file."""
     csv.field_size_limit(20_000_000)
     text = io.StringIO(content.decode("utf-8-sig", "replace"), newline="")
-    header, *records = [record for record in csv.reader(text) if record] or [[]]
-    return [{name: dict(zip(header, r)).get(name) or None for name in COMMENT_FIELDS} for r in records]
+    return [record for record in csv.reader(text) if record] or [[]]
+
+
+def csv_records(content: bytes, names=COMMENT_FIELDS) -> list[dict]:
+    header, *records = csv_rows(content)
+    return [{name: dict(zip(header, r)).get(name) or None for name in names} for r in records]
 
 
 def uploaded_records(data_dir: str) -> list[dict]:

@@ -1,15 +1,19 @@
 import json
 import os
+import re
 from pathlib import Path
 
 import pytest
 
 from groundswell import cli
-from groundswell.plans import deliveries_sql, serving_sql
+from groundswell.operators.messages import from_messages
+from groundswell.plans import activity_sql, baselines_sql, deliveries_sql, ingest_sql, serving_sql, streams_sql
 from groundswell.sources.stores import read_baseline, read_counters
+from groundswell.streaming import activity, producer, trends
+from tests.support import plain
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.frames import stored
-from tests.support.odd_tables import event, message
+from tests.support.odd_tables import counter, event, message, usual
 
 
 @pytest.fixture
@@ -49,15 +53,43 @@ def test_the_layers_run_one_by_one_from_a_csv_file(command, export, tmp_path, ca
     assert "Baseline/hr" in capsys.readouterr().out
 
 
-def test_one_command_runs_all_layers_and_may_be_repeated(command, export, tmp_path):
+def test_the_dashboard_shows_the_strongest_trends_and_can_write_them_all(spark, command, tmp_path, capsys):
+    stored(tmp_path / "baseline", "stored_baseline", [usual(f"s{n}.", 1.0) for n in range(1, 81)])
+    stored(tmp_path / "counters", "window_counters", [counter(f"s{n}.", 900, n) for n in range(1, 81)])
+    command("serve ~baseline ~counters ~snapshot.json")
+    capsys.readouterr()
+    command("dashboard ~snapshot.json")
+    assert re.findall(r"s(\d+)\.", capsys.readouterr().out)[:50] == [str(n) for n in range(80, 30, -1)]
+    command("dashboard ~snapshot.json --output ~panels")
+    assert spark.read.parquet(f"{tmp_path}/panels/trending").count() == 80
+
+
+@pytest.mark.parametrize("queue", ["--format orc", '--format json --options {"compression":"gzip"}'])
+def test_messages_travel_in_the_chosen_format(spark, command, export, tmp_path, queue):
+    command(f"publish ~export.csv ~messages --csv {queue}")
+    command(f"count-messages ~messages ~counters {queue}")
+    assert any((tmp_path / "messages").glob("*.json.gz" if "json" in queue else "*.orc"))
+    counts = read_counters(spark, f"{tmp_path}/counters").select("subreddit", "comment_count")
+    assert_same_rows(counts, [("calm", 16), ("rising", 24)])
+
+
+def test_one_command_runs_all_layers_and_may_be_repeated_on_the_same_export(command, export, tmp_path, capsys):
     for _ in range(2):
         command("run ~export.csv ~work ~snapshot.json --csv --min-support 15")
         assert results(tmp_path / "snapshot.json") == [("rising", 9, "TRENDING"), ("calm", 1, "NORMAL")]
 
+    (tmp_path / "export.csv").write_text((tmp_path / "export.csv").read_text().replace("calm", "cold"))
+    with pytest.raises(SystemExit):
+        command("run ~export.csv ~work ~snapshot.json --csv --min-support 15")
+    assert "choose a new one" in capsys.readouterr().err
 
-def test_a_trial_of_the_producer_stops_at_its_limit(spark, command, export, tmp_path):
-    command("publish ~export.csv ~messages --csv --limit 3")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/messages").select("key"), [("calm",), ("rising",), ("calm",)])
+
+@pytest.mark.parametrize(("limit", "keys", "skipped"), [(2, "ab", 1), (3, "abc", 2), (4, "abc", 3)])
+def test_a_trial_of_the_producer_stops_at_its_limit(spark, command, tmp_path, capsys, limit, keys, skipped):
+    (tmp_path / "export.csv").write_text("subreddit,score\na,1\nx,inf\nb,1\nx,inf\nc,1\nx,inf\n")
+    command(f"publish ~export.csv ~messages --csv --limit {limit}")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/messages").select("key"), keys)
+    assert str({"sent": len(keys), "skipped": skipped}) in capsys.readouterr().out
 
 
 def test_a_named_query_is_written_out(spark, command, odd_dir, tmp_path):
@@ -90,31 +122,77 @@ def test_a_baseline_is_rebuilt_from_the_recent_days_of_the_archive(spark, comman
     assert_same_rows(read_baseline(spark, f"{tmp_path}/baseline").select("subreddit"), [("new",)])
 
 
+def read_plain(spark, path):
+    return spark.read.parquet(path)
+
+
+def read_scores(spark, path):
+    return trends.score_table(spark, path).read().withColumnRenamed("comment_count", "current_5min")
+
+
+def read_published(spark, path):
+    return from_messages(spark.read.parquet(path))
+
+
+KEYED = "--key user_id --time ts --order-by event_id --window-seconds 86400 --min-support 50"
+STATED_COMMANDS = {
+    "merge-baseline @stored_baseline @live_events ~out": (read_plain, baselines_sql.MERGE_LIVE_INTO_BASELINE),
+    "apply-deliveries @window_counters @deliveries ~out": (read_plain, deliveries_sql.UPSERT_COUNTER_STORE),
+    "expire @window_counters ~out": (read_plain, activity_sql.EXPIRE_COUNTERS),
+    "expire @window_counters ~out --now": (read_plain, "FROM window_counters LIMIT 0"),
+    "reconcile @drifted_counters @event_log ~out": (read_plain, activity_sql.RECONCILE_COUNTERS),
+    "quarantine-comments @raw_comments ~out": (read_plain, ingest_sql.SKIPPED_COMMENTS),
+    "quarantine-messages @deliveries ~out": (read_plain, deliveries_sql.REJECTED_MESSAGES),
+    f"keyed-trends @events {KEYED} --output ~out": (read_plain, serving_sql.KEYED_EVENT_TRENDS),
+    "publish @raw_comments ~out --sent-at read_at": (
+        read_published,
+        f"SELECT * EXCLUDE row_no FROM ({ingest_sql.PUBLISH_COMMENT_STREAM})",
+    ),
+    "count-events @live_events ~out --lateness-seconds -1": (
+        read_counters,
+        f"SELECT * EXCLUDE count_at_stop FROM ({streams_sql.STREAM_WINDOW_COUNTS})",
+    ),
+    "count-distinct @live_events ~out": (read_counters, streams_sql.STREAM_DEDUP_COUNTS),
+    "count-expiring @live_events ~out": (read_counters, streams_sql.STREAM_COUNTER_RETENTION),
+    "score @live_events @stored_baseline ~out": (read_scores, streams_sql.STREAM_TREND_SCORES),
+    "alert @live_events @stored_baseline ~out": (trends.read_alerts, streams_sql.STREAM_TREND_ALERTS),
+    "sessions @live_events ~out": (activity.read_sessions, streams_sql.STREAM_ACTIVITY_SESSIONS),
+}
+
+
+@pytest.mark.parametrize("line", STATED_COMMANDS)
+def test_a_command_writes_the_rows_that_its_sql_states(spark, command, odd_dir, tmp_path, line):
+    read, statement = STATED_COMMANDS[line]
+    command(line)
+    expected = run_sql(statement, odd_dir)
+    assert_same_rows(read(spark, f"{tmp_path}/out").select(*expected.column_names), expected)
+
+
 @pytest.mark.parametrize(
-    "line",
+    ("line", "read", "expected"),
     [
-        "land @comment_files ~out --uploads-table",
-        "merge-baseline @stored_baseline @live_events ~out",
-        "apply-deliveries @window_counters @deliveries ~out",
-        "expire @window_counters ~out --now",
-        "quarantine-comments @raw_comments ~out",
-        "quarantine-messages @deliveries ~out",
-        "keyed-trends @events --key user_id --time ts --order-by event_id --min-support 5 --output ~out",
-        "publish @raw_comments ~out --sent-at read_at",
-        "intake ~export.csv ~out --max-files 1",
-        "count-events @live_events ~out --lateness-seconds -1",
-        "count-distinct @live_events ~out",
-        "count-expiring @live_events ~out",
-        "score @live_events @stored_baseline ~out",
-        "score @live_events @stored_baseline ~out --slide-seconds 100",
-        "alert @live_events @stored_baseline ~out --threshold 3",
-        "sessions @live_events ~out --gap-seconds 60",
-        "busiest @live_events ~out",
+        ("score ~events ~baseline ~out --slide-seconds 150", read_scores, [(150, 2), (300, 3), (450, 1)]),
+        ("score ~events ~baseline ~out --lateness-seconds 60", read_scores, [(300, 3)]),
+        ("alert ~events ~baseline ~out --threshold 3", trends.read_alerts, [(300, 9)]),
+        ("sessions ~events ~out --gap-seconds 60", activity.read_sessions, [(300, 360), (500, 500)]),
+        ("busiest ~events ~out", activity.read_busiest, [(3, 3)]),
     ],
 )
-def test_the_other_commands_write_their_output(command, export, tmp_path, line):
+def test_options_reach_the_streams(spark, command, tmp_path, line, read, expected):
+    stored(tmp_path / "events", "live_events", [event(7, "a", 300), event(8, "a", 360), event(9, "a", 500)])
+    stored(tmp_path / "baseline", "stored_baseline", [usual("a", 12.0)])
     command(line)
-    assert any((tmp_path / "out").rglob("*.parquet"))
+    assert_same_rows([row[1:3] for row in read(spark, f"{tmp_path}/out").collect()], expected)
+
+
+def test_exports_are_landed_and_taken_in(spark, command, export, odd_dir, tmp_path):
+    command("land @comment_files ~landed --uploads-table")
+    expected = [(n, *record.values()) for n, record in enumerate(plain.uploaded_records(odd_dir))]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/landed"), expected)
+
+    command("intake ~export.csv ~events --max-files 1")
+    counts = producer.read_intake(spark, f"{tmp_path}/events").groupBy("subreddit").count()
+    assert_same_rows(counts, [("calm", 16), ("rising", 24)])
 
 
 def test_the_live_command_stops_when_its_time_is_up(spark, command, tmp_path):

@@ -1,10 +1,13 @@
 import json
 import logging
+import math
 import time
+from collections import Counter
 from pathlib import Path
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 
 from groundswell import TrendRule
 from groundswell.jobs import end_to_end
@@ -15,15 +18,13 @@ from groundswell.jobs.live import LiveDashboard
 from groundswell.jobs.serving import load_dashboard, serve_trends
 from groundswell.operators import dashboard
 from groundswell.operators.keyed import detect_trends
-from groundswell.plans import baselines_sql, deliveries_sql, serving_sql
+from groundswell.plans import baselines_sql, deliveries_sql, serving, serving_sql
+from groundswell.sources import storage
 from groundswell.sources.tables import table_path
-from tests.support.compare import assert_same_rows, run_sql, stored_rows
+from tests.support import plain
+from tests.support.compare import assert_same_rows, run_sql, stored_rows, tuples
 from tests.support.frames import Inbox, stored
-from tests.support.odd_tables import usual
-
-
-def counter(name, window_start, count, expiry_time=4600):
-    return {"subreddit": name, "window_start": window_start, "comment_count": count, "expiry_time": expiry_time}
+from tests.support.odd_tables import counter, instant, message, usual
 
 
 @pytest.fixture
@@ -109,6 +110,34 @@ def test_deliveries_that_were_applied_before_change_nothing(spark, odd_dir, tmp_
     assert_same_rows(merged.select("outcome").distinct(), [("unchanged",)])
 
 
+@pytest.mark.parametrize("failure", ["planning", "rows", "ledger", "publishing"])
+def test_a_failed_merge_leaves_its_target_with_rows_and_ledger_that_agree(spark, tmp_path, monkeypatch, failure):
+    def deliveries(name, ids):
+        records = {n: [message({"subreddit": f"s{n}"})] for n in ids}
+        rows = [{"delivery_id": n, "received_at": instant(0), "records": records[n]} for n in ids]
+        return stored(tmp_path / name, "deliveries", rows)
+
+    def write_or_fail(writer, path, write=DataFrameWriter.parquet):
+        write(writer, path)
+        if failure == ("ledger" if storage.LEDGER_FOLDER in path else "rows"):
+            raise OSError
+
+    def fail(*_):
+        raise OSError
+
+    empty, target = stored(tmp_path / "empty", "window_counters", []), str(tmp_path / "target")
+    apply_deliveries(spark, empty, deliveries("first", [-1, 63, 2**62]), target)
+    with monkeypatch.context() as patch, pytest.raises((AnalysisException, OSError)):
+        patch.setattr(DataFrameWriter, "parquet", write_or_fail)
+        patch.setattr(storage, "rename", fail)
+        source = f"{empty}-mistyped" if failure == "planning" else empty
+        apply_deliveries(spark, source, deliveries("next", [2]), target)
+
+    merged = apply_deliveries(spark, target, deliveries("all", [-1, 2, 63, 2**62]), str(tmp_path / "merged"))
+    assert_same_rows(merged.select("subreddit", "comment_count"), [(f"s{n}", 1) for n in (-1, 2, 63, 2**62)])
+    assert not list(tmp_path.glob("*draft*"))
+
+
 def test_overlapping_instalments_merge_to_the_same_baseline(spark, odd_dir, tmp_path):
     events, baseline = stored_rows(odd_dir, "live_events"), table_path(odd_dir, "stored_baseline")
     for n, overlapping in enumerate([events[:1500], events[1000:]]):
@@ -158,17 +187,12 @@ def test_baseline_job_reads_a_csv_file_and_reports_the_busiest(spark, tmp_path,
     assert baseline.count() == 4
 
 
-def test_the_faster_reader_gives_the_same_baseline_and_refuses_mixed_headers(spark, odd_dir, tmp_path):
+def test_the_history_of_a_split_gives_the_baseline_also_beside_another_header(spark, odd_dir, tmp_path):
     history, live, output = (str(tmp_path / name) for name in ("history", "live", "baseline"))
     split_export(spark, table_path(odd_dir, "raw_comments"), history, live)
-    for same_header in (False, True):
-        baseline = rebuild_baseline(spark, history, output, same_header=same_header)
-        assert_same_rows(baseline, run_sql(baselines_sql.HISTORY_BASELINE, odd_dir))
-
-    Path(history, "stray.csv").write_text("created_utc,subreddit\n1,a\n")
-    with pytest.raises(Exception, match="CSV header"):
-        rebuild_baseline(spark, history, output, same_header=True)
-    assert_same_rows(baseline, run_sql(baselines_sql.HISTORY_BASELINE, odd_dir))
+    Path(history, "stray.csv").write_text("created_utc,subreddit\n1,stray\n")
+    expected = [*tuples(run_sql(baselines_sql.HISTORY_BASELINE, odd_dir)), ("stray", 1, 1, 1, 0.0, 10000.0)]
+    assert_same_rows(rebuild_baseline(spark, history, output), expected)
 
 
 @pytest.mark.parametrize("stage", ["write_baseline", "start_message_counts", "serve_trends"])
@@ -214,6 +238,17 @@ def test_the_live_dashboard_follows_new_comments_and_resumes(spark, stores, tmp_
         assert shown() == {}
 
 
+def test_the_live_dashboard_shows_every_sendable_comment_of_a_supported_subreddit(spark, odd_dir):
+    supported = {row["subreddit"] for row in stored_rows(odd_dir, "stored_baseline") if row["total_comments"] >= 1000}
+    names = (
+        (row["subreddit"] or "unknown").strip()
+        for row in stored_rows(odd_dir, "raw_comments")
+        if not any(math.isinf(plain.live_number(row[field])) for field in ("created_utc", "score"))
+    )
+    shown = serving.live_dashboard_refresh(spark, odd_dir).groupBy("subreddit").sum("current_5min")
+    assert_same_rows(shown, Counter(name for name in names if name and name in supported).items())
+
+
 def test_trends_are_detected_for_any_key_and_time_column(spark):
     history = [(page, 600 * n) for page in ("calm", "rising") for n in range(7)]
     live = [("calm", 7200)] + [("rising", 7200 + n) for n in range(5)]

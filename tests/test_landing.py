@@ -7,11 +7,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from groundswell.jobs.ingest import land_exports, read_csv_comments
+from groundswell.jobs.ingest import land_exports, read_csv_comments, split_csv_export
 from groundswell.operators import landing
 from groundswell.plans import baselines, ingest
 from groundswell.session import session_settings
+from groundswell.sources.csv_files import watch_records
 from groundswell.sources.csv_tables import read_csv_table, write_csv_table
+from groundswell.streaming.runner import run_to_end, start_file_sink
 from tests.support import plain
 from tests.support.compare import assert_same_rows, stored_rows, tuples
 from tests.support.frames import frame
@@ -22,6 +24,11 @@ def parse(spark, content: bytes) -> list[tuple]:
     return [tuple(row) for row in landing.parse_uploads(uploads).select("subreddit", "body").collect()]
 
 
+def parse_file(spark, folder, content: bytes) -> list[tuple]:
+    (folder / "export.csv").write_bytes(content)
+    return tuples(read_csv_comments(spark, str(folder)).select("subreddit", "body"))
+
+
 def grouped(records, key):
     groups = defaultdict(list)
     for record in records:
@@ -55,6 +62,39 @@ def test_intake_gives_a_receipt_for_each_file_with_records(spark, any_dir):
     assert_same_rows(ingest.stream_csv_intake(spark, any_dir), expected)
 
 
+def test_every_sendable_record_is_published_under_its_place_in_its_file(spark, any_dir):
+    expected = []
+    for file_id, records in grouped(plain.uploaded_records(any_dir), "file_id").items():
+        for place, record in enumerate(records):
+            numbers = [plain.live_number(record[field]) for field in ("created_utc", "score")]
+            name, body = (record["subreddit"] or "unknown").strip(), (record["body"] or "")[:500]
+            if not any(map(math.isinf, numbers)):
+                whole = [int(number) if -(2**63) <= number < 2**63 else None for number in numbers]
+                author = record["author"] or "unknown"
+                expected.append((file_id, place, name[:256] or "default", name, body, *whole, author))
+    assert_same_rows(ingest.publish_csv_exports(spark, any_dir), expected)
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+def test_a_split_keeps_every_column_and_the_order_of_the_records(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    files = [file["content"] for file in sorted(stored_rows(data_dir, "comment_files"), key=lambda f: f["file_id"])]
+    header = list(dict.fromkeys(name for content in files for name in plain.csv_rows(content)[0]))
+    records = [list(record.values()) for content in files for record in plain.csv_records(content, header)]
+    portions = {"history": records[: len(records) * 3 // 4], "live": records[len(records) * 3 // 4 :]}
+    expected = [(name, n, header, fields) for name, portion in portions.items() for n, fields in enumerate(portion)]
+    assert_same_rows(ingest.split_csv_exports(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("content", [b'only\n1\n""\n3\n""\n', b'ordinal,a.b\n1,"x\r"\n2,\n3,"\r\n"\n4,z\n'])
+def test_any_csv_reader_finds_the_records_of_a_split(spark, tmp_path, content):
+    (tmp_path / "in.csv").write_bytes(content)
+    split_csv_export(spark, *(str(tmp_path / name) for name in ("in.csv", "history", "live")))
+    files = [plain.csv_rows(path.read_bytes()) for path in sorted(tmp_path.glob("*/part-*.csv"))]
+    header, *records = plain.csv_rows(content)
+    assert all(rows[0] == header for rows in files) and [r for rows in files for r in rows[1:]] == records
+
+
 @pytest.mark.parametrize(
     ("content", "expected"),
     [
@@ -66,34 +106,44 @@ def test_intake_gives_a_receipt_for_each_file_with_records(spark, any_dir):
         (b"subreddit,body\n#a, \n", [("#a", " ")]),
     ],
 )
-def test_corners_of_the_format(spark, content, expected):
-    assert parse(spark, content) == expected
+def test_corners_of_the_format(spark, tmp_path, content, expected):
+    assert parse(spark, content) == parse_file(spark, tmp_path, content) == expected
 
 
-def test_a_field_of_ten_million_characters_is_kept_whole(spark):
+def test_a_field_of_ten_million_characters_is_kept_whole(spark, tmp_path):
     body = 'a",\n' * 2_500_000
     content = f'subreddit,body\na,"{body.replace('"', '""')}"\nb,c\n'.encode()
-    assert parse(spark, content) == [("a", body), ("b", "c")]
+    assert parse(spark, content) == parse_file(spark, tmp_path, content) == [("a", body), ("b", "c")]
 
 
-@pytest.mark.parametrize(("block_bytes", "lines_per_piece"), [(61, 1000), (4000, 3), (4000, 1)])
-def test_large_files_give_the_same_records(spark, odd_dir, tmp_path, monkeypatch, block_bytes, lines_per_piece):
-    contents = sorted((file["content"] for file in stored_rows(odd_dir, "comment_files")), key=len)[:9]
+@pytest.mark.parametrize("block_bytes", [61, 10**8])
+def test_stored_files_give_the_same_records_as_uploads(spark, odd_dir, tmp_path, block_bytes):
+    # Java takes an encoded surrogate for one invalid sequence, and Python for three.
+    contents = [file["content"].replace(b"\xed\xa0\x80", b"\xff") for file in stored_rows(odd_dir, "comment_files")]
     contents.append(b'\xef\xbb\xbf"body",subreddit\n"' + b'spans ""many"" blocks\r\n\n' * 40 + b'",a\nb,c')
     for number, content in enumerate(contents):
-        (tmp_path / f"{number}.csv").write_bytes(content)
-
-    monkeypatch.setattr(landing, "LINES_PER_PIECE", lines_per_piece)
-    tiny_blocks = {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.openCostInBytes": 0}
-    with session_settings(spark, tiny_blocks):
-        records = read_csv_comments(spark, str(tmp_path), whole_file_bytes=20)
-    assert tuples(records.orderBy("file_name", "piece", "record_no").drop("piece", "record_no")) == [
-        (f"file:{tmp_path}/{number}.csv", *record.values())
+        (tmp_path / f"{number:02}.csv").write_bytes(content)
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        found = tuples(read_csv_comments(spark, str(tmp_path)).orderBy("file_name", "record_no").drop("record_no"))
+    assert found == [
+        (f"file:{tmp_path}/{number:02}.csv", *record.values())
         for number, content in enumerate(contents)
         for record in plain.csv_records(content)
     ]
 
 
+def test_a_stray_quote_does_not_shift_the_records_of_a_long_file(spark, tmp_path):
+    body = "line one\r\nfake,record " * 20
+    (tmp_path / "long.csv").write_bytes(('subreddit,body\na,5" disk\n' + f'b,"{body}"\n' * 9000).encode())
+    expected = [(0, "a", '5" disk'), *((n, "b", body) for n in range(1, 9001))]
+
+    stream = landing.named_fields(watch_records(spark, f"{tmp_path}/long.csv"))
+    run_to_end(start_file_sink(stream, f"{tmp_path}/out", every=None))
+    for records in (read_csv_comments(spark, f"{tmp_path}/long.csv"), spark.read.parquet(f"{tmp_path}/out")):
+        assert_same_rows(records.select("record_no", "subreddit", "body"), expected)
+
+
 def test_files_in_a_folder_land_in_the_order_of_their_names(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "b.csv").write_text("id,subreddit\n3,third\n")

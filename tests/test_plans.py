@@ -5,12 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from groundswell.operators.counters import current_window
+from groundswell.analysis import evidence, spread
+from groundswell.models import topics
+from groundswell.operators import alerts
+from groundswell.operators.counters import current_window, windowed
 from groundswell.operators.landing import parse_uploads
 from groundswell.plans.catalog import find_query
 from groundswell.session import session_settings
 from groundswell.sources.stores import counter_table
 from groundswell.sources.tables import load_table, spread_small
+from groundswell.sources.workspace import materialize
 
 
 def plan_of(spark, rows) -> str:
@@ -23,6 +27,31 @@ def plan(spark, sample_dir):
     return lambda name: plan_of(spark, find_query(name)(spark, sample_dir))
 
 
+@pytest.fixture
+def plans_of_all_steps(spark, sample_dir, monkeypatch):
+    """The plans of a query's intermediate tables and of its result, with broadcasts off."""
+    plans = []
+
+    def record(rows):
+        plans.append(plan_of(spark, rows))
+        return materialize(rows)
+
+    def run(name):
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+            plans.append(plan_of(spark, find_query(name)(spark, sample_dir)))
+        return "".join(plans)
+
+    for module in (evidence, spread, topics):
+        monkeypatch.setattr(module, "materialize", record)
+    return run
+
+
+def assert_events_are_aggregated_before_they_move(text: str) -> None:
+    """Only a shuffle by their own number, which spreads them evenly, may come first."""
+    first_shuffles = [above.rpartition("Exchange")[2] for above in text.split("live_events")[:-1]]
+    assert first_shuffles and all(re.search(r"Aggregate|^ hashpartitioning\(seq_no", step) for step in first_shuffles)
+
+
 def columns_read(text: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: (\S+)", text)]
 
@@ -63,13 +92,23 @@ def test_messages_are_decoded_once(plan, name):
 def test_uploads_are_cut_up_once_and_never_shuffled(spark, sample_dir):
     records = parse_uploads(load_table(spark, sample_dir, "comment_files"))
     text = plan_of(spark, records.where(F.col("subreddit") != ""))
-    assert text.count("makeValid") == text.count("regexp_extract_all(concat(,, _record#") == 1
+    assert text.count("makeValid") == text.count("regexp_extract_all(concat(,, record#") == 1
     assert "Exchange" not in text
 
 
 @pytest.mark.parametrize("name", ["trend_top_comments", "trend_terms"])
-def test_each_task_keeps_only_its_own_leaders(plan, name):
-    assert re.search(r"WindowGroupLimit .*Partial", plan(name))
+def test_each_task_keeps_only_its_own_leaders(plans_of_all_steps, name):
+    assert re.search(r"WindowGroupLimit .*Partial", plans_of_all_steps(name))
+
+
+@pytest.mark.parametrize("name", ["trend_top_comments", "trend_terms", "surge_topics", "surge_spread_groups"])
+def test_no_raw_event_is_shuffled_by_its_subreddit(plans_of_all_steps, name):
+    assert_events_are_aggregated_before_they_move(plans_of_all_steps(name))
+
+
+def test_alerts_count_events_before_they_move(spark, sample_dir):
+    events = alerts.with_stretch(windowed(load_table(spark, sample_dir, "live_events")))
+    assert_events_are_aggregated_before_they_move(plan_of(spark, alerts.count_stretches(events)))
 
 
 @pytest.mark.parametrize("name", ["top_by_ratio", "trend_backtest", "dense_window_series", "window_leaderboard"])
@@ -85,8 +124,10 @@ def test_serving_reads_one_window_of_a_versioned_table(spark, sample_dir, tmp_pa
     assert "EqualTo(window_start,900)" in plan_of(spark, current_window(table.read(), 1000))
 
 
-def test_only_small_scans_are_spread(spark):
+def test_only_small_scans_are_spread(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
-    small, large = (spark.range(0, 999, numPartitions=n).select(F.hash("id").alias("id")) for n in (1, cores + 1))
+    for name, files in [("one file", 1), ("many", cores)]:
+        spark.range(0, 999, numPartitions=files).write.parquet(f"{tmp_path}/{name}")
+    small, large = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("one file", "many"))
     assert spread_small(small, "id").rdd.getNumPartitions() == cores
     assert spread_small(large, "id") is large

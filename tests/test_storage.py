@@ -8,7 +8,7 @@ from groundswell.sources import storage, workspace
 from groundswell.sources.csv_tables import write_csv_table
 from groundswell.sources.stores import read_baseline, register_baseline, write_baseline
 from groundswell.sources.tables import replace_table
-from groundswell.sources.versioned import DELETED, VersionedTable
+from groundswell.sources.versioned import VersionedTable
 from tests.support.compare import assert_same_rows
 from tests.support.frames import frame
 from tests.support.odd_tables import usual
@@ -18,16 +18,17 @@ def table_at(spark, path, **options):
     return VersionedTable(spark, str(path), "k STRING, v BIGINT", ["k"], **options)
 
 
-def row(spark, key, value, deleted=False):
-    return spark.sql(f"SELECT '{key}' AS k, {value} AS v, {deleted} AS {DELETED}")
+def row(spark, key, value):
+    return spark.sql(f"SELECT '{key}' AS k, {value} AS v")
 
 
 def test_the_newest_row_of_each_key_wins(spark, tmp_path):
     table = table_at(spark, tmp_path)
     assert_same_rows(table.read(), [])
-    for version, change in enumerate([("a", 1), ("b", 2), ("a", 3), ("b", 0, True)]):
+    for version, change in enumerate([("a", 1), ("b", 2), ("a", 3), ("c", 0)]):
         table.upsert(row(spark, *change), version)
-    assert_same_rows(table.read(), [("a", 3)])
+    assert_same_rows(table.read(), [("a", 3), ("b", 2), ("c", 0)])
+    assert_same_rows(table.changes(2), [("a", 3)])
     assert_same_rows(table.read(before=2), [("a", 1), ("b", 2)])
 
 
@@ -35,7 +36,7 @@ def test_a_half_written_batch_is_invisible_until_it_is_repeated(spark, tmp_path)
     table = table_at(spark, tmp_path)
     table.upsert(row(spark, "a", 1), 0)
     table.upsert(row(spark, "a", 2), 1)
-    next(tmp_path.glob("*1-from1/_SUCCESS")).unlink()
+    next(tmp_path.glob("*1-changes/_SUCCESS")).unlink()
     assert_same_rows(table.read(), [("a", 1)])
 
     table_at(spark, tmp_path).upsert(row(spark, "a", 2), 1)
@@ -53,20 +54,13 @@ def test_compaction_prunes_rows_and_removes_only_this_runs_folders(spark, tmp_pa
     assert sorted(int(path.name[1:13]) for path in tmp_path.iterdir()) == [0, 6, 7, 8, 9, 10]
 
 
-def test_a_growing_table_is_rarely_rewritten_whole_and_keeps_its_deletions(spark, tmp_path):
-    table, expected, whole_copies = table_at(spark, tmp_path, max_folders=4), {}, []
-    for version in range(20):
-        if version in (9, 17):
-            table.upsert(row(spark, f"k{version - 8}", 0, deleted=True), version)
-            expected.pop(f"k{version - 8}", None)
-        else:
-            table.upsert(row(spark, f"k{version}", version), version)
-            expected[f"k{version}"] = version
-        assert_same_rows(table.read(), expected.items())
-        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
-        if (tmp_path / f"v{version:012d}-from0").exists():
-            whole_copies.append(version)
-    assert whole_copies == [0, 4, 11]
+def test_a_read_never_touches_more_folders_than_allowed(spark, tmp_path):
+    table = table_at(spark, tmp_path, max_folders=3)
+    for version in range(7):
+        table.upsert(row(spark, f"k{version}", version), version)
+        assert_same_rows(table.read(), [(f"k{n}", n) for n in range(version + 1)])
+        assert_same_rows(table.changes(version), [(f"k{version}", version)])
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
 
 
 @pytest.mark.parametrize("versioned", [False, True])

@@ -8,13 +8,14 @@ from functools import partial
 from itertools import batched
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from groundswell.plans import deliveries_sql, streams, streams_sql
 from groundswell.schemas import CELL, EVENT_FIELDS, MESSAGES
 from groundswell.session import session_settings
 from groundswell.sources import hourly_log
-from groundswell.sources.csv_files import watch_files
+from groundswell.sources.csv_files import watch_records
 from groundswell.sources.stores import counter_table, read_counters, write_baseline
 from groundswell.sources.tables import stream_parquet, table_path
 from groundswell.streaming import activity, archive, counting, producer, trends
@@ -70,7 +71,7 @@ def test_expiring_counts_survive_a_crash(spark, odd_dir, inbox, output):
 def test_sessions_survive_a_crash_and_any_order(spark, odd_dir, inbox, output):
     play_with_a_crash(inbox, stored_rows(odd_dir, "live_events"), activity.start_sessions, output)
     expected = run_sql(streams_sql.STREAM_ACTIVITY_SESSIONS, odd_dir)
-    assert_same_rows(activity.session_table(spark, output).read(), expected)
+    assert_same_rows(activity.read_sessions(spark, output), expected)
 
 
 def test_archive_survives_a_crash_and_any_order(spark, odd_dir, inbox, output, tmp_path):
@@ -86,6 +87,14 @@ def test_scores_survive_a_crash_and_any_order(spark, odd_dir, inbox, output):
     assert_same_rows(found, run_sql(streams_sql.STREAM_TREND_SCORES, odd_dir))
 
 
+def test_sliding_scores_survive_a_crash_and_any_order(spark, odd_dir, inbox, output):
+    start = partial(trends.start_scoring, baseline_path=table_path(odd_dir, "stored_baseline"), slide_seconds=60)
+    play_with_a_crash(inbox, stored_rows(odd_dir, "live_events"), start, output)
+    found = trends.score_table(spark, output).read().where("status = 'TRENDING'")
+    assert_same_rows(found.select(*CELL, "comment_count", "ratio"), run_sql(streams_sql.STREAM_SLIDING_TRENDS, odd_dir))
+    assert not os.path.exists(f"{output}/_progress/state/0")
+
+
 def test_alerts_are_neither_lost_nor_repeated_in_a_crash(spark, odd_dir, inbox, output):
     start = partial(trends.start_alerts, baseline_path=table_path(odd_dir, "stored_baseline"))
     play_with_a_crash(inbox, log_by(odd_dir, "seq_no"), start, output)
@@ -127,9 +136,9 @@ def test_intake_is_bounded_and_takes_each_file_once_however_old(spark, tmp_path,
             (folder / f"{name}.csv").write_text(f"score,subreddit\n7, {name}\ninf,x\n")
         if names == ["c"]:
             os.utime(folder / "c.csv", (1_000_000_000,) * 2)
-        query = producer.start_intake(watch_files(spark, str(folder), **limit), output)
+        query = producer.start_intake(watch_records(spark, str(folder), **limit), output)
         run_to_end(query)
-        assert [progress.numInputRows for progress in query.recentProgress] == [1] * len(names)
+        assert [progress.numInputRows for progress in query.recentProgress] == [3] * len(names)
 
     events = producer.read_intake(spark, output)
     assert tuple(events.columns) == EVENT_FIELDS
@@ -140,13 +149,39 @@ def test_a_closed_window_keeps_its_count_but_no_state(spark, inbox, output):
     times = [[310, 320, 610], [4200], [4201], [330, 620]]
     inbox.add(*([event(time, "a", time) for time in batch] for batch in times))
     query = counting.start_event_counts(inbox.stream, output)
-    run_to_end(query)
+    assert run_to_end(query) == {"dropped": 1}
 
     found = read_counters(spark, output).select("window_start", "comment_count")
     assert_same_rows(found, [(300, 2), (600, 2), (4200, 2)])
     assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [2]
 
 
+def test_an_event_from_the_future_closes_no_window(spark, inbox, output):
+    now = 1_716_213_600
+    for batch in [[event(1, "a", now), event(2, "a", now * 1000, arrived=now)], [event(3, "a", now + 1)]] * 2:
+        inbox.add(batch)
+        assert not run_to_end(counting.start_event_counts(inbox.stream, output))
+    assert_same_rows(read_counters(spark, output).select("window_start", "comment_count"), [(now, 4), (now * 1000, 2)])
+
+
+def test_a_file_dated_years_back_counts_after_a_restart(spark, inbox, output):
+    for number in (1, 2):
+        inbox.add([event(number, "a", 600)])
+        os.utime(inbox.folder / f"{number}.parquet", (1_700_000_000 // number,) * 2)
+        run_to_end(counting.start_event_counts(inbox.stream, output))
+    assert_same_rows(read_counters(spark, output).select("comment_count"), [(2,)])
+
+
+def test_a_batch_out_of_order_is_refused_where_the_order_matters(spark, inbox, tmp_path):
+    baseline = str(tmp_path / "baseline")
+    write_baseline(frame(spark, "stored_baseline", [usual("a", 12.0)]), baseline)
+    inbox.add([event(3, "a", 30), event(4, "a", 40)], [event(1, "a", 10), event(2, "a", 20)])
+    jobs = partial(trends.start_alerts, baseline_path=baseline), counting.start_expiring_counts
+    for number, start in enumerate(jobs):
+        with pytest.raises(StreamingQueryException, match="came after later ones"):
+            run_to_end(start(inbox.stream, output=str(tmp_path / f"output{number}")))
+
+
 def test_only_overdue_events_are_ever_dropped(spark, any_dir):
     least, newest = Counter(), -(2**63)
     for row in plain.events(any_dir):
@@ -169,21 +204,20 @@ def test_a_counter_restarts_exactly_when_it_has_expired(spark, inbox, output):
 
 
 def test_a_late_event_joins_two_sessions(spark, inbox, output):
-    table = activity.session_table(spark, output)
     inbox.add([event(1, "a", 0), event(2, "a", 600), event(3, "a", 901)])
     run_to_end(activity.start_sessions(inbox.stream, output))
-    assert table.read().count() == 3
+    assert activity.read_sessions(spark, output).count() == 3
 
     inbox.add([event(4, "a", 300)])
     run_to_end(activity.start_sessions(inbox.stream, output))
-    assert_same_rows(table.read(), [("a", 0, 600, 3), ("a", 901, 901, 1)])
+    assert_same_rows(activity.read_sessions(spark, output), [("a", 0, 600, 3), ("a", 901, 901, 1)])
 
 
 def test_sessions_reach_both_ends_of_the_64_bit_range(spark, inbox, output):
     low, high = -(2**63), 2**63 - 1
     inbox.add(*([event(n, "a", time, arrived=0)] for n, time in enumerate([low, high, low + 300])))
     run_to_end(activity.start_sessions(inbox.stream, output))
-    assert_same_rows(activity.session_table(spark, output).read(), [("a", low, low + 300, 2), ("a", high, high, 1)])
+    assert_same_rows(activity.read_sessions(spark, output), [("a", low, low + 300, 2), ("a", high, high, 1)])
 
 
 def test_an_archive_recovers_from_a_crash_in_the_middle_of_a_commit(spark, inbox, output, tmp_path):
@@ -241,7 +275,7 @@ def test_busiest_summary_stays_small_and_within_bounds(spark, inbox, output, shu
         random.Random(1).shuffle(names)
     play_with_a_crash(inbox, [event(n, name, 0) for n, name in enumerate(names)], activity.start_busiest, output)
     assert_within_summary_bounds(activity.read_busiest(spark, output).collect(), names)
-    assert spark.read.parquet(f"{output}/v*3-from0").count() == 501
+    assert spark.read.parquet(f"{output}/v*3-whole").count() == 501
 
 
 def test_open_windows_are_readable_while_the_stream_runs(spark, inbox, output):
@@ -265,7 +299,7 @@ def test_a_table_is_compacted_under_its_stream(spark, tmp_path, output):
     run_to_end(counting.start_message_counts(stream_parquet(spark, messages, MESSAGES, max_files=1), table))
     assert_same_rows(table.read().select("subreddit", "comment_count"), [("a", 4), ("b", 2), ("c", 1)])
     kept = sorted(path.name.lstrip("v0") for path in (tmp_path / "output").glob("v*"))
-    assert kept == ["2-from0", "3-from3", "4-from3", "5-from0", "6-from6"]
+    assert kept == ["4-whole", "5-changes", "6-whole"]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [-1, 10_000_000])
