@@ -18,8 +18,8 @@ import numpy as np
 
 from groundswell.llm.task_files import PriorityQueue, Spool, Tape, by_key, joined
 
-# How many symbols of the text a tuple carries.
-_CARRIED = 8
+# How many symbols of two suffixes are compared at a time.
+_COMPARED = 8
 
 Blocks = Iterator[np.ndarray]
 
@@ -42,18 +42,19 @@ class _Level:
     def __init__(self, text: Tape, fences: np.ndarray, depth: int, spool: Spool) -> None:
         self.text, self.fences, self.depth, self.spool = text, fences, depth, spool
         count, symbol = np.min_scalar_type(depth), text.dtype
-        self.tuple_type = np.dtype(
-            [
-                ("position", np.int32 if len(text) < 2**30 else np.int64),
-                ("carried", f"V{_CARRIED * symbol.itemsize}"),
-                ("symbol", symbol),
-                ("previous", symbol),
-                ("lcp", count),
-                ("run", count),  # how often the first symbol repeats
-                ("unread", np.uint8),  # how many carried symbols lie before the previous one
-                ("rises", bool),
-            ]
-        )
+        # This many symbols make the usual tuple 16 or 32 bytes long, which is copied fastest.
+        self._n_carried = {1: 6, 2: 10}.get(symbol.itemsize, 4)
+        fields = [
+            ("carried", f"V{self._n_carried * symbol.itemsize}"),  # the symbols before the previous one
+            ("previous", symbol),
+            ("symbol", symbol),
+            ("position", np.int32 if len(text) < 2**30 else np.int64),
+            ("lcp", count),
+            ("run", count),  # how often the first symbol repeats
+            ("unread", np.int8),  # how many of the carried symbols are still to come
+            ("rises", bool),
+        ]
+        self.tuple_type = np.dtype(fields, align=True)
 
     def suffixes(self) -> Blocks:
         if not len(self.text):
@@ -64,21 +65,22 @@ class _Level:
 
     def tuples(self, positions: np.ndarray, runs: np.ndarray | int, rises: bool) -> np.ndarray:
         """New tuples for the suffixes at these positions."""
-        rows = np.zeros(len(positions), self.tuple_type)
-        carried = self.text.windows(positions - _CARRIED + 1, _CARRIED)
-        rows["position"], rows["run"], rows["rises"], rows["unread"] = positions, runs, rises, _CARRIED - 2
-        rows["carried"] = carried.view(rows["carried"].dtype).ravel()
-        rows["symbol"], rows["previous"] = carried[:, -1], carried[:, -2]
+        # The first three fields are a stretch of the text as it stands. The others are written over what follows.
+        width = self.tuple_type.itemsize // self.text.dtype.itemsize
+        rows = self.text.windows(positions - self._n_carried - 1, width).view(self.tuple_type).ravel()
+        rows["position"], rows["lcp"], rows["run"] = positions, 0, runs
+        rows["unread"], rows["rises"] = self._n_carried, rises
         return rows
 
     def step_back(self, rows: np.ndarray, rises: bool) -> np.ndarray:
         """Turn tuples, in place, into those of the suffixes that start one symbol earlier."""
-        rows["run"] = np.minimum(rows["run"], self.depth - 1) * (rows["previous"] == rows["symbol"]) + 1
+        symbols, unread = rows["previous"].copy(), rows["unread"] - 1
+        rows["run"] = np.minimum(rows["run"].copy(), self.depth - 1) * (symbols == rows["symbol"]) + 1
         rows["position"] -= 1
-        rows["symbol"], rows["rises"] = rows["previous"], rises
-        spent = np.flatnonzero(rows["unread"] == 0)
-        rows["unread"] = np.maximum(rows["unread"], 1) - 1
-        rows["previous"] = rows["carried"][:, None].view(self.text.dtype)[np.arange(len(rows)), rows["unread"]]
+        rows["symbol"], rows["unread"], rows["rises"] = symbols, unread, rises
+        as_symbols = rows.view(self.text.dtype)
+        rows["previous"] = as_symbols.take(np.arange(0, len(as_symbols), len(as_symbols) // len(rows)) + unread)
+        spent = np.flatnonzero(unread < 0)
         if len(spent):
             rows.put(spent, self.tuples(rows["position"][spent], rows["run"][spent], rises))
         return rows
@@ -90,9 +92,10 @@ class _Level:
             upward.add(block)
         # The empty suffix is the smallest of all, and induces the last one.
         upward.add(self.tuples(np.array([len(self.text) - 1]), 1, rises=False))
-        for block, lcp_with_next in _with_next_lcp(block.compress(~block["rises"]) for block in upward.run()):
-            block["lcp"] = lcp_with_next
-            falling.append(self.spool.put(block.take(np.arange(len(block))[::-1])))
+        for block, lcp_with_next in _with_next_lcp(upward.run()):
+            # What follows a symbol's last falling suffix is a border, where the next sweep sets the prefix anew.
+            block["lcp"], backward = lcp_with_next, np.flatnonzero(~block["rises"])[::-1]
+            falling.append(self.spool.put(block.take(backward)))
 
         downward = _Pass(self, descends=True, exact=exact)
         while falling:
@@ -135,7 +138,7 @@ class _Level:
                     ranks = np.arange(unnamed - 1, unnamed - 1 - len(places), -1)
                     names = np.minimum.accumulate(np.where(np.diff(breaks[places], prepend=0), ranks, name))
                     unnamed, name = ranks[-1], names[-1]
-                    splitters = names[ranks % self.spool.block_rows == 0]
+                    splitters = names[ranks[0] % self.spool.block_rows :: self.spool.block_rows]
                     fences.update(splitters.tolist(), (splitters + 1).tolist())
                     yield _records(key=block["position"][places], name=names.astype(name_type))
 
@@ -166,7 +169,7 @@ class _Level:
                     np.minimum(positions[own + block[side]], positions[own] + self.depth) for side in ("below", "above")
                 )
                 rows["lcp"] = below - positions[own]
-                below, above = (_opaque(self.text.windows(starts, _CARRIED)) for starts in (below, above))
+                below, above = (_opaque(self.text.windows(starts, _COMPARED)) for starts in (below, above))
                 yield _records(key=block["rank"], suffix=_opaque(rows), below=below, above=above)
 
         last = None
@@ -184,16 +187,19 @@ class _Level:
         while len(undecided):
             matched = np.column_stack([left != right, np.ones(len(left), bool)]).argmax(axis=1)
             lengths[undecided] += matched
-            undecided = undecided[(matched == _CARRIED) & (lengths[undecided] < limits[undecided])]
-            left, right = (self.text.windows(positions[undecided + side] + lengths[undecided], _CARRIED) for side in (0, 1))
+            undecided = undecided[(matched == _COMPARED) & (lengths[undecided] < limits[undecided])]
+            left, right = (self.text.windows(positions[undecided + side] + lengths[undecided], _COMPARED) for side in (0, 1))
         return np.minimum(lengths, limits)
 
     def _sorted_by_key(self, blocks: Blocks, spacing: int = 1) -> Blocks:
         """Sort records whose keys are at least ``spacing`` apart."""
-        queue = PriorityQueue(self.spool)
+        queue, span = PriorityQueue(self.spool), spacing * self.spool.block_rows
         for block in blocks:
-            queue.push_each(block["key"] // (spacing * self.spool.block_rows), block)
-        return (block.take(block["key"].argsort()) for _, block in queue.drain())
+            queue.push_each(block["key"] // span, block)
+        for number, block in queue.drain():
+            slots = np.full(span, -1, np.int32)
+            slots[block["key"] - number * span] = np.arange(len(block), dtype=np.int32)
+            yield block.take(slots.compress(slots >= 0))
 
 
 class _Pass:
@@ -241,11 +247,12 @@ class _Pass:
         return (comes_later | (previous == symbols) & (rows["rises"] == self._descends)) & (rows["position"] > 0)
 
     def _stays_in(self, bucket: int, rows: np.ndarray) -> np.ndarray:
-        return (rows["previous"] >= self._level.fences[bucket]) & (rows["previous"] < self._level.fences[bucket + 1])
+        previous, (low, high) = rows["previous"].copy(), self._level.fences[bucket : bucket + 2].tolist()
+        return (previous >= low) & (previous < high)
 
     def _mark_borders(self, block: np.ndarray) -> None:
         """Set the common prefix where the symbol changes, and where a symbol's falling and rising suffixes meet."""
-        symbols, rises = block["symbol"], block["rises"]
+        symbols, rises = block["symbol"].copy(), block["rises"].copy()
         borders = np.flatnonzero((symbols[1:] != symbols[:-1]) | (rises[1:] != rises[:-1])) + 1
         before, last = block.take(borders - 1), self._last_met
         if not len(last):
@@ -316,19 +323,23 @@ def _places_by_ancestry(keys: np.ndarray, parents: np.ndarray, n_roots: int) ->
     """Each row's place by key. Among equal keys the first ``n_roots`` keep their order, and others their parents'."""
     n_rows, places = len(keys), np.empty(len(keys), np.int64)
     places[np.sort(keys * n_rows + np.arange(n_rows)) % n_rows] = np.arange(n_rows)
-    free, labels, ancestors = np.sort(places[n_roots:]), keys[n_roots:], parents.copy()
-    while True:
-        _, label_numbers, counts = np.unique(labels, return_inverse=True, return_counts=True)
-        places[n_roots:] = free[(np.cumsum(counts) - counts)[label_numbers]]
-        if len(counts) == len(labels):
-            return places
-        labels = places[n_roots:] * n_rows + places[ancestors[n_roots:]]
-        ancestors[n_roots:] = ancestors[ancestors[n_roots:]]
+    free, tied, labels = np.sort(places[n_roots:]), np.arange(n_roots, n_rows), keys[n_roots:]
+    ancestors = parents.copy()
+    while len(tied):
+        # Rows that tie share the first of their places, and then look twice as far back.
+        order = labels.argsort()
+        tied, differs = tied[order], np.concatenate([[True], np.diff(labels[order]) != 0, [True]])
+        places[tied] = np.maximum.accumulate(free * differs[:-1])
+        still_tied = ~(differs[:-1] & differs[1:])
+        tied, free = tied[still_tied], free[still_tied]
+        labels = places[tied] * n_rows + places[ancestors[tied]]
+        ancestors[tied] = ancestors[ancestors[tied]]
+    return places
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """The least value of each range, none of which is empty, from a sparse table."""
-    levels = np.frexp(stops - starts)[1].astype(np.int64) - 1
+    levels = ((stops - starts).astype(np.float64).view(np.int64) >> 52) - 1023  # the exponent of the length
     table = np.empty((levels.max(initial=0) + 1, len(values)), values.dtype)
     table[0] = values
     for level in range(len(table) - 1):

@@ -8,7 +8,7 @@ Equal windows only have to meet in one shard. So each window has an *anchor*, th
 substrings, and each anchor that occurs twice has an *owner*, one of the places where it occurs. Windows
 go to their anchor's owner, which keeps a copied passage in one piece. Each shard's suffixes are then
 sorted by external induction, and their common prefixes show which windows are equal. Hashes only route
-text; every removal is decided on the bytes.
+text; every removal is decided on the bytes. Pieces of a shard that are equal as a whole are sorted once.
 
 A passage with more copies than a shard should hold is dealt out to many shards. Only what each of
 them keeps is routed again, this time by the hash of the whole window.
@@ -229,9 +229,13 @@ def _search_shards(shards: DataFrame, repeats: Repeats) -> DataFrame:
         spool = Spool(folder, memory_bytes)
         text, catalog = Tape(spool, np.uint8), []
         rows = itertools.chain.from_iterable(zip(*map(values_of, batch.columns)) for batch in batches)
-        for group in bounded_groups(rows, 16 * spool.block_rows, lambda row: len(row[-1])):
-            text.append(np.frombuffer(b"".join(data + _SEPARATOR for *_, data in group), np.uint8))
-            catalog.append(spool.put(np.array([(*origin, len(data)) for *origin, data in group], _PIECE)))
+        for group in bounded_groups(rows, memory_bytes // 8, lambda row: len(row[-1])):
+            firsts = {}
+            is_copy = np.array([firsts.setdefault(row[-1], place) < place for place, row in enumerate(group)])
+            pieces = np.array([(*origin, len(data)) for *origin, data in group], _PIECE)
+            text.append(np.frombuffer(_SEPARATOR.join([*firsts, b""]), np.uint8))
+            catalog.append(spool.put(pieces[~is_copy]))
+            yield _ranges_of(pieces[is_copy], 0, pieces["size"][is_copy], [None] * is_copy.sum())
         for page, (data, is_repeat) in zip(catalog, repeated_windows(text, min_bytes, spool)):
             yield from _verdicts(page.read(), data, is_repeat, min_bytes)
 
@@ -270,7 +274,11 @@ def _verdicts(pieces: np.ndarray, data: np.ndarray, is_repeat: np.ndarray, min_b
         edges = np.flatnonzero(np.diff(chosen & is_window, prepend=False))
         starts, stops = edges[::2], edges[1::2] + min_bytes - 1
         numbers = offsets.searchsorted(starts, side="right") - 1
-        shift = pieces["start"][numbers] - offsets[numbers]
         texts = [data[start:stop].tobytes() if needs_data else None for start, stop in zip(starts, stops)]
-        columns = [*(pieces[name][numbers] for name in _KEY_FIELDS), starts + shift, stops + shift]
-        yield pa.record_batch([*columns, pa.array(texts, pa.binary())], [*_KEY_FIELDS, "start", "stop", "data"])
+        yield _ranges_of(pieces[numbers], starts - offsets[numbers], stops - offsets[numbers], texts)
+
+
+def _ranges_of(pieces: np.ndarray, starts: np.ndarray | int, stops: np.ndarray, texts: list) -> pa.RecordBatch:
+    """Verdicts on one range within each of the pieces."""
+    columns = [*(pieces[name].copy() for name in _KEY_FIELDS), pieces["start"] + starts, pieces["start"] + stops]
+    return pa.record_batch([*columns, pa.array(texts, pa.binary())], [*_KEY_FIELDS, "start", "stop", "data"])
