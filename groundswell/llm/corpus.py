@@ -1,15 +1,19 @@
 """What all operators mean by a document, a word and a step of work."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.session import session_settings
 from groundswell.sources.tables import spread_small, table_path
-from groundswell.sources.workspace import materialize
+from groundswell.sources.workspace import materialize, materialized
 
 SPACES = r"\x20\x09-\x0D"
 WORD = rf"[^{SPACES}]+"
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _ID_COLUMNS = {"documents": "doc_id", "pages": "page_id"}
 
 
@@ -24,10 +28,17 @@ def settle(rows: DataFrame) -> DataFrame:
 
     The result outlives any executor, and a job needs disk for its largest step, not for all of them.
     """
-    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
         return materialize(rows)
 
 
+@contextmanager
+def settled(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`settle`, for a large table that is needed only within a ``with`` block."""
+    with session_settings(rows.sparkSession, _FREE_SHUFFLES), materialized(rows) as table:
+        yield table
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as empty."""
     return F.coalesce(text, F.lit(""))

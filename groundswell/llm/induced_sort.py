@@ -176,8 +176,8 @@ class _Level:
         for block in self._sorted_by_key(with_mismatches()):
             block, last = joined([block[:1] if last is None else last, block]), block[-1:]
             rows = block["suffix"].copy().view(self.tuple_type)
-            below, above = (block[side].copy().view(self.text.dtype).reshape(len(block), -1) for side in ("below", "above"))
-            rows["lcp"][1:] = self._extended(rows["lcp"][1:], rows["position"], above[:-1], below[1:])
+            left, right = (side[:, None].view(self.text.dtype) for side in (block["above"][:-1], block["below"][1:]))
+            rows["lcp"][1:] = self._extended(rows["lcp"][1:], rows["position"], left, right)
             yield rows[1:]
 
     def _extended(self, known: np.ndarray, positions: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -188,7 +188,8 @@ class _Level:
             matched = np.column_stack([left != right, np.ones(len(left), bool)]).argmax(axis=1)
             lengths[undecided] += matched
             undecided = undecided[(matched == _COMPARED) & (lengths[undecided] < limits[undecided])]
-            left, right = (self.text.windows(positions[undecided + side] + lengths[undecided], _COMPARED) for side in (0, 1))
+            starts = (positions[undecided + side] + lengths[undecided] for side in (0, 1))
+            left, right = (self.text.windows(side, _COMPARED) for side in starts)
         return np.minimum(lengths, limits)
 
     def _sorted_by_key(self, blocks: Blocks, spacing: int = 1) -> Blocks:
@@ -222,7 +223,8 @@ class _Pass:
         if len(rows):
             buckets, are_seeds = self._buckets(rows["symbol"]), rows["rises"][0] != self._descends
             for bucket, places in by_key(buckets):
-                self._queue.push(2 * self._sign * bucket + int(are_seeds and self._is_single[bucket]), rows.take(places))
+                comes_second = bool(are_seeds and self._is_single[bucket])
+                self._queue.push(2 * self._sign * bucket + comes_second, rows.take(places))
 
     def run(self) -> Blocks:
         """The seeds and all that they induce, in the order of the sweep."""

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.llm.corpus import document_key, id_of, settle, utf8
+from groundswell.llm.corpus import document_key, id_of, settle, settled, utf8
 from groundswell.llm.prefix_tree import OrderedSets, build_tree, similar_sets
 from groundswell.llm.ragged import list_array, values_of
 from groundswell.operators.components import connected_components, least_linked
@@ -147,26 +147,31 @@ def _shingles(similarity: Similarity, share: float) -> Column:
 def _ordered_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The rows, the classes, and the shared ``tokens`` of the classes that may have a partner, rare ones first."""
     keyed = docs.select(document_key().alias("key"), "text")
-    screened_share = _SCREEN_MARGIN * (1 - similarity.threshold)
-    shingled = keyed.select("key", _shingles(similarity, screened_share)).select("key", "shingles.*")
-    rows = settle(shingled.withColumn("set_id", F.monotonically_increasing_id()))
-
-    # Exact counts over all documents, for a fixed range of hashes, prove most sets too singular to link.
-    holders = _postings(rows).groupBy("token").agg(F.count("*").alias("n"), F.min("set_id").alias("set_id"))
-    own = holders.where(F.col("n") == 1).groupBy("set_id").agg(F.count("*").alias("own"))
-    distinct = rows.where(F.col("size") > 0).groupBy("fingerprint", "size")
-    firsts = distinct.agg(F.min("key").alias("leader"), F.min("set_id").alias("set_id"))
-    classes = settle(firsts.join(own, "set_id", "left"))
-    hopeful = classes.where(F.col("size") - F.coalesce("own", F.lit(0)) >= _least_overlap(similarity.ratio))
-
+    rows, classes = _screened_classes(keyed, similarity)
+    hopeful = classes.where(F.col("size") - F.zeroifnull("own") >= _least_overlap(similarity.ratio))
     texts = keyed.join(hopeful.select(F.col("leader").alias("key"), "set_id"), "key").dropDuplicates(["set_id"])
-    whole = settle(texts.select("set_id", _shingles(similarity, 1)).select("set_id", "shingles.size", "shingles.tokens"))
-    shared = _postings(whole).groupBy("token").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    # A coarse frequency above the hash bits makes the numeric order of the tokens the global order.
-    tier = F.least(F.floor(2 * F.log2("n")), F.lit(63))
-    ranked = _postings(whole).join(settle(shared), "token").withColumn("token", F.shiftleft(tier, _HASH_BITS) + F.col("token"))
-    sets = ranked.groupBy("set_id", "size").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
-    return rows, classes, settle(sets.where(F.array_size("tokens") >= _least_overlap(similarity.ratio)))
+
+    with settled(texts.select("set_id", _shingles(similarity, 1)).select("set_id", "shingles.*")) as whole:
+        shared = settle(_postings(whole).groupBy("token").agg(F.count("*").alias("n")).where(F.col("n") > 1))
+        # A coarse frequency above the hash bits makes the numeric order of the tokens the global order.
+        ranked = F.shiftleft(F.least(F.floor(2 * F.log2("n")), F.lit(63)), _HASH_BITS) + F.col("token")
+        grouped = _postings(whole).join(shared, "token").groupBy("set_id", "size")
+        sets = grouped.agg(F.sort_array(F.collect_list(ranked)).alias("tokens"))
+        return rows, classes, settle(sets.where(F.array_size("tokens") >= _least_overlap(similarity.ratio)))
+
+
+def _screened_classes(keyed: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The rows and the classes, each with a lower bound of the shingles that are its ``own``.
+
+    Exact counts over all documents, for a fixed range of hashes, prove most sets too singular to link.
+    """
+    shingled = keyed.select("key", _shingles(similarity, _SCREEN_MARGIN * (1 - similarity.threshold)))
+    with settled(shingled.select("key", "shingles.*", F.monotonically_increasing_id().alias("set_id"))) as rows:
+        holders = _postings(rows).groupBy("token").agg(F.count("*").alias("n"), F.min("set_id").alias("set_id"))
+        own = holders.where(F.col("n") == 1).groupBy("set_id").agg(F.count("*").alias("own"))
+        distinct = rows.where(F.col("size") > 0).groupBy("fingerprint", "size")
+        firsts = distinct.agg(F.min("key").alias("leader"), F.min("set_id").alias("set_id"))
+        return settle(rows.select("key", "fingerprint", "size")), settle(firsts.join(own, "set_id", "left"))
 
 
 def _postings(sets: DataFrame) -> DataFrame:
@@ -196,7 +201,8 @@ def _group_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
     postings = prefixes.select("set_id", "length", "short_prefix", F.posexplode("prefix").alias("place", "token"))
     is_stored = F.col("place") < F.col("short_prefix")
-    owners = postings.groupBy("token").agg(F.min(F.when(is_stored, F.col("set_id"))).alias("group"), F.count("*").alias("n"))
+    first_to_store = F.min(F.when(is_stored, F.col("set_id"))).alias("group")
+    owners = postings.groupBy("token").agg(first_to_store, F.count("*").alias("n"))
     meeting_points = settle(owners.where(F.isnotnull("group") & (F.col("n") > 1)))
     members = postings.join(meeting_points, "token").groupBy("group", "set_id", "length")
     roles = F.bool_or(is_stored).alias("is_stored"), F.lit(True).alias("is_probe")
@@ -206,7 +212,8 @@ def _group_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _unconnected(members: DataFrame, components: DataFrame) -> DataFrame:
     """Two groups for each one, which cover all its pairs but those within its largest component."""
     placed = members.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    cores = placed.groupBy("group", "component").count().groupBy("group").agg(F.max_by("component", "count").alias("core"))
+    sizes = placed.groupBy("group", "component").count()
+    cores = sizes.groupBy("group").agg(F.max_by("component", "count").alias("core"))
     in_core, stores_core = F.col("component") == F.col("core"), F.col("stores_core")
     doubled = placed.join(settle(cores), "group").withColumn("stores_core", F.explode(F.lit([False, True])))
     return doubled.select(
@@ -240,7 +247,8 @@ def _links(members: DataFrame, sets: DataFrame, similarity: Similarity, spanning
 
     def search_tree(meeting: pa.Table) -> pa.Table:
         meeting = meeting.sort_by([("size", "ascending"), ("set_id", "ascending")])
-        tokens, ids, sizes = meeting["tokens"].combine_chunks(), meeting["set_id"].to_numpy(), meeting["size"].to_numpy()
+        ids, sizes = meeting["set_id"].to_numpy(), meeting["size"].to_numpy()
+        tokens = meeting["tokens"].combine_chunks()
         held = OrderedSets(tokens.flatten().to_numpy(), tokens.value_lengths().to_numpy(), sizes)
         stored, probes = (np.flatnonzero(meeting[role]) for role in ("is_stored", "is_probe"))
         found = similar_sets(build_tree(held, stored), held, probes, threshold) if len(stored) else []
@@ -266,4 +274,5 @@ def _links(members: DataFrame, sets: DataFrame, similarity: Similarity, spanning
         "is_probe": F.col("is_probe") & (F.col("meeting") % n_probe_blocks == _block("probe")),
     }
     narrow = seated.withColumns(roles).select("group", "meeting", "set_id", "size", "tokens", *roles)
-    return narrow.groupBy("group", "meeting").applyInArrow(search_tree, ", ".join(f"`{name}` BIGINT" for name in columns))
+    schema = ", ".join(f"`{name}` BIGINT" for name in columns)
+    return narrow.groupBy("group", "meeting").applyInArrow(search_tree, schema)

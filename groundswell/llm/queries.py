@@ -44,10 +44,11 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 100-byte strings that occurred before, and a digest of the rest."""
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start)
     return repeats.find_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",
-        F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start).alias("n_removed"),
+        n_removed.alias("n_removed"),
         F.array_size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )

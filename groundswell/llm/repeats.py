@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.llm.corpus import document_key, settle, utf8
+from groundswell.llm.corpus import document_key, settle, settled, utf8
 from groundswell.llm.induced_sort import sorted_suffixes
 from groundswell.llm.ragged import bounded_groups, offsets_of, ranges, values_of
 from groundswell.llm.task_files import PriorityQueue, Spool, Tape
@@ -45,7 +45,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SEPARATOR = b"\xff"
 
 _KEY_FIELDS = ["unnamed", "id", "text_hash"]
-_PIECE = np.dtype([("unnamed", "?"), ("id", "i8"), ("text_hash", "i8"), ("start", "i8"), ("split", "?"), ("size", "i8")])
+_PIECE = np.dtype({"names": [*_KEY_FIELDS, "start", "split", "size"], "formats": ["?", "i8", "i8", "i8", "?", "i8"]})
 _VERDICTS = "unnamed BOOLEAN, id BIGINT, text_hash BIGINT, start BIGINT, stop BIGINT, data BINARY"
 
 
@@ -82,8 +82,8 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 
 def _with_spans(docs: DataFrame, repeats: Repeats) -> DataFrame:
     pieces = docs.select(document_key().alias("key"), F.lit(0).cast("long").alias("start"), _data("text"))
-    found = []
-    for anchor_bytes, may_split in [(repeats.anchor_bytes, True), (repeats.min_bytes, True), (repeats.min_bytes, False)]:
+    found, short, whole = [], repeats.anchor_bytes, repeats.min_bytes
+    for anchor_bytes, may_split in [(short, True), (whole, True), (whole, False)]:
         verdicts = _search_shards(_shards(pieces, repeats, anchor_bytes, may_split), repeats)
         found.append(verdicts.where(F.isnull("data")))
         pieces = verdicts.where(F.isnotnull("data")).drop("stop")
@@ -126,7 +126,8 @@ def _merged(spans: str, continues: Callable[[Column, Column], Column]) -> Column
 def _shards(pieces: DataFrame, repeats: Repeats, anchor_bytes: int, may_split: bool) -> DataFrame:
     """The parts of the pieces that may repeat, with one shard to a partition, in the order of the corpus."""
     named = pieces.withColumns({"id": F.col("key.id"), "piece": F.xxhash64("key", "start")})
-    runs = _owned_runs(named, repeats.min_bytes, anchor_bytes)
+    with settled(_anchors(named, repeats.min_bytes, anchor_bytes)) as anchors:
+        runs = _owned_runs(anchors, repeats.min_bytes)
     loads = settle(runs.groupBy("owner").agg(F.sum(F.col("stop") - F.col("start")).alias("load")))
     total = loads.agg(F.sum("load")).first()[0] or 1
     cores = pieces.sparkSession.sparkContext.defaultParallelism
@@ -150,8 +151,8 @@ def _shards(pieces: DataFrame, repeats: Repeats, anchor_bytes: int, may_split: b
     return parts.repartition(n_shards, "route").drop("route").sortWithinPartitions(*_KEY_FIELDS, "start")
 
 
-def _owned_runs(pieces: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
-    """Byte ranges of each piece whose windows have repeated anchors with one ``owner``."""
+def _anchors(pieces: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
+    """The :func:`anchors_of` all pieces, which are hashed a stretch of bounded size at a time."""
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,7 +169,11 @@ def _owned_runs(pieces: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFra
                 yield pa.record_batch(columns, ["id", "piece", "start", "windows", "anchor", "times"])
 
     schema = "id BIGINT, piece BIGINT, start BIGINT, windows BIGINT, anchor BIGINT, times BIGINT"
-    anchors = settle(pieces.select("id", "piece", "data").mapInArrow(list_anchors, schema))
+    return pieces.select("id", "piece", "data").mapInArrow(list_anchors, schema)
+
+
+def _owned_runs(anchors: DataFrame, min_bytes: int) -> DataFrame:
+    """Byte ranges of each piece whose windows have repeated anchors with one ``owner``."""
     place = F.hash("piece", F.floor(F.col("start") / _PIECE_WINDOWS))
     counted = anchors.groupBy("anchor").agg(F.min(place).alias("owner"), F.sum("times").alias("times"))
     owners = settle(counted.where(F.col("times") > 1).drop("times"))
@@ -223,7 +228,8 @@ def _scrambled(hashes: np.ndarray, seed: int) -> np.ndarray:
 def _search_shards(shards: DataFrame, repeats: Repeats) -> DataFrame:
     """The byte ranges that repeat within their shard, and, with their ``data``, those that need another look."""
     spark = shards.sparkSession
-    folder, min_bytes, memory_bytes = qualified(spark, scratch_folder(spark, "spill")), repeats.min_bytes, repeats.memory_bytes
+    folder = qualified(spark, scratch_folder(spark, "spill"))
+    min_bytes, memory_bytes = repeats.min_bytes, repeats.memory_bytes
 
     def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spool = Spool(folder, memory_bytes)

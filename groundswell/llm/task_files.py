@@ -113,7 +113,8 @@ class Tape:
         for _, places in by_key(np.searchsorted(self.offsets, starts, side="right")):
             wanted = starts[places]
             first, last = int(wanted.min()), int(wanted.max())
-            sliding = np.ndarray(last - first + 1, windows.dtype, self.read(first, last + width), 0, self.dtype.itemsize)
+            rows = self.read(first, last + width)
+            sliding = np.ndarray(last - first + 1, windows.dtype, rows, strides=rows.strides)
             windows[places] = sliding[wanted - first]
         return windows.view(self.dtype).reshape(-1, width)
 

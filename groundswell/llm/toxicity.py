@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.llm.corpus import agreed_labels, settle, utf8
+from groundswell.llm.corpus import agreed_labels, settled, utf8
 from groundswell.llm.logistic import SparseRows, fit_paired_logistic, sigmoid
 from groundswell.llm.ragged import bounded_groups, values_of
 
@@ -101,12 +101,12 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     """
     labelled = docs.select("doc_id", "text").join(agreed_labels(labels, "toxic"), "doc_id")
     draw = F.xxhash64("doc_id", "text").alias("draw")
-    examples = settle(labelled.select(F.col("label").cast("int"), utf8("text").alias("text"), draw))
-    names = _telling_features(examples, training)
-    numbers = {name: number for number, name in enumerate(names)}
+    with settled(labelled.select(F.col("label").cast("int"), utf8("text").alias("text"), draw)) as examples:
+        names = _telling_features(examples, training)
+        numbers = {name: number for number, name in enumerate(names)}
+        sample = _sample(examples, numbers, training.max_examples)
+        swaps = _swap_effects(examples, numbers, training)
 
-    sample = _sample(examples, numbers, training.max_examples)
-    swaps = _swap_effects(examples, numbers, training)
     bias, weights = fit_paired_logistic(
         SparseRows.of(sample["held"]),
         sample["label"].to_numpy(),

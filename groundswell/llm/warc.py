@@ -69,7 +69,7 @@ def record_index(chunks: DataFrame) -> DataFrame:
     )
     measures, is_revisit = ["payload_bytes", "payload_digest"], F.col("record_type").eqNullSafe("revisit")
     stored = records.where(~is_revisit)
-    targets = stored.select(F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *measures)
+    targets = stored.select("record_id", "page_id", *measures).toDF("refers_to_record", "refers_to", *measures)
     revisits = records.where(is_revisit).drop(*measures).join(targets, "refers_to_record", "left")
     return stored.unionByName(revisits, allowMissingColumns=True)
 

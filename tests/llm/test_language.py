@@ -48,7 +48,8 @@ def examples():
 
 @pytest.fixture(scope="module")
 def docs(spark, examples):
-    langs, texts = zip(*((lang, text) for lang, texts in examples.items() for text in texts), (None, "zz"), ("cc", None))
+    labelled = [(lang, text) for lang, texts in examples.items() for text in texts]
+    langs, texts = zip(*labelled, (None, "zz"), ("cc", None))
     return documents(spark, texts, lang=langs)
 
 
