@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from groundswell.llm.corpus import agreed_labels, settled, utf8
 from groundswell.llm.logistic import SparseRows, fit_paired_logistic, sigmoid
 from groundswell.llm.ragged import bounded_groups, values_of
+from groundswell.operators.ordering import first_of_each
 
 # Names of groups of people. The terms of one row can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -51,15 +52,19 @@ class Training:
     """How the classifier is fitted.
 
     Features are chosen from counts over all labelled texts: at most ``max_features`` that are more common
-    in toxic texts with a G statistic of ``min_evidence``. The weights are fitted in one process on a
-    hash sample of at most ``max_examples`` texts, and on the ``max_pairs`` most common kinds of swap.
+    in toxic texts with a G statistic of ``min_evidence``. So that the words of one much-copied text cannot
+    crowd out all others, a text is the first to show at most ``features_per_text`` of them.
+
+    The weights are fitted in one process on a hash sample of at most ``max_examples`` texts, and on the
+    ``max_pairs`` most common kinds of swap.
     """
 
     counterfactual_weight: float = 5.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
     sparsity: float = 0.5
     min_evidence: float = 10.0
-    max_features: int = 1_000
+    max_features: int = 2_000
+    features_per_text: int = 64
     max_examples: int = 100_000
     max_pairs: int = 100_000
 
@@ -133,20 +138,25 @@ def _telling_features(examples: DataFrame, training: Training) -> list[str]:
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = itertools.chain.from_iterable(zip(*map(values_of, batch.columns)) for batch in batches)
         for group in bounded_groups(rows, _COUNTED_BYTES, lambda row: len(row[1])):
-            counts = Counter(), Counter()
-            for label, text in group:
-                counts[label].update(features(text.decode(errors="replace")))
+            counts, first_draws = (Counter(), Counter()), {}
+            for label, text, draw in sorted(group, key=lambda row: -row[2]):
+                held = features(text.decode(errors="replace"))
+                counts[label].update(held)
+                if label:
+                    first_draws.update(dict.fromkeys(held, draw))
             for label, count in enumerate(counts):
                 if count:
-                    columns = [list(count), np.full(len(count), label), list(count.values())]
-                    yield pa.record_batch(columns, ["feature", "label", "texts"])
+                    draws = pa.array(map(first_draws.get, count)) if label else pa.nulls(len(count), pa.int64())
+                    columns = [list(count), np.full(len(count), label), list(count.values()), draws]
+                    yield pa.record_batch(columns, ["feature", "label", "texts", "draw"])
 
     is_toxic = F.col("label") == 1
     n_toxic, n_clean = examples.agg(F.count_if(is_toxic), F.count_if(~is_toxic)).first()
-    counts = examples.select("label", "text").mapInArrow(count_features, "feature STRING, label BIGINT, texts BIGINT")
+    counts = examples.mapInArrow(count_features, "feature STRING, label BIGINT, texts BIGINT, draw BIGINT")
     table = counts.groupBy("feature").agg(
         F.sum(F.col("label") * F.col("texts")).cast("double").alias("toxic"),
         F.sum((1 - F.col("label")) * F.col("texts")).cast("double").alias("clean"),
+        F.min("draw").alias("first_text"),
     )
     toxic, clean = F.col("toxic"), F.col("clean")
     evidence = 2 * (
@@ -155,7 +165,9 @@ def _telling_features(examples: DataFrame, training: Training) -> list[str]:
         - _log_likelihood(F.lit(float(n_toxic)), F.lit(float(n_clean)))
     )
     telling = table.where((toxic * n_clean > clean * n_toxic) & (evidence >= training.min_evidence))
-    return [row.feature for row in telling.orderBy(evidence.desc(), "feature").take(training.max_features)]
+    strongest_first = [evidence.desc(), F.asc("feature")]
+    varied = first_of_each(telling, ["first_text"], strongest_first, training.features_per_text, "place")
+    return [row.feature for row in varied.orderBy(*strongest_first).take(training.max_features)]
 
 
 def _log_likelihood(toxic: Column, clean: Column) -> Column:

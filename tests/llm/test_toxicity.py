@@ -48,6 +48,17 @@ def test_a_bounded_sample_suffices_and_long_text_hides_nothing(spark, biased):
     assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 3]
 
 
+def test_a_much_copied_text_does_not_crowd_out_the_insults(spark):
+    rng = random.Random(2)
+    rant = prose(rng, 300, "klmuvw")
+    texts = [f"{rant} {n}" for n in range(200)] + [f"{prose(rng, 9)} scum" for _ in range(30)]
+    labels = table(spark, "labels", [{"doc_id": n, "toxic": int(n < 230)} for n in range(600)])
+    docs = documents(spark, texts + [prose(rng, 10) for _ in range(370)])
+    model = toxicity.train(docs, labels, toxicity.Training(max_features=100))
+    insult, harmless = scores(spark, model, ["scum", "fine"])
+    assert insult > 0.5 > harmless
+
+
 def test_odd_rows_and_useless_labels_reject_nothing(spark, odd_docs, odd_rows):
     labels = table(spark, "labels", [{"toxic": 1}, {"doc_id": 1}, {"doc_id": 8, "toxic": 0}, {"doc_id": 8, "toxic": 1}])
     found = odd_docs.select(toxicity.train(odd_docs, labels).score("text")).collect()
