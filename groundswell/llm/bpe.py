@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from groundswell.llm.corpus import utf8
 from groundswell.llm.ragged import bounded_groups, list_array, offsets_of, ranges, sums, values_of
-from groundswell.llm.vocabulary import BATCH_BYTES, NEVER, Vocabulary, without_overlaps
+from groundswell.llm.vocabulary import BATCH_BYTES, NEVER, PreTokens, Vocabulary, without_overlaps
 
 _DECODE_ROWS = 256
 
@@ -26,18 +26,21 @@ def encode(text: Column | str, vocabulary: Vocabulary, batch_bytes: int = BATCH_
     """The token ids of each whole text.
 
     Null and empty texts have none. A special string becomes its own id, and none is added. Bytes that
-    are not UTF-8 are read as U+FFFD. To bound memory, a partition is indexed ``batch_bytes`` at a
-    time, or one text if that is longer.
+    are not UTF-8 are read as U+FFFD. To bound memory, a partition is indexed about ``batch_bytes``
+    at a time.
     """
 
+    def ids_in(batch: PreTokens) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = merge_by_index(batch.symbols, batch.lengths, vocabulary)
+        starts, lengths = offsets_of(lengths)[batch.uses], lengths[batch.uses]
+        return ids[ranges(starts, lengths)], sums(lengths, batch.uses_per_text)
+
     @F.arrow_udf("ARRAY<INT>")
     def encode_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             for texts in bounded_groups(values_of(column), batch_bytes):
-                batch = vocabulary.pre_tokenize(texts)
-                ids, lengths = merge_by_index(batch.symbols, batch.lengths, vocabulary)
-                starts, lengths = offsets_of(lengths)[batch.uses], lengths[batch.uses]
-                yield list_array(ids[ranges(starts, lengths)], sums(lengths, batch.uses_per_text))
+                ids, counts = zip(*map(ids_in, vocabulary.pre_tokenize(texts, batch_bytes)))
+                yield list_array(np.concatenate(ids), sum(counts))
 
     # Marked so that the optimizer never copies the encoding into each expression that uses the ids.
     return encode_texts.asNondeterministic()(utf8(text))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from groundswell.llm.corpus import utf8
 from groundswell.llm.ragged import bounded_groups, offsets_of, sums, values_of
-from groundswell.llm.vocabulary import BATCH_BYTES, NEVER, Vocabulary, without_overlaps
+from groundswell.llm.vocabulary import BATCH_BYTES, NEVER, PreTokens, Vocabulary, without_overlaps
 
 _UNKNOWN = -1
 
@@ -23,16 +23,17 @@ def token_count(text: Column | str, vocabulary: Vocabulary, batch_bytes: int = B
     """The number of tokens in each whole text.
 
     Null and empty texts have 0. A special string counts as one token, and none is added. Bytes that
-    are not UTF-8 count as U+FFFD. A task holds ``batch_bytes`` of text, or one text if that is longer.
+    are not UTF-8 count as U+FFFD. A task merges about ``batch_bytes`` of text at a time.
     """
 
+    def counts_in(batch: PreTokens) -> np.ndarray:
+        return sums(surviving_symbols(batch.symbols, batch.lengths, vocabulary)[batch.uses], batch.uses_per_text)
+
     @F.arrow_udf("BIGINT")
     def count_tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             for texts in bounded_groups(values_of(column), batch_bytes):
-                batch = vocabulary.pre_tokenize(texts)
-                survivors = surviving_symbols(batch.symbols, batch.lengths, vocabulary)
-                yield pa.array(sums(survivors[batch.uses], batch.uses_per_text))
+                yield pa.array(sum(map(counts_in, vocabulary.pre_tokenize(texts, batch_bytes))))
 
     return count_tokens(utf8(text))
 

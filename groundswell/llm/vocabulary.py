@@ -3,6 +3,8 @@
 import json
 import os
 import re
+from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -22,6 +24,9 @@ BATCH_BYTES = 4 << 20
 # The bytes that a vocabulary file spells as themselves. The others take the code points from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
+# The split pattern always cuts here, and treats both sides as it would by themselves.
+_SAFE_CUT = re.compile(r"(?<=\S)[ \n]")
+
 
 class PreTokens(NamedTuple):
     """A batch of texts, in which each distinct pre-token is held once."""
@@ -55,6 +60,8 @@ class Vocabulary:
         for token, number in (ids | self.special).items():
             is_spelled = all(letter in alphabet for letter in token)
             self.spellings[number] = bytes(map(alphabet.get, token)) if is_spelled else token.encode()
+        self._joinable = np.zeros(1 << 16, bool)
+        self._joinable[list({left << 8 | right for token in self.spellings for left, right in pairwise(token)})] = True
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> "Vocabulary":
@@ -67,11 +74,21 @@ class Vocabulary:
         slots = self._keys.searchsorted(keys)
         return np.where(self._keys[slots] == keys, self._rank_of_key[slots], NEVER)
 
-    def pre_tokenize(self, texts: list[bytes]) -> PreTokens:
-        """Cut texts at special strings, which become one symbol each, and then by the split pattern."""
+    def pre_tokenize(self, texts: list[bytes], stretch: int = BATCH_BYTES) -> Iterator[PreTokens]:
+        """Cut texts at special strings, which become one symbol each, and then by the split pattern.
+
+        If the last text is longer than ``stretch``, further batches follow that hold only its continuation.
+        """
+        *others, last = (text.decode(errors="replace") for text in texts)
+        start, may_cut = 0, not any(map(_SAFE_CUT.search, self.special))
+        while may_cut and (cut := _SAFE_CUT.search(last, start + stretch)):
+            yield self._pre_tokens([*others, last[start : cut.start()]])
+            others, start = [""] * len(others), cut.start()
+        yield self._pre_tokens([*others, last[start:]])
+
+    def _pre_tokens(self, decoded: list[str]) -> PreTokens:
         longest_first = sorted(self.special, key=len, reverse=True)
         split_at_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-        decoded = [text.decode(errors="replace") for text in texts]
         parts, joined = [part for text in decoded for part in split_at_special(text)], "".join(decoded)
         part_edges = offsets_of(list(map(len, parts)))
         cuts = pre_token_edges(joined, part_edges, self._character_kinds)
@@ -79,16 +96,20 @@ class Vocabulary:
             if part in self.special:
                 cuts[start + 1 : start + len(part)] = False
 
-        data, cuts = joined.encode(), np.flatnonzero(cuts)
-        character_edges = np.flatnonzero(np.frombuffer(data + b" ", np.uint8) & 0xC0 != 0x80)
-        buffers = [None, pa.py_buffer(character_edges[cuts]), pa.py_buffer(data)]
-        pre_tokens = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        uses_per_text = np.diff(cuts.searchsorted(offsets_of(list(map(len, decoded)))))
+        data = np.frombuffer(f"{joined} ".encode(), np.uint8)
+        character_edges = np.flatnonzero(data & 0xC0 != 0x80)
+        # No merge can join two bytes that no token has side by side. Cutting there keeps endless words short.
+        is_edge = np.append(True, ~self._joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:]))
+        is_edge[character_edges.compress(cuts)] = True
+        edges = np.flatnonzero(is_edge)
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+        pre_tokens = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
+        uses_per_text = np.diff(edges.searchsorted(character_edges[offsets_of(list(map(len, decoded)))]))
         return PreTokens(*self._unmerged(pre_tokens.dictionary), pre_tokens.indices.to_numpy(), uses_per_text)
 
     def _unmerged(self, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         sizes = pc.binary_length(pre_tokens).to_numpy()
-        special = pc.index_in(pre_tokens, pa.array(list(self.special), pa.large_string())).fill_null(-1).to_numpy()
+        special = pc.index_in(pre_tokens, pa.array(list(self.special), pa.large_binary())).fill_null(-1).to_numpy()
         lengths = np.where(special < 0, sizes, 1)
         data = np.frombuffer(pre_tokens.buffers()[2] or b"", np.uint8)
         symbols = self._byte_ids.take(data[ranges(offsets_of(sizes)[:-1], lengths)])

@@ -1,4 +1,5 @@
 import random
+import string
 import sys
 
 import pytest
@@ -12,6 +13,7 @@ from groundswell.llm.pre_tokens import character_kinds
 from groundswell.llm.ragged import list_array, offsets_of, ranges, sums
 from groundswell.llm.token_counts import surviving_symbols, token_count
 from groundswell.llm.vocabulary import Vocabulary
+from tests.llm.corpora import documents
 from tests.support.compare import assert_same_rows
 
 PIECES = [*"'stdm 1a!é🙂\n\t\xa0", " ", "re", "ve", "ll", "aa", "..", "00", "<|endoftext|>", "<|", "the"]
@@ -21,7 +23,7 @@ PIECES = [*"'stdm 1a!é🙂\n\t\xa0", " ", "re", "ve", "ll", "aa", "..", "00", "
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=14).map("".join) | st.text(), min_size=1, max_size=5))
 def test_both_ways_of_merging_agree_with_the_library(vocabulary, library, texts):
     expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
-    symbols, lengths, uses, uses_per_text = vocabulary.pre_tokenize([text.encode() for text in texts])
+    symbols, lengths, uses, uses_per_text = next(vocabulary.pre_tokenize([text.encode() for text in texts]))
 
     counts = sums(surviving_symbols(symbols, lengths, vocabulary)[uses], uses_per_text)
     ids, sizes = bpe.merge_by_index(symbols, lengths, vocabulary)
@@ -44,6 +46,13 @@ def test_odd_rows_are_counted_encoded_and_decoded_in_small_batches(odd_docs, odd
     assert_same_rows(found, [(encoding.ids, len(encoding.ids), text) for encoding, text in zip(expected, texts)])
 
 
+def test_a_word_of_a_million_letters_is_encoded_and_counted(spark, vocabulary, library):
+    word = "".join(random.Random(0).choices(string.ascii_letters, k=1_000_000))
+    docs = documents(spark, [word])
+    ids, count = docs.select(bpe.encode("text", vocabulary), token_count("text", vocabulary)).first()
+    assert ids == library.encode(word).ids and count == len(ids)
+
+
 def test_any_ids_decode_as_in_the_library(spark, vocabulary, library):
     rng = random.Random(1)
     lists = [[], [50256, 60000], *([rng.choice([*range(300), 8582]) for _ in range(6)] for _ in range(600))]
