@@ -1,6 +1,6 @@
 """What all operators mean by a document, a word and a step of work."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +39,11 @@ def settled(rows: DataFrame) -> Iterator[DataFrame]:
         yield table
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``use`` may read the value for every element of an array without making it anew."""
+    return F.transform(F.array(value), use)[0]
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as empty."""
     return F.coalesce(text, F.lit(""))

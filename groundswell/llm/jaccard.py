@@ -228,7 +228,7 @@ def _unconnected(members: DataFrame, components: DataFrame) -> DataFrame:
 def _with_block_counts(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Add how many blocks the stored sets and the probes of each group need."""
     members = settle(members)
-    room = F.greatest(F.col("length") / similarity.block_shingles, F.lit(1 / similarity.block_sets))
+    room = F.least(F.greatest(F.col("length") / similarity.block_shingles, F.lit(1 / similarity.block_sets)), F.lit(1))
     counts = [F.ceil(F.sum(F.when(F.col(f"is_{role}"), room))).alias(f"{role}_blocks") for role in ("stored", "probe")]
     return members.join(settle(members.groupBy("group").agg(*counts).dropna()), "group")
 

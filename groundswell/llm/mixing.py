@@ -2,7 +2,7 @@
 
 Every document gets a hash as its random key. A source is read in the order of these keys, as many
 whole epochs as its budget holds and then up to the word at which the budget ends. That word is found
-by a distributed prefix sum: each source's keys are cut into ranges of bounded size, every range is
+by a distributed prefix sum: each source's keys are cut into many even ranges, every range is
 sorted and summed by itself, and only the ranges' totals are added up across tasks.
 
 Odd rows: a null text has no words, a null source is a source, a null id is an id, and a repeated row
@@ -113,7 +113,8 @@ def _lay_out(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _budgets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """Each source's target, as whole ``epochs`` and a ``remainder`` of words."""
-    n_ranges = F.ceil(F.count("*") / recipe.range_rows).alias("n_ranges")
+    # Beyond the square root, there would be more ranges to add up in one task than rows to sort in one.
+    n_ranges = F.ceil(F.least(F.count("*") / recipe.range_rows, F.sqrt(F.count("*")))).alias("n_ranges")
     sources = recipe.weighting(settle(sized.groupBy("source").agg(F.sum("size").alias("source_size"), n_ranges)))
     sources = sources.withColumns(
         {"weight": F.greatest("weight", F.lit(0.0)), "ceiling": recipe.max_epochs * F.col("source_size")}

@@ -10,13 +10,11 @@ chosen per stratum from a labelled holdout by "Learn then Test" (Angelopoulos et
 3. Any cutoff that passes is safe, so the one that best separates bad from good documents is taken.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundswell.llm.binomial import binomial_cdf
-from groundswell.llm.corpus import SPACES, WORD, agreed_labels, or_empty, settle, words
+from groundswell.llm.corpus import SPACES, WORD, agreed_labels, computed_once, or_empty, settle, words
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -62,7 +60,7 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
         "word_chars": F.length(F.array_join("words", "")),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.array_size("lines") - F.array_size(F.array_distinct("lines")),
-        "n_repeat_words": _given(F.col("words"), _repeated_words),
+        "n_repeat_words": computed_once(F.col("words"), _repeated_words),
         "n_lines": F.array_size("lines"),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_non_letters": F.regexp_count(text, F.lit(rf"[^\p{{L}}\p{{M}}{SPACES}]")),
@@ -145,11 +143,11 @@ def _repeated_words(all_words: Column) -> Column:
 
     # Hashes clear most texts cheaply. The rest are decided on the words themselves.
     distinct_hashes = F.array_size(F.array_distinct(F.transform(starts, lambda start: F.xxhash64(window(start)))))
-    repeated_starts = _given(F.sort_array(F.transform(starts, spelled)), _starts_with_equal_neighbour)
+    repeated_starts = computed_once(F.sort_array(F.transform(starts, spelled)), _starts_with_equal_neighbour)
     return (
         F.when(n_windows < 2, 0)
         .when(distinct_hashes == n_windows, 0)
-        .otherwise(_given(F.sort_array(repeated_starts), _covered_words))
+        .otherwise(computed_once(F.sort_array(repeated_starts), _covered_words))
     )
 
 
@@ -163,8 +161,3 @@ def _starts_with_equal_neighbour(windows: Column) -> Column:
 def _covered_words(starts: Column) -> Column:
     added = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(WINDOW_WORDS)))
     return F.aggregate(added, F.lit(0), lambda total, more: total + more)
-
-
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once even where ``use`` reads it for every element of an array."""
-    return F.transform(F.array(value), use)[0]

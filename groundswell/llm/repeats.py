@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.llm.corpus import document_key, settle, settled, utf8
+from groundswell.llm.corpus import computed_once, document_key, settle, settled, utf8
 from groundswell.llm.induced_sort import sorted_suffixes
 from groundswell.llm.ragged import bounded_groups, offsets_of, ranges, values_of
 from groundswell.llm.task_files import PriorityQueue, Spool, Tape
@@ -109,7 +109,7 @@ def _kept_parts() -> Column:
     def parts_of(data: Column) -> Column:
         return F.zip_with(starts, stops, lambda start, stop: _cut(data, start, stop).cast("string"))
 
-    return F.transform(F.array("data"), parts_of)[0]
+    return computed_once(F.col("data"), parts_of)
 
 
 def _cut(data: Column, start: Column, stop: Column) -> Column:
@@ -137,17 +137,18 @@ def _shards(pieces: DataFrame, repeats: Repeats, anchor_bytes: int, may_split: b
     routed = runs.join(loads, "owner").groupBy("id", "piece")
     by_piece = routed.agg(F.collect_list(F.struct("start", "stop", "owner", salts.alias("salts"))).alias("runs"))
 
-    def part(run: Column) -> Column:
+    def part(data: Column, run: Column) -> Column:
         start = F.col("start") + run["start"]
         return F.struct(
             start.alias("start"),
             (run["salts"] > 1).alias("split"),
-            _cut(F.col("data"), run["start"], run["stop"]).alias("data"),
+            _cut(data, run["start"], run["stop"]).alias("data"),
             F.xxhash64(run["owner"], F.pmod(F.xxhash64("key", start), run["salts"])).alias("route"),
         )
 
     matched = named.dropDuplicates(["id", "piece"]).join(by_piece, ["id", "piece"])
-    parts = matched.select("key.*", F.inline(F.transform("runs", part)))
+    cut_up = computed_once(F.col("data"), lambda data: F.transform("runs", lambda run: part(data, run)))
+    parts = matched.select("key.*", F.inline(cut_up))
     return parts.repartition(n_shards, "route").drop("route").sortWithinPartitions(*_KEY_FIELDS, "start")
 
 
@@ -198,7 +199,7 @@ def anchors_of(texts: tuple[bytes, ...], min_bytes: int, anchor_bytes: int) -> t
     hashes = _scrambled(hashes, 0)
 
     # The low bits hold the position, so that a sliding minimum also tells where it was found.
-    position_mask = np.uint64((1 << len(data).bit_length()) - 1)
+    position_mask = np.uint64(2**32 - 1)
     least, width = hashes & ~position_mask | np.arange(len(hashes), dtype=np.uint64), anchor_bytes
     while width < min_bytes:
         step = min(width - anchor_bytes + 1, min_bytes - width)

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.llm.corpus import settle, utf8
+from groundswell.llm.corpus import computed_once, settle, utf8
 from groundswell.llm.warc_files import CHUNK_BYTES, header_field
 from groundswell.operators.ordering import first_of_each
 
@@ -43,8 +43,11 @@ def page_records(
     )
     records = firsts.unionByName(_later_copies(rows, min_revisit_bytes))
 
-    starts = F.sequence(F.lit(1), F.greatest(F.octet_length("payload"), F.lit(1)), F.lit(chunk_bytes))
-    pieces = F.transform(starts, lambda start: F.substring("payload", start, F.lit(chunk_bytes)))
+    def chunks_of(data: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.octet_length(data), F.lit(1)), F.lit(chunk_bytes))
+        return F.transform(starts, lambda start: F.substring(data, start, F.lit(chunk_bytes)))
+
+    pieces = computed_once(F.col("payload"), chunks_of)
     headed = records.select("record_id", _head(captured_at or datetime.now(UTC)).alias("head"), pieces.alias("pieces"))
     return headed.select("record_id", "head", F.posexplode("pieces").alias("chunk_no", "data"))
 
