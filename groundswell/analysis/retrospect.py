@@ -133,14 +133,20 @@ def leaderboard(
         .join(earlier, ["subreddit", "previous_window"], "left")
     )
 
-    rivals = cells.toDF("rival", "previous_window", "rival_ratio", "rival_status")
-    is_tied = F.col("rival_ratio") == F.col("previous_ratio")
+    def is_ahead(leader: Column) -> Column:
+        is_tied = F.col("previous_ratio") == leader.previous_ratio
+        return (F.col("previous_ratio") > leader.previous_ratio) | (is_tied & (F.col("subreddit") <= leader.subreddit))
+
+    # A window's leaders travel as one short list, so that each earlier cell meets them in one row.
+    listed = F.sort_array(F.collect_list(F.struct("ratio_rank", "subreddit", "previous_ratio"))).alias("leaders")
+    ranks = F.array(*(F.sum(F.when(is_ahead(F.get("leaders", index)), 1)) for index in range(size)))
     place = ["window_start", "ratio_rank"]
     previous_ranks = (
-        leaders.join(rivals, "previous_window")
-        .where((F.col("rival_ratio") > F.col("previous_ratio")) | (is_tied & (F.col("rival") <= F.col("subreddit"))))
-        .groupBy(*place)
-        .agg(F.count("*").alias("previous_rank"))
+        earlier.join(leaders.groupBy("window_start", "previous_window").agg(listed), "previous_window")
+        .groupBy("window_start")
+        .agg(ranks.alias("ranks"))
+        .select("window_start", F.posexplode("ranks").alias("index", "previous_rank"))
+        .withColumn("ratio_rank", F.col("index") + 1)
     )
     return leaders.join(previous_ranks, place, "left").select(
         *place, "subreddit", "ratio", "status", "previous_rank", "previous_status"

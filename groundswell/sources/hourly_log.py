@@ -51,7 +51,8 @@ class HourlyLog:
         known = self.read(folders).select(self._key)
         new = rows.select(*StructType.fromDDL(self._schema).names).distinct().join(known, self._key, "left_anti")
         (
-            new.write.mode("append")
+            new.hint("rebalance", *FOLDER_COLUMNS)
+            .write.mode("append")
             # With an attempt number of its own, a write cannot commit files that a crashed one left.
             .option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31))
             .partitionBy(*FOLDER_COLUMNS)

@@ -10,6 +10,7 @@ from groundswell.operators.ordering import top_ranked
 from groundswell.operators.sessions import session_changes
 from groundswell.settings import WINDOW_SECONDS
 from groundswell.sources.versioned import VersionedTable
+from groundswell.sources.workspace import cached
 from groundswell.streaming.runner import start_batch_sink
 
 _SESSIONS = "subreddit STRING, first_epoch BIGINT, last_epoch BIGINT, comment_count BIGINT, absorbed BOOLEAN"
@@ -57,24 +58,26 @@ def start_busiest(events: DataFrame, output: str, error: float = 0.002, every: f
     estimate = F.col("estimated_comments")
 
     def summarise_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.groupBy("subreddit").agg(F.count("*").alias("estimated_comments"))) as counts:
+            table.replace(merged_summary(counts, batch_id), batch_id)
+
+    def merged_summary(counts: DataFrame, batch_id: int) -> DataFrame:
         stored = table.read(before=batch_id)
         seen, undercount = stored.select("stream_comments", "undercount").first() or (0, 0)
         merged = (
-            batch.withColumn("estimated_comments", F.lit(1))
-            .unionByName(stored.select("subreddit", estimate))
+            counts.unionByName(stored.select("subreddit", estimate))
             .groupBy("subreddit")
             .agg(F.sum(estimate).alias("estimated_comments"))
         )
         largest = top_ranked(merged, [estimate.desc(), F.asc("subreddit")], capacity, "place")
         last = F.when(F.col("place") == capacity, estimate).otherwise(0)
         cut = F.max(last).over(Window.partitionBy())
-        summary = largest.select(
+        return largest.select(
             "subreddit",
             (estimate - cut).alias("estimated_comments"),
-            F.lit(seen + batch.count()).alias("stream_comments"),
+            F.lit(seen + (counts.agg(F.sum(estimate)).first()[0] or 0)).alias("stream_comments"),
             (undercount + cut).alias("undercount"),
         )
-        table.replace(summary, batch_id)
 
     names = events.where(F.col("subreddit") != "").select("subreddit")
     return start_batch_sink(names, summarise_batch, output, every)
