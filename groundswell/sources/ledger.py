@@ -67,15 +67,17 @@ def _publish(rows: DataFrame, ledger: DataFrame | None, target: str) -> DataFram
     """An earlier table at ``target`` is kept, as ``<target>.replaced-...``."""
     spark, name, attempt = rows.sparkSession, target.rstrip("/"), uuid.uuid4().hex
     storage.require_replaceable(spark, target)
-    draft = storage.OwnFolder(spark, f"{name}.draft-{attempt}")
+    draft, aside = storage.OwnFolder(spark, f"{name}.draft-{attempt}"), f"{name}.replaced-{attempt}"
     try:
         rows.write.mode("append").parquet(draft.path)
         if ledger is not None:
             ledger.sortWithinPartitions("id_block").write.parquet(_ledger_path(draft.path))
         if storage.exists(spark, target):
-            storage.rename(spark, target, f"{name}.replaced-{attempt}")
+            storage.rename(spark, target, aside)
         draft.move(target)
     except Exception:
         draft.remove()
+        if storage.exists(spark, aside):
+            storage.rename(spark, aside, target)
         raise
     return spark.read.schema(rows.schema).parquet(target)

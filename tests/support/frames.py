@@ -42,3 +42,11 @@ def forget_last_commit(output: str) -> None:
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     for name in (str(last), f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
+
+
+def lose_executor(spark: SparkSession) -> None:
+    """Drop every shuffle output and cached block."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(spark._jsc.getPersistentRDDs().keySet()):
+        environment.blockManager().removeRdd(rdd_id)

@@ -129,7 +129,7 @@ def test_a_failed_merge_leaves_its_target_with_rows_and_ledger_that_agree(spark,
     apply_deliveries(spark, empty, deliveries("first", [-1, 63, 2**62]), target)
     with monkeypatch.context() as patch, pytest.raises((AnalysisException, OSError)):
         patch.setattr(DataFrameWriter, "parquet", write_or_fail)
-        patch.setattr(storage, "rename", fail)
+        patch.setattr(storage.OwnFolder, "move", fail)
         source = f"{empty}-mistyped" if failure == "planning" else empty
         apply_deliveries(spark, source, deliveries("next", [2]), target)
 

@@ -4,14 +4,7 @@ import pytest
 
 from groundswell.plans.catalog import find_query
 from tests.support.compare import assert_same_rows
-
-
-def lose_executor(spark):
-    """Drop every shuffle output and cached block."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in list(spark._jsc.getPersistentRDDs().keySet()):
-        environment.blockManager().removeRdd(rdd_id)
+from tests.support.frames import lose_executor
 
 
 @pytest.mark.parametrize("name", ["trending_table", "surge_spread_groups", "cluster_daily_rhythms"])
