@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.llm.corpus import settle, utf8
+from groundswell.llm.corpus import or_empty, settle, utf8
 from groundswell.llm.ragged import bounded_groups, offsets_of, values_of
 
 UNDETERMINED = "und"
@@ -96,8 +96,9 @@ class LanguageModel:
             fields = [names[np.where(is_unknown, -1, bits.argmin(axis=1))], scores, pa.array(least, mask=is_unknown)]
             return pa.StructArray.from_arrays(fields, ["lang", "score", "bits"])
 
+        if_lettered = F.when(or_empty(text).rlike(r"\p{L}"), or_empty(text))
         # Marked so that the optimizer never copies the scoring into each use of a field.
-        return identify_language.asNondeterministic()(utf8(F.when(F.rlike(text, F.lit(r"\p{L}")), F.concat(text))))
+        return identify_language.asNondeterministic()(utf8(if_lettered))
 
 
 def train(docs: DataFrame, order: int = 3, max_nodes: int = 2_000_000) -> LanguageModel:

@@ -40,13 +40,13 @@ def screen(
     max_false_rejection: float = 0.1,
     confidence: float = 0.95,
 ) -> DataFrame:
-    """Measure all documents, calibrate on those with a ``quality`` label, and :func:`judge` every row.
+    """Measure all documents, calibrate on those with a ``quality`` label, and :func:`apply_cutoffs`.
 
     Only ``doc_id``, ``text`` and ``stratum`` are read. A null text is empty and fails the base rules, a
     null stratum is a stratum, a null id has no label, and repeated rows each get the same verdict.
     """
     measured = settle(measure(docs, stratum))
-    return judge(measured, calibrate(measured, labels, max_false_rejection, confidence))
+    return apply_cutoffs(measured, calibrate(measured, labels, max_false_rejection, confidence))
 
 
 def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -110,7 +110,7 @@ def calibrate(
     return settle(safe.groupBy("stratum", "rule").agg(best).select("best.*"))
 
 
-def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
+def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add ``failed_rules`` and ``kept``. A share that equals its cutoff passes."""
     by_stratum = cutoffs.groupBy(F.col("stratum").alias("calibrated")).agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")

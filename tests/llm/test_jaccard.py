@@ -11,6 +11,7 @@ from groundswell.llm.prefix_tree import OrderedSets, build_tree, similar_sets
 from tests.llm import brute_force
 from tests.llm.corpora import table
 from tests.support.compare import assert_same_rows
+from tests.support.frames import lose_executor
 
 SMALL_BLOCKS = jaccard.Similarity(threshold=0.6, shingle_words=1, block_sets=4)
 
@@ -38,8 +39,11 @@ def test_the_tree_finds_exactly_the_similar_pairs(sets, threshold):
     assert pairs == [pair[:3] for pair in brute_force.similar_pairs(dict(enumerate(sets)), threshold)]
 
 
-def test_odd_rows_get_their_groups(odd_docs, odd_rows):
-    assert_same_rows(jaccard.near_duplicate_groups(odd_docs), brute_force.near_duplicate_groups(odd_rows))
+def test_odd_rows_get_their_groups_also_after_an_executor_is_lost(spark, odd_docs, odd_rows):
+    found = jaccard.near_duplicate_groups(odd_docs)
+    for _ in range(2):
+        assert_same_rows(found.collect(), brute_force.near_duplicate_groups(odd_rows))
+        lose_executor(spark)
 
 
 def test_groups_cut_into_many_blocks_lose_no_connection(spark, crowded_rows):

@@ -48,8 +48,8 @@ def test_each_stratum_gets_only_the_cutoffs_that_its_labels_prove_safe(spark):
     langs, grades, texts = zip(*rows)
     labels = table(spark, "labels", [{"doc_id": n, "quality": grade} for n, grade in enumerate(grades)] * 2)
 
-    judged = quality.screen(documents(spark, texts, lang=langs), labels).collect()
-    outcomes = {(row.stratum, grades[row.doc_id], row.kept, tuple(row.failed_rules[:1])) for row in judged}
+    screened = quality.screen(documents(spark, texts, lang=langs), labels).collect()
+    outcomes = {(row.stratum, grades[row.doc_id], row.kept, tuple(row.failed_rules[:1])) for row in screened}
     assert {outcome[:3] for outcome in outcomes} == {
         *((lang, 1, True) for lang in langs),
         *(("enough", 0, False), ("too few", 0, True), (None, 0, False)),

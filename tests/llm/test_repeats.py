@@ -13,6 +13,7 @@ from groundswell.llm.task_files import PriorityQueue, Spool, Tape
 from tests.llm import brute_force
 from tests.llm.corpora import documents, prose, table
 from tests.support.compare import assert_same_rows
+from tests.support.frames import lose_executor
 
 SYLLABLES = [b"a", b"b", b"ab", b"\0", b"\xff", b"c" * 12, b"abc" * 9, bytes(range(20)), bytes(range(20, 0, -1))]
 
@@ -71,8 +72,11 @@ def test_a_queue_keeps_its_order_and_its_memory_budget(tmp_path):
     assert peak < 3 * budget
 
 
-def test_odd_rows_lose_exactly_their_repeats(odd_docs, odd_rows):
-    assert_same_rows(repeats.find_repeats(odd_docs), expected_rows(odd_rows, 100))
+def test_odd_rows_lose_exactly_their_repeats_also_after_an_executor_is_lost(spark, odd_docs, odd_rows):
+    found = repeats.find_repeats(odd_docs)
+    for _ in range(2):
+        assert_same_rows(found.collect(), expected_rows(odd_rows, 100))
+        lose_executor(spark)
 
 
 def test_a_passage_too_common_for_one_shard_is_split_and_still_found(spark, monkeypatch):
