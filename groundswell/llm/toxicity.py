@@ -44,6 +44,8 @@ STEM_LENGTHS = (5, 7)
 
 _TOKEN = re.compile(r"\w+")
 _SENTENCE = re.compile(r"[^.!?\n]+")
+# About a million characters, up to the end of a word.
+_STRETCH = re.compile(r".{1,1000000}\w*", re.DOTALL)
 _COUNTED_BYTES = 16 << 20
 
 
@@ -95,8 +97,7 @@ class ToxicityModel:
 
 def features(text: str) -> set[str]:
     """The lower-case words of a text, and the stems of the longer ones."""
-    tokens = set(_TOKEN.findall(text.lower()))
-    return tokens | {token[:length] + "-" for length in STEM_LENGTHS for token in tokens if len(token) > length}
+    return _with_stems(_distinct_words(text))
 
 
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -123,15 +124,37 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     return ToxicityModel(bias, {name: weight for name, weight in zip(names, weights.tolist()) if weight})
 
 
-def counterfactuals(text: str, substitutes: dict[str, Sequence[str]]) -> Iterator[tuple[str, list[str]]]:
-    """Each sentence once per identity term in it, with its copies in which that term is swapped."""
-    text = text.lower()
-    if substitutes.keys().isdisjoint(_TOKEN.findall(text)):
+def counterfactuals(text: str, substitutes: dict[str, Sequence[str]]) -> Iterator[tuple[set[str], set[str], float]]:
+    """For each sentence and each swap of an identity term in it: the features gained, those lost, and a weight.
+
+    The swaps of one term in one sentence weigh 1 together. No swapped copy is spelled out, so the work
+    grows with the length of a sentence and not with that times the groups it names.
+    """
+    if substitutes.keys().isdisjoint(_distinct_words(text)):
         return
-    for sentence in _SENTENCE.findall(text):
-        for term in substitutes.keys() & _TOKEN.findall(sentence):
-            around = re.split(rf"\b{term}\b", sentence)
-            yield sentence, [other.join(around) for other in substitutes[term] if other != term]
+    for sentence in _SENTENCE.finditer(text):
+        words = _distinct_words(sentence[0])
+        terms = substitutes.keys() & words
+        if not terms:
+            continue
+        holders = Counter(name for word in words for name in _with_stems({word}))
+        for term in terms:
+            only_its = {name for name in features(term) if holders[name] == 1}
+            others = [features(other) for other in substitutes[term] if other != term]
+            for brought in others:
+                yield {name for name in brought if name not in holders}, only_its - brought, 1 / len(others)
+
+
+def _distinct_words(text: str) -> set[str]:
+    """The lower-case words of a text, which are listed a bounded stretch at a time."""
+    words = set()
+    for stretch in _STRETCH.finditer(text.lower()):
+        words.update(_TOKEN.findall(stretch[0]))
+    return words
+
+
+def _with_stems(words: set[str]) -> set[str]:
+    return words | {word[:length] + "-" for length in STEM_LENGTHS for word in words if len(word) > length}
 
 
 def _telling_features(examples: DataFrame, training: Training) -> list[str]:
@@ -183,7 +206,10 @@ def _sample(examples: DataFrame, numbers: dict[str, int], size: int) -> pa.Table
         held = (_numbered(features(text.decode(errors="replace")), numbers) for text in values_of(texts))
         return pa.array(list(held), pa.list_(pa.int32()))
 
-    encoded = examples.select("draw", "label", held_features.asNondeterministic()("text").alias("held"))
+    # A limit alone would let every partition send that many rows to one task. Ten deviations spare keep it full.
+    share = (size + 10 * math.sqrt(size)) / max(examples.count(), 1)
+    contenders = examples.where(F.col("draw") / 2.0**64 + 0.5 <= share)
+    encoded = contenders.select("draw", "label", held_features.asNondeterministic()("text").alias("held"))
     return encoded.orderBy("draw").limit(size).toArrow()
 
 
@@ -195,11 +221,8 @@ def _swap_effects(examples: DataFrame, numbers: dict[str, int], training: Traini
         for batch in batches:
             effects = Counter()
             for text in values_of(batch["text"]):
-                for sentence, copies in counterfactuals(text.decode(errors="replace"), substitutes):
-                    before = features(sentence)
-                    for after in map(features, copies):
-                        effect = _numbered(after - before, numbers), _numbered(before - after, numbers)
-                        effects[effect] += 1 / len(copies)
+                for gained, lost, weight in counterfactuals(text.decode(errors="replace"), substitutes):
+                    effects[_numbered(gained, numbers), _numbered(lost, numbers)] += weight
             if effects:
                 gained, lost = (pa.array(side, pa.list_(pa.int32())) for side in zip(*effects))
                 yield pa.record_batch([gained, lost, list(effects.values())], ["gained", "lost", "weight"])

@@ -1,12 +1,18 @@
 """All sentences here are made up for the tests, the insults included."""
 
 import random
+import re
+from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from groundswell.llm import toxicity
 from tests.llm.corpora import documents, prose, table
 
+SUBSTITUTES = {term: terms for terms in toxicity.IDENTITY_TERMS for term in terms}
+
 
 @pytest.fixture(scope="module")
 def biased(spark):
@@ -63,3 +69,33 @@ def test_odd_rows_and_useless_labels_reject_nothing(spark, odd_docs, odd_rows):
     labels = table(spark, "labels", [{"toxic": 1}, {"doc_id": 1}, {"doc_id": 8, "toxic": 0}, {"doc_id": 8, "toxic": 1}])
     found = odd_docs.select(toxicity.train(odd_docs, labels).score("text")).collect()
     assert [score for (score,) in found] == pytest.approx([0.25] * len(odd_rows))
+
+
+@settings(deadline=None)
+@given(st.lists(st.sampled_from("Muslim muslims christian christmas trans transgender gay man mango . !".split())))
+def test_swaps_change_the_features_as_rewriting_the_sentence_does(words):
+    text, expected, found = " ".join(words), Counter(), Counter()
+    for sentence in re.split("[.!]", text.lower()):
+        before = toxicity.features(sentence)
+        for term in SUBSTITUTES.keys() & sentence.split():
+            for other in set(SUBSTITUTES[term]) - {term}:
+                after = toxicity.features(re.sub(rf"\b{term}\b", other, sentence))
+                expected[frozenset(after - before), frozenset(before - after)] += 1 / (len(SUBSTITUTES[term]) - 1)
+    for gained, lost, weight in toxicity.counterfactuals(text, SUBSTITUTES):
+        found[frozenset(gained), frozenset(lost)] += weight
+    assert found == pytest.approx(expected)
+
+
+def test_an_endless_sentence_keeps_its_words_whole_and_each_mention_weighs_one():
+    named = " ".join(SUBSTITUTES)
+    text = f"{'neighbour, ' * 300_000}{named}"
+    assert toxicity.features(text) == toxicity.features(f"neighbour {named}")
+    weights = [weight for _, _, weight in toxicity.counterfactuals(text, SUBSTITUTES)]
+    assert sum(weights) == pytest.approx(len(SUBSTITUTES))
+
+
+@pytest.mark.parametrize("size", [1, 200, 9000])
+def test_the_sample_holds_the_smallest_draws(spark, size):
+    examples = spark.range(5000).selectExpr("0 AS label", "CAST('word' AS BINARY) AS text", "xxhash64(id) AS draw")
+    smallest = sorted(row.draw for row in examples.collect())[:size]
+    assert toxicity._sample(examples, {"word": 0}, size)["draw"].to_pylist() == smallest
