@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.llm.corpus import agreed_labels, settled, utf8
+from groundswell.llm.corpus import agreed_labels, settle, settled, utf8
 from groundswell.llm.logistic import SparseRows, fit_paired_logistic, sigmoid
 from groundswell.llm.ragged import bounded_groups, values_of
 from groundswell.operators.ordering import first_of_each
@@ -58,7 +58,7 @@ class Training:
     crowd out all others, a text is the first to show at most ``features_per_text`` of them.
 
     The weights are fitted in one process on a hash sample of at most ``max_examples`` texts, and on the
-    ``max_pairs`` most common kinds of swap.
+    ``max_pairs`` most common kinds of swap. ``broadcast_rows`` affects only the plan; see :func:`labelled_texts`.
     """
 
     counterfactual_weight: float = 5.0
@@ -69,6 +69,7 @@ class Training:
     features_per_text: int = 64
     max_examples: int = 100_000
     max_pairs: int = 100_000
+    broadcast_rows: int = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -105,7 +106,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
 
     A null text is empty and a null id has no label. Without toxic examples, no text reaches 0.5.
     """
-    labelled = docs.select("doc_id", "text").join(agreed_labels(labels, "toxic"), "doc_id")
+    labelled = labelled_texts(docs, labels, training.broadcast_rows)
     draw = F.xxhash64("doc_id", "text").alias("draw")
     with settled(labelled.select(F.col("label").cast("int"), utf8("text").alias("text"), draw)) as examples:
         names = _telling_features(examples, training)
@@ -124,6 +125,23 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     return ToxicityModel(bias, {name: weight for name, weight in zip(names, weights.tolist()) if weight})
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, broadcast_rows: int) -> DataFrame:
+    """The ``doc_id``, ``text`` and ``label`` of every labelled document, without a shuffle of the whole corpus.
+
+    Up to ``broadcast_rows`` labels are sent to the texts. More are first folded into that many 64-bit
+    words of a Bloom filter, and only the texts that pass it are shuffled to the exact join.
+    """
+    texts, known = docs.select("doc_id", "text"), settle(agreed_labels(labels, "toxic"))
+    if known.count() <= broadcast_rows:
+        return texts.join(F.broadcast(known), "doc_id")
+    id_hash = F.xxhash64(F.col("doc_id").cast("long"))
+    word, bit = F.pmod(F.shiftright(id_hash, 6), F.lit(broadcast_rows)), id_hash.bitwiseAND(63).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bloom = known.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    passing = texts.withColumn("word", word).join(F.broadcast(bloom), "word").where(F.bit_get("bits", bit) == 1)
+    return passing.select(*texts.columns).join(known, "doc_id")
+
+
 def counterfactuals(text: str, substitutes: dict[str, Sequence[str]]) -> Iterator[tuple[set[str], set[str], float]]:
     """For each sentence and each swap of an identity term in it: the features gained, those lost, and a weight.
 

@@ -99,3 +99,11 @@ def test_the_sample_holds_the_smallest_draws(spark, size):
     examples = spark.range(5000).selectExpr("0 AS label", "CAST('word' AS BINARY) AS text", "xxhash64(id) AS draw")
     smallest = sorted(row.draw for row in examples.collect())[:size]
     assert toxicity._sample(examples, {"word": 0}, size)["draw"].to_pylist() == smallest
+
+
+@pytest.mark.parametrize("broadcast_rows", [1, 16, 1000])
+def test_all_labelled_texts_are_found_however_little_is_broadcast(spark, broadcast_rows):
+    rows = [{"doc_id": n, "text": f"text {n}"} for n in [*range(-300, 300), 6, None]]
+    labels = table(spark, "labels", [{"doc_id": n, "toxic": n % 2} for n in range(-600, 600, 3)] + [{"toxic": 1}])
+    found = toxicity.labelled_texts(table(spark, "documents", rows), labels, broadcast_rows)
+    assert sorted(found.collect()) == sorted((n, f"text {n}", n % 2) for n in [*range(-300, 300, 3), 6])
