@@ -8,6 +8,12 @@ chosen per stratum from a labelled holdout by "Learn then Test" (Angelopoulos et
 2. Along a grid the hypotheses are nested and tested in a fixed sequence, which costs nothing. Across
    rules and strata the error level is divided by their number (Bonferroni).
 3. Any cutoff that passes is safe, so the one that best separates bad from good documents is taken.
+
+Where only the rules' total matters, they can be tested jointly, which takes about a third of the labels.
+Cutoffs that each reject at most ``k`` good documents leave out no more than ``k + 1`` statistically
+equivalent blocks per rule (Wald, 1943; Tukey, 1947). The chance that those blocks hold more than the
+allowed share is again an exact binomial tail, however the rules depend on each other, and only the
+strata are left to correct for.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,6 +45,7 @@ def screen(
     stratum: str = "lang",
     max_false_rejection: float = 0.1,
     confidence: float = 0.95,
+    jointly: bool = False,
 ) -> DataFrame:
     """Measure all documents, calibrate on those with a ``quality`` label, and :func:`apply_cutoffs`.
 
@@ -46,7 +53,7 @@ def screen(
     null stratum is a stratum, a null id has no label, and repeated rows each get the same verdict.
     """
     measured = settle(measure(docs, stratum))
-    return apply_cutoffs(measured, calibrate(measured, labels, max_false_rejection, confidence))
+    return apply_cutoffs(measured, calibrate(measured, labels, max_false_rejection, confidence, jointly))
 
 
 def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -71,14 +78,19 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
 
 
 def calibrate(
-    measured: DataFrame, labels: DataFrame, max_false_rejection: float = 0.1, confidence: float = 0.95
+    measured: DataFrame,
+    labels: DataFrame,
+    max_false_rejection: float = 0.1,
+    confidence: float = 0.95,
+    jointly: bool = False,
 ) -> DataFrame:
     """The ``cutoff``, in grid steps, of each ``stratum`` and ``rule``, with the evidence for it.
 
     If the labelled documents are a random sample of their strata, then with probability ``confidence``
     the cutoffs together reject at most ``max_false_rejection`` of the good documents that pass the base
-    rules, in all strata at once. A rule gets no cutoff where the labels are too few to prove one safe,
-    or where it would catch no more bad documents than good ones. Repeated rows count once.
+    rules, in all strata at once. Unless they are tested ``jointly``, each also keeps to an equal part of
+    that share. A rule gets no cutoff where the labels are too few to prove one safe, or where it would
+    catch no more bad documents than good ones. Repeated rows count once.
     """
     if not (0 < max_false_rejection < 1 and 0 < confidence < 1):
         raise ValueError("the false rejection rate and the confidence must lie between 0 and 1")
@@ -88,7 +100,8 @@ def calibrate(
         .groupBy("stratum", "rule", "step")
         .agg(F.count_if(F.col("label") == 1).alias("good"), F.count_if(F.col("label") == 0).alias("bad"))
     )
-    level = (1 - confidence) / max(histogram.select("stratum", "rule").distinct().count(), 1)
+    rules_per_test, tests_per_stratum = (len(RULES), 1) if jointly else (1, len(RULES))
+    level = (1 - confidence) / max(histogram.select("stratum").distinct().count() * tests_per_stratum, 1)
 
     grid = Window.partitionBy("stratum", "rule")
     lenient_first = grid.orderBy(F.desc("step"))
@@ -103,7 +116,8 @@ def calibrate(
         F.sum("bad").over(above).alias("bad_rejected"),
     )
     gain = F.col("bad_rejected") - F.col("good_rejected")
-    p_value = binomial_cdf(F.col("good_rejected"), F.col("n_good"), max_false_rejection / len(RULES))
+    blocks = rules_per_test * (F.col("good_rejected") + 1)
+    p_value = binomial_cdf(blocks - 1, F.col("n_good"), max_false_rejection / tests_per_stratum)
     # The p-values only grow along a grid, so the sequence stops exactly where they pass the level.
     safe = candidates.where(gain > 0).withColumn("p_value", p_value).where(F.col("p_value") <= level)
     best = F.max_by(F.struct("*"), F.struct(gain, "cutoff")).alias("best")

@@ -18,7 +18,8 @@ MIX = mixing.Recipe(mixing.cycled_weights([5, 2, 1]), volume=1.0, max_epochs=3)
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, and whether the base rules and its language's cutoffs keep it."""
-    screened = quality.screen(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    screened = quality.screen(docs, labels, jointly=True)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return screened.select("doc_id", *counts, "base_failed", "kept")
 

@@ -72,3 +72,33 @@ def test_the_false_rejection_rate_holds_in_all_strata_at_once(spark):
     cutoffs = quality.calibrate(rows.drop("quality"), rows, max_false_rejection=0.1).collect()
     true_rates = [1 - row.cutoff / 500 for row in cutoffs]
     assert len(true_rates) == 40 and 0 < min(true_rates) and max(true_rates) <= 0.02 + 1e-9
+
+
+def test_rules_tested_jointly_need_fewer_labels(spark):
+    # At most 4 of n at a chance of 0.1 is first less likely than 0.05 / 2 strata at n = 100.
+    rng = random.Random(2)
+    rows = [(lang, 1, prose(rng, 20)) for lang, n_good in [("enough", 100), ("too few", 99)] for _ in range(n_good)]
+    rows += [(lang, 0, prose(rng, 20, "abc#$")) for lang in ("enough", "too few") for _ in range(20)]
+    langs, grades, texts = zip(*rows)
+    labels = table(spark, "labels", [{"doc_id": n, "quality": grade} for n, grade in enumerate(grades)])
+
+    screened = quality.screen(documents(spark, texts, lang=langs), labels, jointly=True).collect()
+    outcomes = {(row.stratum, grades[row.doc_id], row.kept) for row in screened}
+    assert outcomes == {("enough", 1, True), ("enough", 0, False), ("too few", 1, True), ("too few", 0, True)}
+
+
+def test_rules_tested_jointly_keep_to_the_total_when_all_of_them_reject(spark):
+    # The five shares are independent, so that the rules reject different good documents.
+    is_good = F.col("id") % 10 == 0
+    highest = F.when(is_good, 500).otherwise(600)
+    rows = spark.range(200_000).select(
+        F.col("id").alias("doc_id"),
+        F.floor(F.col("id") / 10_000).alias("stratum"),
+        *(F.ceil(F.rand(100 * n) * highest).alias(part) for n, (part, _) in enumerate(quality.RULES.values())),
+        *(F.lit(1000).alias(name) for name in ("word_chars", "n_lines", "n_words")),
+        F.lit(False).alias("base_failed"),
+        is_good.cast("int").alias("quality"),
+    )
+    cutoffs = quality.calibrate(rows.drop("quality"), rows, max_false_rejection=0.1, jointly=True).collect()
+    true_rates = [1 - math.prod(row.cutoff / 500 for row in cutoffs if row.stratum == n) for n in range(20)]
+    assert len(cutoffs) == 20 * len(quality.RULES) and 0.02 < min(true_rates) and max(true_rates) <= 0.1
