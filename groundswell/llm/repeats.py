@@ -69,14 +69,14 @@ class Repeats:
 def find_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """Each row's ``doc_id`` and ``n_bytes``, the maximal byte ``spans`` to remove, and the ``kept`` bytes."""
     marked = _with_spans(docs.select("doc_id", "text"), repeats)
-    kept = F.array_join(_kept_parts(), "").cast("binary").alias("kept")
+    kept = F.array_join(_kept_parts(_cut), "").cast("binary").alias("kept")
     return marked.select("row.doc_id", F.octet_length("data").cast("long").alias("n_bytes"), "spans", kept)
 
 
 def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """All rows and columns, with the repeats cut out of ``text``. A character that a cut splits goes as a whole."""
-    whole_characters = F.transform(_kept_parts(), lambda part: F.btrim(F.make_valid_utf8(part), F.lit("\ufffd")))
-    text = F.when(F.array_size("spans") > 0, F.array_join(whole_characters, "")).otherwise(F.col("row.text"))
+    kept = F.array_join(_kept_parts(_cut_characters), "")
+    text = F.when(F.array_size("spans") > 0, kept).otherwise(F.col("row.text"))
     return _with_spans(docs, repeats).select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
@@ -101,13 +101,13 @@ def _data(text: str) -> Column:
     return utf8(F.make_valid_utf8(text)).alias("data")
 
 
-def _kept_parts() -> Column:
+def _kept_parts(cut: Callable[[Column, Column, Column], Column]) -> Column:
     """The stretches of ``data`` around the ``spans``."""
     starts = F.array_prepend("spans.stop", F.lit(0).cast("long"))
     stops = F.array_append("spans.start", F.octet_length("data").cast("long"))
 
     def parts_of(data: Column) -> Column:
-        return F.zip_with(starts, stops, lambda start, stop: _cut(data, start, stop).cast("string"))
+        return F.zip_with(starts, stops, lambda start, stop: cut(data, start, stop).cast("string"))
 
     return computed_once(F.col("data"), parts_of)
 
@@ -116,6 +116,16 @@ def _cut(data: Column, start: Column, stop: Column) -> Column:
     return F.substring(data, (start + 1).cast("int"), (stop - start).cast("int"))
 
 
+def _cut_characters(data: Column, start: Column, stop: Column) -> Column:
+    """The whole characters within a range of UTF-8 bytes."""
+
+    def boundary(place: Column, direction: int) -> Column:
+        nearby = [place + direction * distance for distance in range(4)]
+        return F.coalesce(*(F.when(~_cut(data, at, at + 1).between(b"\x80", b"\xbf"), at) for at in nearby))
+
+    return _cut(data, boundary(start, 1), boundary(stop, -1))
+
+
 def _merged(spans: str, continues: Callable[[Column, Column], Column]) -> Column:
     """An ordered array of spans, with each chain of them that continue each other as one."""
     firsts = F.filter(spans, lambda span, place: ~continues(F.get(spans, place - 1), span).eqNullSafe(True))

@@ -99,3 +99,10 @@ def test_texts_stay_valid_and_rows_keep_their_columns(spark):
     assert cleaned.columns == docs.columns
     expected = ["0123456789é!", "x?", "y012345678z", "", None]
     assert_same_rows(cleaned.select("doc_id", "text"), enumerate(expected))
+
+
+def test_a_cut_takes_only_the_characters_that_it_splits(spark):
+    # The emoji differ in their third or last byte only, and U+FFFD is here an ordinary character.
+    texts = ["0123456789🙂abcdefghij", "\ufffd0123456789\ufffd", "0123456789🙃?", "!😂abcdefghij", "0123456789🐂abcdefghij"]
+    cleaned = repeats.remove_repeats(documents(spark, texts), repeats.Repeats(min_bytes=10, anchor_bytes=4))
+    assert_same_rows(cleaned.select("doc_id", "text"), enumerate([texts[0], "\ufffd\ufffd", "?", "!", ""]))
