@@ -1,5 +1,6 @@
 """Web pages as WARC records, with repeated payloads stored once; see ``warc_files`` for the chunk table."""
 
+import math
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,10 @@ from groundswell.operators.ordering import first_of_each
 PAGE_ID_FIELD = "Page-ID"
 NO_URL = "about:blank"
 
+# The records of a much-repeated row are made in stretches of this many, each by any task.
+_COPIES_AT_ONCE = 4096
+_RECORDS_PER_TASK = 1 << 18
+
 # The standard's name for a revisit that found the same payload.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -83,17 +88,25 @@ def _later_copies(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
     narrow = rows.withColumn("payload", F.when(revisits, F.lit(b"")).otherwise(F.col("payload")))
     counted = settle(narrow.groupBy(*narrow.columns).agg(F.count("*").alias("copies")))
     repeated = counted.groupBy("first_id").agg(F.min("page").alias("first_page"), F.sum("copies").alias("pages"))
-    copies = counted.join(settle(repeated.where(F.col("pages") > 1)), "first_id").withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), "copies"))
+    repeated = settle(repeated.where(F.col("pages") > 1))
+    stretches = counted.join(repeated, "first_id").withColumn(
+        "first_copy", F.explode(F.sequence(F.lit(1), "copies", F.lit(_COPIES_AT_ONCE)))
     )
-    later = copies.where((F.col("page") != F.col("first_page")) | (F.col("copy") > 1)).select(
+    # A stretch is one small row, so the records that it stands for decide the number of tasks.
+    n_records = repeated.agg(F.sum("pages")).first()[0] or 1
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = math.ceil(max(n_records / _RECORDS_PER_TASK, min(n_records / _COPIES_AT_ONCE, cores)))
+    stretch = "first_id", "page", "first_copy"
+    dealt = stretches.repartition(n_tasks, *stretch).sortWithinPartitions(*stretch)
+    last_copy = F.least("copies", F.col("first_copy") + _COPIES_AT_ONCE - 1)
+    copies = dealt.withColumn("copy", F.explode(F.sequence("first_copy", last_copy)))
+    return copies.where((F.col("page") != F.col("first_page")) | (F.col("copy") > 1)).select(
         _record_id(F.to_json(F.struct("first_id", "page", "copy"))).alias("record_id"),
         "page",
         "sha1",
         F.when(revisits, F.col("first_id")).alias("refers_to"),
         "payload",
     )
-    return later.repartition("record_id").sortWithinPartitions("record_id")
 
 
 def _head(captured_at: datetime) -> Column:

@@ -58,6 +58,13 @@ def test_pages_survive_the_round_trip(pages, tmp_path, min_revisit_bytes, refers
     assert written.count(f"WARC-Payload-Digest: sha1:{digest(b'same')}\r\n".encode()) == 4
 
 
+def test_the_records_of_a_much_repeated_row_are_made_by_several_tasks(spark):
+    pages = spark.range(40_000).selectExpr("7L AS page_id", "'http://a/' AS url", "'same' AS html")
+    records = warc.page_records(pages).select("record_id", F.spark_partition_id().alias("task")).toArrow()
+    assert len(records) == len(records["record_id"].unique()) == 40_000
+    assert len(records["task"].unique()) > 1
+
+
 def test_chunks_may_come_in_any_order_but_none_may_be_missing(pages, tmp_path):
     chunks = warc.page_records(pages.where("page_id = 1"), chunk_bytes=50_000).repartition(3)
     read = warc_files.read_archives(warc_files.write_archives(chunks, f"{tmp_path}/whole"), chunk_bytes=50_000)
