@@ -116,8 +116,9 @@ def calibrate(
         F.sum("bad").over(above).alias("bad_rejected"),
     )
     gain = F.col("bad_rejected") - F.col("good_rejected")
-    blocks = rules_per_test * (F.col("good_rejected") + 1)
-    p_value = binomial_cdf(blocks - 1, F.col("n_good"), max_false_rejection / tests_per_stratum)
+    losses, allowed = rules_per_test * (F.col("good_rejected") + 1) - 1, max_false_rejection / tests_per_stratum
+    # Losses above their mean prove nothing, so their long tails are not summed.
+    p_value = F.when(losses <= allowed * F.col("n_good"), binomial_cdf(losses, F.col("n_good"), allowed))
     # The p-values only grow along a grid, so the sequence stops exactly where they pass the level.
     safe = candidates.where(gain > 0).withColumn("p_value", p_value).where(F.col("p_value") <= level)
     best = F.max_by(F.struct("*"), F.struct(gain, "cutoff")).alias("best")
