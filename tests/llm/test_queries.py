@@ -69,6 +69,13 @@ def test_quality_cutoffs_keep_the_good_and_catch_the_bad(spark, large_sample_dir
     assert outcomes[1, False] < 0.02 * outcomes[1, True] and outcomes[0, True] < 0.1 * outcomes[0, False]
 
 
+def test_a_few_hundred_labels_are_enough_for_quality_cutoffs(spark, sample_dir):
+    grades = {row["doc_id"]: row["quality"] for row in stored_rows(sample_dir, "labels")}
+    rejected = queries.quality_verdicts(spark, sample_dir).where("NOT base_failed AND NOT kept").collect()
+    by_grade = Counter(grades.get(row.doc_id) for row in rejected)
+    assert by_grade[0] > 5 * by_grade[1]
+
+
 def test_toxicity_is_recognised_in_held_out_documents(spark, large_sample_dir):
     labels = {row["doc_id"]: row["toxic"] for row in stored_rows(large_sample_dir, "labels")}
     rows = queries.toxicity_scores(spark, large_sample_dir).collect()
